@@ -30,6 +30,11 @@ def measured(measures: Iterable[Measure]) -> list[Column]:
     return named(**{measure.name: measure.aggregate for measure in measures})
 
 
+def merge_rules(measures: Iterable[Measure]) -> dict[str, str]:
+    """For each of these measures, the SQL that combines its partial results."""
+    return {measure.name: f"{measure.merge}({measure.name})" for measure in measures}
+
+
 def merged(measures: Iterable[Measure]) -> list[Column]:
     """The aggregates that combine partial results of these measures."""
-    return named(**{measure.name: f"{measure.merge}({measure.name})" for measure in measures})
+    return named(**merge_rules(measures))

@@ -3,7 +3,7 @@
 The decoders need more than ``from_json`` with a typed schema tells: whether ``200`` was quoted,
 whether there are other keys, and whether text follows the object. So each value is first read
 as a *token*: a string is its text behind the tag ``s``, any other value is its JSON text, and
-an absent or null value is null. The helpers below give the SQL that turns a token into a value.
+an absent or null value is null.
 """
 
 from __future__ import annotations
@@ -15,108 +15,109 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.times import parse_iso_sql
 
-IS_UTF8 = "_text IS NOT NULL"
-IS_OBJECT = "(_usual IS NOT NULL OR _object IS NOT NULL)"
-
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _TAGGED_STRING = r'"s((?:[^"\\]++|\\.)*+")'
-_PLAIN_VALUE = {str: r'"([^"\\\x00-\x1f]*+)"', int: r"(0|-?[1-9]\d{0,18}+)"}
 _NUMBER = r"^s?([+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z"
+# Printable ASCII without quotes or escapes, and integers as JSON writes them.
+_PLAIN_VALUE = {str: r'"([\]-~#-\[ !]*+)"', int: r"(0|-?[1-9]\d{0,18}+)"}
 
 # Tagging every string keeps the type of each value. It also makes the untagged closing object
 # impossible to forge, so finding it in second place proves that the payload was one whole value.
 _PARSE_TAGGED = f"""from_json(
-    '[' || regexp_replace(_text, r'{_STRING}', '"s$1') || ',{{"end":0}}]',
+    '[' || regexp_replace(try_validate_utf8(string(payload)), r'{_STRING}', '"s$1') || ',{{"end":0}}]',
     'array<map<string, string>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_WHOLE_OBJECT = "if(size(_parsed) = 2 AND _parsed[1]['end'] = '0', _parsed[0], NULL)"
-
-
-def _token(key: str) -> str:
-    return f"`_token_{key}`"
-
-
-def present(key: str) -> str:
-    """Whether the key has a value other than null."""
-    return f"{_token(key)} IS NOT NULL"
-
-
-def nested(key: str) -> str:
-    """Whether the value is an object or an array."""
-    return f"coalesce(left({_token(key)}, 1) IN ('{{', '['), false)"
-
-
-def text(key: str) -> str:
-    """A string unescaped, and any other value as its JSON text."""
-    token = _token(key)
-    untagged = f"""regexp_replace({token}, r'{_TAGGED_STRING}', '"$1')"""
-    return f"if(startswith({token}, 's'), substring({token}, 2), {untagged})"
-
+_IS_WHOLE_OBJECT = "size(parsed) = 2 AND parsed[0] IS NOT NULL AND parsed[1]['end'] = '0'"
 
-def integer(key: str, sql_type: str) -> str:
-    """The value if it is written as an unquoted integer that fits the type."""
-    token = _token(key)
-    return f"if(startswith({token}, 's'), NULL, try_cast({token} AS {sql_type}))"
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for a body that uses a value several times but computes it once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def lenient_int(key: str) -> str:
-    """Any number in 32-bit range, quoted or not, truncated toward zero."""
-    number = f"try_cast(regexp_extract({_token(key)}, r'{_NUMBER}') AS double)"
-    in_range = f"{number} >= {-(2**31)} AND {number} <= {2**31 - 1}"
-    return f"coalesce({integer(key, 'int')}, if({in_range}, int({number}), NULL))"
 
+class JsonLayout:
+    """The keys to read from the UTF-8 JSON object in a ``payload`` column.
 
-def instant(key: str) -> str:
-    """The value if it is a string with a real ISO date-time, UTC if zoneless."""
-    token = _token(key)
-    return f"if(startswith({token}, 's'), {parse_iso_sql(f'substring({token}, 2)')}, NULL)"
+    Give them in the order and with the type (``str`` or ``int``) that the producer normally
+    writes. Such payloads are taken apart by one pattern, which is cheaper than tagging and
+    parsing them like the others. Keys are case-sensitive, and a repeated key's last value wins.
 
-
-def keys_beyond(layout: Mapping[str, type]) -> str:
-    """Whether the object has a key that the layout does not name."""
-    known = ", ".join(f"'s{key}'" for key in layout)
-    return f"(_object IS NOT NULL AND size(array_except(map_keys(_object), array({known}))) > 0)"
-
-
-def _usual_tokens(layout: Mapping[str, type]) -> str:
-    """SQL that rewrites a payload in the usual layout to its tokens, and leaves others as is."""
-    members = ", ?".join(
-        f'"{re.escape(key)}": ?{_PLAIN_VALUE[kind]}' for key, kind in layout.items()
-    )
-    tokens = '"'.join(
-        f"{'s' if kind is str else ''}${group}" for group, kind in enumerate(layout.values(), 1)
-    )
-    return rf"regexp_replace(_text, r'^\{{{members}\}}\z', '{tokens}')"
-
-
-def _last_value(key: str) -> str:
-    from_end = f"int(array_position(reverse(map_keys(_object)), 's{key}'))"
-    return f"get(map_values(_object), size(_object) - {from_end})"
-
-
-def with_json_fields(
-    records: DataFrame, layout: Mapping[str, type], fields: Mapping[str, str]
-) -> DataFrame:
-    """Add one column per entry of ``fields``, computed from the JSON object in ``payload``.
-
-    ``layout`` names the keys to read, in the order and with the type (``str`` or ``int``) that
-    the producer normally writes. Such payloads are taken apart by a single pattern, at a third
-    of the cost of the JSON parser, which reads all the others. Keys are case-sensitive, and the
-    last value of a repeated key wins. Works on batches and streams.
+    The methods that return text give SQL for :meth:`read`.
     """
-    tokens = [
-        f"coalesce(_usual[{place}], {_last_value(key)}) AS {_token(key)}"
-        for place, key in enumerate(layout)
-    ]
-    named = ", ".join(f"'{name}', {sql}" for name, sql in fields.items())
-    # Catalyst pushes no filter through a generator, so later filters cannot repeat the parse.
-    once = f"inline_outer(array(named_struct({named})))"
-    return (
-        records.selectExpr("*", "try_validate_utf8(string(payload)) AS _text")
-        .selectExpr("*", f"{_usual_tokens(layout)} AS _rewritten")
-        .selectExpr("*", """if(_rewritten <> _text, split(_rewritten, '"'), NULL) AS _usual""")
-        .selectExpr("*", f"if(_usual IS NULL, {_PARSE_TAGGED}, NULL) AS _parsed")
-        .selectExpr("*", f"{_WHOLE_OBJECT} AS _object")
-        .selectExpr("*", *tokens)
-        .selectExpr(*[f"`{name}`" for name in records.columns], once)
-    )
+
+    def __init__(self, keys: Mapping[str, type]) -> None:
+        self._keys = dict(keys)
+
+    def read(self, records: DataFrame, **fields: str) -> DataFrame:
+        """Add the fields as columns to a batch or a stream of records."""
+        # Only a match makes the text shorter; invalid UTF-8 changes it too, but never that way.
+        is_usual = "octet_length(_usual) < octet_length(payload)"
+        tokens = f"""if({is_usual}, split(_usual, '"'), {self._parsed_tokens()})"""
+        named = ", ".join(f"'{name}', {sql}" for name, sql in fields.items())
+        # Catalyst pushes no filter through a generator, so later filters cannot repeat the parse.
+        return (
+            records.selectExpr("*", f"{self._usual_tokens()} AS _usual")
+            .selectExpr("*", f"{tokens} AS _tokens")
+            .selectExpr("* EXCEPT (_usual, _tokens)", f"inline_outer(array(named_struct({named})))")
+        )
+
+    def is_object(self) -> str:
+        """Whether the payload is exactly one JSON object."""
+        return "_tokens IS NOT NULL"
+
+    def has_other_keys(self) -> str:
+        """Whether the object has a key that the layout does not name."""
+        return f"get(_tokens, {len(self._keys)}) IS NOT NULL"
+
+    def has_nested_value(self) -> str:
+        """Whether one of the layout's keys holds an object or an array."""
+        return f"get(_tokens, {len(self._keys) + 1}) IS NOT NULL"
+
+    def present(self, key: str) -> str:
+        """Whether the key has a value other than null."""
+        return f"{self._token(key)} IS NOT NULL"
+
+    def text(self, key: str) -> str:
+        """A string unescaped, and any other value as its JSON text."""
+        token = self._token(key)
+        untagged = f"""regexp_replace({token}, r'{_TAGGED_STRING}', '"$1')"""
+        return f"if(startswith({token}, 's'), substring({token}, 2), {untagged})"
+
+    def integer(self, key: str, sql_type: str) -> str:
+        """The value if it is written as an unquoted integer that fits the type."""
+        token = self._token(key)
+        return f"if(startswith({token}, 's'), NULL, try_cast({token} AS {sql_type}))"
+
+    def lenient_int(self, key: str) -> str:
+        """Any number in 32-bit range, quoted or not, truncated toward zero."""
+        number = f"try_cast(regexp_extract({self._token(key)}, r'{_NUMBER}') AS double)"
+        return f"coalesce({self.integer(key, 'int')}, try_cast({number} AS int))"
+
+    def instant(self, key: str) -> str:
+        """The value if it is a string with a real ISO date-time, UTC if zoneless."""
+        return parse_iso_sql(f"substring({self._token(key)}, 2)")
+
+    def _token(self, key: str) -> str:
+        return f"_tokens[{list(self._keys).index(key)}]"
+
+    def _usual_tokens(self) -> str:
+        """SQL that turns a usual payload into its tokens joined by quotes, and leaves any other."""
+        members = ", ?".join(
+            f'"{re.escape(key)}": ?{_PLAIN_VALUE[kind]}' for key, kind in self._keys.items()
+        )
+        tokens = '"'.join(
+            f"{'s' if kind is str else ''}${group}"
+            for group, kind in enumerate(self._keys.values(), 1)
+        )
+        return rf"regexp_replace(string(payload), r'^\{{{members}\}}\z', '{tokens}')"
+
+    def _parsed_tokens(self) -> str:
+        """SQL for any object's tokens, then an unknown key and a nested value if it has them."""
+        known = f"array({', '.join(repr(f's{key}') for key in self._keys)})"
+        keys, values = "map_keys(parsed[0])", "map_values(parsed[0])"
+        last_value = f"get({values}, size({keys}) - int(array_position(reverse({keys}), key)))"
+        tokens = f"transform({known}, key -> {last_value})"
+        unknown = f"get(array_except({keys}, {known}), 0)"
+        nested = "get(filter(found, token -> left(token, 1) IN ('{', '[')), 0)"
+        extended = _let("found", tokens, f"concat(found, array({unknown}, {nested}))")
+        return _let("parsed", _PARSE_TAGGED, f"if({_IS_WHOLE_OBJECT}, {extended}, NULL)")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import merge_rules
 from footfall.functions.times import DAY, instant, midnight, on_utc_date, utc_date
 from footfall.operators.insights import MEAN_LATENCY, TOTALS, TOTALS_SCHEMA, traffic_totals
 from footfall.sinks.keyed_table import KeyedTable
@@ -25,7 +26,7 @@ class DailyInsights:
             path,
             f"event_date date, endpoint string, {TOTALS_SCHEMA}",
             ["event_date", "endpoint"],
-            merge={total.name: f"{total.merge}({total.name})" for total in TOTALS},
+            merge=merge_rules(TOTALS),
         )
 
     def loaded_through(self) -> date | None:

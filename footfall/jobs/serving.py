@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.aggregates import merged, named
+from footfall.functions.aggregates import merge_rules, merged, named
 from footfall.functions.times import instant, midnight
 from footfall.operators.insights import MEAN_LATENCY, TOTALS, TOTALS_SCHEMA, traffic_totals
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sources import folders
-from footfall.streaming.batches import start
+from footfall.streaming.tables import start_merging
 
 _VIEW_SCHEMA = f"endpoint string, {TOTALS_SCHEMA}"
 
@@ -45,10 +45,13 @@ class ServingView:
     def start_speed_view(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Keep the totals of a stream since the cutoff. Start it again after each batch view."""
         cutoff = self.cutoff()
-        since = events.where(F.col("arrived_at") >= instant(midnight(cutoff)))
-        changes = traffic_totals(since, "endpoint").writeStream.outputMode("update")
-        writer = changes.foreachBatch(self._speed_view(cutoff).upsert)
-        return start(writer, f"{self._root}/checkpoints/{cutoff}", every)
+        return start_merging(
+            events.where(F.col("arrived_at") >= instant(midnight(cutoff))),
+            lambda rows: traffic_totals(rows, "endpoint"),
+            self._speed_view(cutoff),
+            f"{self._root}/checkpoints/{cutoff}",
+            every,
+        )
 
     def read(self) -> DataFrame:
         """The figures of every endpoint, from the two stored views alone."""
@@ -71,4 +74,5 @@ class ServingView:
         )
 
     def _speed_view(self, cutoff: date) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._root}/speed/{cutoff}", _VIEW_SCHEMA, ["endpoint"])
+        path = f"{self._root}/speed/{cutoff}"
+        return KeyedTable(self._spark, path, _VIEW_SCHEMA, ["endpoint"], merge_rules(TOTALS))

@@ -13,10 +13,10 @@ def validate_records(records: DataFrame, output: str) -> DataFrame:
     Events go to ``outcome=accepted``. Rejected records go to ``outcome=quarantine`` with their
     ``reason`` and raw ``payload``. One write fills both, so each record is parsed once.
     """
-    judged = decode_strict(records).selectExpr(
+    checked = decode_strict(records).selectExpr(
         "* EXCEPT (payload, time_text)",
         "if(reason IS NULL, NULL, payload) AS payload",
         "if(reason IS NULL, 'accepted', 'quarantine') AS outcome",
     )
-    judged.write.parquet(output, partitionBy="outcome")
-    return records.sparkSession.read.schema(judged.schema).parquet(output)
+    checked.write.parquet(output, partitionBy="outcome")
+    return records.sparkSession.read.schema(checked.schema).parquet(output)

@@ -21,60 +21,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions import json_fields as field
-from footfall.functions.json_fields import with_json_fields
+from footfall.functions.json_fields import JsonLayout
 from footfall.operators.events import having
-from footfall.sources.tables import EVENT_FIELDS
 
 # The keys of each kind of record on the wire, in the order in which producers write them.
-ACCESS_LAYOUT = {
-    "timestamp": str,
-    "metodo": str,
-    "endpoint": str,
-    "status": int,
-    "tempo_resposta_ms": int,
-    "ip_origem": str,
-}
-COUNTER_LAYOUT = {"endpoint": str, "timestamp": int, "count": int}
-RESULT_LAYOUT = {"window_start": str, "window_end": str, "endpoint": str, "count": int}
+ACCESS = JsonLayout(
+    {
+        "timestamp": str,
+        "metodo": str,
+        "endpoint": str,
+        "status": int,
+        "tempo_resposta_ms": int,
+        "ip_origem": str,
+    }
+)
+COUNTER = JsonLayout({"endpoint": str, "timestamp": int, "count": int})
+RESULT = JsonLayout({"window_start": str, "window_end": str, "endpoint": str, "count": int})
 
 # Each set of rules as SQL over the columns of inspect_access_records.
 PERMISSIVE_ACCEPTS = "(endpoint IS NOT NULL AND status_code IS NOT NULL)"
-STRICT_REASON = """CASE
+_BAD_NUMBER = "(has_status AND lenient_status IS NULL OR has_latency AND lenient_latency IS NULL)"
+STRICT_REASON = f"""CASE
     WHEN NOT is_object THEN 'not_object'
     WHEN unknown_key THEN 'unknown_key'
-    WHEN nested_value OR bad_number THEN 'bad_value'
+    WHEN nested_value OR {_BAD_NUMBER} THEN 'bad_value'
     WHEN endpoint IS NULL THEN 'no_endpoint'
     WHEN event_time IS NULL OR NOT endswith(time_text, 'Z') THEN 'bad_time'
 END"""
-_FATAL = "(event_time IS NULL OR bad_number)"
+_FATAL = f"(event_time IS NULL OR {_BAD_NUMBER})"
 
 _WHOLE_MILLISECONDS = "timestamp_millis(unix_millis(event_time))"
 
+_PERMISSIVE_EVENT = {
+    "event_time": ACCESS.instant("timestamp"),
+    "http_method": ACCESS.text("metodo"),
+    "endpoint": ACCESS.text("endpoint"),
+    "status_code": ACCESS.integer("status", "int"),
+    "latency_ms": ACCESS.integer("tempo_resposta_ms", "int"),
+    "client_ip": ACCESS.text("ip_origem"),
+}
+
 
 def inspect_access_records(records: DataFrame) -> DataFrame:
     """Add the six event fields, read permissively, and all that the other rules look at."""
-    fields = {
-        "is_utf8": field.IS_UTF8,
-        "is_object": field.IS_OBJECT,
-        "unknown_key": field.keys_beyond(ACCESS_LAYOUT),
-        "nested_value": " OR ".join(field.nested(key) for key in ACCESS_LAYOUT),
-        "time_text": field.text("timestamp"),
-        "event_time": field.instant("timestamp"),
-        "http_method": field.text("metodo"),
-        "endpoint": field.text("endpoint"),
-        "client_ip": field.text("ip_origem"),
-        "status_code": field.integer("status", "int"),
-        "has_status": field.present("status"),
-        "lenient_status": field.lenient_int("status"),
-        "latency_ms": field.integer("tempo_resposta_ms", "int"),
-        "has_latency": field.present("tempo_resposta_ms"),
-        "lenient_latency": field.lenient_int("tempo_resposta_ms"),
-    }
-    return with_json_fields(records, ACCESS_LAYOUT, fields).selectExpr(
-        "*",
-        "has_status AND lenient_status IS NULL OR has_latency AND lenient_latency IS NULL"
-        " AS bad_number",
+    return ACCESS.read(
+        records,
+        **_PERMISSIVE_EVENT,
+        is_object=ACCESS.is_object(),
+        unknown_key=ACCESS.has_other_keys(),
+        nested_value=ACCESS.has_nested_value(),
+        time_text=ACCESS.text("timestamp"),
+        has_status=ACCESS.present("status"),
+        lenient_status=ACCESS.lenient_int("status"),
+        has_latency=ACCESS.present("tempo_resposta_ms"),
+        lenient_latency=ACCESS.lenient_int("tempo_resposta_ms"),
     )
 
 
@@ -84,8 +84,7 @@ def _only_if(condition: str, **columns: str) -> list[str]:
 
 def decode_permissive(records: DataFrame) -> DataFrame:
     """The events with an endpoint and an integer status. Any other bad field becomes null."""
-    inspected = inspect_access_records(records)
-    return inspected.where(PERMISSIVE_ACCEPTS).select(*records.columns, *EVENT_FIELDS)
+    return ACCESS.read(records, **_PERMISSIVE_EVENT).where(PERMISSIVE_ACCEPTS)
 
 
 def decode_strict(records: DataFrame) -> DataFrame:
@@ -103,8 +102,8 @@ def decode_strict(records: DataFrame) -> DataFrame:
         client_ip="client_ip",
         time_text="time_text",
     )
-    judged = inspect_access_records(records).selectExpr("*", f"{STRICT_REASON} AS reason")
-    return judged.selectExpr(*records.columns, "reason", *event)
+    checked = inspect_access_records(records).selectExpr("*", f"{STRICT_REASON} AS reason")
+    return checked.selectExpr(*records.columns, "reason", *event)
 
 
 def screen_fail_fast(records: DataFrame) -> DataFrame:
@@ -140,24 +139,26 @@ def decode_counters(records: DataFrame) -> DataFrame:
     candidates = records.where(
         r"""contains(string(payload), '"count"') OR contains(string(payload), r'\u')"""
     )
-    fields = {
-        "endpoint": field.text("endpoint"),
-        "event_ms": field.integer("timestamp", "bigint"),
-        "hit_count": field.integer("count", "bigint"),
-    }
-    return having(with_json_fields(candidates, COUNTER_LAYOUT, fields), *fields)
+    counters = COUNTER.read(
+        candidates,
+        endpoint=COUNTER.text("endpoint"),
+        event_ms=COUNTER.integer("timestamp", "bigint"),
+        hit_count=COUNTER.integer("count", "bigint"),
+    )
+    return having(counters, "endpoint", "event_ms", "hit_count")
 
 
 def decode_results(records: DataFrame) -> DataFrame:
     """The window results among records. Any JSON object is one; unreadable fields are null."""
-    fields = {
-        "is_object": field.IS_OBJECT,
-        "window_start": field.instant("window_start"),
-        "window_end": field.instant("window_end"),
-        "endpoint": field.text("endpoint"),
-        "cnt": field.integer("count", "bigint"),
-    }
-    return with_json_fields(records, RESULT_LAYOUT, fields).where("is_object").drop("is_object")
+    results = RESULT.read(
+        records,
+        is_object=RESULT.is_object(),
+        window_start=RESULT.instant("window_start"),
+        window_end=RESULT.instant("window_end"),
+        endpoint=RESULT.text("endpoint"),
+        cnt=RESULT.integer("count", "bigint"),
+    )
+    return results.where("is_object").drop("is_object")
 
 
 def result_payload() -> Column:

@@ -2,8 +2,8 @@
 
 A step is one join and one aggregate. Several steps run as one query, which shuffles the edges only
 once, and the result is then stored in the shared scratch folder to cut the lineage. Hubs do no
-harm: their outgoing edges are split by :func:`join_lookup`, and their incoming ones are aggregated
-before the shuffle.
+harm: the join splits their outgoing edges, and their incoming ones are aggregated before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,19 +14,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_lookup, splittable_match
 from footfall.sources.folders import Iterations, materialize
 
-STEPS_PER_QUERY = 6
+STEPS_PER_QUERY = 10
+HOPS_PER_QUERY = 6
 
 
 def _propagate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) -> DataFrame:
     """Repeatedly give each ``node`` an aggregate over the ``value`` of its predecessors."""
-    combined = F.expr(aggregate).alias("value")
+    query = "{values}"
     for _ in range(steps):
-        arriving = join_lookup(edges, values.withColumnRenamed("node", "src"), ["src"])
-        values = arriving.groupBy(F.col("dst").alias("node")).agg(combined)
-    return values
+        query = f"""(SELECT dst AS node, {aggregate} AS value
+            FROM {query} JOIN {{edges}} ON {splittable_match("node", "src")} GROUP BY dst)"""
+    return edges.sparkSession.sql(query, values=values, edges=edges)
 
 
 def iterate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) -> DataFrame:
@@ -50,17 +51,21 @@ def pagerank(
 
     Solves ``value = 1 + damping * incoming value`` and scales the solution to sum to 1. That equals
     jumping uniformly from nodes without edges, and needs no total over all nodes in each step.
+    Every step shrinks the summed error by the damping factor, which fixes the number of steps.
     """
-    stay = nodes.selectExpr("node AS src", "node AS dst", "0D AS weight")
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
+    # The steps are many, so they run on numbers instead of names.
+    ids = materialize(nodes.selectExpr("node", "monotonically_increasing_id() AS id"), "node-ids")
+    for end in ("src", "dst"):
+        edges = join_lookup(edges, ids.toDF(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
     values = iterate(
-        nodes.selectExpr("node", "1D AS value"),
-        edges.unionByName(stay),
-        f"1 + {damping} * sum(weight * value)",
-        steps,
+        ids.selectExpr("id AS node", "1D AS value"),
+        edges.unionByName(ids.selectExpr("id AS src", "id AS dst", "0D AS weight")),
+        f"1 + {damping}D * sum(weight * value)",
+        steps=math.ceil(math.log(tolerance) / math.log(damping)),
     )
     total = values.agg(F.sum("value")).first()[0]
-    return values.select("node", (F.col("value") / F.lit(total)).alias("score"))
+    scores = values.select(F.col("node").alias("id"), (F.col("value") / F.lit(total)).alias("score"))
+    return ids.join(scores, "id").drop("id")
 
 
 def distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -76,10 +81,10 @@ def distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         unreached = join_lookup(remaining, reached.selectExpr("node AS dst"), ["dst"], "left_anti")
         remaining = materialize(unreached, "edges")
-        nearest = _propagate(frontier, remaining, "min(value + length)", STEPS_PER_QUERY)
+        nearest = _propagate(frontier, remaining, "min(value + length)", HOPS_PER_QUERY)
         reached = materialize(nearest, "distances")
         found.append(reached)
-        depth += STEPS_PER_QUERY
+        depth += HOPS_PER_QUERY
         frontier = reached.where(f"value = {depth}")
     return reduce(DataFrame.union, found).withColumnRenamed("value", "hops")
 

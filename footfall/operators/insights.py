@@ -48,9 +48,9 @@ def traffic_totals(events: DataFrame, *keys: str | Column) -> DataFrame:
     return answered(events).groupBy(*keys).agg(*measured(TOTALS))
 
 
-def insights_from_totals(totals: DataFrame, categories: DataFrame) -> DataFrame:
-    """Turn totals per endpoint into rows of ``INSIGHTS_SCHEMA``."""
-    return with_category(totals, categories).selectExpr(
+def insights_from_totals(totals: DataFrame) -> DataFrame:
+    """Turn the totals and category of each endpoint into rows of ``INSIGHTS_SCHEMA``."""
+    return totals.selectExpr(
         "endpoint",
         "category",
         "requests",
@@ -64,7 +64,7 @@ def insights_from_totals(totals: DataFrame, categories: DataFrame) -> DataFrame:
 
 def endpoint_insights(events: DataFrame, categories: DataFrame) -> DataFrame:
     """Requests, mean latency, errors and last use of every endpoint, with its category."""
-    return insights_from_totals(traffic_totals(events, "endpoint"), categories)
+    return insights_from_totals(with_category(traffic_totals(events, "endpoint"), categories))
 
 
 def traffic_by_grain(events: DataFrame, categories: DataFrame) -> DataFrame:

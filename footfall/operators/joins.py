@@ -1,22 +1,27 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
+
+Adaptive execution splits a hot key across tasks only if both sides are shuffled for the join
+itself and nothing later relies on its partitioning. A side that was just aggregated by the same
+key, or a ``groupBy`` on it afterwards, would silently rule that out. Joining on a hash of the key
+as well prevents both, and gives the sort a cheap prefix. A side that proves small is broadcast.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+
+def splittable_match(left: str, right: str) -> str:
+    """The SQL join condition for two equal keys."""
+    return f"xxhash64({left}) = xxhash64({right}) AND {left} = {right}"
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach the other columns of ``lookup``, which has one row per key. Null keys match.
-
-    Adaptive execution splits a hot key across tasks only if both sides are shuffled for the join
-    itself and nothing later relies on its partitioning. A lookup that was just aggregated by the
-    same key, or a ``groupBy`` on it afterwards, would silently rule that out. Joining on a struct
-    of the keys prevents both. A lookup that proves small is still broadcast.
-    """
-    packed = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
+    """Attach the other columns of ``lookup``, which has one row per key. Null keys match."""
+    key = (f"xxhash64({', '.join(keys)}) AS _hash", f"struct({', '.join(keys)}) AS _key")
+    values = lookup.selectExpr("*", *key).drop(*keys)
+    return rows.selectExpr("*", *key).join(values, ["_hash", "_key"], how).drop("_hash", "_key")

@@ -67,9 +67,9 @@ flights AS (
     SELECT DISTINCT record_id, event_time AS began, event_time + to_milliseconds(latency_ms) AS ended
     FROM access WHERE event_time IS NOT NULL AND latency_ms > 0),
 loads AS (
-    SELECT own.record_id, own.began, count(*) AS in_flight
-    FROM flights own JOIN flights other ON other.began <= own.began AND other.ended > own.began
-    GROUP BY ALL)
+    SELECT moment AS began, (sum(change) OVER (ORDER BY moment))::BIGINT AS in_flight
+    FROM (SELECT began AS moment, 1 AS change FROM flights UNION ALL SELECT ended, -1 FROM flights)
+    QUALIFY change = 1)
 SELECT date_trunc('hour', began) AS hour_start, count(*) AS started,
        max(in_flight) AS peak_in_flight, first(began ORDER BY in_flight DESC, began) AS peak_at
 FROM loads GROUP BY hour_start

@@ -14,7 +14,7 @@ from footfall.operators import decode
 from footfall.plans import plain_sql as sql
 from footfall.sinks import archive
 from footfall.sources.folders import scratch_folder
-from footfall.sources.tables import EVENT_FIELDS, read_table
+from footfall.sources.tables import EVENT_FIELDS, read_payloads, read_table
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import shipping
 from footfall.streaming.replay import replay
@@ -83,7 +83,7 @@ FROM event_topic GROUP BY ALL
 
 def decode_events_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event topic as typed events, by the batch job's tolerant rules."""
-    events = decode.decode_permissive(read_table(spark, data_dir, "event_topic"))
+    events = decode.decode_permissive(read_payloads(spark, data_dir, "event_topic"))
     return events.select(*_POSITION, *EVENT_FIELDS)
 
 
@@ -97,7 +97,7 @@ FROM records WHERE endpoint IS NOT NULL AND status_code IS NOT NULL
 
 def decode_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as a typed event, or with the reason why the strict rules quarantine it."""
-    records = read_table(spark, data_dir, "event_topic")
+    records = read_payloads(spark, data_dir, "event_topic")
     validated = validate_records(records, scratch_folder(spark, "validated"))
     return validated.select(*_POSITION, "reason", *EVENT_FIELDS)
 
@@ -114,7 +114,7 @@ SELECT topic_partition, topic_offset, reason FROM records WHERE reason IS NOT NU
 
 def decode_events_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as a typed event, or marked as one that would stop a fail-fast job."""
-    screened = decode.screen_fail_fast(read_table(spark, data_dir, "event_topic"))
+    screened = decode.screen_fail_fast(read_payloads(spark, data_dir, "event_topic"))
     return screened.select(*_POSITION, "fatal", *EVENT_FIELDS)
 
 

@@ -18,11 +18,11 @@ from footfall.plans import plain_sql as sql
 from footfall.sinks.catalog import replace_table, scratch_database
 from footfall.sinks.insight_stores import InsightStores, cell_table
 from footfall.sources.folders import scratch_folder
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_payloads, read_table
 from footfall.sources.topics import FolderTopic
 from footfall.streaming.replay import replay
 from footfall.streaming.shipping import start_line_shipper
-from footfall.streaming.tables import insights_table, start_running_insights
+from footfall.streaming.tables import read_running_insights, start_running_insights
 
 EXPIRED_BEFORE = datetime(2024, 2, 29, tzinfo=timezone.utc)
 
@@ -45,7 +45,7 @@ def endpoint_insights_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the event topic, publish its insights to three stores, and read the table back."""
     stores = InsightStores.below(spark, scratch_folder(spark, "insights"))
     categories = read_table(spark, data_dir, "endpoint_categories")
-    run_insights(read_table(spark, data_dir, "event_topic"), categories, stores)
+    run_insights(read_payloads(spark, data_dir, "event_topic"), categories, stores)
     return stores.read_table()
 
 
@@ -244,7 +244,7 @@ def stream_running_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/events",
         lambda events: start_running_insights(events, categories, f"{work}/out", f"{work}/checkpoint"),
     )
-    return insights_table(spark, f"{work}/out").read()
+    return read_running_insights(spark, f"{work}/out")
 
 
 STREAM_RUNNING_INSIGHTS_SQL = ENDPOINT_OVERVIEW_SQL

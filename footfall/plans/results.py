@@ -8,7 +8,7 @@ from footfall.operators import dashboard
 from footfall.plans import plain_sql as sql
 from footfall.sources.folders import scratch_folder
 from footfall.sources.result_csv import parse_result_lines
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_payloads, read_table
 from footfall.streaming.replay import replay
 from footfall.streaming.tables import results_table, start_result_upsert
 
@@ -61,7 +61,7 @@ FROM recent HAVING count(*) > 0
 
 def result_history_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints ranked over all published results, each with its peak window."""
-    return dashboard.history_ranking(read_table(spark, data_dir, "result_topic"))
+    return dashboard.history_ranking(read_payloads(spark, data_dir, "result_topic"))
 
 
 RESULT_HISTORY_RANKING_SQL = f"""

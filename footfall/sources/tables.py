@@ -46,6 +46,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_payloads(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """Read a stored topic in order to parse it.
+
+    Parsing costs far more than moving a record, so a topic that is stored in too few splits to
+    occupy half the cores is spread over all of them.
+    """
+    records = read_table(spark, data_dir, topic)
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "topic_partition", "topic_offset")
+
+
 def default_categories(spark: SparkSession) -> DataFrame:
     """The built-in endpoint dimension, as an inline table whose size Spark knows."""
     rows = ", ".join(f"('{path}', '{category}')" for path, category in DEFAULT_CATEGORIES.items())

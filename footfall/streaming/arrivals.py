@@ -14,15 +14,11 @@ from footfall.operators.events import having
 from footfall.operators.ordering import count_open_intervals
 from footfall.sources.folders import append_batch
 from footfall.sources.tables import EVENT_FIELDS
-from footfall.streaming.batches import MicroBatch, bigint, greatest, start_stateful
+from footfall.streaming.batches import MicroBatch, start_stateful
 
 BREACH_SCHEMA = "record_id bigint, client_ip string, arrived_at timestamp, recent_requests bigint"
 
-
-def _latest_arrival(rows: DataFrame, batch: MicroBatch) -> str:
-    """As SQL, the greatest arrival time so far in microseconds."""
-    newest = rows.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-    return bigint(batch.remember("arrival", greatest(batch.recall("arrival"), newest)))
+_ARRIVAL_US = "unix_micros(arrived_at)"
 
 
 def start_deduplication(
@@ -38,12 +34,14 @@ def start_deduplication(
     first copy in a slot of that length can pass, so any number of copies shrinks to one row per
     slot before the shuffle.
     """
+    slot = slot_start("arrived_at", memory).alias("slot")
+    first_and_last = named(
+        earliest="min(struct(arrived_at, record_id))", last_us=f"max({_ARRIVAL_US})"
+    )
     by_slot = Window.partitionBy(*EVENT_FIELDS).orderBy("last_us", "earliest")
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        slots = rows.groupBy(*EVENT_FIELDS, slot_start("arrived_at", memory).alias("slot")).agg(
-            *named(earliest="min(struct(arrived_at, record_id))", last_us="unix_micros(max(arrived_at))")
-        )
+    def step(batch: MicroBatch) -> None:
+        slots = batch.rows.groupBy(*EVENT_FIELDS, slot).agg(*first_and_last)
         remembered = batch.carried(slots.select(*EVENT_FIELDS, "last_us"))
         sightings = batch.cache(slots.unionByName(remembered, allowMissingColumns=True))
         passing = (
@@ -53,10 +51,10 @@ def start_deduplication(
             .select("earliest.record_id", "earliest.arrived_at", *EVENT_FIELDS)
         )
         append_batch(passing, output, batch.id)
-        recent = sightings.where(f"last_us >= {_latest_arrival(rows, batch)} - {micros(memory)}")
+        recent = sightings.where(f"last_us >= {batch.clock} - {micros(memory)}")
         batch.carry(recent.groupBy(*EVENT_FIELDS).agg(F.max("last_us").alias("last_us")))
 
-    return start_stateful(events, step, checkpoint, every)
+    return start_stateful(events, _ARRIVAL_US, step, checkpoint, every)
 
 
 def start_rate_limit(
@@ -69,12 +67,12 @@ def start_rate_limit(
 ) -> StreamingQuery:
     """Append each request that takes its client above the limit within a rolling period."""
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        fresh = rows.selectExpr(
+    def step(batch: MicroBatch) -> None:
+        fresh = batch.rows.selectExpr(
             "client_ip",
             "record_id",
-            "unix_micros(arrived_at) AS start_us",
-            f"unix_micros(arrived_at) + {micros(period)} AS end_us",
+            f"{_ARRIVAL_US} AS start_us",
+            f"{_ARRIVAL_US} + {micros(period)} AS end_us",
         )
         earlier = batch.carried(fresh)
         requests = fresh.unionByName(earlier)
@@ -87,7 +85,7 @@ def start_rate_limit(
             )
         )
         append_batch(breaches, output, batch.id)
-        batch.carry(requests.where(f"end_us > {_latest_arrival(rows, batch)}").distinct())
+        batch.carry(requests.where(f"end_us > {batch.clock}").distinct())
 
     needed = having(events, "client_ip").select("client_ip", "record_id", "arrived_at")
-    return start_stateful(needed, step, checkpoint, every)
+    return start_stateful(needed, _ARRIVAL_US, step, checkpoint, every)

@@ -14,14 +14,18 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import millis
 from footfall.operators.lateness import with_clock
+from footfall.operators.ordering import shuffle_partitions
 from footfall.sources import folders
 
+# A small batch uses fewer shuffle partitions than the session, and so writes fewer files.
+MIN_PARTITION_ROWS = 10_000
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     """Run a batch every so often; or, without ``every``, take what has arrived and stop."""
@@ -31,36 +35,48 @@ def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) ->
     return writer.trigger(processingTime=f"{millis(every)} milliseconds").start()
 
 
-def greatest(*values: int | None) -> int | None:
-    """The greatest of the values that are known."""
-    return max((value for value in values if value is not None), default=None)
-
-
-def bigint(value: int | None) -> str:
-    """An optional integer as an SQL literal."""
-    return "bigint(NULL)" if value is None else f"{value}L"
+def _bigint(value: int | None) -> str:
+    return "bigint(NULL)" if value is None else f"({value}L)"
 
 
 class MicroBatch:
-    """One batch of a stateful job: what the previous one left, and what this one leaves."""
+    """One batch of a stateful job: its rows, what the previous batch left, and what it leaves.
 
-    def __init__(self, spark: SparkSession, batch_id: int, checkpoint: str) -> None:
+    Each job has a clock: the greatest value so far of ``time``, an integer SQL expression.
+    """
+
+    def __init__(self, rows: DataFrame, batch_id: int, time: str, checkpoint: str) -> None:
         self.id = batch_id
         self.folder = f"{checkpoint}/carried/{batch_id}"
         self.previous_folder = f"{checkpoint}/carried/{batch_id - 1}"
-        self._spark = spark
+        self.rows = rows
+        self.row_count, newest = rows.selectExpr("count(*)", f"max({time})").first()
+        self._spark = rows.sparkSession
+        self._time = time
         self._cached: list[DataFrame] = []
+        self._clock_before = self._clock = self.recall("clock")
+        self.advance_clock(newest)
+
+    @property
+    def clock(self) -> str:
+        """The clock after this batch as SQL; null until a row has had a time."""
+        return _bigint(self._clock)
+
+    def advance_clock(self, time: int | None) -> None:
+        """Move the clock to a time, unless it is there already."""
+        if time is not None and (self._clock is None or time > self._clock):
+            self._clock = time
+
+    def stamped(self, arrival: Sequence[str]) -> DataFrame:
+        """The rows with the ``clock`` that each met in arrival order, and the weight ``copies``."""
+        stamped = with_clock(self.rows, arrival, self._time, self.row_count)
+        return stamped.withColumn("clock", F.expr(f"greatest(clock, {_bigint(self._clock_before)})"))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Persist rows until the batch ends."""
         self._cached.append(rows.persist())
         return rows
 
-    def release(self) -> None:
-        """Drop all that the batch has cached."""
-        while self._cached:
-            self._cached.pop().unpersist()
-
     def carried(self, like: DataFrame) -> DataFrame:
         """The rows that the previous batch left, which have the schema of ``like``."""
         if self.id == 0:
@@ -82,38 +98,37 @@ class MicroBatch:
         path = f"{self.folder}/{name}.json"
         return folders.write_note_once(self._spark, path, {name: value})[name]
 
-    def stamp(
-        self, events: DataFrame, arrival: Sequence[str], time: str, at_least: int | None = None
-    ) -> tuple[DataFrame, str]:
-        """Apply :func:`with_clock`, continuing the clock of the previous batch.
-
-        Returns the stamped events and, as SQL, the clock after them, raised to ``at_least``.
-        """
-        events = self.cache(events)
-        row_count, newest = events.agg(F.count("*"), F.max(F.expr(time))).first()
-        before = self.recall("clock")
-        after = self.remember("clock", greatest(before, newest, at_least))
-        stamped = with_clock(events, arrival, time, row_count)
-        continued = stamped.withColumn("clock", F.expr(f"greatest(clock, {bigint(before)})"))
-        return continued, bigint(after)
+    def run(self, step: Callable[[MicroBatch], None]) -> None:
+        """Apply a job's step to this batch, and save the clock."""
+        try:
+            step(self)
+            self.remember("clock", self._clock)
+        finally:
+            while self._cached:
+                self._cached.pop().unpersist()
 
 
 def start_stateful(
     stream: DataFrame,
-    step: Callable[[DataFrame, MicroBatch], None],
+    time: str,
+    step: Callable[[MicroBatch], None],
     checkpoint: str,
     every: timedelta | None,
 ) -> StreamingQuery:
-    """Run ``step`` on every micro-batch of a stream."""
+    """Run ``step`` on every micro-batch of a stream, with a clock on ``time``."""
     own = folders.OwnFolders(stream.sparkSession)
+    most_partitions = shuffle_partitions(stream)
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        batch = MicroBatch(rows.sparkSession, batch_id, checkpoint)
-        own.claim(batch.folder)
         try:
-            step(rows, batch)
+            batch = MicroBatch(rows.persist(), batch_id, time, checkpoint)
+            # A batch belongs to the query's own copy of the session, so the caller's is untouched.
+            partitions = min(most_partitions, 1 + batch.row_count // MIN_PARTITION_ROWS)
+            rows.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions)
+            own.claim(batch.folder)
+            batch.run(step)
         finally:
-            batch.release()
+            rows.unpersist()
         # This batch is not committed yet, so a retry may still need the previous state.
         own.keep_only([batch.previous_folder, batch.folder])
 

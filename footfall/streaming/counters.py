@@ -35,13 +35,12 @@ def start_counter_sums(
 ) -> StreamingQuery:
     """Sum ``hit_count`` per endpoint and window, and publish each closed window once."""
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        stamped, clock = batch.stamp(rows, ARRIVAL_ORDER, "event_ms")
-        closed = close_windows(batch, stamped, clock, windows, ["endpoint"], [_HITS])
+    def step(batch: MicroBatch) -> None:
+        closed = close_windows(batch, batch.stamped(ARRIVAL_ORDER), windows, ["endpoint"], [_HITS])
         publish_results(closed, results, batch.id)
 
     events = having(counters, "endpoint").where(f"event_ms >= 0 AND event_ms < {_TOO_LATE_MS}")
-    return start_stateful(events, step, checkpoint, every)
+    return start_stateful(events, "event_ms", step, checkpoint, every)
 
 
 def start_late_split(
@@ -60,10 +59,9 @@ def start_late_split(
         f" WHEN {late_by_watermark(delay)} THEN 'late' ELSE 'main' END AS route"
     )
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        stamped, _ = batch.stamp(rows, ARRIVAL_ORDER, "event_ms")
-        routed = batch.cache(stamped.selectExpr(*rows.columns, route))
+    def step(batch: MicroBatch) -> None:
+        routed = batch.cache(batch.stamped(ARRIVAL_ORDER).selectExpr(*counters.columns, route))
         for name in ROUTES:
             append_batch(routed.where(f"route = '{name}'"), f"{output}/{name}", batch.id)
 
-    return start_stateful(counters, step, checkpoint, every)
+    return start_stateful(counters, "event_ms", step, checkpoint, every)

@@ -49,17 +49,17 @@ def start_error_alerts(
 ) -> StreamingQuery:
     """Append an alert for each closed window in which an endpoint had many server errors."""
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        stamped, clock = batch.stamp(rows, ARRIVAL_ORDER, "event_ms")
+    def step(batch: MicroBatch) -> None:
+        stamped = batch.stamped(ARRIVAL_ORDER)
         alerts = (
-            close_windows(batch, stamped, clock, windows, ["endpoint"], _HEALTH)
+            close_windows(batch, stamped, windows, ["endpoint"], _HEALTH)
             .where(f"errors_5xx >= {min_errors} AND errors_5xx * 100 >= requests * {min_percent}")
             .selectExpr("* EXCEPT (latency_sum, latency_samples)", f"{MEAN_LATENCY} AS avg_latency_ms")
         )
         append_batch(alerts, output, batch.id)
 
     timed = _timed(answered(events), "endpoint", "status_code", "latency_ms")
-    return start_stateful(timed, step, checkpoint, every)
+    return start_stateful(timed, "event_ms", step, checkpoint, every)
 
 
 def start_window_audience(
@@ -71,10 +71,11 @@ def start_window_audience(
 ) -> StreamingQuery:
     """Append the site's requests and estimated distinct clients for each closed window."""
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        stamped, clock = batch.stamp(rows, ARRIVAL_ORDER, "event_ms")
-        closed = close_windows(batch, stamped, clock, windows, [], [_REQUESTS, CLIENT_SKETCH])
+    def step(batch: MicroBatch) -> None:
+        stamped = batch.stamped(ARRIVAL_ORDER)
+        closed = close_windows(batch, stamped, windows, [], [_REQUESTS, CLIENT_SKETCH])
         estimated = closed.selectExpr("* EXCEPT (client_sketch)", f"{ESTIMATED_CLIENTS} AS clients")
         append_batch(estimated, output, batch.id)
 
-    return start_stateful(_timed(attributed(events), "client_ip"), step, checkpoint, every)
+    timed = _timed(attributed(events), "client_ip")
+    return start_stateful(timed, "event_ms", step, checkpoint, every)

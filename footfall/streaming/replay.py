@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.sources.folders import stream_folder
 
 ROWS_PER_DELIVERY = 2_000_000_000
+MIN_FILE_ROWS = 16_000
 
 
 def replay(
@@ -32,7 +33,10 @@ def replay(
     deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
     first, length = (first, last - first + 1) if row_count else (0, 1)
     bounds = sorted({first + length * part // deliveries for part in range(deliveries + 1)})
+    # However few splits the rows come from, a delivery has enough files to occupy the cores.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    file_rows = max(MIN_FILE_ROWS, row_count // (deliveries * cores))
     for since, until in pairwise(bounds):
         period = f"{arrival} >= timestamp_micros({since}) AND {arrival} < timestamp_micros({until})"
-        rows.where(period).write.mode("append").parquet(landing)
+        rows.where(period).write.option("maxRecordsPerFile", file_rows).parquet(landing, "append")
         start_job(stream_folder(rows.sparkSession, landing, rows.schema)).awaitTermination()

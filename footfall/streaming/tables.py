@@ -1,16 +1,21 @@
-"""Keyed tables that streams keep current. No window closes here, so nothing is ever too late."""
+"""Keyed tables that streams keep current. No window closes here, so nothing is ever too late.
+
+Each micro-batch is aggregated alone and merged into the table, which is the only state. A
+streaming aggregate without a watermark would also hold every key on the executors for ever.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.aggregates import named
+from footfall.functions.aggregates import merge_rules, named
 from footfall.operators.decode import decode_results
 from footfall.operators.events import having, with_category
-from footfall.operators.insights import INSIGHTS_SCHEMA, insights_from_totals, traffic_totals
+from footfall.operators.insights import TOTALS, TOTALS_SCHEMA, insights_from_totals, traffic_totals
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows, sliding_aggregate
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sources.tables import TOPIC_ORDER
@@ -20,9 +25,29 @@ from footfall.streaming.windows import WINDOW_SCHEMA
 _RESULT_KEY = ("window_start", "window_end", "endpoint")
 
 
-def insights_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`start_running_insights` maintains."""
-    return KeyedTable(spark, path, INSIGHTS_SCHEMA, ["endpoint"])
+def start_merging(
+    stream: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    checkpoint: str,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Upsert the aggregate of each micro-batch into a table, exactly once."""
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        table.upsert(aggregate(rows), version=batch_id)
+
+    return start(stream.writeStream.foreachBatch(merge), checkpoint, every)
+
+
+def _totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = f"endpoint string, category string, {TOTALS_SCHEMA}"
+    return KeyedTable(spark, path, schema, ["endpoint"], merge=merge_rules(TOTALS))
+
+
+def read_running_insights(spark: SparkSession, path: str) -> DataFrame:
+    """The current endpoint insights in the table of :func:`start_running_insights`."""
+    return insights_from_totals(_totals_table(spark, path).read())
 
 
 def start_running_insights(
@@ -32,11 +57,14 @@ def start_running_insights(
     checkpoint: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep totals per endpoint in Spark's state store, and upsert the insights that change."""
-    table = insights_table(events.sparkSession, output)
-    insights = insights_from_totals(traffic_totals(events, "endpoint"), categories)
-    writer = insights.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return start(writer, checkpoint, every)
+    """Keep the totals and category of every endpoint current. A batch writes only its endpoints."""
+    return start_merging(
+        events.select("endpoint", "event_time", "status_code", "latency_ms"),
+        lambda rows: with_category(traffic_totals(rows, "endpoint"), categories),
+        _totals_table(events.sparkSession, output),
+        checkpoint,
+        every,
+    )
 
 
 def category_trends_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -54,18 +82,15 @@ def start_category_trends(
     windows: SlidingWindows = DEFAULT_WINDOWS,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Add each batch's sliding counts per category to the table.
-
-    The table is the only state: a streaming aggregate would hold every window in memory for ever.
-    """
-    table = category_trends_table(events.sparkSession, output)
-
-    def add(rows: DataFrame, batch_id: int) -> None:
-        table.upsert(sliding_aggregate(rows, ["category"], windows=windows), batch_id)
-
+    """Keep sliding counts per category current. A late event revises the windows that hold it."""
     enriched = with_category(having(events, "endpoint", "event_time"), categories)
-    writer = enriched.select("category", "event_time").writeStream.foreachBatch(add)
-    return start(writer, checkpoint, every)
+    return start_merging(
+        enriched.select("category", "event_time"),
+        lambda rows: sliding_aggregate(rows, ["category"], windows=windows),
+        category_trends_table(events.sparkSession, output),
+        checkpoint,
+        every,
+    )
 
 
 def results_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -78,11 +103,11 @@ def start_result_upsert(
     records: DataFrame, output: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the last count sent for each window and endpoint, and how many ``versions`` came."""
-    table = results_table(records.sparkSession, output)
     latest = named(cnt=f"max_by(cnt, struct({', '.join(TOPIC_ORDER)}))", versions="count(*)")
-
-    def replace(rows: DataFrame, batch_id: int) -> None:
-        table.upsert(rows.groupBy(*_RESULT_KEY).agg(*latest), batch_id)
-
-    usable = having(decode_results(records), *_RESULT_KEY, "cnt").drop("payload")
-    return start(usable.writeStream.foreachBatch(replace), checkpoint, every)
+    return start_merging(
+        having(decode_results(records), *_RESULT_KEY, "cnt").drop("payload"),
+        lambda rows: rows.groupBy(*_RESULT_KEY).agg(*latest),
+        results_table(records.sparkSession, output),
+        checkpoint,
+        every,
+    )

@@ -17,7 +17,7 @@ from footfall.sinks.catalog import register_folder
 from footfall.sources.folders import append_batch
 from footfall.sources.tables import EVENT_FIELDS, TOPIC_ORDER
 from footfall.sources.topics import Topic, as_records
-from footfall.streaming.batches import MicroBatch, greatest, start_stateful
+from footfall.streaming.batches import MicroBatch, start, start_stateful
 from footfall.streaming.windows import WINDOW_SCHEMA, close_windows
 
 TREND_SCHEMA = f"{WINDOW_SCHEMA}, endpoint string, cnt bigint"
@@ -48,22 +48,21 @@ def start_trend_job(
     that old, so the last windows of a quiet topic close too.
     """
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        idle_clock = None if idle_after is None else _idle_clock(rows, batch, windows, idle_after)
-        valid = decode.decode_strict(rows).where("reason IS NULL")
-        events = valid.selectExpr(*TOPIC_ORDER, _EVENT_MS, "time_text", *EVENT_FIELDS[1:])
-        stamped, clock = batch.stamp(events, TOPIC_ORDER, "event_ms", at_least=idle_clock)
-        stamped = batch.cache(stamped)
-
+    def step(batch: MicroBatch) -> None:
+        if idle_after is not None:
+            _follow_silence(batch, windows, idle_after)
+        stamped = batch.cache(batch.stamped(TOPIC_ORDER))
         late = stamped.where(late_by_window(windows))
         payload = decode.late_event_payload().cast("binary").alias("payload")
         late_events.publish(late.select(*TOPIC_ORDER, payload), batch.id)
-        closed = close_windows(batch, stamped, clock, windows, ["endpoint"], [_EVENTS])
+        closed = close_windows(batch, stamped, windows, ["endpoint"], [_EVENTS])
         publish_results(closed, results, batch.id)
 
     if idle_after is not None:
         records = _with_heartbeat(records)
-    return start_stateful(records, step, checkpoint, every)
+    valid = decode.decode_strict(records).where("reason IS NULL")
+    events = valid.selectExpr(*TOPIC_ORDER, _EVENT_MS, "time_text", *EVENT_FIELDS).drop("event_time")
+    return start_stateful(events, "event_ms", step, checkpoint, every)
 
 
 def _with_heartbeat(records: DataFrame) -> DataFrame:
@@ -72,38 +71,72 @@ def _with_heartbeat(records: DataFrame) -> DataFrame:
     return records.unionByName(ticks.load().select(), allowMissingColumns=True)
 
 
-def _idle_clock(
-    records: DataFrame, batch: MicroBatch, windows: SlidingWindows, idle_after: timedelta
-) -> int | None:
-    """How far silence has moved the event clock, or None while the topic is active.
+def _follow_silence(batch: MicroBatch, windows: SlidingWindows, idle_after: timedelta) -> None:
+    """Advance the clock by the time that has passed since the last event arrived, if that is long.
 
-    A batch with records is never idle, so working off a backlog closes nothing early. Silence
-    moves the clock only far enough to close the windows of the last event.
+    A batch with events is never idle, so working off a backlog closes nothing early. Silence
+    moves the clock only far enough to close the windows of the newest event.
     """
-    newest = records.agg(F.max(F.unix_millis("arrived_at"))).first()[0]
-    last = batch.recall("activity") or {"arrival": None, "clock": None}
-    if newest is not None:
-        batch.remember("activity", {"arrival": greatest(last["arrival"], newest), "clock": None})
-        return None
-    clock = batch.recall("clock") if last["clock"] is None else last["clock"]
-    batch.remember("activity", {"arrival": last["arrival"], "clock": clock})
-    if clock is None:
-        return None
-    silence = millis(datetime.now(timezone.utc)) - last["arrival"]
-    if silence < millis(idle_after):
-        return None
-    return clock + min(silence, millis(windows.size + windows.delay))
-
-
-def declare_event_stream(records: DataFrame, name: str, fail_fast: bool = True) -> None:
+    seen = batch.recall("activity")
+    if batch.row_count:
+        latest = batch.rows.selectExpr("max(unix_millis(arrived_at))", "max(event_ms)").first()
+        newest = max(latest[1], seen["event_ms"]) if seen else latest[1]
+        seen = {"arrival_ms": latest[0], "event_ms": newest, "silence_ms": 0}
+    elif seen:
+        seen["silence_ms"] = millis(datetime.now(timezone.utc)) - seen["arrival_ms"]
+    seen = batch.remember("activity", seen)
+    if seen and seen["silence_ms"] >= millis(idle_after):
+        enough = millis(windows.size + windows.delay)
+        batch.advance_clock(seen["event_ms"] + min(seen["silence_ms"], enough))
+
+
+def start_watermark_trend_job(
+    records: DataFrame,
+    results: Topic,
+    checkpoint: str,
+    windows: SlidingWindows = DEFAULT_WINDOWS,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """The trend job on Spark's own watermark and state store.
+
+    It needs no arrival order and sorts nothing. In return the watermark moves only between
+    batches, so how many late events still count depends on the batching, and those that do not
+    are dropped unseen.
+    """
+    size, slide, delay = (
+        f"{millis(length)} milliseconds" for length in (windows.size, windows.slide, windows.delay)
+    )
+    closed = (
+        decode.decode_strict(records)
+        .where("reason IS NULL")
+        .withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", size, slide), "endpoint")
+        .count()
+        .select("window.start", "window.end", "endpoint", "count")
+        .toDF("window_start", "window_end", "endpoint", "cnt")
+    )
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        # The state store commits only if its output is read, even when a retry publishes nothing.
+        rows.persist().count()
+        try:
+            publish_results(rows, results, batch_id)
+        finally:
+            rows.unpersist()
+
+    return start(closed.writeStream.foreachBatch(publish), checkpoint, every)
+
+
+def declare_event_stream(
+    records: DataFrame, name: str, fail_fast: bool = True, delay: timedelta = DEFAULT_WINDOWS.delay
+) -> None:
     """Name a topic stream for SQL, with typed event columns and ``event_time`` as event time.
 
     A record that the fail-fast rules cannot read stops any query on the view. Without
     ``fail_fast`` it stays in the view with ``fatal`` set, to be put aside.
     """
     events = decode.decode_fail_fast(records) if fail_fast else decode.screen_fail_fast(records)
-    delay = f"{millis(DEFAULT_WINDOWS.delay)} milliseconds"
-    events.withWatermark("event_time", delay).createOrReplaceTempView(name)
+    events.withWatermark("event_time", f"{millis(delay)} milliseconds").createOrReplaceTempView(name)
 
 
 def start_sql_trend_job(
@@ -122,7 +155,7 @@ def start_sql_trend_job(
     Unreadable records go to the ``quarantine`` folder; without one they fail the job.
     """
     spark = records.sparkSession
-    declare_event_stream(records, view, fail_fast=quarantine is None)
+    declare_event_stream(records, view, fail_fast=quarantine is None, delay=windows.delay)
     register_folder(spark, table, folder, TREND_SCHEMA)
     stream = spark.sql(
         f"""
@@ -133,13 +166,12 @@ def start_sql_trend_job(
         {"view": view},
     )
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        stamped, clock = batch.stamp(rows, TOPIC_ORDER, "event_ms")
+    def step(batch: MicroBatch) -> None:
         if quarantine is not None:
-            append_batch(rows.where("fatal").select(*TOPIC_ORDER, "payload"), quarantine, batch.id)
-        events = stamped.where("NOT fatal")
-        closed = close_windows(batch, events, clock, windows, ["endpoint"], [_EVENTS])
-        append_batch(closed, folder, batch.id)
+            unreadable = batch.rows.where("fatal").select(*TOPIC_ORDER, "payload")
+            append_batch(unreadable, quarantine, batch.id)
+        events = batch.stamped(TOPIC_ORDER).where("NOT fatal")
+        append_batch(close_windows(batch, events, windows, ["endpoint"], [_EVENTS]), folder, batch.id)
         spark.catalog.refreshTable(table)
 
-    return start_stateful(stream, step, checkpoint, every)
+    return start_stateful(stream, "event_ms", step, checkpoint, every)

@@ -30,6 +30,7 @@ BASKET_SCHEMA = (
     "record_id bigint, client_ip string, added_at timestamp, paid_at timestamp, abandoned boolean"
 )
 
+_EVENT_US = "unix_micros(event_time)"
 _SESSION = (
     Measure("started_at", "min(event_time)", merge="min"),
     Measure("ended_at", "max(event_time)", merge="max"),
@@ -38,11 +39,10 @@ _SESSION = (
 )
 
 
-def _on_time(rows: DataFrame, batch: MicroBatch, delay: timedelta) -> tuple[DataFrame, str]:
+def _on_time(batch: MicroBatch, delay: timedelta) -> tuple[DataFrame, str]:
     """The events that are kept, and as SQL the least time in microseconds that later ones have."""
-    stamped, clock = batch.stamp(rows, ARRIVAL_ORDER, "unix_micros(event_time)")
-    kept = stamped.where(f"clock IS NULL OR unix_micros(event_time) >= clock - {micros(delay)}")
-    return kept, f"({clock} - {micros(delay)})"
+    is_kept = f"clock IS NULL OR {_EVENT_US} >= clock - {micros(delay)}"
+    return batch.stamped(ARRIVAL_ORDER).where(is_kept), f"({batch.clock} - {micros(delay)})"
 
 
 def start_sessions(
@@ -55,8 +55,8 @@ def start_sessions(
 ) -> StreamingQuery:
     """Append each client's visit once it has ended. Only the open visits are carried."""
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        kept, horizon = _on_time(rows, batch, delay)
+    def step(batch: MicroBatch) -> None:
+        kept, horizon = _on_time(batch, delay)
         slot = slot_start("event_time", gap).alias("slot")
         stretches = kept.groupBy("client_ip", slot).agg(*measured(_SESSION)).drop("slot")
         visits = batch.cache(
@@ -70,7 +70,7 @@ def start_sessions(
         batch.carry(visits.where(~ended))
 
     needed = attributed(events).select(*ARRIVAL_ORDER, "event_time", "client_ip", "status_code")
-    return start_stateful(needed, step, checkpoint, every)
+    return start_stateful(needed, _EVENT_US, step, checkpoint, every)
 
 
 def _basket_outcomes(actions: DataFrame, patience: timedelta) -> DataFrame:
@@ -107,8 +107,8 @@ def start_basket_outcomes(
 ) -> StreamingQuery:
     """Append each basket addition, paid or abandoned, once its time for payment has run out."""
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        kept, horizon = _on_time(rows, batch, delay)
+    def step(batch: MicroBatch) -> None:
+        kept, horizon = _on_time(batch, delay)
         fresh = kept.where("is_payment IS NOT NULL").select(
             "record_id", "client_ip", "event_time", "is_payment"
         )
@@ -126,4 +126,4 @@ def start_basket_outcomes(
         F.when(acts, F.col("client_ip")).alias("client_ip"),
         F.when(acts, F.col("endpoint") == payment).alias("is_payment"),
     )
-    return start_stateful(needed, step, checkpoint, every)
+    return start_stateful(needed, _EVENT_US, step, checkpoint, every)
