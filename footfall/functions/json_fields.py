@@ -1,33 +1,48 @@
 """Typed fields from JSON payloads, with one parse per record.
 
 The decoders need more than ``from_json`` with a typed schema tells: whether ``200`` was quoted,
-whether there are other keys, and whether text follows the object. So each value is first read
-as a *token*: a string is its text behind the tag ``s``, any other value is its JSON text, and
-an absent or null value is null.
+whether there are other keys, and whether text follows the object. A payload is read in one of two
+ways, which give the same fields:
+
+* The *usual* payload has the producer's keys in the producer's order, with plain values. One
+  pattern proves that, and its values are then among the *pieces* between its quotes.
+* Any other goes through ``from_json`` after a tag is put into every string, so that types survive
+  as text. Its values are *tokens*: a string is its text behind the tag ``s``, any other value is
+  its JSON text, and an absent or null value is null.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.times import parse_iso_sql
+from footfall.functions.times import ISO_UTC, parse_iso_sql
 
+# Usual values: printable ASCII without quotes or escapes, JSON integers, and UTC times.
+_USUAL_VALUE = {str: r'"[\]-~#-\[ !]*+"', int: r"(?:0|-?[1-9]\d{0,18}+)", datetime: f'"{ISO_UTC}"'}
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _TAGGED_STRING = r'"s((?:[^"\\]++|\\.)*+")'
 _NUMBER = r"^s?([+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z"
-# Printable ASCII without quotes or escapes, and integers as JSON writes them.
-_PLAIN_VALUE = {str: r'"([\]-~#-\[ !]*+)"', int: r"(0|-?[1-9]\d{0,18}+)"}
 
-# Tagging every string keeps the type of each value. It also makes the untagged closing object
-# impossible to forge, so finding it in second place proves that the payload was one whole value.
+# Tagging also makes the untagged closing object impossible to forge, so finding it in second
+# place proves that the payload was one whole value.
 _PARSE_TAGGED = f"""from_json(
-    '[' || regexp_replace(try_validate_utf8(string(payload)), r'{_STRING}', '"s$1') || ',{{"end":0}}]',
+    '[' || regexp_replace(try_validate_utf8(string(payload)), r'{_STRING}', '"s$1')
+        || ',{{"end":0}}]',
     'array<map<string, string>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_IS_WHOLE_OBJECT = "size(parsed) = 2 AND parsed[0] IS NOT NULL AND parsed[1]['end'] = '0'"
+_WHOLE_OBJECT = "if(size(parsed) = 2 AND get(parsed, 1)['end'] = '0', get(parsed, 0), NULL)"
+
+
+class Field(NamedTuple):
+    """One field as SQL for a usual payload, and as SQL for any other."""
+
+    usual: str
+    other: str
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -35,89 +50,98 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def may_hold(records: DataFrame, key: str) -> DataFrame:
+    """Drop, unparsed, the records that can name the key neither literally nor by an escape."""
+    return records.where(
+        rf"""contains(string(payload), '"{key}"') OR contains(string(payload), r'\u')"""
+    )
+
+
 class JsonLayout:
     """The keys to read from the UTF-8 JSON object in a ``payload`` column.
 
-    Give them in the order and with the type (``str`` or ``int``) that the producer normally
-    writes. Such payloads are taken apart by one pattern, which is cheaper than tagging and
-    parsing them like the others. Keys are case-sensitive, and a repeated key's last value wins.
-
-    The methods that return text give SQL for :meth:`read`.
+    Give them in the order and with the type (``str``, ``int`` or ``datetime``) that the producer
+    normally writes. Keys are case-sensitive, and a repeated key's last value wins.
     """
 
     def __init__(self, keys: Mapping[str, type]) -> None:
         self._keys = dict(keys)
+        self._tagged_keys = f"array({', '.join(repr(f's{key}') for key in keys)})"
 
-    def read(self, records: DataFrame, **fields: str) -> DataFrame:
+    def read(self, records: DataFrame, **fields: Field) -> DataFrame:
         """Add the fields as columns to a batch or a stream of records."""
-        # Only a match makes the text shorter; invalid UTF-8 changes it too, but never that way.
-        is_usual = "octet_length(_usual) < octet_length(payload)"
-        tokens = f"""if({is_usual}, split(_usual, '"'), {self._parsed_tokens()})"""
-        named = ", ".join(f"'{name}', {sql}" for name, sql in fields.items())
+        members = ", ?+".join(
+            f'"{re.escape(key)}": ?+{_USUAL_VALUE[kind]}' for key, kind in self._keys.items()
+        )
+        is_usual = rf"string(payload) RLIKE r'^\{{{members}\}}\z'"
+        usual = ", ".join(f"'{name}', {field.usual}" for name, field in fields.items())
+        other = ", ".join(f"'{name}', {field.other}" for name, field in fields.items())
+        values = f"if(_pieces IS NULL, {self._parsed(other)}, named_struct({usual}))"
         # Catalyst pushes no filter through a generator, so later filters cannot repeat the parse.
         return (
-            records.selectExpr("*", f"{self._usual_tokens()} AS _usual")
-            .selectExpr("*", f"{tokens} AS _tokens")
-            .selectExpr("* EXCEPT (_usual, _tokens)", f"inline_outer(array(named_struct({named})))")
+            records.selectExpr("*", f"""if({is_usual}, split(payload, '"'), NULL) AS _pieces""")
+            .selectExpr("* EXCEPT (_pieces)", f"{values} AS _values")
+            .selectExpr("* EXCEPT (_values)", "inline_outer(array(_values))")
         )
 
-    def is_object(self) -> str:
+    def is_object(self) -> Field:
         """Whether the payload is exactly one JSON object."""
-        return "_tokens IS NOT NULL"
+        return Field("true", "members IS NOT NULL")
 
-    def has_other_keys(self) -> str:
+    def has_other_keys(self) -> Field:
         """Whether the object has a key that the layout does not name."""
-        return f"get(_tokens, {len(self._keys)}) IS NOT NULL"
+        return Field("false", f"size(array_except(map_keys(members), {self._tagged_keys})) > 0")
 
-    def has_nested_value(self) -> str:
+    def has_nested_value(self) -> Field:
         """Whether one of the layout's keys holds an object or an array."""
-        return f"get(_tokens, {len(self._keys) + 1}) IS NOT NULL"
+        return Field("false", "exists(tokens, token -> nvl(left(token, 1), '') IN ('{', '['))")
 
-    def present(self, key: str) -> str:
+    def present(self, key: str) -> Field:
         """Whether the key has a value other than null."""
-        return f"{self._token(key)} IS NOT NULL"
+        return Field("true", f"{self._token(key)} IS NOT NULL")
 
-    def text(self, key: str) -> str:
+    def text(self, key: str) -> Field:
         """A string unescaped, and any other value as its JSON text."""
         token = self._token(key)
         untagged = f"""regexp_replace({token}, r'{_TAGGED_STRING}', '"$1')"""
-        return f"if(startswith({token}, 's'), substring({token}, 2), {untagged})"
+        return Field(self._piece(key), f"if({token} LIKE 's%', substring({token}, 2), {untagged})")
 
-    def integer(self, key: str, sql_type: str) -> str:
-        """The value if it is written as an unquoted integer that fits the type."""
+    def integer(self, key: str, sql_type: str) -> Field:
+        """The value of an ``int`` key if it is written as an unquoted integer of the type."""
         token = self._token(key)
-        return f"if(startswith({token}, 's'), NULL, try_cast({token} AS {sql_type}))"
+        return Field(
+            f"try_cast({self._piece(key)} AS {sql_type})",
+            f"if({token} LIKE 's%', NULL, try_cast({token} AS {sql_type}))",
+        )
 
-    def lenient_int(self, key: str) -> str:
-        """Any number in 32-bit range, quoted or not, truncated toward zero."""
+    def lenient_int(self, key: str) -> Field:
+        """The value of an ``int`` key if it is any number in 32-bit range, cut toward zero."""
         number = f"try_cast(regexp_extract({self._token(key)}, r'{_NUMBER}') AS double)"
-        return f"coalesce({self.integer(key, 'int')}, try_cast({number} AS int))"
+        in_range = f"if(number BETWEEN {-(2**31)} AND {2**31 - 1}, int(number), NULL)"
+        return Field(self.integer(key, "int").usual, _let("number", number, in_range))
+
+    def instant(self, key: str) -> Field:
+        """The value of a ``datetime`` key if it is a real ISO date-time, UTC if zoneless."""
+        return Field(
+            f"try_cast({self._piece(key)} AS timestamp)",
+            parse_iso_sql(f"substring({self._token(key)}, 2)"),
+        )
 
-    def instant(self, key: str) -> str:
-        """The value if it is a string with a real ISO date-time, UTC if zoneless."""
-        return parse_iso_sql(f"substring({self._token(key)}, 2)")
+    def _piece(self, key: str) -> str:
+        """SQL for a value of a usual payload. A key has two quotes, and so has a string."""
+        earlier = list(self._keys.values())[: list(self._keys).index(key)]
+        after_key = sum(2 if kind is int else 4 for kind in earlier) + 2
+        if self._keys[key] is int:
+            return f"btrim(get(_pieces, {after_key}), ':, }}')"
+        return f"get(_pieces, {after_key + 1})"
 
     def _token(self, key: str) -> str:
-        return f"_tokens[{list(self._keys).index(key)}]"
-
-    def _usual_tokens(self) -> str:
-        """SQL that turns a usual payload into its tokens joined by quotes, and leaves any other."""
-        members = ", ?".join(
-            f'"{re.escape(key)}": ?{_PLAIN_VALUE[kind]}' for key, kind in self._keys.items()
-        )
-        tokens = '"'.join(
-            f"{'s' if kind is str else ''}${group}"
-            for group, kind in enumerate(self._keys.values(), 1)
-        )
-        return rf"regexp_replace(string(payload), r'^\{{{members}\}}\z', '{tokens}')"
-
-    def _parsed_tokens(self) -> str:
-        """SQL for any object's tokens, then an unknown key and a nested value if it has them."""
-        known = f"array({', '.join(repr(f's{key}') for key in self._keys)})"
-        keys, values = "map_keys(parsed[0])", "map_values(parsed[0])"
-        last_value = f"get({values}, size({keys}) - int(array_position(reverse({keys}), key)))"
-        tokens = f"transform({known}, key -> {last_value})"
-        unknown = f"get(array_except({keys}, {known}), 0)"
-        nested = "get(filter(found, token -> left(token, 1) IN ('{', '[')), 0)"
-        extended = _let("found", tokens, f"concat(found, array({unknown}, {nested}))")
-        return _let("parsed", _PARSE_TAGGED, f"if({_IS_WHOLE_OBJECT}, {extended}, NULL)")
+        return f"tokens[{list(self._keys).index(key)}]"
+
+    def _parsed(self, fields: str) -> str:
+        """SQL for a struct of fields over the ``members`` of an object and its keys' ``tokens``."""
+        from_end = "int(array_position(reverse(map_keys(members)), key))"
+        last_value = f"get(map_values(members), size(members) - {from_end})"
+        tokens = f"transform({self._tagged_keys}, key -> {last_value})"
+        members = _let("parsed", _PARSE_TAGGED, _WHOLE_OBJECT)
+        return _let("members", members, _let("tokens", tokens, f"named_struct({fields})"))

@@ -14,6 +14,7 @@ DAY = timedelta(days=1)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+ISO_UTC = f"{_DATE}T{_TIME}Z"
 
 
 def micros(value: timedelta | datetime) -> int:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.decode import decode_permissive
 from footfall.operators.insights import endpoint_insights
 from footfall.sinks.insight_stores import InsightStores
+from footfall.sources.topics import Topic
+from footfall.streaming.shipping import start_file_shipper
 
 _CATEGORY_SUMMARY = """
 SELECT category,
@@ -33,6 +35,22 @@ def run_insights(
     return endpoints
 
 
+def run_from_logs(
+    log_folder: str,
+    topic: Topic,
+    checkpoint: str,
+    categories: DataFrame,
+    stores: InsightStores,
+    pattern: str = "*",
+) -> int:
+    """Ship the log files that are new, then run and verify the job on the whole topic.
+
+    Every step can be repeated, so running it again also completes a run that was interrupted.
+    """
+    start_file_shipper(stores.spark, log_folder, topic, checkpoint, pattern).awaitTermination()
+    return run_insights(topic.read(stores.spark), categories, stores, verify=True)
+
+
 def category_summary(spark: SparkSession, table: str) -> DataFrame:
     """Summarise a published insights table per category, with each one's busiest endpoint."""
     return spark.sql(_CATEGORY_SUMMARY, {"table": table})

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 # endpoint is still described by its route and category.
 MAX_TRAITS = 500
 
+_MEAN = "sum(label * weight) / sum(weight)"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -98,29 +100,32 @@ def fit(cells: DataFrame, target: Target) -> PipelineModel:
     rows = cells.select("traits", "label", "weight").union(prior)
     uses = rows.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").sum("weight")
     frequent = uses.orderBy(F.desc("sum(weight)"), "trait").limit(MAX_TRAITS).collect()
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.trait for row in frequent], inputCol="traits", outputCol="features"
-    )
+    vocabulary = [row.trait for row in frequent]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    # Cells that differ only in traits without a coefficient are one to the solver.
+    alike = encoder.transform(rows).groupBy("features")
+    points = folders.materialize(alike.agg(*named(label=_MEAN, weight="sum(weight)")), "points")
     regression = GeneralizedLinearRegression(
         family=target.family,
         weightCol="weight",
-        regParam=target.penalty / rows.agg(F.sum("weight")).first()[0],
+        regParam=target.penalty / points.agg(F.sum("weight")).first()[0],
+        tol=1e-4,
     )
-    return PipelineModel([encoder, regression.fit(encoder.transform(rows))])
+    return PipelineModel([encoder, regression.fit(points)])
 
 
 def predict(requests: DataFrame, categories: DataFrame, target: Target, folder: str) -> DataFrame:
     """Add ``category`` and the ``prediction`` of the model that is saved in a folder."""
     hourly = requests.withColumn("hour", utc_hour_of_day("event_time"))
-    scored = PipelineModel.load(f"{folder}/model").transform(_with_traits(hourly, categories, target))
+    model = PipelineModel.load(f"{folder}/model")
+    scored = model.transform(_with_traits(hourly, categories, target))
     return scored.select(*requests.columns, "category", "prediction")
 
 
 def _compare(scores: DataFrame, cells: DataFrame, target: Target) -> dict[str, float | None]:
     """The error of the scores, and that of predicting each category's mean training label."""
-    mean = "sum(label * weight) / sum(weight)"
-    overall = cells.selectExpr(f"coalesce({mean}, {target.prior}D)").first()[0]
-    baselines = cells.groupBy("category").agg(*named(baseline=mean))
+    overall = cells.selectExpr(f"coalesce({_MEAN}, {target.prior}D)").first()[0]
+    baselines = cells.groupBy("category").agg(*named(baseline=_MEAN))
     errors = named(
         held_out="count(*)",
         model_error=f"avg({target.error.format('prediction')})",

@@ -12,7 +12,7 @@ from footfall.functions.times import micros
 from footfall.operators import graph
 from footfall.operators.events import attributed, having
 from footfall.operators.joins import join_lookup
-from footfall.operators.ordering import count_open_intervals
+from footfall.operators.sequences import count_open_intervals
 from footfall.sources.folders import materialize
 
 SIGN_IN = "/id/sign-in"

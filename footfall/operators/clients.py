@@ -62,12 +62,14 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         endpoints="count(*)",
         errors_5xx="sum(errors_5xx)",
     )
+    # These aggregates sort their rows, which is far faster by a time than by an address first.
     return (
         join_lookup(rows, starts, ["client_ip", "slot"])
-        .groupBy("client_ip", "started_at", "endpoint")
+        .groupBy("started_at", "client_ip", "endpoint")
         .agg(*per_endpoint)
-        .groupBy("client_ip", "started_at")
+        .groupBy("started_at", "client_ip")
         .agg(*per_visit)
+        .selectExpr("client_ip", "* EXCEPT (client_ip)")
     )
 
 

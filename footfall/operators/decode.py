@@ -18,16 +18,18 @@ Every decoder keeps the columns it is given, and works on batches and streams.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.json_fields import JsonLayout
+from footfall.functions.json_fields import JsonLayout, may_hold
 from footfall.operators.events import having
 
 # The keys of each kind of record on the wire, in the order in which producers write them.
 ACCESS = JsonLayout(
     {
-        "timestamp": str,
+        "timestamp": datetime,
         "metodo": str,
         "endpoint": str,
         "status": int,
@@ -36,7 +38,9 @@ ACCESS = JsonLayout(
     }
 )
 COUNTER = JsonLayout({"endpoint": str, "timestamp": int, "count": int})
-RESULT = JsonLayout({"window_start": str, "window_end": str, "endpoint": str, "count": int})
+RESULT = JsonLayout(
+    {"window_start": datetime, "window_end": datetime, "endpoint": str, "count": int}
+)
 
 # Each set of rules as SQL over the columns of inspect_access_records.
 PERMISSIVE_ACCEPTS = "(endpoint IS NOT NULL AND status_code IS NOT NULL)"
@@ -84,7 +88,7 @@ def _only_if(condition: str, **columns: str) -> list[str]:
 
 def decode_permissive(records: DataFrame) -> DataFrame:
     """The events with an endpoint and an integer status. Any other bad field becomes null."""
-    return ACCESS.read(records, **_PERMISSIVE_EVENT).where(PERMISSIVE_ACCEPTS)
+    return ACCESS.read(may_hold(records, "status"), **_PERMISSIVE_EVENT).where(PERMISSIVE_ACCEPTS)
 
 
 def decode_strict(records: DataFrame) -> DataFrame:
@@ -106,6 +110,11 @@ def decode_strict(records: DataFrame) -> DataFrame:
     return checked.selectExpr(*records.columns, "reason", *event)
 
 
+def valid_events(records: DataFrame) -> DataFrame:
+    """The events that :func:`decode_strict` accepts."""
+    return decode_strict(records).where("reason IS NULL").drop("reason")
+
+
 def screen_fail_fast(records: DataFrame) -> DataFrame:
     """Mark as ``fatal`` the records that would stop :func:`decode_fail_fast`; decode the others.
 
@@ -135,12 +144,8 @@ def decode_fail_fast(records: DataFrame) -> DataFrame:
 
 def decode_counters(records: DataFrame) -> DataFrame:
     """The counter events among records: an endpoint, epoch milliseconds and a count."""
-    # A payload can name the key only literally or by an escape, so most need no parsing.
-    candidates = records.where(
-        r"""contains(string(payload), '"count"') OR contains(string(payload), r'\u')"""
-    )
     counters = COUNTER.read(
-        candidates,
+        may_hold(records, "count"),
         endpoint=COUNTER.text("endpoint"),
         event_ms=COUNTER.integer("timestamp", "bigint"),
         hit_count=COUNTER.integer("count", "bigint"),
@@ -161,6 +166,12 @@ def decode_results(records: DataFrame) -> DataFrame:
     return results.where("is_object").drop("is_object")
 
 
+def as_deliveries(decoded: DataFrame) -> DataFrame:
+    """Decoded records as rows of an event table, which names each by one ``record_id``."""
+    others = "* EXCEPT (topic_partition, topic_offset, payload)"
+    return decoded.selectExpr("xxhash64(topic_partition, topic_offset) AS record_id", others)
+
+
 def result_payload() -> Column:
     """The JSON of a window result, which :func:`decode_results` reads back."""
     record = F.expr("struct(window_start, window_end, endpoint, cnt AS count)")

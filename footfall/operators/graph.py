@@ -1,9 +1,8 @@
 """Iterative algorithms on edge tables with the columns ``src`` and ``dst``.
 
-A step is one join and one aggregate. Several steps run as one query, which shuffles the edges only
-once, and the result is then stored in the shared scratch folder to cut the lineage. Hubs do no
-harm: the join splits their outgoing edges, and their incoming ones are aggregated before the
-shuffle.
+A step is one join and one aggregate. Several steps run as one query, whose result is stored in the
+shared scratch folder to cut the lineage. Hubs do no harm: their outgoing edges are spread over
+all tasks, and their incoming ones are aggregated before the shuffle.
 """
 
 from __future__ import annotations
@@ -11,37 +10,77 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_lookup, splittable_match
+from footfall.operators.joins import join_lookup
+from footfall.session import moved_to, shuffle_partitions
 from footfall.sources.folders import Iterations, materialize
 
-STEPS_PER_QUERY = 10
-HOPS_PER_QUERY = 6
+STEPS_PER_QUERY = 12
+MIN_PARTITION_EDGES = 15_000
+FIRST_HOPS = 5
 
+# All steps have the same plan, which is known beforehand. Planning each one adaptively, or
+# compiling its code under a name of its own, would cost more than a step on a small graph does.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
-def _propagate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) -> DataFrame:
-    """Repeatedly give each ``node`` an aggregate over the ``value`` of its predecessors."""
-    query = "{values}"
-    for _ in range(steps):
-        query = f"""(SELECT dst AS node, {aggregate} AS value
-            FROM {query} JOIN {{edges}} ON {splittable_match("node", "src")} GROUP BY dst)"""
-    return edges.sparkSession.sql(query, values=values, edges=edges)
+
+def _step_session(spark: SparkSession, partitions: int) -> SparkSession:
+    session = spark.newSession()
+    for name, value in {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _hubs(edges: DataFrame, edge_count: int, partitions: int) -> list:
+    """The nodes whose outgoing edges would fill half a partition; at most two per partition."""
+    many = max(edge_count // partitions // 2, MIN_PARTITION_EDGES)
+    if edge_count <= many:
+        return []
+    return [row.src for row in edges.groupBy("src").count().where(f"count > {many}").collect()]
 
 
 def iterate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) -> DataFrame:
-    """Propagate a table of ``node`` and ``value`` along the edges for a number of steps.
+    """Propagate a table of ``node`` and ``value`` along stored edges for a number of steps.
 
     ``aggregate`` is SQL over a node's incoming edges and the ``value`` at their sources. A node
-    that nothing reaches in a step has no row after it.
+    that nothing reaches in a step has no row after it. The edges are shuffled once and then stay
+    where they are, so a step moves only values.
     """
-    edges = materialize(edges, "edges")
-    iterations = Iterations(edges.sparkSession, "values")
-    for done in range(0, steps, STEPS_PER_QUERY):
-        stride = min(STEPS_PER_QUERY, steps - done)
-        values = iterations.store(_propagate(values, edges, aggregate, stride))
-    return values
+    spark, edge_count = edges.sparkSession, edges.count()
+    partitions = min(shuffle_partitions(edges), 2 + edge_count // MIN_PARTITION_EDGES)
+    hubs = _hubs(edges, edge_count, partitions)
+    is_hub = F.col("src").isin(hubs)
+    own_share = F.when(is_hub, F.pmod(F.hash("dst"), F.lit(partitions))).otherwise(0)
+    all_shares = F.explode(F.sequence(F.lit(0), F.when(is_hub, partitions - 1).otherwise(0)))
+    key = ["src", "_share"] if hubs else ["src"]
+
+    session = _step_session(spark, partitions)
+    placed = moved_to(session, edges.withColumn("_share", own_share) if hubs else edges)
+    placed = placed.repartition(partitions, *key).persist()
+    target, arriving = F.col("dst").alias("src"), F.expr(f"{aggregate} AS value")
+
+    def step(sources: DataFrame) -> DataFrame:
+        if hubs:
+            sources = sources.withColumn("_share", all_shares)
+        return placed.join(sources.hint("shuffle_hash"), key).groupBy(target).agg(arriving)
+
+    iterations = Iterations(spark, "values")
+    values = moved_to(session, values.selectExpr("node AS src", "value"))
+    try:
+        for done in range(1, steps + 1):
+            values = step(values)
+            if done % STEPS_PER_QUERY == 0 or done == steps:
+                values = iterations.store(values)
+    finally:
+        placed.unpersist()
+    return moved_to(spark, values).toDF("node", "value")
 
 
 def pagerank(
@@ -56,22 +95,26 @@ def pagerank(
     # The steps are many, so they run on numbers instead of names.
     ids = materialize(nodes.selectExpr("node", "monotonically_increasing_id() AS id"), "node-ids")
     for end in ("src", "dst"):
-        edges = join_lookup(edges, ids.toDF(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
+        named_by_id = join_lookup(edges, ids.toDF(end, "id"), [end])
+        edges = named_by_id.drop(end).withColumnRenamed("id", end)
+    # A weightless edge to itself keeps a node that nothing else reaches.
+    edges = edges.unionByName(ids.selectExpr("id AS src", "id AS dst", "0D AS weight"))
     values = iterate(
         ids.selectExpr("id AS node", "1D AS value"),
-        edges.unionByName(ids.selectExpr("id AS src", "id AS dst", "0D AS weight")),
+        materialize(edges, "edges"),
         f"1 + {damping}D * sum(weight * value)",
         steps=math.ceil(math.log(tolerance) / math.log(damping)),
     )
     total = values.agg(F.sum("value")).first()[0]
-    scores = values.select(F.col("node").alias("id"), (F.col("value") / F.lit(total)).alias("score"))
-    return ids.join(scores, "id").drop("id")
+    scores = values.toDF("id", "value").withColumn("score", F.col("value") / F.lit(total))
+    return ids.join(scores, "id").select("node", "score")
 
 
 def distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """The least number of ``hops`` from any source ``node`` to each node that can be reached.
 
-    After each query, only the newest nodes and the edges into unreached ones are searched further.
+    The search goes on in ever longer stretches, each from the newest nodes only and over the edges
+    into unreached ones. So a long chain does not cost a pass over the whole graph for every hop.
     """
     links = edges.selectExpr("src", "dst", "1 AS length")
     stay = edges.selectExpr("dst AS src", "dst", "0 AS length").distinct()
@@ -81,10 +124,10 @@ def distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         unreached = join_lookup(remaining, reached.selectExpr("node AS dst"), ["dst"], "left_anti")
         remaining = materialize(unreached, "edges")
-        nearest = _propagate(frontier, remaining, "min(value + length)", HOPS_PER_QUERY)
-        reached = materialize(nearest, "distances")
+        hops = max(depth, FIRST_HOPS)
+        reached = iterate(frontier, remaining, "min(value + length)", hops)
         found.append(reached)
-        depth += HOPS_PER_QUERY
+        depth += hops
         frontier = reached.where(f"value = {depth}")
     return reduce(DataFrame.union, found).withColumnRenamed("value", "hops")
 

@@ -13,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def splittable_match(left: str, right: str) -> str:
-    """The SQL join condition for two equal keys."""
-    return f"xxhash64({left}) = xxhash64({right}) AND {left} = {right}"
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

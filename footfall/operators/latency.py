@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import named
 from footfall.functions.times import HOUR, slot_start
 from footfall.operators.events import answered, having
-from footfall.operators.ordering import count_open_intervals
 from footfall.operators.quantiles import cumulative_counts, median, percentile
 from footfall.operators.ranking import top_per_group
+from footfall.operators.sequences import count_open_intervals
 
 
 def endpoint_percentiles(events: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from footfall.functions.aggregates import Measure, named
 from footfall.functions.times import millis
 from footfall.operators.events import having
 from footfall.operators.ordering import SlicedOrder
+from footfall.operators.positions import MAX_MARKS, as_integers, constant, count_passed
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows, expand_spans
 from footfall.sources.tables import ARRIVAL_ORDER
 
@@ -32,7 +33,40 @@ def with_clock(
 ) -> DataFrame:
     """Add ``clock``, the greatest ``time`` among earlier arrivals, and the weight ``copies``."""
     order = SlicedOrder.of(events, [], arrival, row_count)
-    return order.preceding_max(order.fold_copies(events), time, "clock")
+    return order.preceding(order.fold_copies(events), "max", time, "clock")
+
+
+def with_window_clock(
+    events: DataFrame, arrival: Sequence[str], time: str, windows: SlidingWindows
+) -> DataFrame:
+    """As :func:`with_clock`, with a clock that moves only when it closes a window.
+
+    That happens at most once per slide of event time, however heavy the traffic. So the few
+    arrivals that do it are found first, and each event then looks up the last one before it,
+    without being shuffled or sorted. Events that spread over too many slides get the exact clock.
+    """
+    position = as_integers(events, arrival)
+    earliest_per_slide = (
+        events.where(f"{time} IS NOT NULL")
+        .groupBy(F.expr(windows.first_open_end(time)))
+        .agg(*named(earliest=f"min(array({', '.join(position)}, {time}))"))
+        .select("earliest")
+        .orderBy("earliest")
+        .limit(MAX_MARKS + 1)
+        .collect()
+    )
+    if len(earliest_per_slide) > MAX_MARKS:
+        return with_clock(events, arrival, time)
+
+    marks, clocks = [], []
+    for ((*mark, event_time),) in earliest_per_slide:
+        if not clocks or event_time > clocks[-1]:
+            marks.append(tuple(mark))
+            clocks.append(event_time)
+    # An event at a mark meets its own time, which has closed none of its own windows.
+    clock = f"get({constant(clocks, 'bigint')}, _passed - 1) AS clock"
+    passed = count_passed(events, position, marks, "_passed")
+    return passed.selectExpr(*events.columns, "1L AS copies", clock)
 
 
 def late_by_watermark(delay: timedelta) -> str:
@@ -52,7 +86,8 @@ def late_by_window(windows: SlidingWindows) -> str:
 
 def _windows_from(first_end: str, windows: SlidingWindows) -> str:
     """SQL for the number of an event's windows that end at or after ``first_end``."""
-    return f"greatest(({windows.last_end('event_ms')} - {first_end}) div {millis(windows.slide)} + 1, 0)"
+    distance = f"({windows.last_end('event_ms')} - {first_end})"
+    return f"greatest({distance} div {millis(windows.slide)} + 1, 0)"
 
 
 def _timed(events: DataFrame, *columns: str) -> DataFrame:
@@ -65,7 +100,7 @@ def classify(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> Da
     """For each delivery, how far behind the clock it was and what both rules make of it."""
     timed = _timed(events)
     order = SlicedOrder.of(timed, [], ARRIVAL_ORDER)
-    stamped = order.preceding_max(order.fold_copies(timed), "event_ms", "clock", drop_copies=True)
+    stamped = order.preceding(order.fold_copies(timed), "max", "event_ms", "clock", "record_id")
     return stamped.selectExpr(
         "record_id",
         "greatest(clock - event_ms, 0) AS behind_ms",
@@ -88,7 +123,7 @@ def undercounted_windows(events: DataFrame, windows: SlidingWindows = DEFAULT_WI
         " AS (first_end, last_end, streamed_cnt, missed)"
     )
     spans = (
-        with_clock(_timed(events, "endpoint"), ARRIVAL_ORDER, "event_ms")
+        with_window_clock(_timed(events, "endpoint"), ARRIVAL_ORDER, "event_ms", windows)
         .groupBy("endpoint", *ends)
         .agg(F.sum("copies").alias("events"))
         .selectExpr("endpoint", counted_and_missed)

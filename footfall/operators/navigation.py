@@ -16,7 +16,8 @@ from footfall.operators import graph
 from footfall.operators.clients import PURCHASE_STEPS, SESSION_GAP
 from footfall.operators.events import attributed
 from footfall.operators.joins import join_lookup
-from footfall.operators.ordering import SlicedOrder, shuffle_partitions
+from footfall.operators.ordering import SlicedOrder
+from footfall.session import shuffle_partitions
 from footfall.sources.folders import materialize
 
 HOME_PAGE = "/home"
@@ -87,9 +88,8 @@ def chance_of_reaching(
     backward = join_lookup(followed, requests, ["src"]).selectExpr("dst", "src", "count / requests")
     at_goal = requests.where(F.col("src") == goal)
     edges = backward.union(at_goal.selectExpr("src", "src", "1D")).toDF("src", "dst", "weight")
-    chances = graph.iterate(
-        at_goal.selectExpr("src AS node", "1D AS value"), edges, "sum(weight * value)", within
-    )
+    certain = at_goal.selectExpr("src AS node", "1D AS value")
+    chances = graph.iterate(certain, materialize(edges, "edges"), "sum(weight * value)", within)
     return requests.join(chances.toDF("src", "value"), "src", "left").selectExpr(
         "src AS endpoint", "least(coalesce(value, 0), 1) AS probability"
     )
@@ -98,7 +98,7 @@ def chance_of_reaching(
 def frequent_sets(events: DataFrame, min_percent: float = 2, min_visits: int = 10) -> DataFrame:
     """The sets of two or more endpoints that many clients use together on one day.
 
-    Rare endpoints can be in no such set and are blanked before a day's endpoints are gathered,
+    Rare endpoints can be in no such set and are left out before a day's endpoints are gathered,
     so even a crawler's day is no larger than the short list of frequent endpoints.
     """
     visit = ["client_ip", "event_date"]
@@ -107,16 +107,18 @@ def frequent_sets(events: DataFrame, min_percent: float = 2, min_visits: int = 1
     all_visits = max(uses.select(*visit).distinct().count(), 1)
     needed = max(math.ceil(all_visits * min_percent / 100), min_visits)
     frequent = uses.groupBy("endpoint").count().where(f"count >= {needed}")
-    baskets = (
-        join_lookup(uses, frequent, ["endpoint"], "left")
+    gathered = (
+        join_lookup(uses, frequent, ["endpoint"], "left_semi")
         .groupBy(*visit)
-        .agg(*named(items="collect_list(if(count IS NULL, NULL, endpoint))"))
+        .agg(*named(items="collect_list(endpoint)"))
     )
+    baskets = materialize(gathered.where("size(items) >= 2").select("items"), "baskets")
     # FPGrowth takes a share and rounds the count up, so aim half a visit below it.
-    support = min((needed - 0.5) / all_visits, 1.0)
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(uses))
+    support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
+    partitions = shuffle_partitions(uses)
     return (
-        miner.fit(baskets)
+        FPGrowth(minSupport=support, numPartitions=partitions)
+        .fit(baskets.repartition(partitions))
         .freqItemsets.where(f"size(items) >= 2 AND freq >= {needed}")
         .selectExpr(
             "sort_array(items) AS endpoints", "freq AS visits", f"freq / {all_visits} AS support"

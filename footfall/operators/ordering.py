@@ -4,34 +4,31 @@
 sends a third of all requests, or for a watermark that runs over the whole log. Here large groups
 are cut into slices of their order, at points found in a sample. The window runs within each
 slice, and one summary row per slice carries the result across the cuts. The sample decides only
-how work is spread: any cuts give the same result.
+how work is spread: any cuts give the same result, and without large groups there are none.
 """
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-MIN_SLICE_ROWS = 1000
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 16
-# Bounds the sample, and the broadcast summaries: at most two per cut.
-MAX_SLICES = 32768
+from footfall.functions.aggregates import named
+from footfall.operators.positions import MAX_MARKS, Position, as_integers, count_passed
+from footfall.session import shuffle_partitions
+
+# A group is cut if it would fill half a shuffle partition and has more rows than this.
+MAX_SMALL_GROUP = 65_000
+SAMPLES_PER_PARTITION = 64
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session uses for a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_OF_TWO = {"max": "greatest", "min": "least"}
 
 
 @dataclass(frozen=True)
@@ -40,11 +37,11 @@ class SlicedOrder:
 
     group: tuple[str, ...]
     order: tuple[str, ...]
-    # SQL for a row's position as integers: the hash of its group, then its order columns.
+    # SQL for a row's position: the hash of its group, then its order columns.
     position: tuple[str, ...]
-    cuts: tuple[tuple[int, ...], ...]
-    # Whether enough rows share one position to fill a slice; no cut can separate them.
-    crowded: bool
+    cuts: tuple[Position, ...] = ()
+    # Whether as many rows as make a large group share one position, where no cut can part them.
+    crowded: bool = False
 
     @classmethod
     def of(
@@ -57,26 +54,22 @@ class SlicedOrder:
         """Find cuts by sampling rows. Order columns are integers or timestamps, never null.
 
         The cuts also suit any aggregate of these rows that keeps the group and order columns,
-        so sample before a shuffle rather than after it.
+        so sample before a shuffle rather than after it. A rough ``row_count`` saves a pass.
         """
-        schema = rows.schema
-        position = (
-            f"xxhash64({', '.join(group)})" if group else "0L",
-            *(
-                f"unix_micros({name})"
-                if isinstance(schema[name].dataType, TimestampType)
-                else f"bigint({name})"
-                for name in order
-            ),
-        )
-        sample = _sample(rows.selectExpr(*position), row_count)
-        cuts = {
-            cut
-            for _, members in groupby(sample, key=lambda point: point[0])
-            for cut in list(members)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-        }
-        crowded = any(low == high for low, high in zip(sample, sample[SAMPLES_PER_SLICE:]))
-        return cls(tuple(group), tuple(order), position, tuple(sorted(cuts)), crowded)
+        position = (f"xxhash64({', '.join(group)})" if group else "0L", *as_integers(rows, order))
+        if row_count is None:
+            row_count = rows.count()
+        if row_count <= MAX_SMALL_GROUP:
+            return cls(tuple(group), tuple(order), position)
+
+        partitions = shuffle_partitions(rows)
+        fraction = min(SAMPLES_PER_PARTITION * partitions, MAX_MARKS, row_count) / row_count
+        sample = Counter(map(tuple, rows.sample(fraction, seed=1).selectExpr(*position).collect()))
+        large = max(fraction * max(MAX_SMALL_GROUP, row_count / partitions / 2), 1)
+        group_sizes = Counter(point[0] for point in sample.elements())
+        cuts = sorted(point for point in sample if group_sizes[point[0]] > large)
+        crowded = max(sample.values(), default=0) > large
+        return cls(tuple(group), tuple(order), position, tuple(cuts), crowded)
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``, the number of equal rows that a row stands for.
@@ -87,21 +80,26 @@ class SlicedOrder:
             return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         return rows.selectExpr("*", "1L AS copies")
 
-    def preceding_max(
-        self, rows: DataFrame, value: str, into: str, drop_copies: bool = False
+    def preceding(
+        self,
+        rows: DataFrame,
+        extreme: Literal["max", "min"],
+        value: str,
+        into: str,
+        once_per: str | None = None,
     ) -> DataFrame:
-        """Add the greatest ``value`` (SQL) among the group's earlier rows, or null.
+        """Add the greatest or least ``value`` (SQL) among the group's earlier rows, or null.
 
-        With ``drop_copies``, only the first of the rows that share a position is kept.
+        Of successive rows that are equal in the column ``once_per``, only the first is kept.
         """
-        local = {"_local": f"max({value}) OVER ({self._inside} {_BEFORE})"}
-        if drop_copies:
-            local["_first"] = f"rank() OVER ({self._inside}) = row_number() OVER ({self._inside})"
-        carried = {"_carried": f"max(_summary) OVER ({self._across} {_BEFORE})"}
-        scanned = self._scan(rows, local, f"max({value})", carried)
-        if drop_copies:
-            scanned = scanned.where("_first")
-        return scanned.selectExpr(*rows.columns, f"greatest(_local, _carried) AS {into}")
+        local = {"_local": f"{extreme}({value}) OVER ({self._inside} {_BEFORE})"}
+        if once_per:
+            local["_repeated"] = f"lag({once_per}) OVER ({self._inside}) <=> {once_per}"
+        carried = {"_carried": f"{extreme}(_summary) OVER ({self._across} {_BEFORE})"}
+        scanned = self._scan(rows, local, f"{extreme}({value})", carried)
+        if once_per:
+            scanned = scanned.where("NOT _repeated")
+        return scanned.selectExpr(*rows.columns, f"{_OF_TWO[extreme]}(_local, _carried) AS {into}")
 
     def previous(self, rows: DataFrame, columns: Sequence[str], into: str) -> DataFrame:
         """Add a struct with these columns of the group's previous row, or null."""
@@ -129,73 +127,40 @@ class SlicedOrder:
             added.append(f"coalesce(_total, _local_total) AS {total}")
         return self._scan(rows, local, f"sum({value})", carried).selectExpr(*rows.columns, *added)
 
-    @property
-    def _slice_key(self) -> str:
-        return ", ".join((*self.group, "_slice"))
-
     @property
     def _inside(self) -> str:
-        return f"PARTITION BY {self._slice_key} ORDER BY {', '.join(self.order)}"
+        # The leading integer settles most comparisons of the sort without a look at the rows.
+        return f"PARTITION BY {', '.join(('_part', *self.group))} ORDER BY {', '.join(self.order)}"
 
     @property
     def _across(self) -> str:
-        partition = f"PARTITION BY {', '.join(self.group)} " if self.group else ""
-        return f"{partition}ORDER BY _slice"
-
-    def _slice_number(self) -> str:
-        """SQL for the number of cuts at or before ``_position``, by binary search."""
-        if not self.cuts:
-            return "0"
-        cuts = f"from_json('{json.dumps(self.cuts)}', 'array<array<bigint>>')"
-        strides = ", ".join(str(2**bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        return (
-            f"aggregate(array({strides}), 0, (passed, stride) ->"
-            f" if(get({cuts}, passed + stride - 1) <= _position, passed + stride, passed))"
-        )
+        return f"PARTITION BY {', '.join(('_part ^ _slice', *self.group))} ORDER BY _slice"
 
     def _scan(
         self, rows: DataFrame, local: dict[str, str], summary: str, carried: dict[str, str]
     ) -> DataFrame:
         """Add ``local`` windows over each slice, and ``carried`` windows over slice summaries."""
-        sliced = rows.selectExpr("*", f"array({', '.join(self.position)}) AS _position").selectExpr(
-            *rows.columns, f"{self._slice_number()} AS _slice"
-        )
+        group_hash = self.position[0]
+        if not self.cuts:
+            whole = rows.selectExpr("*", f"{group_hash} AS _part")
+            return whole.select("*", *named(**local, **dict.fromkeys(carried, "NULL")))
+
+        # Without groups the hash is the same for all rows, and would only slow the search.
+        varying = slice(0 if self.group else 1, None)
+        cuts = [cut[varying] for cut in self.cuts]
+        sliced = count_passed(rows, self.position[varying], cuts, "_slice")
+        sliced = sliced.selectExpr("*", f"{group_hash} ^ _slice AS _part")
         cut_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self.cuts}))
-        key = f"struct({self._slice_key}) AS _at"
+        key = f"struct({', '.join(('_part', *self.group))})"
+        # There are at most two summaries for each cut.
         summaries = (
-            sliced.where(f"{self.position[0]} IN ({cut_groups})" if self.cuts else "false")
-            .groupBy(*self.group, "_slice")
-            .agg(F.expr(f"{summary} AS _summary"))
-            .selectExpr(key, *[f"{sql} AS {name}" for name, sql in carried.items()])
+            sliced.where(f"{group_hash} IN ({cut_groups})")
+            .groupBy("_part", "_slice", *self.group)
+            .agg(*named(_summary=summary))
+            .select(*named(_key=key, **carried))
+        )
+        return (
+            sliced.select("*", *named(**local))
+            .selectExpr("*", f"if((_part ^ _slice) IN ({cut_groups}), {key}, NULL) AS _key")
+            .join(F.broadcast(summaries), "_key", "left")
         )
-        windowed = sliced.selectExpr("*", *[f"{sql} AS {name}" for name, sql in local.items()])
-        return windowed.selectExpr("*", key).join(F.broadcast(summaries), "_at", "left")
-
-
-def _sample(positions: DataFrame, row_count: int | None) -> list[tuple[int, ...]]:
-    """About ``SAMPLES_PER_SLICE`` sorted positions for each slice that the rows should make."""
-    if row_count is None:
-        row_count = positions.count()
-    wanted = SLICES_PER_PARTITION * shuffle_partitions(positions)
-    slices = min(wanted, MAX_SLICES, row_count // MIN_SLICE_ROWS)
-    if slices < 2:
-        return []
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / row_count)
-    return sorted(tuple(row) for row in positions.sample(fraction, seed=1).collect())
-
-
-def count_open_intervals(intervals: DataFrame, group: Sequence[str], into: str) -> DataFrame:
-    """For each interval, count those of its group that are open when it starts, itself included.
-
-    Takes ``record_id``, ``start_us``, ``end_us`` (exclusive) and the group columns; copies count
-    once. Intervals that start together are opened in ``record_id`` order. The count is a running
-    sum over starts and ends, so the work is linear however many intervals overlap.
-    """
-
-    def steps(rows: DataFrame) -> DataFrame:
-        both = "stack(2, start_us, 1, end_us, -1) AS (at_us, change)"
-        return rows.selectExpr(*group, "record_id", both)
-
-    order = SlicedOrder.of(steps(intervals), group, ["at_us", "change", "record_id"])
-    counted = order.running_sum(steps(intervals.distinct()), "change", into)
-    return counted.where("change = 1").selectExpr(*group, "record_id", "at_us AS start_us", into)

@@ -1,0 +1,61 @@
+"""Rows as positions in an order, and where they fall among a few known positions."""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import TimestampType
+
+Position = tuple[int, ...]
+
+# The most positions that a query plan is given to hold: a few megabytes.
+MAX_MARKS = 65_536
+CELLS_PER_MARK = 4
+MIN_CELLS = 8_192
+
+
+def as_integers(rows: DataFrame, columns: Sequence[str]) -> tuple[str, ...]:
+    """SQL for timestamp, integer or boolean columns as integers in the same order."""
+    times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
+    return tuple(f"unix_micros({name})" if name in times else f"bigint({name})" for name in columns)
+
+
+def constant(values: Sequence[int] | Sequence[Position], element_type: str) -> str:
+    """SQL for a long array, which as one JSON text is parsed far faster than term by term."""
+    return f"from_json('{json.dumps(values, separators=(',', ':'))}', 'array<{element_type}>')"
+
+
+def count_passed(
+    rows: DataFrame, position: Sequence[str], marks: Sequence[Position], into: str
+) -> DataFrame:
+    """Add how many of the sorted marks lie at or before each row's position. Needs no shuffle.
+
+    The range of the leading value is divided into equal cells, with a table of the marks before
+    each. Most cells hold no mark, so most rows need one lookup. The others do a binary search
+    among the marks of their cell.
+    """
+    if not marks:
+        return rows.selectExpr("*", f"0 AS {into}")
+    least, greatest = marks[0][0], marks[-1][0]
+    shift = ((greatest - least) // max(CELLS_PER_MARK * len(marks), MIN_CELLS)).bit_length()
+    # The first and the last cell take the rows outside the range.
+    cells = [(mark[0] >> shift) - (least >> shift) + 1 for mark in marks]
+    cell = f"""CASE WHEN {position[0]} < ({least}L) THEN 0
+        WHEN {position[0]} > ({greatest}L) THEN {cells[-1] + 1}
+        ELSE int(shiftright({position[0]}, {shift}) - ({least >> shift}L)) + 1 END"""
+    before = constant([bisect_left(cells, number) for number in range(cells[-1] + 3)], "int")
+    ahead = "passed + shiftleft(1, bit)"
+    mark_ahead = f"get({constant(marks, 'array<bigint>')}, {ahead} - 1)"
+    search = f"""aggregate(sequence(int(log2(_through - _before + 0.5D)), 0), _before,
+        (passed, bit) -> if({mark_ahead} <= array({", ".join(position)}), {ahead}, passed))"""
+    in_cell = ("get(_table, _cell) AS _before", "get(_table, _cell + 1) AS _through")
+    # Catalyst pushes no filter through a generator, so none gets its own copy of the search.
+    return (
+        rows.selectExpr("*", f"{cell} AS _cell", f"{before} AS _table")
+        .selectExpr(*rows.columns, *in_cell)
+        .selectExpr(*rows.columns, f"if(_before = _through, _before, {search}) AS _found")
+        .selectExpr(*rows.columns, f"explode_outer(array(_found)) AS {into}")
+    )

@@ -16,7 +16,7 @@ from footfall.functions.http import SERVER_ERROR, SUCCESS
 from footfall.functions.times import micros, slot_start, utc_date
 from footfall.operators.events import answered, having, with_category
 from footfall.operators.joins import join_lookup
-from footfall.operators.ordering import SlicedOrder
+from footfall.operators.sequences import with_next_answer
 
 _REQUESTS_AND_ERRORS = {"requests": "count(*)", "errors_5xx": f"count_if({SERVER_ERROR})"}
 
@@ -97,36 +97,25 @@ def silences(
 
 
 def retries(events: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """Per endpoint, how often a server error was followed by the same request, and with what luck.
+    """Per endpoint, how often a server error was followed by the same request, and how that went.
 
-    Requests are first reduced to one row per instant. The first request of an instant is then the
-    retry of all the failures of the instant before.
+    Any request can be the retry of an earlier failure, so a failure takes part in both roles.
     """
     request = ["client_ip", "http_method", "endpoint"]
     columns = (*request, "event_time", "status_code")
-    rows = having(events, *columns).select("record_id", *columns)
-    # Copies matter only where they are counted, so only failures need to be made distinct.
-    instants = (
-        rows.where(SERVER_ERROR)
-        .distinct()
-        .union(rows.where(f"NOT {SERVER_ERROR}"))
-        .groupBy(*request, "event_time")
-        .agg(
-            *named(failed=f"count_if({SERVER_ERROR})", status_code="min_by(status_code, record_id)")
-        )
-    )
-    order = SlicedOrder.of(rows, request, ["event_time"])
+    roles = f"explode(if({SERVER_ERROR}, array(true, false), array(true))) AS is_answer"
+    rows = having(events, *columns).selectExpr("record_id", *columns, roles)
+    retried = f"wait_us <= {micros(within)}"
     figures = named(
-        failures="sum(failed)",
-        retried="sum(served)",
-        recovered=f"sum(if({SUCCESS}, served, 0))",
-        avg_wait_s="try_divide(sum(served * double(wait_us)), sum(served)) / 1e6",
+        failures="count(*)",
+        retried=f"count_if({retried})",
+        recovered=f"count_if({retried} AND {SUCCESS})",
+        avg_wait_s=f"avg(wait_us) FILTER (WHERE {retried}) / 1e6",
     )
+    wait_us = "unix_micros(answer.event_time) - unix_micros(event_time) AS wait_us"
     return (
-        order.previous(instants, ["event_time", "failed"], "earlier")
-        .selectExpr("*", "unix_micros(event_time) - unix_micros(earlier.event_time) AS wait_us")
-        .selectExpr("*", f"if(wait_us <= {micros(within)}, earlier.failed, 0) AS served")
-        .where("failed > 0 OR served > 0")
+        with_next_answer(rows, request, ["status_code"])
+        .selectExpr("endpoint", "answer.status_code", wait_us)
         .groupBy("endpoint")
         .agg(*figures)
     )

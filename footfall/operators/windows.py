@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.aggregates import Measure, measured, merged, named
 from footfall.functions.times import millis
-from footfall.operators.ordering import shuffle_partitions
+from footfall.session import shuffle_partitions
 
 COUNT = Measure("cnt", "count(*)")
 

@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import abuse
 from footfall.plans import plain_sql as sql
-from footfall.sources.folders import read_folder, scratch_folder
-from footfall.sources.tables import SCHEMAS, read_table
+from footfall.sources.folders import read_folder
+from footfall.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
 from footfall.streaming import arrivals
-from footfall.streaming.replay import replay
+from footfall.streaming.replay import replay_to_scratch
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream without the events that were sent again within ten minutes."""
-    work = scratch_folder(spark, "deduplicated")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: arrivals.start_deduplication(events, f"{work}/out", f"{work}/checkpoint"),
-    )
-    return read_folder(spark, f"{work}/out", SCHEMAS["access_events"])
+    events = read_table(spark, data_dir, "access_events")
+    output = replay_to_scratch(events, "deduplicated", arrivals.start_deduplication)
+    return read_folder(spark, output, SCHEMAS["access_events"])
 
 
 STREAM_DEDUP_EVENTS_SQL = f"""
@@ -34,13 +30,9 @@ QUALIFY coalesce(arrived_at > INTERVAL 10 MINUTE + lag(arrived_at) OVER (
 
 def stream_rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests on the stream that took their client above thirty in a rolling minute."""
-    work = scratch_folder(spark, "rate-limit")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: arrivals.start_rate_limit(events, f"{work}/out", f"{work}/checkpoint"),
-    )
-    return read_folder(spark, f"{work}/out", arrivals.BREACH_SCHEMA)
+    events = read_table(spark, data_dir, "access_events").select(*ARRIVAL_ORDER, "client_ip")
+    output = replay_to_scratch(events, "rate-limit", arrivals.start_rate_limit)
+    return read_folder(spark, output, arrivals.BREACH_SCHEMA)
 
 
 STREAM_RATE_LIMIT_BREACHES_SQL = f"""

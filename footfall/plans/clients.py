@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import clients, navigation
 from footfall.plans import plain_sql as sql
-from footfall.sources.folders import read_folder, scratch_folder
+from footfall.sources.folders import read_folder
 from footfall.sources.tables import read_table
 from footfall.streaming import visits
-from footfall.streaming.replay import replay
+from footfall.streaming.replay import replay_to_scratch
 
 _ON_TIME = f"""{sql.ACCESS}, {sql.stamped("attributed", "event_time")},
 on_time AS (
@@ -34,13 +34,9 @@ FROM visits GROUP BY client_ip, visit
 
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the stream has seen end."""
-    work = scratch_folder(spark, "sessions")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: visits.start_sessions(events, f"{work}/out", f"{work}/checkpoint"),
-    )
-    return read_folder(spark, f"{work}/out", visits.SESSION_SCHEMA)
+    events = read_table(spark, data_dir, "access_events").drop("http_method", "latency_ms")
+    output = replay_to_scratch(events, "sessions", visits.start_sessions)
+    return read_folder(spark, output, visits.SESSION_SCHEMA)
 
 
 STREAM_CLIENT_SESSIONS_SQL = f"""
@@ -53,13 +49,9 @@ FROM visits GROUP BY client_ip, visit, settled_before HAVING ended_at < settled_
 
 def stream_abandoned_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket addition on the stream, with its payment or as abandoned after half an hour."""
-    work = scratch_folder(spark, "baskets")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: visits.start_basket_outcomes(events, f"{work}/out", f"{work}/checkpoint"),
-    )
-    return read_folder(spark, f"{work}/out", visits.BASKET_SCHEMA)
+    events = read_table(spark, data_dir, "access_events").drop("http_method", "latency_ms")
+    output = replay_to_scratch(events, "baskets", visits.start_basket_outcomes)
+    return read_folder(spark, output, visits.BASKET_SCHEMA)
 
 
 STREAM_ABANDONED_BASKETS_SQL = f"""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import sketches
-from footfall.sources.folders import materialize, read_folder, scratch_folder
+from footfall.sources.folders import materialize, read_folder
 from footfall.sources.tables import read_table
 from footfall.streaming import monitoring
-from footfall.streaming.replay import replay
+from footfall.streaming.replay import replay_to_scratch
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,10 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_approx_window_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's requests and estimated unique clients in each closed window of the stream."""
-    work = scratch_folder(spark, "window-audience")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: monitoring.start_window_audience(events, f"{work}/out", f"{work}/checkpoint"),
-    )
-    return read_folder(spark, f"{work}/out", monitoring.AUDIENCE_SCHEMA)
+    events = read_table(spark, data_dir, "access_events")
+    needed = events.drop("http_method", "status_code", "latency_ms")
+    output = replay_to_scratch(needed, "window-audience", monitoring.start_window_audience)
+    return read_folder(spark, output, monitoring.AUDIENCE_SCHEMA)
 
 
 def weighted_log_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from footfall.sinks.insight_stores import InsightStores, cell_table
 from footfall.sources.folders import scratch_folder
 from footfall.sources.tables import read_payloads, read_table
 from footfall.sources.topics import FolderTopic
-from footfall.streaming.replay import replay
+from footfall.streaming.replay import replay, replay_to_scratch
 from footfall.streaming.shipping import start_line_shipper
 from footfall.streaming.tables import read_running_insights, start_running_insights
 
@@ -237,14 +237,14 @@ GROUP BY endpoint
 
 def stream_running_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep endpoint insights current from the stream of events, and read their table."""
-    work = scratch_folder(spark, "running-insights")
-    categories = read_table(spark, data_dir, "endpoint_categories")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: start_running_insights(events, categories, f"{work}/out", f"{work}/checkpoint"),
+    events = read_table(spark, data_dir, "access_events")
+    output = replay_to_scratch(
+        events.drop("record_id", "http_method", "client_ip"),
+        "running-insights",
+        start_running_insights,
+        categories=read_table(spark, data_dir, "endpoint_categories"),
     )
-    return read_running_insights(spark, f"{work}/out")
+    return read_running_insights(spark, output)
 
 
 STREAM_RUNNING_INSIGHTS_SQL = ENDPOINT_OVERVIEW_SQL

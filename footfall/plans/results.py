@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import dashboard
 from footfall.plans import plain_sql as sql
-from footfall.sources.folders import scratch_folder
 from footfall.sources.result_csv import parse_result_lines
 from footfall.sources.tables import read_payloads, read_table
-from footfall.streaming.replay import replay
+from footfall.streaming.replay import replay_to_scratch
 from footfall.streaming.tables import results_table, start_result_upsert
 
 _LAST_FIRST = "arrived_at DESC, topic_partition DESC, topic_offset DESC"
@@ -76,13 +75,9 @@ GROUP BY endpoint
 
 def result_topic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the result topic into a table in which a re-sent window replaces its count."""
-    work = scratch_folder(spark, "result-table")
-    replay(
-        read_table(spark, data_dir, "result_topic"),
-        f"{work}/results",
-        lambda records: start_result_upsert(records, f"{work}/out", f"{work}/checkpoint"),
-    )
-    return results_table(spark, f"{work}/out").read()
+    records = read_table(spark, data_dir, "result_topic")
+    output = replay_to_scratch(records, "result-table", start_result_upsert)
+    return results_table(spark, output).read()
 
 
 RESULT_TOPIC_UPSERT_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +16,12 @@ from footfall.sources.folders import read_folder, scratch_folder
 from footfall.sources.tables import SCHEMAS, read_table
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import counters, monitoring, tables
-from footfall.streaming.replay import replay
-from footfall.streaming.trends import start_sql_trend_job, start_trend_job
+from footfall.streaming.replay import replay, replay_to_scratch
+from footfall.streaming.trends import (
+    start_sql_trend_job,
+    start_trend_job,
+    start_watermark_trend_job,
+)
 
 IDLE_AFTER = timedelta(minutes=1)
 
@@ -30,16 +35,18 @@ def _published_windows(spark: SparkSession, topic: str) -> DataFrame:
     return results.select("window_start", "window_end", "endpoint", "cnt")
 
 
-def _start_trends(records: DataFrame, work: str, idle_after: timedelta | None = None) -> StreamingQuery:
-    results, late_events = FolderTopic(f"{work}/results"), FolderTopic(f"{work}/late")
-    return start_trend_job(records, results, late_events, f"{work}/checkpoint", idle_after=idle_after)
+def _start_trends(
+    work: str, records: DataFrame, idle_after: timedelta | None = None
+) -> StreamingQuery:
+    results, late = FolderTopic(f"{work}/results"), FolderTopic(f"{work}/late")
+    return start_trend_job(records, results, late, f"{work}/checkpoint", idle_after=idle_after)
 
 
 def trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event topic through the trend job, and read the windows that it published."""
     work = scratch_folder(spark, "trends")
     stored = read_table(spark, data_dir, "event_topic")
-    replay(stored, f"{work}/events", lambda records: _start_trends(records, work))
+    replay(stored, f"{work}/events", partial(_start_trends, work))
     return _published_windows(spark, f"{work}/results")
 
 
@@ -53,7 +60,7 @@ def trend_stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event topic through the trend job, and read the events that came too late."""
     work = scratch_folder(spark, "late-events")
     stored = read_table(spark, data_dir, "event_topic")
-    replay(stored, f"{work}/events", lambda records: _start_trends(records, work))
+    replay(stored, f"{work}/events", partial(_start_trends, work))
     late = FolderTopic(f"{work}/late").read(spark)
     return late.selectExpr("topic_partition", "topic_offset", "string(payload) AS payload")
 
@@ -69,11 +76,12 @@ FROM stamped WHERE {sql.floor_to("t", 60000)} <= clock - 630000
 
 
 def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As the trend job, with one more trigger after the topic's end that closes the last windows."""
+    """As the trend job, with a trigger after the topic's end that closes the last windows."""
     work = scratch_folder(spark, "idle-flush")
     stored, topic = read_table(spark, data_dir, "event_topic"), FolderTopic(f"{work}/events")
-    replay(stored, topic.path, lambda records: _start_trends(records, work, IDLE_AFTER), min_deliveries=1)
-    _start_trends(topic.stream(spark), work, IDLE_AFTER).awaitTermination()
+    start_job = partial(_start_trends, work, idle_after=IDLE_AFTER)
+    replay(stored, topic.path, start_job, min_deliveries=1)
+    start_job(topic.stream(spark)).awaitTermination()
     return _published_windows(spark, f"{work}/results")
 
 
@@ -84,6 +92,29 @@ FROM windowed WHERE clock IS NULL OR end_ms > clock - 30000 GROUP BY ALL
 """
 
 
+def trend_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the whole topic as one backlog on Spark's own watermark and state store.
+
+    That watermark moves only after a batch, so the windows it closes include their late events.
+    """
+    work = scratch_folder(spark, "trend-catch-up")
+    results = FolderTopic(f"{work}/results")
+    replay(
+        read_table(spark, data_dir, "event_topic"),
+        f"{work}/events",
+        lambda records: start_watermark_trend_job(records, results, f"{work}/checkpoint"),
+        min_deliveries=1,
+    )
+    return _published_windows(spark, results.path)
+
+
+TREND_CATCH_UP_SQL = f"""
+WITH {sql.access_records()}, {sql.counted(_VALID_EVENTS, _EVENT_MS, _TOPIC_ORDER)}
+SELECT window_start, window_end, endpoint, count(*) AS cnt
+FROM windowed WHERE end_ms BETWEEN 1 AND (SELECT max(t) FROM stamped) - 30000 GROUP BY ALL
+"""
+
+
 def trend_sql_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event topic through the SQL form of the trend job, and read its result table."""
     work = scratch_folder(spark, "sql-trends")
@@ -127,13 +158,9 @@ FROM counted GROUP BY ALL
 
 def counter_stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the counter stream into main, late and rejected rows, and read all three back."""
-    work = scratch_folder(spark, "counter-split")
-    replay(
-        read_table(spark, data_dir, "counter_events"),
-        f"{work}/events",
-        lambda events: counters.start_late_split(events, f"{work}/out", f"{work}/checkpoint"),
-    )
-    routed = read_folder(spark, f"{work}/out", f"{SCHEMAS['counter_events']}, route string")
+    events = read_table(spark, data_dir, "counter_events")
+    output = replay_to_scratch(events, "counter-split", counters.start_late_split)
+    routed = read_folder(spark, output, f"{SCHEMAS['counter_events']}, route string")
     return routed.drop("arrived_at")
 
 
@@ -148,13 +175,9 @@ FROM stamped
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised on the stream when a closed window shows an endpoint failing."""
-    work = scratch_folder(spark, "error-alerts")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: monitoring.start_error_alerts(events, f"{work}/out", f"{work}/checkpoint"),
-    )
-    return read_folder(spark, f"{work}/out", monitoring.ALERT_SCHEMA)
+    events = read_table(spark, data_dir, "access_events").drop("http_method", "client_ip")
+    output = replay_to_scratch(events, "error-alerts", monitoring.start_error_alerts)
+    return read_folder(spark, output, monitoring.ALERT_SCHEMA)
 
 
 STREAM_ERROR_ALERTS_SQL = f"""
@@ -167,16 +190,14 @@ FROM counted GROUP BY ALL HAVING errors_5xx >= 3 AND 5 * errors_5xx >= requests
 
 def stream_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sliding counts per category current, late events included, and read their table."""
-    work = scratch_folder(spark, "category-trends")
-    categories = read_table(spark, data_dir, "endpoint_categories")
-    replay(
-        read_table(spark, data_dir, "access_events"),
-        f"{work}/events",
-        lambda events: tables.start_category_trends(
-            events, categories, f"{work}/out", f"{work}/checkpoint"
-        ),
+    events = read_table(spark, data_dir, "access_events")
+    output = replay_to_scratch(
+        events.select("arrived_at", "event_time", "endpoint"),
+        "category-trends",
+        tables.start_category_trends,
+        categories=read_table(spark, data_dir, "endpoint_categories"),
     )
-    return tables.category_trends_table(spark, f"{work}/out").read()
+    return tables.category_trends_table(spark, output).read()
 
 
 STREAM_CATEGORY_TRENDS_SQL = f"""

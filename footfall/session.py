@@ -1,10 +1,14 @@
-"""The Spark session that the command line uses."""
+"""The Spark session: building one, reading its settings, and running its actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,3 +32,29 @@ def build_session(
     if hive:
         builder = builder.enableHiveSupport()
     return builder.getOrCreate()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of these rows uses for a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in another session of the application, to be planned with its settings."""
+    name = f"footfall_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that small ones do not leave the cluster idle.
+
+    Returns their results, or raises the first one's error, when all have ended. They stay in the
+    caller's job group, so stopping a streaming query also cancels them.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import cells
 from footfall.operators.insights import INSIGHTS_SCHEMA
+from footfall.session import run_together
 from footfall.sinks.catalog import replace_table, scratch_database
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sources.folders import read_folder
@@ -54,8 +55,11 @@ class InsightStores:
         log.info("computed insights for %d endpoints", endpoints)
 
         snapshot = self.read_folder()
-        replace_table(snapshot, self.table)
-        cell_table(self.spark, self.keyed).upsert(cells.summary_cells(snapshot))
+        run_together(
+            self.spark,
+            lambda: replace_table(snapshot, self.table),
+            lambda: cell_table(self.spark, self.keyed).upsert(cells.summary_cells(snapshot)),
+        )
         return endpoints
 
     def read_folder(self) -> DataFrame:

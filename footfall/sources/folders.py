@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a folder; 0 if the folder is missing."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``, the folder that all executors share."""
     context = spark.sparkContext
@@ -82,17 +88,23 @@ def _reveal(spark: SparkSession, pending: str, path: str) -> None:
         raise OSError(f"could not publish {path}; is another job writing there?")
 
 
-def write_once(rows: DataFrame, path: str) -> bool:
-    """Write a Parquet folder that appears whole or not at all, unless it is already there.
+def prepare(
+    rows: DataFrame, path: str, options: Mapping[str, Any] | None = None
+) -> Callable[[], None]:
+    """Write a Parquet folder out of sight, and return the action that makes it appear at the path.
 
-    Returns whether this call wrote it.
+    If the folder is already there, nothing is written and the action does nothing.
     """
     if exists(rows.sparkSession, path):
-        return False
+        return lambda: None
     pending = _pending(path)
-    rows.write.parquet(pending)
-    _reveal(rows.sparkSession, pending, path)
-    return True
+    rows.write.options(**options or {}).parquet(pending)
+    return lambda: _reveal(rows.sparkSession, pending, path)
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a Parquet folder that appears whole or not at all, unless it is already there."""
+    prepare(rows, path)()
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.aggregates import named
-from footfall.functions.times import micros, slot_start
+from footfall.functions.times import micros
 from footfall.operators.events import having
-from footfall.operators.ordering import count_open_intervals
-from footfall.sources.folders import append_batch
+from footfall.operators.ordering import SlicedOrder
+from footfall.operators.sequences import count_open_intervals
 from footfall.sources.tables import EVENT_FIELDS
 from footfall.streaming.batches import MicroBatch, start_stateful
 
@@ -30,29 +29,24 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each delivery unless the same event arrived within ``memory`` before it.
 
-    Every copy renews the memory, which ``dropDuplicatesWithinWatermark`` does not do. Only the
-    first copy in a slot of that length can pass, so any number of copies shrinks to one row per
-    slot before the shuffle.
+    Every copy renews the memory, which ``dropDuplicatesWithinWatermark`` does not do. What is
+    carried is the last sighting of each event that is still remembered.
     """
-    slot = slot_start("arrived_at", memory).alias("slot")
-    first_and_last = named(
-        earliest="min(struct(arrived_at, record_id))", last_us=f"max({_ARRIVAL_US})"
-    )
-    by_slot = Window.partitionBy(*EVENT_FIELDS).orderBy("last_us", "earliest")
+    last_sighting = named(arrived_at="max(arrived_at)", record_id="0L", is_new="false")
 
     def step(batch: MicroBatch) -> None:
-        slots = batch.rows.groupBy(*EVENT_FIELDS, slot).agg(*first_and_last)
-        remembered = batch.carried(slots.select(*EVENT_FIELDS, "last_us"))
-        sightings = batch.cache(slots.unionByName(remembered, allowMissingColumns=True))
+        fresh = batch.rows.selectExpr("record_id", "arrived_at", *EVENT_FIELDS, "true AS is_new")
+        sightings = fresh.unionByName(batch.carried(fresh))
+        arrival = ["arrived_at", "is_new", "record_id"]
+        order = SlicedOrder.of(fresh, EVENT_FIELDS, arrival, batch.row_count)
         passing = (
-            sightings.withColumn("seen_us", F.lag("last_us").over(by_slot))
-            .where("earliest IS NOT NULL")
-            .where(f"seen_us IS NULL OR unix_micros(earliest.arrived_at) - seen_us > {micros(memory)}")
-            .select("earliest.record_id", "earliest.arrived_at", *EVENT_FIELDS)
+            order.preceding(order.fold_copies(sightings), "max", _ARRIVAL_US, "seen_us")
+            .where(f"is_new AND (seen_us IS NULL OR {_ARRIVAL_US} - seen_us > {micros(memory)})")
+            .select("record_id", "arrived_at", *EVENT_FIELDS)
         )
-        append_batch(passing, output, batch.id)
-        recent = sightings.where(f"last_us >= {batch.clock} - {micros(memory)}")
-        batch.carry(recent.groupBy(*EVENT_FIELDS).agg(F.max("last_us").alias("last_us")))
+        batch.append(passing, output)
+        recent = sightings.where(f"{_ARRIVAL_US} >= {batch.clock} - {micros(memory)}")
+        batch.carry(recent.groupBy(*EVENT_FIELDS).agg(*last_sighting))
 
     return start_stateful(events, _ARRIVAL_US, step, checkpoint, every)
 
@@ -80,11 +74,10 @@ def start_rate_limit(
             count_open_intervals(requests, ["client_ip"], "recent_requests")
             .where(f"recent_requests > {limit}")
             .join(earlier, "record_id", "left_anti")
-            .selectExpr(
-                "record_id", "client_ip", "timestamp_micros(start_us) AS arrived_at", "recent_requests"
-            )
+            .selectExpr("*", "timestamp_micros(start_us) AS arrived_at")
+            .select("record_id", "client_ip", "arrived_at", "recent_requests")
         )
-        append_batch(breaches, output, batch.id)
+        batch.append(breaches, output)
         batch.carry(requests.where(f"end_us > {batch.clock}").distinct())
 
     needed = having(events, "client_ip").select("client_ip", "record_id", "arrived_at")

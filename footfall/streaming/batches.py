@@ -11,6 +11,7 @@ Micro-batches must follow each other in arrival order. Within one, rows may lie
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 from typing import Any
 
@@ -19,12 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import millis
-from footfall.operators.lateness import with_clock
-from footfall.operators.ordering import shuffle_partitions
+from footfall.operators.lateness import with_clock, with_window_clock
+from footfall.operators.windows import SlidingWindows
+from footfall.session import SETTINGS, run_together, shuffle_partitions
 from footfall.sources import folders
+from footfall.sources.topics import Topic
 
-# A small batch uses fewer shuffle partitions than the session, and so writes fewer files.
-MIN_PARTITION_ROWS = 10_000
+# A small batch with little state uses fewer shuffle partitions, and so writes fewer files.
+MIN_PARTITION_ROWS = 6_000
+MIN_PARTITION_STATE_BYTES = 100_000
+
+# Rows are cached for one batch only, which does not repay compressing them.
+_BATCH_SETTINGS = {**SETTINGS, "spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
@@ -42,7 +49,8 @@ def _bigint(value: int | None) -> str:
 class MicroBatch:
     """One batch of a stateful job: its rows, what the previous batch left, and what it leaves.
 
-    Each job has a clock: the greatest value so far of ``time``, an integer SQL expression.
+    Each job has a clock: the greatest value so far of ``time``, an integer SQL expression. A job's
+    step only declares its outputs. :meth:`commit` then writes them side by side, each exactly once.
     """
 
     def __init__(self, rows: DataFrame, batch_id: int, time: str, checkpoint: str) -> None:
@@ -54,7 +62,11 @@ class MicroBatch:
         self._spark = rows.sparkSession
         self._time = time
         self._cached: list[DataFrame] = []
-        self._clock_before = self._clock = self.recall("clock")
+        self._writes: list[Callable[[], Any]] = []
+        self._recalled = self._notes_in(self.previous_folder) if batch_id else {}
+        is_retry = folders.exists(self._spark, f"{self.folder}/notes.json")
+        self._notes = self._notes_in(self.folder) if is_retry else {}
+        self._clock = self.recall("clock")
         self.advance_clock(newest)
 
     @property
@@ -69,8 +81,11 @@ class MicroBatch:
 
     def stamped(self, arrival: Sequence[str]) -> DataFrame:
         """The rows with the ``clock`` that each met in arrival order, and the weight ``copies``."""
-        stamped = with_clock(self.rows, arrival, self._time, self.row_count)
-        return stamped.withColumn("clock", F.expr(f"greatest(clock, {_bigint(self._clock_before)})"))
+        return self._resumed(with_clock(self.rows, arrival, self._time, self.row_count))
+
+    def stamped_for(self, windows: SlidingWindows, arrival: Sequence[str]) -> DataFrame:
+        """As :meth:`stamped` without a shuffle, for jobs that ask only which windows are open."""
+        return self._resumed(with_window_clock(self.rows, arrival, self._time, windows))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Persist rows until the batch ends."""
@@ -85,27 +100,47 @@ class MicroBatch:
 
     def carry(self, rows: DataFrame) -> None:
         """Leave rows for the next batch."""
-        folders.write_once(rows, f"{self.folder}/rows")
+        self._writes.append(lambda: folders.write_once(rows, f"{self.folder}/rows"))
+
+    def append(self, rows: DataFrame, folder: str) -> None:
+        """Add rows to an output folder."""
+        self._output(lambda: folders.append_batch(rows, folder, self.id))
+
+    def publish(self, records: DataFrame, topic: Topic) -> None:
+        """Add records to a topic."""
+        self._output(lambda: topic.publish(records, self.id))
 
     def recall(self, name: str) -> Any:
-        """The value that the previous batch left under a name; None in the first batch."""
-        if self.id == 0:
-            return None
-        return folders.read_note(self._spark, f"{self.previous_folder}/{name}.json")[name]
+        """The value that the previous batch left under a name, or None."""
+        return self._recalled.get(name)
 
     def remember(self, name: str, value: Any) -> Any:
         """Leave a value for the next batch, and return it. A retry gets the first attempt's."""
-        path = f"{self.folder}/{name}.json"
-        return folders.write_note_once(self._spark, path, {name: value})[name]
+        return self._notes.setdefault(name, value)
+
+    def commit(self) -> None:
+        """Save what was remembered, which binds any retry, and then write all outputs."""
+        self.remember("clock", self._clock)
+        folders.write_note_once(self._spark, f"{self.folder}/notes.json", self._notes)
+        writes, self._writes = self._writes, []
+        run_together(self._spark, *writes)
 
-    def run(self, step: Callable[[MicroBatch], None]) -> None:
-        """Apply a job's step to this batch, and save the clock."""
-        try:
-            step(self)
-            self.remember("clock", self._clock)
-        finally:
-            while self._cached:
-                self._cached.pop().unpersist()
+    def release(self) -> None:
+        """Drop what was cached."""
+        while self._cached:
+            self._cached.pop().unpersist()
+
+    def _output(self, write: Callable[[], Any]) -> None:
+        # Without rows or a move of the clock nothing is new, and empty folders would only pile up.
+        if self.id == 0 or self.row_count or self._clock != self.recall("clock"):
+            self._writes.append(write)
+
+    def _notes_in(self, folder: str) -> dict[str, Any]:
+        return folders.read_note(self._spark, f"{folder}/notes.json")
+
+    def _resumed(self, stamped: DataFrame) -> DataFrame:
+        earlier = _bigint(self.recall("clock"))
+        return stamped.withColumn("clock", F.expr(f"greatest(clock, {earlier})"))
 
 
 def start_stateful(
@@ -114,22 +149,33 @@ def start_stateful(
     step: Callable[[MicroBatch], None],
     checkpoint: str,
     every: timedelta | None,
+    cache_input: bool = False,
 ) -> StreamingQuery:
-    """Run ``step`` on every micro-batch of a stream, with a clock on ``time``."""
+    """Run ``step`` on every micro-batch of a stream, with a clock on ``time``.
+
+    A batch is read several times. Scanning Parquet again is faster than caching it, so set
+    ``cache_input`` only for streams that are costly to compute, such as parsed ones.
+    """
     own = folders.OwnFolders(stream.sparkSession)
     most_partitions = shuffle_partitions(stream)
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        try:
-            batch = MicroBatch(rows.persist(), batch_id, time, checkpoint)
-            # A batch belongs to the query's own copy of the session, so the caller's is untouched.
-            partitions = min(most_partitions, 1 + batch.row_count // MIN_PARTITION_ROWS)
-            rows.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions)
+        # A batch belongs to the query's own copy of the session, so the caller's is untouched.
+        spark = rows.sparkSession
+        for name, value in _BATCH_SETTINGS.items():
+            spark.conf.set(name, value)
+        with ExitStack() as cleanup:
+            if cache_input:
+                cleanup.callback(rows.persist().unpersist)
+            batch = MicroBatch(rows, batch_id, time, checkpoint)
+            cleanup.callback(batch.release)
+            for_state = folders.size_of(spark, batch.previous_folder) // MIN_PARTITION_STATE_BYTES
+            partitions = 1 + batch.row_count // MIN_PARTITION_ROWS + for_state
+            spark.conf.set("spark.sql.shuffle.partitions", min(partitions, most_partitions))
             own.claim(batch.folder)
-            batch.run(step)
-        finally:
-            rows.unpersist()
-        # This batch is not committed yet, so a retry may still need the previous state.
+            step(batch)
+            batch.commit()
+        # Spark has not committed this batch yet, so a retry may still need the previous state.
         own.keep_only([batch.previous_folder, batch.folder])
 
     return start(stream.writeStream.foreachBatch(run), checkpoint, every)

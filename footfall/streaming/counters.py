@@ -12,11 +12,10 @@ from footfall.functions.times import millis
 from footfall.operators.events import having
 from footfall.operators.lateness import late_by_watermark
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
-from footfall.sources.folders import append_batch
 from footfall.sources.tables import ARRIVAL_ORDER
 from footfall.sources.topics import Topic
 from footfall.streaming.batches import MicroBatch, start_stateful
-from footfall.streaming.trends import publish_results
+from footfall.streaming.trends import result_records
 from footfall.streaming.windows import close_windows
 
 ROUTES = ("main", "late", "rejected")
@@ -36,8 +35,9 @@ def start_counter_sums(
     """Sum ``hit_count`` per endpoint and window, and publish each closed window once."""
 
     def step(batch: MicroBatch) -> None:
-        closed = close_windows(batch, batch.stamped(ARRIVAL_ORDER), windows, ["endpoint"], [_HITS])
-        publish_results(closed, results, batch.id)
+        stamped = batch.stamped_for(windows, ARRIVAL_ORDER)
+        closed = close_windows(batch, stamped, windows, ["endpoint"], [_HITS])
+        batch.publish(result_records(closed, batch.id), results)
 
     events = having(counters, "endpoint").where(f"event_ms >= 0 AND event_ms < {_TOO_LATE_MS}")
     return start_stateful(events, "event_ms", step, checkpoint, every)
@@ -62,6 +62,6 @@ def start_late_split(
     def step(batch: MicroBatch) -> None:
         routed = batch.cache(batch.stamped(ARRIVAL_ORDER).selectExpr(*counters.columns, route))
         for name in ROUTES:
-            append_batch(routed.where(f"route = '{name}'"), f"{output}/{name}", batch.id)
+            batch.append(routed.where(f"route = '{name}'"), f"{output}/{name}")
 
     return start_stateful(counters, "event_ms", step, checkpoint, every)

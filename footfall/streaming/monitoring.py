@@ -13,7 +13,6 @@ from footfall.operators.events import answered, attributed, having
 from footfall.operators.insights import MEAN_LATENCY
 from footfall.operators.sketches import CLIENT_SKETCH, ESTIMATED_CLIENTS
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
-from footfall.sources.folders import append_batch
 from footfall.sources.tables import ARRIVAL_ORDER
 from footfall.streaming.batches import MicroBatch, start_stateful
 from footfall.streaming.windows import WINDOW_SCHEMA, close_windows
@@ -50,13 +49,14 @@ def start_error_alerts(
     """Append an alert for each closed window in which an endpoint had many server errors."""
 
     def step(batch: MicroBatch) -> None:
-        stamped = batch.stamped(ARRIVAL_ORDER)
+        stamped = batch.stamped_for(windows, ARRIVAL_ORDER)
         alerts = (
             close_windows(batch, stamped, windows, ["endpoint"], _HEALTH)
             .where(f"errors_5xx >= {min_errors} AND errors_5xx * 100 >= requests * {min_percent}")
-            .selectExpr("* EXCEPT (latency_sum, latency_samples)", f"{MEAN_LATENCY} AS avg_latency_ms")
+            .selectExpr("*", f"{MEAN_LATENCY} AS avg_latency_ms")
+            .drop("latency_sum", "latency_samples")
         )
-        append_batch(alerts, output, batch.id)
+        batch.append(alerts, output)
 
     timed = _timed(answered(events), "endpoint", "status_code", "latency_ms")
     return start_stateful(timed, "event_ms", step, checkpoint, every)
@@ -72,10 +72,10 @@ def start_window_audience(
     """Append the site's requests and estimated distinct clients for each closed window."""
 
     def step(batch: MicroBatch) -> None:
-        stamped = batch.stamped(ARRIVAL_ORDER)
+        stamped = batch.stamped_for(windows, ARRIVAL_ORDER)
         closed = close_windows(batch, stamped, windows, [], [_REQUESTS, CLIENT_SKETCH])
         estimated = closed.selectExpr("* EXCEPT (client_sketch)", f"{ESTIMATED_CLIENTS} AS clients")
-        append_batch(estimated, output, batch.id)
+        batch.append(estimated, output)
 
     timed = _timed(attributed(events), "client_ip")
     return start_stateful(timed, "event_ms", step, checkpoint, every)

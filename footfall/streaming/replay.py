@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.sources.folders import stream_folder
+from footfall.session import run_together
+from footfall.sources import folders
 
 ROWS_PER_DELIVERY = 2_000_000_000
-MIN_FILE_ROWS = 16_000
+MIN_FILE_ROWS = 8_000
 
 
 def replay(
@@ -26,17 +29,44 @@ def replay(
     """Deliver rows to a landing folder period by period, and run a job on its stream after each.
 
     The job is started anew for every delivery and resumes from its checkpoint, as a scheduled
-    job would. ``start_job`` must return a query that stops once it has caught up.
+    job would. ``start_job`` must return a query that stops once it has caught up. A replay that
+    was interrupted can be repeated with the same rows and folders.
     """
+    spark = rows.sparkSession
     arrival_us = F.unix_micros(arrival)
     row_count, first, last = rows.agg(F.count("*"), F.min(arrival_us), F.max(arrival_us)).first()
     deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
     first, length = (first, last - first + 1) if row_count else (0, 1)
     bounds = sorted({first + length * part // deliveries for part in range(deliveries + 1)})
     # However few splits the rows come from, a delivery has enough files to occupy the cores.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    file_rows = max(MIN_FILE_ROWS, row_count // (deliveries * cores))
-    for since, until in pairwise(bounds):
+    even_share = row_count // (deliveries * spark.sparkContext.defaultParallelism)
+    # The files are short-lived, so they are written for speed rather than size.
+    options = {
+        "maxRecordsPerFile": max(MIN_FILE_ROWS, even_share * 5 // 4),
+        "parquet.enable.dictionary": False,
+    }
+
+    def prepare(since: int, until: int) -> Callable[[], None]:
         period = f"{arrival} >= timestamp_micros({since}) AND {arrival} < timestamp_micros({until})"
-        rows.where(period).write.option("maxRecordsPerFile", file_rows).parquet(landing, "append")
-        start_job(stream_folder(rows.sparkSession, landing, rows.schema)).awaitTermination()
+        return folders.prepare(rows.where(period), f"{landing}/from-{since}", options)
+
+    def catch_up(deliver: Callable[[], None]) -> None:
+        deliver()
+        start_job(folders.stream_folder(spark, landing, rows.schema)).awaitTermination()
+
+    earliest, *later = pairwise(bounds)
+    deliver = prepare(*earliest)
+    for period in later:
+        _, deliver = run_together(spark, partial(catch_up, deliver), partial(prepare, *period))
+    catch_up(deliver)
+
+
+def replay_to_scratch(
+    rows: DataFrame, label: str, start_job: Callable[..., StreamingQuery], **options: Any
+) -> str:
+    """Replay rows through a job with an ``output`` folder in scratch space, and return that."""
+    work = folders.scratch_folder(rows.sparkSession, label)
+    output, checkpoint = f"{work}/output", f"{work}/checkpoint"
+    configured = partial(start_job, output=output, checkpoint=checkpoint, **options)
+    replay(rows, f"{work}/landing", configured)
+    return output

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import instant
 from footfall.sources import folders
 from footfall.sources.log_files import number_lines, stream_log_files
-from footfall.sources.topics import FolderTopic, Topic
+from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
 from footfall.streaming.batches import start
 
 
@@ -58,7 +59,8 @@ def start_file_shipper(
 
 def read_shipped_lines(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """The records that a shipper has published, as text with the line that each came from."""
-    records = folders.read_folder(spark, topic.path, "log_file string, line_no bigint, payload binary")
+    schema = "log_file string, line_no bigint, payload binary"
+    records = folders.read_folder(spark, topic.path, schema)
     return records.withColumn("payload", F.col("payload").cast("string"))
 
 
@@ -83,8 +85,31 @@ def from_latest(
     )
 
 
+def subscribe(
+    spark: SparkSession, topic: Topic, checkpoint: str, at_latest: bool = False
+) -> DataFrame:
+    """A topic as a stream from its start, or from where it ended when the job first ran."""
+    if not at_latest:
+        return topic.stream(spark)
+    if isinstance(topic, KafkaTopic):
+        return replace(topic, starting_offsets="latest").stream(spark)
+    return from_latest(topic.stream(spark), topic.read(spark), checkpoint)
+
+
 def start_copy(
     stream: DataFrame, output: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Write a stream unchanged to a Parquet folder, exactly once."""
-    return start(stream.writeStream.format("parquet").option("path", output), checkpoint, every)
+    """Write a stream unchanged to a Parquet folder. Each batch appears whole and exactly once."""
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        folders.append_batch(batch, output, batch_id)
+
+    return start(stream.writeStream.foreachBatch(copy), checkpoint, every)
+
+
+def start_print(
+    records: DataFrame, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Print the first records of each batch, to see what a topic carries."""
+    readable = records.withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
+    return start(readable.writeStream.format("console").option("truncate", False), checkpoint, every)

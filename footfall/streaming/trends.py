@@ -14,8 +14,7 @@ from footfall.operators import decode
 from footfall.operators.lateness import late_by_window
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
 from footfall.sinks.catalog import register_folder
-from footfall.sources.folders import append_batch
-from footfall.sources.tables import EVENT_FIELDS, TOPIC_ORDER
+from footfall.sources.tables import TOPIC_ORDER
 from footfall.sources.topics import Topic, as_records
 from footfall.streaming.batches import MicroBatch, start, start_stateful
 from footfall.streaming.windows import WINDOW_SCHEMA, close_windows
@@ -26,10 +25,9 @@ _EVENTS = Measure("cnt", "sum(copies)")
 _EVENT_MS = "unix_millis(event_time) AS event_ms"
 
 
-def publish_results(closed: DataFrame, topic: Topic, batch_id: int) -> None:
-    """Publish rows of ``TREND_SCHEMA`` as JSON, dated by their window's end to keep their order."""
-    records = as_records(closed, decode.result_payload(), F.col("window_end"), batch_id)
-    topic.publish(records, batch_id)
+def result_records(closed: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of ``TREND_SCHEMA`` as JSON records, dated by their window's end to keep their order."""
+    return as_records(closed, decode.result_payload(), F.col("window_end"), batch_id)
 
 
 def start_trend_job(
@@ -51,18 +49,17 @@ def start_trend_job(
     def step(batch: MicroBatch) -> None:
         if idle_after is not None:
             _follow_silence(batch, windows, idle_after)
-        stamped = batch.cache(batch.stamped(TOPIC_ORDER))
+        stamped = batch.stamped_for(windows, TOPIC_ORDER)
         late = stamped.where(late_by_window(windows))
         payload = decode.late_event_payload().cast("binary").alias("payload")
-        late_events.publish(late.select(*TOPIC_ORDER, payload), batch.id)
+        batch.publish(late.select(*TOPIC_ORDER, payload), late_events)
         closed = close_windows(batch, stamped, windows, ["endpoint"], [_EVENTS])
-        publish_results(closed, results, batch.id)
+        batch.publish(result_records(closed, batch.id), results)
 
     if idle_after is not None:
         records = _with_heartbeat(records)
-    valid = decode.decode_strict(records).where("reason IS NULL")
-    events = valid.selectExpr(*TOPIC_ORDER, _EVENT_MS, "time_text", *EVENT_FIELDS).drop("event_time")
-    return start_stateful(events, "event_ms", step, checkpoint, every)
+    events = decode.valid_events(records).selectExpr(_EVENT_MS, "* EXCEPT (payload, event_time)")
+    return start_stateful(events, "event_ms", step, checkpoint, every, cache_input=True)
 
 
 def _with_heartbeat(records: DataFrame) -> DataFrame:
@@ -99,16 +96,15 @@ def start_watermark_trend_job(
 ) -> StreamingQuery:
     """The trend job on Spark's own watermark and state store.
 
-    It needs no arrival order and sorts nothing. In return the watermark moves only between
-    batches, so how many late events still count depends on the batching, and those that do not
-    are dropped unseen.
+    It needs no arrival order and reads each batch once. In return the watermark moves only
+    between batches, so how many late events still count depends on the batching, and those that
+    do not are dropped unseen.
     """
     size, slide, delay = (
         f"{millis(length)} milliseconds" for length in (windows.size, windows.slide, windows.delay)
     )
     closed = (
-        decode.decode_strict(records)
-        .where("reason IS NULL")
+        decode.valid_events(records)
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", size, slide), "endpoint")
         .count()
@@ -120,7 +116,7 @@ def start_watermark_trend_job(
         # The state store commits only if its output is read, even when a retry publishes nothing.
         rows.persist().count()
         try:
-            publish_results(rows, results, batch_id)
+            results.publish(result_records(rows, batch_id), batch_id)
         finally:
             rows.unpersist()
 
@@ -136,7 +132,8 @@ def declare_event_stream(
     ``fail_fast`` it stays in the view with ``fatal`` set, to be put aside.
     """
     events = decode.decode_fail_fast(records) if fail_fast else decode.screen_fail_fast(records)
-    events.withWatermark("event_time", f"{millis(delay)} milliseconds").createOrReplaceTempView(name)
+    timed = events.withWatermark("event_time", f"{millis(delay)} milliseconds")
+    timed.createOrReplaceTempView(name)
 
 
 def start_sql_trend_job(
@@ -146,13 +143,15 @@ def start_sql_trend_job(
     checkpoint: str,
     quarantine: str | None = None,
     view: str = "event_stream",
+    echo: bool = False,
     windows: SlidingWindows = DEFAULT_WINDOWS,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Declare a topic stream as a view, and append its closed windows to a catalog table.
 
     The table's files lie in ``folder``. Events without an endpoint form a group of their own.
-    Unreadable records go to the ``quarantine`` folder; without one they fail the job.
+    Unreadable records go to the ``quarantine`` folder; without one they fail the job. With
+    ``echo``, some of each batch's windows are also printed.
     """
     spark = records.sparkSession
     declare_event_stream(records, view, fail_fast=quarantine is None, delay=windows.delay)
@@ -168,10 +167,13 @@ def start_sql_trend_job(
 
     def step(batch: MicroBatch) -> None:
         if quarantine is not None:
-            unreadable = batch.rows.where("fatal").select(*TOPIC_ORDER, "payload")
-            append_batch(unreadable, quarantine, batch.id)
-        events = batch.stamped(TOPIC_ORDER).where("NOT fatal")
-        append_batch(close_windows(batch, events, windows, ["endpoint"], [_EVENTS]), folder, batch.id)
+            batch.append(batch.rows.where("fatal").select(*TOPIC_ORDER, "payload"), quarantine)
+        events = batch.stamped_for(windows, TOPIC_ORDER).where("NOT fatal")
+        closed = close_windows(batch, events, windows, ["endpoint"], [_EVENTS])
+        batch.append(closed, folder)
+        batch.commit()
         spark.catalog.refreshTable(table)
+        if echo:
+            closed.show(truncate=False)
 
-    return start_stateful(stream, "event_ms", step, checkpoint, every)
+    return start_stateful(stream, "event_ms", step, checkpoint, every, cache_input=True)

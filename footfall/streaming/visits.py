@@ -17,9 +17,8 @@ from footfall.functions.http import SERVER_ERROR, SUCCESS
 from footfall.functions.times import micros, slot_start
 from footfall.operators.clients import PURCHASE_STEPS, SESSION_GAP, with_session_start
 from footfall.operators.events import attributed
-from footfall.operators.ordering import SlicedOrder
+from footfall.operators.sequences import with_next_answer
 from footfall.operators.windows import DEFAULT_WINDOWS
-from footfall.sources.folders import append_batch
 from footfall.sources.tables import ARRIVAL_ORDER
 from footfall.streaming.batches import MicroBatch, start_stateful
 
@@ -66,7 +65,7 @@ def start_sessions(
             .drop("session_start")
         )
         ended = F.expr(f"unix_micros(ended_at) + {micros(gap)} < {horizon}")
-        append_batch(visits.where(ended), output, batch.id)
+        batch.append(visits.where(ended), output)
         batch.carry(visits.where(~ended))
 
     needed = attributed(events).select(*ARRIVAL_ORDER, "event_time", "client_ip", "status_code")
@@ -74,24 +73,15 @@ def start_sessions(
 
 
 def _basket_outcomes(actions: DataFrame, patience: timedelta) -> DataFrame:
-    """Give each addition its client's next payment, without pairing all additions and payments.
-
-    Read backwards in time, the next payment is the one seen last. At equal times additions come
-    first, so they do not see a payment of the same instant.
-    """
-    backwards = actions.selectExpr("*", "-unix_micros(event_time) AS ago_us")
-    order = SlicedOrder.of(backwards, ["client_ip"], ["ago_us", "is_payment", "record_id"])
-    in_time = f"ago_us - payment_ago_us <= {micros(patience)}"
-    return (
-        order.preceding_max(backwards, "if(is_payment, ago_us, NULL)", "payment_ago_us")
-        .where("NOT is_payment")
-        .selectExpr(
-            "record_id",
-            "client_ip",
-            "event_time AS added_at",
-            f"if({in_time}, timestamp_micros(-payment_ago_us), NULL) AS paid_at",
-            "paid_at IS NULL AS abandoned",
-        )
+    """Give each addition its client's next payment, if that came in time."""
+    matched = with_next_answer(actions.withColumnRenamed("is_payment", "is_answer"), ["client_ip"])
+    in_time = f"unix_micros(answer.event_time) - {_EVENT_US} <= {micros(patience)}"
+    return matched.selectExpr(
+        "record_id",
+        "client_ip",
+        "event_time AS added_at",
+        f"if({in_time}, answer.event_time, NULL) AS paid_at",
+        "paid_at IS NULL AS abandoned",
     )
 
 
@@ -112,11 +102,11 @@ def start_basket_outcomes(
         fresh = kept.where("is_payment IS NOT NULL").select(
             "record_id", "client_ip", "event_time", "is_payment"
         )
-        actions = batch.cache(fresh.unionByName(batch.carried(fresh)).distinct())
+        actions = batch.cache(fresh.unionByName(batch.carried(fresh)))
         settled_before = F.expr(f"timestamp_micros({horizon} - {micros(patience)})")
         outcomes = _basket_outcomes(actions, patience)
-        append_batch(outcomes.where(F.col("added_at") < settled_before), output, batch.id)
-        batch.carry(actions.where(F.col("event_time") >= settled_before))
+        batch.append(outcomes.where(F.col("added_at") < settled_before), output)
+        batch.carry(actions.where(F.col("event_time") >= settled_before).distinct())
 
     # All other events only move the clock.
     acts = F.expr(SUCCESS) & F.col("endpoint").isin(addition, payment)

@@ -25,13 +25,13 @@ def close_windows(
 ) -> DataFrame:
     """Add a batch's events to their open windows, and return the windows that are now closed.
 
-    ``stamped`` comes from :meth:`MicroBatch.stamped`, with the clock on ``event_ms``. What is
+    ``stamped`` comes from :meth:`MicroBatch.stamped_for`, with the clock on ``event_ms``. What is
     carried is one row per key and span that reaches into an open window, however busy the key.
     """
     ends = named(first_end=first_counted_end(windows), last_end=windows.last_end("event_ms"))
     counted = stamped.where(f"NOT {late_by_window(windows)}")
     fresh = counted.groupBy(*keys, *ends).agg(*measured(measures))
-    spans = batch.cache(fresh.unionByName(batch.carried(fresh)))
+    spans = fresh.unionByName(batch.carried(fresh))
 
     first_open = F.expr(windows.first_open_end(batch.clock))
     still_open = spans.where(F.col("last_end") >= first_open).withColumn(
