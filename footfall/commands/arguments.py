@@ -86,7 +86,7 @@ ROWS_OUT = (
 WINDOWS = (
     argument("--size", "window length (default: 10m)", type=duration, default=DEFAULT_WINDOWS.size),
     argument("--slide", "window step (default: 1m)", type=duration, default=DEFAULT_WINDOWS.slide),
-    argument("--delay", "wait to close (default: 30s)", type=duration, default=DEFAULT_WINDOWS.delay),
+    argument("--delay", "grace time (default: 30s)", type=duration, default=DEFAULT_WINDOWS.delay),
 )
 
 

@@ -93,7 +93,11 @@ def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     return cells.lookup(cell_table(spark, args.keyed).read(), keys)
 
 
-@command(argument("kind", "what it holds", choices=_KEPT_TABLES), argument("path", "folder"), *ROWS_OUT)
+@command(
+    argument("kind", "what the table holds", choices=_KEPT_TABLES),
+    argument("path", "folder of the table"),
+    *ROWS_OUT,
+)
 def scan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a table that one of the jobs keeps up to date."""
     return _KEPT_TABLES[args.kind](spark, args.path)
@@ -102,7 +106,8 @@ def scan(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(topic("topic", "raw events"), argument("folder", "new folder for the records"), *ROWS_OUT)
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort a topic into strictly valid events and a quarantine, and count each reason."""
-    return validate_records(args.topic.read(spark), args.folder).groupBy("outcome", "reason").count()
+    validated = validate_records(args.topic.read(spark), args.folder)
+    return validated.groupBy("outcome", "reason").count()
 
 
 @command(

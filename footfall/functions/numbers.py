@@ -6,16 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _parsed(column: str, pattern: str, sql_type: str) -> Column:
+    return F.expr(rf"if({column} RLIKE r'^{pattern}\z', try_cast({column} AS {sql_type}), NULL)")
+
+
 def parse_integer(column: str) -> Column:
     """Decimal digits with an optional sign as a 64-bit integer; null for anything else."""
-    return F.expr(rf"CASE WHEN {column} RLIKE r'^[+-]?\d++\z' THEN try_cast({column} AS bigint) END")
+    return _parsed(column, r"[+-]?\d++", "bigint")
 
 
 def parse_decimal(column: str) -> Column:
     """Decimal digits with an optional sign and fraction as a double; null for anything else."""
-    return F.expr(
-        rf"CASE WHEN {column} RLIKE r'^[+-]?\d++(\.\d++)?\z' THEN try_cast({column} AS double) END"
-    )
+    return _parsed(column, r"[+-]?\d++(\.\d++)?", "double")
 
 
 def two_places_text(column: str) -> Column:

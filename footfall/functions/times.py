@@ -40,7 +40,8 @@ def instant(value: datetime) -> Column:
 
 def on_utc_date(column: str, day: date) -> Column:
     """Whether a timestamp lies on a UTC date, as a range that a Parquet scan can use."""
-    return (F.col(column) >= instant(midnight(day))) & (F.col(column) < instant(midnight(day + DAY)))
+    begin = midnight(day)
+    return (F.col(column) >= instant(begin)) & (F.col(column) < instant(begin + DAY))
 
 
 def _floored_micros(column: str, length: timedelta) -> str:

@@ -41,7 +41,8 @@ def _standardised(scaling: list[dict[str, float]]) -> list[str]:
 def _scaling(profiles: DataFrame) -> list[dict[str, float]]:
     """The mean of each coordinate and the factor that gives it variance 1, or 0 if constant."""
     scales = [
-        f"struct(coalesce(avg({x}), 0) AS mean, if(min({x}) < max({x}), 1 / stddev_pop({x}), 0) AS factor)"
+        f"struct(coalesce(avg({x}), 0) AS mean,"
+        f" if(min({x}) < max({x}), 1 / stddev_pop({x}), 0) AS factor)"
         for x in _COORDINATES
     ]
     return [scale.asDict() for scale in profiles.selectExpr(*scales).first()]
@@ -54,7 +55,8 @@ def fit(profiles: DataFrame, clusters: int = 5) -> dict[str, Any]:
     content alone, so the seeded start does not depend on how the input was partitioned.
     """
     scaling = _scaling(profiles)
-    alike = folders.materialize(profiles.groupBy(*_PROFILE).agg(*named(weight="count(*)")), "points")
+    weighted = profiles.groupBy(*_PROFILE).agg(*named(weight="count(*)"))
+    alike = folders.materialize(weighted, "points")
     distinct = alike.count()
     points = (
         alike.repartition(1 + distinct // POINTS_PER_PARTITION, *_PROFILE)
@@ -66,8 +68,9 @@ def fit(profiles: DataFrame, clusters: int = 5) -> dict[str, Any]:
 
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
     for seed in _SEEDS:
-        found = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=200, tol=1e-3).fit(vectors)
-        model = {"scaling": scaling, "centres": sorted(c.tolist() for c in found.clusterCenters())}
+        k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=200, tol=1e-3)
+        centres = k_means.fit(vectors).clusterCenters()
+        model = {"scaling": scaling, "centres": sorted(centre.tolist() for centre in centres)}
         if assign(alike, model).select("cluster_no").distinct().count() == clusters:
             return model
     raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")
@@ -88,5 +91,5 @@ def assign(profiles: DataFrame, model: dict[str, Any]) -> DataFrame:
 def cluster_clients(events: DataFrame, folder: str, clusters: int = 5) -> DataFrame:
     """Each client's profile and cluster. The folder receives the model as ``clusters.json``."""
     profiles = folders.materialize(client_profiles(events), "client-profiles")
-    path = f"{folder}/clusters.json"
-    return assign(profiles, folders.write_note_once(events.sparkSession, path, fit(profiles, clusters)))
+    path, model = f"{folder}/clusters.json", fit(profiles, clusters)
+    return assign(profiles, folders.write_note_once(events.sparkSession, path, model))

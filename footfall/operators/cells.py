@@ -95,8 +95,8 @@ def store_findings(versions: DataFrame, events: DataFrame) -> DataFrame:
     A row is torn if its six current cells were not written together.
     """
     written = {
-        qualifier: f"max(if(col_family = '{FAMILY}' AND qualifier = '{qualifier}', written_at, NULL))"
-        for qualifier in QUALIFIERS.values()
+        name: f"max(if(col_family = '{FAMILY}' AND qualifier = '{name}', written_at, NULL))"
+        for name in QUALIFIERS.values()
     }
     stored = versions.groupBy(F.col("row_key").alias("endpoint")).agg(
         *named(last_written="max(written_at)", **written)

@@ -167,9 +167,13 @@ def decode_results(records: DataFrame) -> DataFrame:
 
 
 def as_deliveries(decoded: DataFrame) -> DataFrame:
-    """Decoded records as rows of an event table, which names each by one ``record_id``."""
-    others = "* EXCEPT (topic_partition, topic_offset, payload)"
-    return decoded.selectExpr("xxhash64(topic_partition, topic_offset) AS record_id", others)
+    """Decoded records as rows of an event table, which names each by one ``record_id``.
+
+    Ids count up from a random point for each partition, so records of a partition that arrive
+    together keep their order.
+    """
+    record_id = "shiftright(xxhash64(topic_partition), 1) + topic_offset AS record_id"
+    return decoded.selectExpr(record_id, "* EXCEPT (topic_partition, topic_offset, payload)")
 
 
 def result_payload() -> Column:

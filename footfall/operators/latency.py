@@ -53,11 +53,12 @@ def slowest_per_endpoint(events: DataFrame, places: int = 10) -> DataFrame:
     """
     details = ("record_id", "latency_ms", "event_time", "status_code", "client_ip")
     order = "latency_ms DESC, record_id"
+    place_in_part = f"dense_rank() OVER (PARTITION BY endpoint, part ORDER BY {order})"
     leaders = (
         having(events, "endpoint", "latency_ms")
         .selectExpr("endpoint", *details, "spark_partition_id() AS part")
-        .selectExpr("*", f"dense_rank() OVER (PARTITION BY endpoint, part ORDER BY {order}) AS lead")
-        .where(f"lead <= {places}")
+        .selectExpr("*", f"{place_in_part} AS place")
+        .where(f"place <= {places}")
         .select("endpoint", *details)
     )
     ranked = top_per_group(leaders.distinct(), ["endpoint"], order, places)

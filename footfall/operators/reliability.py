@@ -40,7 +40,8 @@ def incidents(
     bad_slots = (
         rows.groupBy("category", "slot")
         .agg(*named(**_REQUESTS_AND_ERRORS))
-        .where(f"errors_5xx >= {max(min_errors, 1)} AND errors_5xx * 100 >= requests * {min_percent}")
+        .where(f"errors_5xx >= {max(min_errors, 1)}")
+        .where(f"errors_5xx * 100 >= requests * {min_percent}")
         .selectExpr("*", f"unix_micros(slot) - {number} * {micros(slot)}L AS run")
         .selectExpr(
             "category",

@@ -85,7 +85,8 @@ reached AS (
     FROM reached JOIN steps USING (client_ip, event_date)
     WHERE steps.step_no = reached.step_no + 1 AND event_time > reached_at GROUP BY ALL)
 SELECT event_date, step_no, {list(clients.PURCHASE_STEPS)}[step_no] AS endpoint,
-       count(client_ip) AS clients, clients / max(clients) OVER (PARTITION BY event_date) AS conversion
+       count(client_ip) AS clients,
+       clients / max(clients) OVER (PARTITION BY event_date) AS conversion
 FROM (SELECT DISTINCT event_date, unnest([1, 2, 3, 4]) AS step_no FROM reached)
 LEFT JOIN reached USING (event_date, step_no) GROUP BY event_date, step_no
 """
@@ -99,7 +100,8 @@ def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CLIENTS_SQL = f"""
 WITH {sql.ACCESS}
 SELECT event_date,
-       (row_number() OVER (PARTITION BY event_date ORDER BY requests DESC, client_ip))::INT AS place,
+       (row_number() OVER (PARTITION BY event_date ORDER BY requests DESC, client_ip))::INT
+           AS place,
        * EXCLUDE (event_date), requests / sum(requests) OVER (PARTITION BY event_date) AS share
 FROM (SELECT event_time::DATE AS event_date, client_ip, count(*) AS requests,
              count(DISTINCT endpoint) AS endpoints,
@@ -194,7 +196,8 @@ FREQUENT_ENDPOINT_SETS_SQL = f"""
 WITH RECURSIVE {sql.ACCESS},
 uses AS (
     SELECT *, max(visit) OVER () AS all_visits
-    FROM (SELECT DISTINCT dense_rank() OVER (ORDER BY client_ip, event_time::DATE) AS visit, endpoint
+    FROM (SELECT DISTINCT dense_rank() OVER (ORDER BY client_ip, event_time::DATE) AS visit,
+                 endpoint
           FROM attributed)),
 common AS (
     FROM uses QUALIFY count(*) OVER (PARTITION BY endpoint) * 50 >= greatest(all_visits, 500)),

@@ -19,8 +19,9 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail latency per category and day."""
+    events = read_table(spark, data_dir, "access_events")
     categories = read_table(spark, data_dir, "endpoint_categories")
-    return sketches.daily_latency_quantiles(read_table(spark, data_dir, "access_events"), categories)
+    return sketches.daily_latency_quantiles(events, categories)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

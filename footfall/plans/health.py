@@ -49,7 +49,8 @@ def slowest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 SLOWEST_REQUESTS_SQL = f"""
 WITH {sql.ACCESS}
 SELECT endpoint,
-       (row_number() OVER (PARTITION BY endpoint ORDER BY latency_ms DESC, record_id))::INT AS place,
+       (row_number() OVER (PARTITION BY endpoint ORDER BY latency_ms DESC, record_id))::INT
+           AS place,
        record_id, latency_ms, event_time, status_code, client_ip
 FROM (SELECT DISTINCT * FROM access WHERE endpoint IS NOT NULL AND latency_ms IS NOT NULL)
 QUALIFY place <= 10
@@ -64,7 +65,8 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 PEAK_CONCURRENCY_SQL = f"""
 WITH {sql.ACCESS},
 flights AS (
-    SELECT DISTINCT record_id, event_time AS began, event_time + to_milliseconds(latency_ms) AS ended
+    SELECT DISTINCT record_id, event_time AS began,
+           event_time + to_milliseconds(latency_ms) AS ended
     FROM access WHERE event_time IS NOT NULL AND latency_ms > 0),
 loads AS (
     SELECT moment AS began, (sum(change) OVER (ORDER BY moment))::BIGINT AS in_flight

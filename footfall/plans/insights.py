@@ -68,7 +68,8 @@ def logs_to_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.side_by_side()
 
 
-_LINES_AS_TOPIC = "(SELECT closed_at AS arrived_at, encode(line_text) AS payload FROM app_log_lines)"
+_LINES_AS_TOPIC = """(
+    SELECT closed_at AS arrived_at, encode(line_text) AS payload FROM app_log_lines)"""
 LOGS_TO_INSIGHTS_SQL = f"""
 WITH {sql.access_records(_LINES_AS_TOPIC)}, {sql.insights("records")}
 SELECT endpoint, category, errors_5xx, requests AS folder_requests, requests AS table_requests,
@@ -141,7 +142,8 @@ FROM current_cells ANTI JOIN fresh USING (row_key, col_family, qualifier)
 def insight_cells_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stored cells of every endpoint that had a server error."""
     failing = read_table(spark, data_dir, "access_events").where(SERVER_ERROR).select("endpoint")
-    return cells.newest_versions(cells.lookup(read_table(spark, data_dir, "insight_cells"), failing))
+    versions = read_table(spark, data_dir, "insight_cells")
+    return cells.newest_versions(cells.lookup(versions, failing))
 
 
 INSIGHT_CELLS_LOOKUP_SQL = f"""
@@ -152,7 +154,8 @@ FROM current_cells WHERE row_key IN (SELECT endpoint FROM access_events WHERE st
 
 def insight_cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed store as one typed summary per endpoint."""
-    return cells.typed_summaries(cells.newest_versions(read_table(spark, data_dir, "insight_cells")))
+    versions = read_table(spark, data_dir, "insight_cells")
+    return cells.typed_summaries(cells.newest_versions(versions))
 
 
 def _readable(qualifier: str, pattern: str, sql_type: str) -> str:

@@ -41,7 +41,8 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a day's hourly requests per category from the days before it."""
     events = read_table(spark, data_dir, "access_events")
     categories = read_table(spark, data_dir, "endpoint_categories")
-    return forecast.forecast_day(events, categories, FORECAST_DAY, scratch_folder(spark, "forecast"))
+    folder = scratch_folder(spark, "forecast")
+    return forecast.forecast_day(events, categories, FORECAST_DAY, folder)
 
 
 def client_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def json_time(key: str) -> str:
 
 
 def access_records(topic: str = "event_topic") -> str:
-    """``records``: a topic's records with their event fields and what each decoder makes of them."""
+    """``records``: a topic's records with their fields and what each decoder makes of them."""
     return f"""{json_objects(topic)},
 fields AS (
     SELECT *, doc ->> 'timestamp' AS time_text, {json_time("timestamp")} AS event_time,
@@ -120,7 +120,8 @@ def windowed(events: str, time: str) -> str:
     return f"""windowed AS (
     SELECT *, make_timestamp((end_ms - 600000) * 1000) AS window_start,
            make_timestamp(end_ms * 1000) AS window_end
-    FROM (SELECT *, {floor_to(time, 60000)} + unnest(range(1, 11)) * 60000 AS end_ms FROM {events}))"""
+    FROM (SELECT *, {floor_to(time, 60000)} + unnest(range(1, 11)) * 60000 AS end_ms
+          FROM {events}))"""
 
 
 def counted(events: str, time: str, arrival: str = "arrived_at, record_id") -> str:
@@ -128,7 +129,8 @@ def counted(events: str, time: str, arrival: str = "arrived_at, record_id") -> s
     return f"""{stamped(events, time, arrival)}, {windowed("stamped", "t")},
 counted AS (
     FROM windowed
-    WHERE (clock IS NULL OR end_ms > clock - 30000) AND end_ms <= (SELECT max(t) FROM stamped) - 30000)"""
+    WHERE (clock IS NULL OR end_ms > clock - 30000)
+        AND end_ms <= (SELECT max(t) FROM stamped) - 30000)"""
 
 
 def successions(events: str) -> str:
@@ -145,7 +147,6 @@ def sessions(events: str) -> str:
     """``visits``: events with the number of their client's ``visit``."""
     return f"""visits AS (
     SELECT *, sum(opens) OVER (PARTITION BY client_ip ORDER BY event_time) AS visit
-    FROM (SELECT *, coalesce(event_time > INTERVAL 30 MINUTE
-                       + lag(event_time) OVER (PARTITION BY client_ip ORDER BY event_time), true)::INT
-                    AS opens
+    FROM (SELECT *, lag(event_time) OVER (PARTITION BY client_ip ORDER BY event_time) AS earlier,
+                 coalesce(event_time > earlier + INTERVAL 30 MINUTE, true)::INT AS opens
           FROM {events}))"""

@@ -56,9 +56,10 @@ hourly AS (
            avg(latency_ms) AS avg_latency_ms, avg((status_code >= 400)::INT) * 100 AS error_rate_pct
     FROM answered WHERE event_time IS NOT NULL GROUP BY ALL)
 SELECT later.*, coalesce(earlier.requests, 0) AS prior_requests,
-       earlier.avg_latency_ms AS prior_avg_latency_ms, earlier.error_rate_pct AS prior_error_rate_pct
-FROM hourly later LEFT JOIN hourly earlier
-    ON earlier.endpoint = later.endpoint AND earlier.hour_start = later.hour_start - INTERVAL 24 HOUR
+       earlier.avg_latency_ms AS prior_avg_latency_ms,
+       earlier.error_rate_pct AS prior_error_rate_pct
+FROM hourly later LEFT JOIN hourly earlier ON earlier.endpoint = later.endpoint
+    AND earlier.hour_start = later.hour_start - INTERVAL 24 HOUR
 """
 
 

@@ -13,7 +13,7 @@ from footfall.operators.decode import decode_results, result_payload
 from footfall.plans import plain_sql as sql
 from footfall.sinks.catalog import scratch_database
 from footfall.sources.folders import read_folder, scratch_folder
-from footfall.sources.tables import SCHEMAS, read_table
+from footfall.sources.tables import SCHEMAS, read_table, stream_table
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import counters, monitoring, tables
 from footfall.streaming.replay import replay, replay_to_scratch
@@ -28,6 +28,7 @@ IDLE_AFTER = timedelta(minutes=1)
 _EVENT_MS = sql.epoch_millis("event_time")
 _TOPIC_ORDER = "arrived_at, topic_partition, topic_offset"
 _VALID_EVENTS = "(FROM records WHERE reason IS NULL)"
+_READABLE_EVENTS = "(FROM records WHERE NOT fatal)"
 
 
 def _published_windows(spark: SparkSession, topic: str) -> DataFrame:
@@ -99,12 +100,8 @@ def trend_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_folder(spark, "trend-catch-up")
     results = FolderTopic(f"{work}/results")
-    replay(
-        read_table(spark, data_dir, "event_topic"),
-        f"{work}/events",
-        lambda records: start_watermark_trend_job(records, results, f"{work}/checkpoint"),
-        min_deliveries=1,
-    )
+    records = stream_table(spark, data_dir, "event_topic")
+    start_watermark_trend_job(records, results, f"{work}/checkpoint").awaitTermination()
     return _published_windows(spark, results.path)
 
 
@@ -130,7 +127,7 @@ def trend_sql_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TREND_SQL_STREAM_JOB_SQL = f"""
-WITH {sql.access_records()}, {sql.counted("(FROM records WHERE NOT fatal)", _EVENT_MS, _TOPIC_ORDER)}
+WITH {sql.access_records()}, {sql.counted(_READABLE_EVENTS, _EVENT_MS, _TOPIC_ORDER)}
 SELECT window_start, window_end, endpoint, count(*) AS cnt FROM counted GROUP BY ALL
 """
 

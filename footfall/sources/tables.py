@@ -46,6 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As :func:`read_table`, as a stream whose first batch is all that the table holds."""
+    # A stream cannot name a single file, but it can name a pattern that matches one.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}[.]parquet")
+
+
 def read_payloads(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Read a stored topic in order to parse it.
 

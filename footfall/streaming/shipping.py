@@ -112,4 +112,5 @@ def start_print(
 ) -> StreamingQuery:
     """Print the first records of each batch, to see what a topic carries."""
     readable = records.withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
-    return start(readable.writeStream.format("console").option("truncate", False), checkpoint, every)
+    console = readable.writeStream.format("console").option("truncate", False)
+    return start(console, checkpoint, every)

@@ -8,7 +8,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from footfall.plans import Plan
 from footfall.sources.tables import SCHEMAS
@@ -28,6 +27,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: str, statement: str, **results: pa.Table) -> list[tuple]:
+    """Run SQL over the tables of a folder and over results, which it can use by name."""
+    with connect(data_dir) as database:
+        for name, result in results.items():
+            database.register(name, result)
+        return database.sql(statement).fetchall()
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """A table with zoneless times and lists as text, sorted by its exact columns."""
     columns = {}
@@ -58,7 +65,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: {found} is not {wanted}")
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     """The result must be what the statement gives on the tables of the folder."""
     with connect(data_dir) as database:
-        assert_same_table(result.toArrow(), database.sql(statement).to_arrow_table())
+        assert_same_table(result, database.sql(statement).to_arrow_table())
