@@ -32,6 +32,7 @@ from footfall.sinks.archive import archive_records, manifest, read_archive
 from footfall.sinks.hbase import HBaseTable
 from footfall.sinks.insight_stores import InsightStores, cell_table
 from footfall.sources.folders import read_folder
+from footfall.sources.log_files import stream_log_files
 from footfall.sources.result_csv import parse_result_lines, read_csv_lines
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming import tables
@@ -76,8 +77,8 @@ def insights(spark: SparkSession, args: Namespace) -> DataFrame:
 def logs_to_insights(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ship new log files, publish the insights of the whole topic, and check the stores."""
     stores = InsightStores(spark, args.folder, args.table, args.keyed)
-    categories = categories_of(spark, args)
-    run_from_logs(args.logs, args.topic, args.checkpoint, categories, stores, args.pattern)
+    lines = stream_log_files(spark, args.logs, args.pattern)
+    run_from_logs(lines, args.topic, args.checkpoint, categories_of(spark, args), stores)
     return _published(stores, args)
 
 

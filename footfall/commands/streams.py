@@ -25,9 +25,11 @@ from footfall.commands.arguments import (
 )
 from footfall.jobs.serving import ServingView
 from footfall.operators import decode as decoders
+from footfall.operators.windows import DEFAULT_WINDOWS
 from footfall.sources.folders import stream_folder
+from footfall.sources.log_files import stream_log_files
 from footfall.sources.tables import SCHEMAS
-from footfall.streaming import arrivals, counters, monitoring, shipping, tables, visits
+from footfall.streaming import arrivals, counters, monitoring, shipping, sql, tables, visits
 from footfall.streaming import trends as trend_jobs
 
 _RUN = (CHECKPOINT, EVERY)
@@ -38,6 +40,10 @@ _SUBSCRIPTION = (
 _COUNTERS = argument("counters", "Parquet folder of typed counter events")
 _OUTPUT = argument("output", "folder to write to")
 _RESULTS = topic("results", "where closed windows go")
+_TABLE = (
+    argument("table", "catalog table to append to, as database.name"),
+    argument("folder", "where that table's files lie"),
+)
 
 _RULES = {
     "permissive": decoders.decode_permissive,
@@ -63,8 +69,8 @@ def _given(args: Namespace, *names: str) -> dict[str, object]:
 @command(*LOG_FILES, topic("topic", "where the lines go"), *_RUN)
 def ship(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish every line of new log files to a topic, unparsed."""
-    options = _given(args, "pattern")
-    return shipping.start_file_shipper(spark, args.logs, args.topic, args.checkpoint, **options)
+    lines = stream_log_files(spark, args.logs, args.pattern)
+    return shipping.start_shipper(lines, args.topic, args.checkpoint, args.every)
 
 
 @command(*_SUBSCRIPTION, argument("--output", "folder to copy to; default: print"), *_RUN)
@@ -113,8 +119,7 @@ def watermark_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 @command(
     *_SUBSCRIPTION,
-    argument("table", "catalog table of closed windows, as database.name"),
-    argument("folder", "where that table's files lie"),
+    *_TABLE,
     argument("--quarantine", "folder for unreadable records; default: fail on the first"),
     flag("--echo", "also print some of each batch's windows"),
     *WINDOWS,
@@ -123,11 +128,26 @@ def watermark_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def sql_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Declare a topic as a SQL view, and append its closed windows to a catalog table."""
     options = {"windows": windows_of(args), **_given(args, "quarantine", "echo")}
-    return trend_jobs.start_sql_trend_job(
+    return sql.start_sql_trend_job(
         _records(spark, args), args.table, args.folder, args.checkpoint, **options
     )
 
 
+@command(
+    *_SUBSCRIPTION,
+    *_TABLE,
+    argument("statement", f"a streaming SELECT on the view {sql.VIEW}"),
+    argument("--delay", "watermark delay", type=duration, default=DEFAULT_WINDOWS.delay),
+    flag("--keep-fatal", "leave unreadable records in the view, marked fatal, instead of failing"),
+    *_RUN,
+)
+def sql_insert(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Declare a topic as a SQL view, and append the rows of your own query to a catalog table."""
+    sql.declare_event_stream(_records(spark, args), fail_fast=not args.keep_fatal, delay=args.delay)
+    target = (args.table, args.folder)
+    return sql.start_insert(spark, args.statement, *target, args.checkpoint, args.every)
+
+
 @command(_COUNTERS, _RESULTS, *WINDOWS, *_RUN)
 def counter_sums(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Sum counter events per endpoint in sliding windows, and publish each closed window once."""

@@ -132,7 +132,8 @@ class JsonLayout:
         earlier = list(self._keys.values())[: list(self._keys).index(key)]
         after_key = sum(2 if kind is int else 4 for kind in earlier) + 2
         if self._keys[key] is int:
-            return f"btrim(get(_pieces, {after_key}), ':, }}')"
+            closing = "," if len(earlier) + 1 < len(self._keys) else "}"
+            return f"substring(substring_index(get(_pieces, {after_key}), '{closing}', 1), 2)"
         return f"get(_pieces, {after_key + 1})"
 
     def _token(self, key: str) -> str:

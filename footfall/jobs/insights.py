@@ -8,7 +8,7 @@ from footfall.operators.decode import decode_permissive
 from footfall.operators.insights import endpoint_insights
 from footfall.sinks.insight_stores import InsightStores
 from footfall.sources.topics import Topic
-from footfall.streaming.shipping import start_file_shipper
+from footfall.streaming.shipping import start_shipper
 
 _CATEGORY_SUMMARY = """
 SELECT category,
@@ -36,18 +36,13 @@ def run_insights(
 
 
 def run_from_logs(
-    log_folder: str,
-    topic: Topic,
-    checkpoint: str,
-    categories: DataFrame,
-    stores: InsightStores,
-    pattern: str = "*",
+    lines: DataFrame, topic: Topic, checkpoint: str, categories: DataFrame, stores: InsightStores
 ) -> int:
-    """Ship the log files that are new, then run and verify the job on the whole topic.
+    """Ship what is new in a stream of log lines, then run and verify the job on the whole topic.
 
     Every step can be repeated, so running it again also completes a run that was interrupted.
     """
-    start_file_shipper(stores.spark, log_folder, topic, checkpoint, pattern).awaitTermination()
+    start_shipper(lines, topic, checkpoint).awaitTermination()
     return run_insights(topic.read(stores.spark), categories, stores, verify=True)
 
 

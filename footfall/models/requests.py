@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ class Target:
     # Which events have the outcome, and its value on the model's scale.
     known: str
     label: str
-    family: str
+    # The regression for a penalty per request and a mean label.
+    regression: Callable[[float, float], Estimator]
     # The error of a prediction, to be formatted with the name of its column.
     error: str
     traits: tuple[str, ...]
@@ -50,11 +52,26 @@ class Target:
     prior: float
 
 
+def _logistic(penalty: float, mean: float) -> Estimator:
+    # This solver sets the penalty against working weights, which are scaled by the variance.
+    scaled = penalty / (mean * (1 - mean))
+    return GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=scaled, tol=1e-4
+    )
+
+
+def _linear(penalty: float, _mean: float) -> Estimator:
+    # Standardising would lift the penalty from exactly the rare traits that need it.
+    return LinearRegression(
+        solver="normal", weightCol="weight", regParam=penalty, standardization=False
+    )
+
+
 # The hour is no trait of errors: it would memorise when past incidents happened.
 SERVER_ERRORS = Target(
     known="status_code IS NOT NULL",
     label=f"double({SERVER_ERROR})",
-    family="binomial",
+    regression=_logistic,
     error="pow({} - label, 2)",
     traits=("category", "route", "endpoint", "http_method"),
     penalty=4.0,
@@ -63,7 +80,7 @@ SERVER_ERRORS = Target(
 LOG_LATENCY = Target(
     known="latency_ms > 0",
     label="ln(latency_ms)",
-    family="gaussian",
+    regression=_linear,
     error="abs({} - label)",
     traits=("category", "route", "endpoint", "http_method", "hour"),
     penalty=4.0,
@@ -95,7 +112,7 @@ def training_cells(training: DataFrame, categories: DataFrame, target: Target) -
 
 
 def fit(cells: DataFrame, target: Target) -> PipelineModel:
-    """Fit a model to training cells. The solver is exact, so their order does not matter."""
+    """Fit a model to training cells. The optimum is unique, so their order does not matter."""
     prior = cells.sparkSession.sql(f"SELECT array('prior'), {target.prior}D, 1D")
     rows = cells.select("traits", "label", "weight").union(prior)
     uses = rows.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").sum("weight")
@@ -105,12 +122,8 @@ def fit(cells: DataFrame, target: Target) -> PipelineModel:
     # Cells that differ only in traits without a coefficient are one to the solver.
     alike = encoder.transform(rows).groupBy("features")
     points = folders.materialize(alike.agg(*named(label=_MEAN, weight="sum(weight)")), "points")
-    regression = GeneralizedLinearRegression(
-        family=target.family,
-        weightCol="weight",
-        regParam=target.penalty / points.agg(F.sum("weight")).first()[0],
-        tol=1e-4,
-    )
+    mean, requests = points.selectExpr(_MEAN, "sum(weight)").first()
+    regression = target.regression(target.penalty / requests, mean)
     return PipelineModel([encoder, regression.fit(points)])
 
 

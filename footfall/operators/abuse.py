@@ -11,7 +11,7 @@ from footfall.functions.aggregates import named
 from footfall.functions.times import micros
 from footfall.operators import graph
 from footfall.operators.events import attributed, having
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_lookup, join_salted
 from footfall.operators.sequences import count_open_intervals
 from footfall.sources.folders import materialize
 
@@ -45,7 +45,7 @@ def password_guessers(
     )
     got_in = "status_code BETWEEN 200 AND 299 AND event_time > flagged_at"
     return (
-        join_lookup(attempts, flagged, ["client_ip"])
+        join_salted(attempts, flagged, ["client_ip"])
         .groupBy("client_ip", *figures)
         .agg(*named(success_at=f"min(if({got_in}, event_time, NULL))"))
     )

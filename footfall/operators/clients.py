@@ -14,7 +14,7 @@ from footfall.functions.aggregates import named
 from footfall.functions.http import ANY_ERROR, SERVER_ERROR, SUCCESS
 from footfall.functions.times import micros, slot_start, utc_date
 from footfall.operators.events import attributed
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_salted
 from footfall.operators.ranking import top_per_group
 
 SESSION_GAP = timedelta(minutes=30)
@@ -64,7 +64,7 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
     # These aggregates sort their rows, which is far faster by a time than by an address first.
     return (
-        join_lookup(rows, starts, ["client_ip", "slot"])
+        join_salted(rows, starts, ["client_ip", "slot"])
         .groupBy("started_at", "client_ip", "endpoint")
         .agg(*per_endpoint)
         .groupBy("started_at", "client_ip")
@@ -105,7 +105,7 @@ def funnel(events: DataFrame, steps: tuple[str, str, str, str] = PURCHASE_STEPS)
     )
     entered = rows.groupBy(*visit).agg(*outer_steps).where("earliest_1 IS NOT NULL")
     return (
-        join_lookup(rows, entered, visit)
+        join_salted(rows, entered, visit)
         .groupBy(*visit)
         .agg(*inner_steps)
         .groupBy("event_date")

@@ -1,22 +1,53 @@
-"""Joins that stay balanced when one key holds much of the data.
-
-Adaptive execution splits a hot key across tasks only if both sides are shuffled for the join
-itself and nothing later relies on its partitioning. A side that was just aggregated by the same
-key, or a ``groupBy`` on it afterwards, would silently rule that out. Joining on a hash of the key
-as well prevents both, and gives the sort a cheap prefix. A side that proves small is broadcast.
-"""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.session import shuffle_partitions
+
+# A key is hot if a sample of this share of the rows holds it this often.
+SAMPLED_SHARE = 0.001
+HOT_SAMPLES = 50
+# Any key beyond the hottest of this number holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach the other columns of ``lookup``, which has one row per key. Null keys match."""
+    """Attach the other columns of ``lookup``, which has one row per key. Null keys match.
+
+    Adaptive execution splits a hot key across tasks only if both sides are shuffled for the join
+    itself and nothing later relies on its partitioning. A side that was just aggregated by the
+    same key, or a ``groupBy`` on it afterwards, would silently rule that out. Joining on a hash of
+    the key as well prevents both, and gives the sort a cheap prefix. A side that proves small is
+    broadcast.
+    """
     key = (f"xxhash64({', '.join(keys)}) AS _hash", f"struct({', '.join(keys)}) AS _key")
     values = lookup.selectExpr("*", *key).drop(*keys)
     return rows.selectExpr("*", *key).join(values, ["_hash", "_key"], how).drop("_hash", "_key")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As :func:`join_lookup`, for rows that come straight from a scan and are not yet aggregated.
+
+    Hot keys are found in a sample, and their lookup rows are repeated for every salt. A row's salt
+    is the task that reads it, which spreads even exact copies.
+    """
+    key = f"xxhash64({', '.join(keys)})"
+    sampled = rows.sample(SAMPLED_SHARE, seed=1).groupBy(F.expr(key)).count()
+    hot = sampled.where(f"count >= {HOT_SAMPLES}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hot:
+        return join_lookup(rows, lookup, keys, how)
+
+    is_hot = f"{key} IN ({', '.join(f'{value}L' for value, _ in hot)})"
+    salts = f"if({is_hot}, {shuffle_partitions(rows)}, 1)"
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return join_lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")

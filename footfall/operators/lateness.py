@@ -25,6 +25,7 @@ from footfall.operators.positions import MAX_MARKS, as_integers, constant, count
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows, expand_spans
 from footfall.sources.tables import ARRIVAL_ORDER
 
+EVENT_MS = "unix_millis(event_time) AS event_ms"
 CANDIDATE_DELAYS_S = (0, 10, 30, 60, 300, 1800)
 
 
@@ -91,9 +92,7 @@ def _windows_from(first_end: str, windows: SlidingWindows) -> str:
 
 
 def _timed(events: DataFrame, *columns: str) -> DataFrame:
-    return having(events, "endpoint", "event_time").selectExpr(
-        *ARRIVAL_ORDER, "unix_millis(event_time) AS event_ms", *columns
-    )
+    return having(events, "endpoint", "event_time").selectExpr(*ARRIVAL_ORDER, EVENT_MS, *columns)
 
 
 def classify(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:

@@ -32,7 +32,7 @@ def ship_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         read_table(spark, data_dir, "app_log_lines"),
         f"{work}/logs",
-        lambda lines: shipping.start_line_shipper(lines, topic, f"{work}/checkpoint"),
+        lambda lines: shipping.start_shipper(lines, topic, f"{work}/checkpoint"),
         arrival="closed_at",
     )
     return shipping.read_shipped_lines(spark, topic)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.http import SERVER_ERROR
-from footfall.functions.times import EPOCH, instant, midnight, utc_date
+from footfall.functions.times import EPOCH, instant, utc_date
 from footfall.jobs.daily import DailyInsights
-from footfall.jobs.insights import category_summary, run_insights
+from footfall.jobs.insights import category_summary, run_from_logs, run_insights
 from footfall.jobs.serving import ServingView
 from footfall.operators import cells
 from footfall.operators.insights import endpoint_insights
@@ -18,10 +18,9 @@ from footfall.plans import plain_sql as sql
 from footfall.sinks.catalog import replace_table, scratch_database
 from footfall.sinks.insight_stores import InsightStores, cell_table
 from footfall.sources.folders import scratch_folder
-from footfall.sources.tables import read_payloads, read_table
+from footfall.sources.tables import read_payloads, read_table, stream_table
 from footfall.sources.topics import FolderTopic
-from footfall.streaming.replay import replay, replay_to_scratch
-from footfall.streaming.shipping import start_line_shipper
+from footfall.streaming.replay import replay_to_scratch
 from footfall.streaming.tables import read_running_insights, start_running_insights
 
 EXPIRED_BEFORE = datetime(2024, 2, 29, tzinfo=timezone.utc)
@@ -56,15 +55,9 @@ def logs_to_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the logs to a topic, publish its insights, and check that the three stores agree."""
     work = scratch_folder(spark, "logs-to-insights")
     topic, stores = FolderTopic(f"{work}/topic"), InsightStores.below(spark, work)
-    replay(
-        read_table(spark, data_dir, "app_log_lines"),
-        f"{work}/logs",
-        lambda lines: start_line_shipper(lines, topic, f"{work}/checkpoint"),
-        arrival="closed_at",
-        min_deliveries=1,
-    )
+    lines = stream_table(spark, data_dir, "app_log_lines")
     categories = read_table(spark, data_dir, "endpoint_categories")
-    run_insights(topic.read(spark), categories, stores, verify=True)
+    run_from_logs(lines, topic, f"{work}/checkpoint", categories, stores)
     return stores.side_by_side()
 
 
@@ -218,13 +211,11 @@ FROM answered GROUP BY ALL
 
 def batch_speed_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current endpoint figures from a batch view up to the last midnight and a stream since."""
-    work = scratch_folder(spark, "serving-view")
     events = read_table(spark, data_dir, "access_events")
     cutoff = events.agg(F.max(utc_date("arrived_at"))).first()[0] or EPOCH.date()
-    view = ServingView(spark, f"{work}/views")
+    view = ServingView(spark, scratch_folder(spark, "serving-view"))
     view.publish_batch_view(events, cutoff)
-    since = events.where(F.col("arrived_at") >= instant(midnight(cutoff)))
-    replay(since, f"{work}/events", view.start_speed_view, min_deliveries=1)
+    view.start_speed_view(stream_table(spark, data_dir, "access_events")).awaitTermination()
     return view.read()
 
 

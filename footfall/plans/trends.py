@@ -17,11 +17,8 @@ from footfall.sources.tables import SCHEMAS, read_table, stream_table
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import counters, monitoring, tables
 from footfall.streaming.replay import replay, replay_to_scratch
-from footfall.streaming.trends import (
-    start_sql_trend_job,
-    start_trend_job,
-    start_watermark_trend_job,
-)
+from footfall.streaming.sql import start_sql_trend_job
+from footfall.streaming.trends import start_trend_job, start_watermark_trend_job
 
 IDLE_AFTER = timedelta(minutes=1)
 

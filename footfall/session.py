@@ -15,6 +15,13 @@ SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets equal stages of different queries share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+# These keep the code compiled for one micro-batch, or one run of a stream, for the next.
+_START_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -26,7 +33,8 @@ def build_session(
     Cluster size, shuffle partitions and ``spark.checkpoint.dir`` are left to ``spark-submit``.
     With ``hive``, catalog tables go to the configured Hive metastore.
     """
-    builder = SparkSession.builder.appName("footfall").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **_START_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("footfall").config(map=chosen)
     if master:
         builder = builder.master(master)
     if hive:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from footfall.sources import folders
 
@@ -21,7 +22,7 @@ def replace_table(rows: DataFrame, table: str) -> None:
     rows.write.saveAsTable(table, format="parquet", mode="overwrite")
 
 
-def register_folder(spark: SparkSession, table: str, folder: str, schema: str) -> None:
+def register_folder(spark: SparkSession, table: str, folder: str, schema: StructType | str) -> None:
     """Give a stream's output folder a table name, unless the name is taken."""
     _create_database_of(spark, table)
     if not spark.catalog.tableExists(table):

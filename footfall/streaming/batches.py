@@ -42,6 +42,28 @@ def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) ->
     return writer.trigger(processingTime=f"{millis(every)} milliseconds").start()
 
 
+def start_after_state(
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Run ``write`` on every micro-batch of a stream that may use Spark's own state store.
+
+    That store commits only if its output is read, and a retried write reads nothing if it finds
+    its work done. So each batch is read here first.
+    """
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        try:
+            rows.persist().count()
+            write(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    return start(stream.writeStream.foreachBatch(run), checkpoint, every)
+
+
 def _bigint(value: int | None) -> str:
     return "bigint(NULL)" if value is None else f"({value}L)"
 

@@ -11,6 +11,7 @@ from footfall.functions.aggregates import Measure
 from footfall.functions.http import SERVER_ERROR
 from footfall.operators.events import answered, attributed, having
 from footfall.operators.insights import MEAN_LATENCY
+from footfall.operators.lateness import EVENT_MS
 from footfall.operators.sketches import CLIENT_SKETCH, ESTIMATED_CLIENTS
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
 from footfall.sources.tables import ARRIVAL_ORDER
@@ -32,9 +33,7 @@ _HEALTH = (
 
 
 def _timed(events: DataFrame, *columns: str) -> DataFrame:
-    return having(events, "event_time").selectExpr(
-        *ARRIVAL_ORDER, "unix_millis(event_time) AS event_ms", *columns
-    )
+    return having(events, "event_time").selectExpr(*ARRIVAL_ORDER, EVENT_MS, *columns)
 
 
 def start_error_alerts(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import instant
 from footfall.sources import folders
-from footfall.sources.log_files import number_lines, stream_log_files
+from footfall.sources.log_files import number_lines
 from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
 from footfall.streaming.batches import start
 
@@ -28,32 +28,19 @@ def _line_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_line_shipper(
+def start_shipper(
     lines: DataFrame, topic: Topic, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Publish a stream of numbered log lines to a topic, unparsed and without a shuffle."""
+    """Publish a stream of log lines to a topic, unparsed and without shuffling them.
 
-    def ship(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(_line_records(batch), batch_id)
-
-    return start(lines.writeStream.foreachBatch(ship), checkpoint, every)
-
-
-def start_file_shipper(
-    spark: SparkSession,
-    log_folder: str,
-    topic: Topic,
-    checkpoint: str,
-    pattern: str = "*",
-    every: timedelta | None = None,
-) -> StreamingQuery:
-    """Publish every line of the rotated text files that appear below a folder."""
-    scratch = folders.Iterations(spark, "line-numbers")
+    The lines come from ``stream_log_files``, or from a table that gives each its ``line_no``.
+    """
+    scratch = folders.Iterations(lines.sparkSession, "line-numbers")
 
     def ship(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(_line_records(number_lines(batch, scratch)), batch_id)
+        numbered = batch if "line_no" in batch.columns else number_lines(batch, scratch)
+        topic.publish(_line_records(numbered), batch_id)
 
-    lines = stream_log_files(spark, log_folder, pattern)
     return start(lines.writeStream.foreachBatch(ship), checkpoint, every)
 
 

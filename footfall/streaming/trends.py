@@ -11,18 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.aggregates import Measure
 from footfall.functions.times import millis
 from footfall.operators import decode
-from footfall.operators.lateness import late_by_window
+from footfall.operators.lateness import EVENT_MS, late_by_window
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
-from footfall.sinks.catalog import register_folder
 from footfall.sources.tables import TOPIC_ORDER
 from footfall.sources.topics import Topic, as_records
-from footfall.streaming.batches import MicroBatch, start, start_stateful
+from footfall.streaming.batches import MicroBatch, start_after_state, start_stateful
 from footfall.streaming.windows import WINDOW_SCHEMA, close_windows
 
 TREND_SCHEMA = f"{WINDOW_SCHEMA}, endpoint string, cnt bigint"
-
-_EVENTS = Measure("cnt", "sum(copies)")
-_EVENT_MS = "unix_millis(event_time) AS event_ms"
+EVENT_COUNT = Measure("cnt", "sum(copies)")
 
 
 def result_records(closed: DataFrame, batch_id: int) -> DataFrame:
@@ -53,12 +50,12 @@ def start_trend_job(
         late = stamped.where(late_by_window(windows))
         payload = decode.late_event_payload().cast("binary").alias("payload")
         batch.publish(late.select(*TOPIC_ORDER, payload), late_events)
-        closed = close_windows(batch, stamped, windows, ["endpoint"], [_EVENTS])
+        closed = close_windows(batch, stamped, windows, ["endpoint"], [EVENT_COUNT])
         batch.publish(result_records(closed, batch.id), results)
 
     if idle_after is not None:
         records = _with_heartbeat(records)
-    events = decode.valid_events(records).selectExpr(_EVENT_MS, "* EXCEPT (payload, event_time)")
+    events = decode.valid_events(records).selectExpr(EVENT_MS, "* EXCEPT (payload, event_time)")
     return start_stateful(events, "event_ms", step, checkpoint, every, cache_input=True)
 
 
@@ -113,67 +110,6 @@ def start_watermark_trend_job(
     )
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        # The state store commits only if its output is read, even when a retry publishes nothing.
-        rows.persist().count()
-        try:
-            results.publish(result_records(rows, batch_id), batch_id)
-        finally:
-            rows.unpersist()
-
-    return start(closed.writeStream.foreachBatch(publish), checkpoint, every)
-
+        results.publish(result_records(rows, batch_id), batch_id)
 
-def declare_event_stream(
-    records: DataFrame, name: str, fail_fast: bool = True, delay: timedelta = DEFAULT_WINDOWS.delay
-) -> None:
-    """Name a topic stream for SQL, with typed event columns and ``event_time`` as event time.
-
-    A record that the fail-fast rules cannot read stops any query on the view. Without
-    ``fail_fast`` it stays in the view with ``fatal`` set, to be put aside.
-    """
-    events = decode.decode_fail_fast(records) if fail_fast else decode.screen_fail_fast(records)
-    timed = events.withWatermark("event_time", f"{millis(delay)} milliseconds")
-    timed.createOrReplaceTempView(name)
-
-
-def start_sql_trend_job(
-    records: DataFrame,
-    table: str,
-    folder: str,
-    checkpoint: str,
-    quarantine: str | None = None,
-    view: str = "event_stream",
-    echo: bool = False,
-    windows: SlidingWindows = DEFAULT_WINDOWS,
-    every: timedelta | None = None,
-) -> StreamingQuery:
-    """Declare a topic stream as a view, and append its closed windows to a catalog table.
-
-    The table's files lie in ``folder``. Events without an endpoint form a group of their own.
-    Unreadable records go to the ``quarantine`` folder; without one they fail the job. With
-    ``echo``, some of each batch's windows are also printed.
-    """
-    spark = records.sparkSession
-    declare_event_stream(records, view, fail_fast=quarantine is None, delay=windows.delay)
-    register_folder(spark, table, folder, TREND_SCHEMA)
-    stream = spark.sql(
-        f"""
-        SELECT {", ".join(TOPIC_ORDER)}, {_EVENT_MS}, endpoint,
-               fatal, if(fatal, payload, NULL) AS payload
-        FROM IDENTIFIER(:view)
-        """,
-        {"view": view},
-    )
-
-    def step(batch: MicroBatch) -> None:
-        if quarantine is not None:
-            batch.append(batch.rows.where("fatal").select(*TOPIC_ORDER, "payload"), quarantine)
-        events = batch.stamped_for(windows, TOPIC_ORDER).where("NOT fatal")
-        closed = close_windows(batch, events, windows, ["endpoint"], [_EVENTS])
-        batch.append(closed, folder)
-        batch.commit()
-        spark.catalog.refreshTable(table)
-        if echo:
-            closed.show(truncate=False)
-
-    return start_stateful(stream, "event_ms", step, checkpoint, every, cache_input=True)
+    return start_after_state(closed, publish, checkpoint, every)

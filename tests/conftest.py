@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from footfall.operators import graph, ordering
+from footfall.operators import graph, joins, ordering
 
 
 @pytest.fixture(scope="session")
@@ -39,5 +39,6 @@ def everything_is_large() -> Iterator[None]:
     """Treat groups of a few rows as large, so that small inputs are cut and spread too."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MAX_SMALL_GROUP", 5)
+        patch.setattr(joins, "SAMPLED_SHARE", 1.0)
         patch.setattr(graph, "MIN_PARTITION_EDGES", 10)
         yield

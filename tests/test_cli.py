@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shlex
+
 import pytest
 
 from footfall import cli
@@ -26,7 +28,7 @@ class Shell:
         self.database = scratch_database(spark, f"{folder}/warehouse")
 
     def run(self, line):
-        words = [word.replace("@", f"{self.folder}/") for word in line.split()]
+        words = [word.replace("@", f"{self.folder}/") for word in shlex.split(line)]
         cli.run(self.spark, cli.parse(words))
 
     def rows(self, name, *columns):
@@ -85,6 +87,16 @@ def test_printing_streams(spark, shell, capsys):
     assert (shell.folder / "progress/print/commits/0").exists()
 
 
+def test_a_continuous_insert_of_ones_own(spark, shell):
+    name = f"{shell.database}.statuses"
+    statement = """SELECT window.end, status_code, count(*) AS cnt FROM event_stream WHERE NOT fatal
+        GROUP BY window(event_time, '10 minutes', '5 minutes'), status_code"""
+    options = "--keep-fatal --checkpoint @progress/insert"
+    shell.run(f'sql-insert @topic {name} @statuses "{statement}" {options}')
+    expected = [(at(end), *counted) for end in (5, 10) for counted in [(200, 2), (500, 3)]]
+    assert rows_of(spark.table(name)) == expected
+
+
 @pytest.mark.parametrize(
     ("command", "options", "rows"),
     [

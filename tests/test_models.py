@@ -47,13 +47,13 @@ def _held_out_errors(data_dir, scores, known, label, prediction, error):
     return errors
 
 
-def test_error_risks_are_as_good_as_each_categorys_share_of_failures(spark, data_dir):
+def test_error_risks_beat_each_categorys_share_of_failures(spark, data_dir):
     scores = learning.server_error_classifier(spark, data_dir).toArrow()
     failed = "(status_code >= 500)::INT"
     model, baseline = _held_out_errors(
         data_dir, scores, "status_code IS NOT NULL", failed, "risk", "pow({} - truth, 2)"
     )
-    assert model <= 1.01 * baseline
+    assert model <= baseline
     assert all(0 <= risk <= 1 for risk in scores["risk"].to_pylist())
 
 

@@ -6,6 +6,7 @@ import gzip
 
 import pytest
 
+from footfall.sources.log_files import stream_log_files
 from footfall.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, open_topic
 from footfall.streaming import shipping
 from footfall.streaming.replay import replay
@@ -21,7 +22,8 @@ def logs(tmp_path):
 def _ship(spark, logs):
     """Ship what is new, and return all lines that the topic then holds."""
     topic, checkpoint = FolderTopic(f"{logs.parent}/topic"), f"{logs.parent}/checkpoint"
-    shipping.start_file_shipper(spark, str(logs), topic, checkpoint, "*.log.*").awaitTermination()
+    lines = stream_log_files(spark, str(logs), "*.log.*")
+    shipping.start_shipper(lines, topic, checkpoint).awaitTermination()
     stored = spark.read.parquet(topic.path, recursiveFileLookup=True)
     return rows_of(stored, "substring_index(log_file, '/', -1)", "line_no", "payload")
 
