@@ -22,7 +22,7 @@ from footfall.commands.arguments import (
 )
 from footfall.functions.times import DAY
 from footfall.jobs.daily import DailyInsights
-from footfall.jobs.insights import run_from_logs, run_insights
+from footfall.jobs.insights import category_summary, run_from_logs, run_insights
 from footfall.jobs.serving import ServingView
 from footfall.jobs.validation import validate_records
 from footfall.operators import cells
@@ -33,7 +33,7 @@ from footfall.sinks.hbase import HBaseTable
 from footfall.sinks.insight_stores import InsightStores, cell_table
 from footfall.sources.folders import read_folder
 from footfall.sources.log_files import stream_log_files
-from footfall.sources.result_csv import parse_result_lines, read_csv_lines
+from footfall.sources.result_csv import parse_result_lines, read_by_header, read_csv_lines
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming import tables
 
@@ -82,6 +82,12 @@ def logs_to_insights(spark: SparkSession, args: Namespace) -> DataFrame:
     return _published(stores, args)
 
 
+@command(argument("table", "catalog table of insights, as database.name"), *ROWS_OUT)
+def categories(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Summarise the published catalog table per business category."""
+    return category_summary(spark, args.table).orderBy("requests", ascending=False)
+
+
 @command(
     argument("keyed", "folder of the keyed table"),
     argument("key", "an endpoint"),
@@ -158,11 +164,18 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
         panel(recent).show(args.last, truncate=False)
 
 
-@command(argument("path", "CSV file of saved results, or a folder of them"), *ROWS_OUT)
+@command(
+    argument("path", "CSV file of saved results, or a folder of them"),
+    flag("--by-header", "the files have another layout; find endpoint and count by name"),
+    *ROWS_OUT,
+)
 def csv_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Total the counts of each endpoint in saved result files."""
-    totals = summaries.endpoint_totals(parse_result_lines(read_csv_lines(spark, args.path)))
-    return totals.orderBy("total", ascending=False)
+    if args.by_header:
+        results = read_by_header(spark, args.path)
+    else:
+        results = parse_result_lines(read_csv_lines(spark, args.path))
+    return summaries.endpoint_totals(results).orderBy("total", ascending=False)
 
 
 @command(

@@ -1,4 +1,4 @@
-"""Named aggregates, and measures whose partial results can be merged."""
+"""Named expressions, and measures whose partial results can be merged."""
 
 from __future__ import annotations
 
@@ -14,6 +14,14 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
+def computed_once(expression: str, name: str) -> str:
+    """SQL that selects a costly expression so that later filters use its value, not a copy of it.
+
+    It is wrapped in a generator, through which Catalyst pushes no filter.
+    """
+    return f"explode_outer(array({expression})) AS {name}"
+
+
 @dataclass(frozen=True)
 class Measure:
     """An aggregate that can be computed on parts of the data and then combined."""

@@ -116,9 +116,9 @@ def distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     The search goes on in ever longer stretches, each from the newest nodes only and over the edges
     into unreached ones. So a long chain does not cost a pass over the whole graph for every hop.
     """
-    links = edges.selectExpr("src", "dst", "1 AS length")
-    stay = edges.selectExpr("dst AS src", "dst", "0 AS length").distinct()
-    remaining = links.union(stay)
+    # An edge of length 0 to itself lets a node keep its distance in the following steps.
+    looped = edges.selectExpr("explode(array(src, dst)) AS src", "dst").distinct()
+    remaining = looped.selectExpr("*", "int(src <> dst) AS length")
     frontier = reached = sources.selectExpr("node", "0 AS value")
     found, depth = [reached], 0
     while not frontier.isEmpty():

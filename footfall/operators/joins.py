@@ -27,9 +27,11 @@ def join_lookup(
     the key as well prevents both, and gives the sort a cheap prefix. A side that proves small is
     broadcast.
     """
-    key = (f"xxhash64({', '.join(keys)}) AS _hash", f"struct({', '.join(keys)}) AS _key")
-    values = lookup.selectExpr("*", *key).drop(*keys)
-    return rows.selectExpr("*", *key).join(values, ["_hash", "_key"], how).drop("_hash", "_key")
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
+    same_key = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
+    matches = F.expr(f"{same_hash} AND {same_key}")
+    return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def join_salted(

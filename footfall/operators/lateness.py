@@ -21,7 +21,7 @@ from footfall.functions.aggregates import Measure, named
 from footfall.functions.times import millis
 from footfall.operators.events import having
 from footfall.operators.ordering import SlicedOrder
-from footfall.operators.positions import MAX_MARKS, as_integers, constant, count_passed
+from footfall.operators.positions import MAX_MARKS, as_integers, label_by_marks
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows, expand_spans
 from footfall.sources.tables import ARRIVAL_ORDER
 
@@ -65,9 +65,7 @@ def with_window_clock(
             marks.append(tuple(mark))
             clocks.append(event_time)
     # An event at a mark meets its own time, which has closed none of its own windows.
-    clock = f"get({constant(clocks, 'bigint')}, _passed - 1) AS clock"
-    passed = count_passed(events, position, marks, "_passed")
-    return passed.selectExpr(*events.columns, "1L AS copies", clock)
+    return label_by_marks(events, position, marks, "clock", clocks).selectExpr("*", "1L AS copies")
 
 
 def late_by_watermark(delay: timedelta) -> str:
@@ -128,11 +126,8 @@ def undercounted_windows(events: DataFrame, windows: SlidingWindows = DEFAULT_WI
         .selectExpr("endpoint", counted_and_missed)
     )
     measures = [Measure(name, "sum(copies)") for name in ("streamed_cnt", "missed")]
-    return (
-        expand_spans(spans, windows, ["endpoint"], measures)
-        .where("missed > 0")
-        .selectExpr("* EXCEPT (missed)", "streamed_cnt + missed AS full_cnt", "missed")
-    )
+    too_low = expand_spans(spans, windows, ["endpoint"], measures, at_least={"missed": 1})
+    return too_low.selectExpr("* EXCEPT (missed)", "streamed_cnt + missed AS full_cnt", "missed")
 
 
 def delay_losses(

@@ -22,29 +22,36 @@ from footfall.sources.folders import materialize
 
 HOME_PAGE = "/home"
 
+_IS_MOVE = "src <> dst"
 
-def _endpoints(events: DataFrame) -> DataFrame:
-    return attributed(events).selectExpr("endpoint AS node").distinct()
 
+def arrivals(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each delivery as its ``client_ip``, its endpoint ``dst`` and the endpoint ``src`` before it.
 
-def successions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row of ``client_ip``, ``src`` and ``dst`` for each two successive requests of a visit."""
+    ``src`` is null for the first request of a visit.
+    """
     rows = attributed(events).select("client_ip", "event_time", "record_id", "endpoint")
     order = SlicedOrder.of(rows, ["client_ip"], ["event_time", "record_id"])
+    in_visit = f"unix_micros(event_time) - unix_micros(earlier.event_time) <= {micros(gap)}"
+    source = f"if({in_visit}, earlier.endpoint, NULL) AS src"
     return (
         order.previous(order.fold_copies(rows), ["event_time", "record_id", "endpoint"], "earlier")
-        .where("earlier.record_id <> record_id")
-        .where(f"unix_micros(event_time) - unix_micros(earlier.event_time) <= {micros(gap)}")
-        .selectExpr("client_ip", "earlier.endpoint AS src", "endpoint AS dst")
+        .where("earlier.record_id IS DISTINCT FROM record_id")
+        .selectExpr("client_ip", source, "endpoint AS dst")
     )
 
 
-def _moves(events: DataFrame) -> DataFrame:
-    return successions(events).where("src <> dst")
+def _links(events: DataFrame) -> DataFrame:
+    """The number of arrivals by ``src`` and ``dst``, stored. Every endpoint occurs as ``dst``."""
+    counted = arrivals(events).groupBy("src", "dst").agg(*named(moves="count(*)"))
+    return materialize(counted, "links")
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    return links.selectExpr("dst AS node").distinct()
 
 
 def _with_share(edges: DataFrame) -> DataFrame:
-    edges = materialize(edges, "moves")
     leaving = edges.groupBy("src").agg(*named(leaving="sum(moves)"))
     return join_lookup(edges, leaving, ["src"]).selectExpr(
         *edges.columns, "moves / leaving AS share"
@@ -54,24 +61,23 @@ def _with_share(edges: DataFrame) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """How often, and by how many clients, each endpoint is left straight for each other one."""
     counts = named(moves="count(*)", clients="count(DISTINCT client_ip)")
-    edges = _with_share(_moves(events).groupBy("src", "dst").agg(*counts))
+    moves = arrivals(events).where(_IS_MOVE).groupBy("src", "dst").agg(*counts)
+    edges = _with_share(materialize(moves, "moves"))
     return edges.withColumnsRenamed({"src": "from_endpoint", "dst": "to_endpoint"})
 
 
 def centrality(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every endpoint, with edges weighted by their moves."""
-    edges = _with_share(_moves(events).groupBy("src", "dst").agg(*named(moves="count(*)")))
-    weighted = edges.selectExpr("src", "dst", "share AS weight")
-    return graph.pagerank(_endpoints(events), weighted, damping).toDF("endpoint", "score")
+    links = _links(events)
+    edges = _with_share(links.where(_IS_MOVE)).selectExpr("src", "dst", "share AS weight")
+    return graph.pagerank(_nodes(links), edges, damping).toDF("endpoint", "score")
 
 
 def depth_from(events: DataFrame, start: str = HOME_PAGE) -> DataFrame:
     """The least number of successful moves from the start to each endpoint; null if unreachable."""
-    successful = events.where(SUCCESS)
-    nodes = materialize(_endpoints(successful), "endpoints")
-    edges = _moves(successful).select("src", "dst").distinct()
-    reached = graph.distances(nodes.where(F.col("node") == start), edges)
-    return nodes.join(reached, "node", "left").toDF("endpoint", "hops")
+    links = _links(events.where(SUCCESS))
+    reached = graph.distances(_nodes(links).where(F.col("node") == start), links.where(_IS_MOVE))
+    return _nodes(links).join(reached, "node", "left").toDF("endpoint", "hops")
 
 
 def chance_of_reaching(
@@ -80,12 +86,12 @@ def chance_of_reaching(
     """For each endpoint, the ``probability`` that a visit reaches the goal within so many requests.
 
     Navigation is taken as a Markov chain in which a visit may also end. Probabilities flow from
-    the goal backwards along the observed successions.
+    the goal backwards along the observed links.
     """
-    requests = attributed(events).groupBy(F.col("endpoint").alias("src"))
-    requests = materialize(requests.agg(*named(requests="count(DISTINCT record_id)")), "requests")
-    followed = successions(events).where(F.col("src") != goal).groupBy("src", "dst").count()
-    backward = join_lookup(followed, requests, ["src"]).selectExpr("dst", "src", "count / requests")
+    links = _links(events)
+    requests = links.groupBy(F.col("dst").alias("src")).agg(*named(requests="sum(moves)"))
+    followed = join_lookup(links.where(F.col("src") != goal), requests, ["src"])
+    backward = followed.selectExpr("dst", "src", "moves / requests")
     at_goal = requests.where(F.col("src") == goal)
     edges = backward.union(at_goal.selectExpr("src", "src", "1D")).toDF("src", "dst", "weight")
     certain = at_goal.selectExpr("src AS node", "1D AS value")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import named
-from footfall.operators.positions import MAX_MARKS, Position, as_integers, count_passed
+from footfall.operators.positions import MAX_MARKS, Position, as_integers, label_by_marks
 from footfall.session import shuffle_partitions
 
 # A group is cut if it would fill half a shuffle partition and has more rows than this.
@@ -148,7 +148,8 @@ class SlicedOrder:
         # Without groups the hash is the same for all rows, and would only slow the search.
         varying = slice(0 if self.group else 1, None)
         cuts = [cut[varying] for cut in self.cuts]
-        sliced = count_passed(rows, self.position[varying], cuts, "_slice")
+        sliced = label_by_marks(rows, self.position[varying], cuts, "_slice")
+        # One integer for group and slice together, from which ``^ _slice`` restores the hash.
         sliced = sliced.selectExpr("*", f"{group_hash} ^ _slice AS _part")
         cut_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self.cuts}))
         key = f"struct({', '.join(('_part', *self.group))})"

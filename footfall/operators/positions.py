@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
+from footfall.functions.aggregates import computed_once
+
 Position = tuple[int, ...]
 
 # The most positions that a query plan is given to hold: a few megabytes.
 MAX_MARKS = 65_536
-CELLS_PER_MARK = 4
+CELLS_PER_MARK = 8
 MIN_CELLS = 8_192
 
 
@@ -23,39 +25,53 @@ def as_integers(rows: DataFrame, columns: Sequence[str]) -> tuple[str, ...]:
     return tuple(f"unix_micros({name})" if name in times else f"bigint({name})" for name in columns)
 
 
-def constant(values: Sequence[int] | Sequence[Position], element_type: str) -> str:
-    """SQL for a long array, which as one JSON text is parsed far faster than term by term."""
-    return f"from_json('{json.dumps(values, separators=(',', ':'))}', 'array<{element_type}>')"
+def _element(values: Sequence[int], index: str) -> str:
+    """SQL for the value at a valid index, from 0, in a long list of integers.
+
+    The list is packed into one text of fixed-width numbers. As an array, each of its values would
+    be an object to parse, hash, print and send with every task.
+    """
+    width = max(len(str(value)) for value in values)
+    packed = "".join(f"{value:0{width}d}" for value in values)
+    return f"bigint(string(substring(binary('{packed}'), int({index}) * {width} + 1, {width})))"
 
 
-def count_passed(
-    rows: DataFrame, position: Sequence[str], marks: Sequence[Position], into: str
+def label_by_marks(
+    rows: DataFrame,
+    position: Sequence[str],
+    marks: Sequence[Position],
+    into: str,
+    labels: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add how many of the sorted marks lie at or before each row's position. Needs no shuffle.
 
+    With ``labels``, add the label of the last such mark instead, or null if there is none.
+
     The range of the leading value is divided into equal cells, with a table of the marks before
     each. Most cells hold no mark, so most rows need one lookup. The others do a binary search
     among the marks of their cell.
     """
     if not marks:
-        return rows.selectExpr("*", f"0 AS {into}")
+        return rows.selectExpr("*", f"bigint({0 if labels is None else 'NULL'}) AS {into}")
     least, greatest = marks[0][0], marks[-1][0]
     shift = ((greatest - least) // max(CELLS_PER_MARK * len(marks), MIN_CELLS)).bit_length()
     # The first and the last cell take the rows outside the range.
     cells = [(mark[0] >> shift) - (least >> shift) + 1 for mark in marks]
     cell = f"""CASE WHEN {position[0]} < ({least}L) THEN 0
         WHEN {position[0]} > ({greatest}L) THEN {cells[-1] + 1}
-        ELSE int(shiftright({position[0]}, {shift}) - ({least >> shift}L)) + 1 END"""
-    before = constant([bisect_left(cells, number) for number in range(cells[-1] + 3)], "int")
-    ahead = "passed + shiftleft(1, bit)"
-    mark_ahead = f"get({constant(marks, 'array<bigint>')}, {ahead} - 1)"
-    search = f"""aggregate(sequence(int(log2(_through - _before + 0.5D)), 0), _before,
-        (passed, bit) -> if({mark_ahead} <= array({", ".join(position)}), {ahead}, passed))"""
-    in_cell = ("get(_table, _cell) AS _before", "get(_table, _cell + 1) AS _through")
-    # Catalyst pushes no filter through a generator, so none gets its own copy of the search.
+        ELSE shiftright({position[0]}, {shift}) - ({least >> shift}L) + 1 END"""
+    # An entry's last two digits tell how many steps the search within its cell takes.
+    bounds = pairwise(bisect_left(cells, number) for number in range(cells[-1] + 3))
+    entries = [100 * before + (through - before).bit_length() for before, through in bounds]
+
+    ahead = "passed + shiftleft(1, step - 1)"
+    mark_ahead = ", ".join(_element(column, f"{ahead} - 1") for column in zip(*marks))
+    is_passed = f"{ahead} <= {len(marks)} AND array({mark_ahead}) <= array({', '.join(position)})"
+    search = f"""aggregate(sequence(int(_entry % 100), 1), _entry div 100,
+        (passed, step) -> if({is_passed}, {ahead}, passed))"""
+    label = f"if(_passed > 0, {_element(labels, '_passed - 1')}, NULL)" if labels else "_passed"
     return (
-        rows.selectExpr("*", f"{cell} AS _cell", f"{before} AS _table")
-        .selectExpr(*rows.columns, *in_cell)
-        .selectExpr(*rows.columns, f"if(_before = _through, _before, {search}) AS _found")
-        .selectExpr(*rows.columns, f"explode_outer(array(_found)) AS {into}")
+        rows.selectExpr("*", f"{_element(entries, cell)} AS _entry")
+        .selectExpr("*", f"if(_entry % 100 = 0, _entry div 100, {search}) AS _passed")
+        .selectExpr(*rows.columns, computed_once(label, into))
     )

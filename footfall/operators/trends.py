@@ -56,8 +56,9 @@ def surges(
     )
     counted = spans(having(events, "endpoint", "event_time"), windows, ["endpoint"], [COUNT])
     both = [COUNT, Measure("previous_cnt", COUNT.aggregate)]
+    doubled = counted.selectExpr("endpoint", now_and_later)
     return (
-        expand_spans(counted.selectExpr("endpoint", now_and_later), windows, ["endpoint"], both)
-        .where(f"cnt >= {min_count} AND cnt >= {factor} * previous_cnt")
+        expand_spans(doubled, windows, ["endpoint"], both, at_least={"cnt": max(min_count, 1)})
+        .where(f"cnt >= {factor} * previous_cnt")
         .selectExpr("*", "try_divide(cnt, previous_cnt) AS growth")
     )

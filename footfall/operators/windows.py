@@ -9,11 +9,12 @@ Only spans are expanded, and only after their last shuffle. This is pane sharing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import Measure, measured, merged, named
 from footfall.functions.times import millis
@@ -67,24 +68,39 @@ def spans(
 
 
 def expand_spans(
-    rows: DataFrame, windows: SlidingWindows, keys: Sequence[str], measures: Sequence[Measure]
+    rows: DataFrame,
+    windows: SlidingWindows,
+    keys: Sequence[str],
+    measures: Sequence[Measure],
+    at_least: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Merge spans into one row per window and key. A span that ends before it begins is empty.
 
     Spans are shuffled by key and block of time, the few that straddle two blocks to both. Each
     task then has all it needs for its windows, and a busy key is spread over its blocks.
+
+    ``at_least`` keeps only windows in which some counts reach a minimum. A block whose spans fall
+    short of it together is not expanded at all.
     """
     size, slide = millis(windows.size), millis(windows.slide)
-    block = 6 * size
+    block, per_block = 6 * size, ["_block", *keys]
     blocks = f"sequence(first_end - pmod(first_end, {block}), last_end, {block}L)"
-    return (
+    placed = (
         rows.where("first_end <= last_end")
         .selectExpr("*", f"explode({blocks}) AS _block")
-        .repartition(shuffle_partitions(rows), *keys, "_block")
-        .selectExpr("*", f"explode(sequence(first_end, last_end, {slide}L)) AS _end")
+        .repartition(shuffle_partitions(rows), *per_block)
+    )
+    is_kept = "true"
+    for name, least in (at_least or {}).items():
+        in_block = F.sum(name).over(Window.partitionBy(*per_block))
+        placed = placed.withColumn("_total", in_block).where(f"_total >= {least}")
+        is_kept += f" AND {name} >= {least}"
+    return (
+        placed.selectExpr("*", f"explode(sequence(first_end, last_end, {slide}L)) AS _end")
         .where(f"_end >= _block AND _end < _block + {block}")
-        .groupBy(*keys, "_block", "_end")
+        .groupBy(*per_block, "_end")
         .agg(*merged(measures))
+        .where(is_kept)
         .selectExpr(
             f"timestamp_millis(_end - {size}) AS window_start",
             "timestamp_millis(_end) AS window_end",

@@ -10,16 +10,22 @@ from pyspark.sql.types import StructType
 from footfall.sources import folders
 
 
-def _create_database_of(spark: SparkSession, table: str) -> None:
-    database, _, _ = table.rpartition(".")
-    if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+def _create_database_of(spark: SparkSession, table: str) -> str:
+    database = table.rpartition(".")[0] or spark.catalog.currentDatabase()
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    return database
 
 
 def replace_table(rows: DataFrame, table: str) -> None:
-    """Replace the managed table ``database.name``, creating the database if it is missing."""
-    _create_database_of(rows.sparkSession, table)
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite")
+    """Replace the table ``database.name``, creating the database if it is missing."""
+    spark, writer = rows.sparkSession, rows.write.format("parquet").mode("overwrite")
+    database = _create_database_of(spark, table)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        # Without a metastore a later run finds the table's files but not the table, and Spark
+        # refuses to create a table over files unless it is given their place.
+        home = spark.catalog.getDatabase(database).locationUri
+        writer = writer.option("path", f"{home}/{table.rpartition('.')[2].lower()}")
+    writer.saveAsTable(table)
 
 
 def register_folder(spark: SparkSession, table: str, folder: str, schema: StructType | str) -> None:

@@ -2,7 +2,7 @@
 
 Parquet files cannot be changed, and rewriting a large table for every micro-batch would not
 scale. So an upsert writes only its own rows, to a new numbered folder, and a read combines the
-folders by key. Now and then an upsert writes the combined table instead, which keeps reads short.
+folders by key. Now and then an upsert absorbs the newest folders, which keeps reads short.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from footfall.sources import folders
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(whole|changes)")
+_FOLDER_NAME = re.compile(r"(\d{12})-since-(\d{12})")
 
 
 class _Commit(NamedTuple):
+    """A folder with the combined upserts from version ``since`` through ``version``."""
+
     version: int
-    whole: bool
+    since: int
     path: str
 
 
@@ -40,7 +42,7 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         merge: Mapping[str, str] | None = None,
-        compact_every: int = 16,
+        most_folders: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -48,7 +50,7 @@ class KeyedTable:
         self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
         self._merge = dict(merge or {})
-        self._compact_every = compact_every
+        self._most_folders = most_folders
         self._own = folders.OwnFolders(spark)
 
     def version(self) -> int | None:
@@ -79,23 +81,32 @@ class KeyedTable:
             raise ValueError(f"{self.path} is at version {current}, beyond {version}")
 
         rows = rows.selectExpr(*self._columns, f"{version}L AS _version")
-        compact = len(commits) >= self._compact_every
-        if compact:
-            rows = self._combined(self._rows(commits).unionByName(rows))
-        path = f"{self.path}/{version:012d}-{'whole' if compact or not commits else 'changes'}"
+        absorbed = self._to_absorb(commits)
+        if absorbed:
+            rows = self._combined(self._rows(absorbed).unionByName(rows))
+        since = absorbed[0].since if absorbed else version
+        path = f"{self.path}/{version:012d}-since-{since:012d}"
         self._own.claim(path)
         folders.write_once(rows.sortWithinPartitions(*self._key), path)
-        if compact:
+        if absorbed:
             # The folders just replaced stay until the next compaction, for reads under way.
             self._own.keep_only([path, *(commit.path for commit in commits)])
 
+    def _to_absorb(self, commits: list[_Commit]) -> list[_Commit]:
+        """The folders to compact, if there are many. Each waits until later ones outweigh it."""
+        if len(commits) < self._most_folders:
+            return []
+        sizes = [folders.size_of(self.spark, commit.path) for commit in commits]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return commits[next(outweighed, -1) :]
+
     def _current_commits(self) -> list[_Commit]:
-        """The newest whole table and the changes since, oldest first."""
+        """The folders that no later one has absorbed, oldest first."""
         commits: list[_Commit] = []
         for name in folders.list_names(self.spark, self.path):
             if match := _FOLDER_NAME.fullmatch(name):
-                commit = _Commit(int(match[1]), match[2] == "whole", f"{self.path}/{name}")
-                commits = [commit] if commit.whole else [*commits, commit]
+                newest = _Commit(int(match[1]), int(match[2]), f"{self.path}/{name}")
+                commits = [*(older for older in commits if older.version < newest.since), newest]
         return commits
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:

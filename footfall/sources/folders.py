@@ -149,12 +149,17 @@ class OwnFolders:
         if not exists(self._spark, path):
             self._paths.add(path)
 
+    def remove(self, path: str) -> None:
+        """Remove a folder if it is the run's own."""
+        if path in self._paths:
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+            self._paths.remove(path)
+
     def keep_only(self, needed: Collection[str]) -> None:
         """Remove the run's own folders other than the needed ones."""
         for path in self._paths.difference(needed):
-            system, location = _locate(self._spark, path)
-            system.delete(location, True)
-        self._paths.intersection_update(needed)
+            self.remove(path)
 
 
 class Iterations:

@@ -26,10 +26,18 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
     repairs broken quoting instead of reporting it.
     """
     record = F.from_csv("line_text", CSV_SCHEMA, {"escape": '"'})
+    whole = lines.where(F.col("line_text").rlike(_FOUR_FIELDS))
+    return _usable(whole.select(F.inline_outer(F.array(record))))
+
+
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """The usable records of any CSV files whose header names ``endpoint`` and ``count``."""
+    return _usable(spark.read.csv(path, header=True, escape='"', enforceSchema=False))
+
+
+def _usable(fields: DataFrame) -> DataFrame:
     return (
-        lines.where(F.col("line_text").rlike(_FOUR_FIELDS))
-        .select(F.inline_outer(F.array(record)))
-        .withColumn("cnt", parse_integer("count"))
+        fields.withColumn("cnt", parse_integer("count"))
         .where("endpoint <> '' AND (cnt IS NOT NULL OR coalesce(count, '') = '')")
         .drop("count")
     )

@@ -5,7 +5,9 @@ Both kinds read and take rows of ``TOPIC_SCHEMA``, so no job knows which one it
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +40,18 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector; publishing is at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector; publishing is at least once.
+
+    ``options`` go to the connector: ``maxOffsetsPerTrigger`` bounds a micro-batch, and
+    ``minPartitions`` shares a large partition among tasks.
+    """
 
     servers: str
     name: str
-    starting_offsets: str = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def _options(self, **options: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **options}
+        return {**self.options, "kafka.bootstrap.servers": self.servers, **options}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records, from the earliest to the latest. No position is saved."""
@@ -54,9 +60,9 @@ class KafkaTopic:
         )
         return from_kafka_rows(spark.read.format("kafka").options(**options).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
         """Records from ``starting_offsets`` on, or from the job's checkpoint if it has one."""
-        options = self._options(subscribe=self.name, startingOffsets=self.starting_offsets)
+        options = self._options(subscribe=self.name, startingOffsets=starting_offsets)
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
@@ -69,12 +75,12 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that path."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in a folder."""
     if address.startswith("kafka://"):
-        servers, _, name = address.removeprefix("kafka://").partition("/")
-        if not servers or not name:
+        parts = urlsplit(address)
+        if not parts.netloc or not parts.path[1:]:
             raise ValueError(f"expected kafka://host:port/name, got {address}")
-        return KafkaTopic(servers, name)
+        return KafkaTopic(parts.netloc, parts.path[1:], dict(parse_qsl(parts.query)))
     return FolderTopic(address)
 
 

@@ -29,10 +29,11 @@ def replay(
     """Deliver rows to a landing folder period by period, and run a job on its stream after each.
 
     The job is started anew for every delivery and resumes from its checkpoint, as a scheduled
-    job would. ``start_job`` must return a query that stops once it has caught up. A replay that
-    was interrupted can be repeated with the same rows and folders.
+    job would. ``start_job`` must return a query that stops once it has caught up. The next
+    delivery is prepared meanwhile and a finished one is removed, so the folder never holds more
+    than two. A replay that was interrupted can be repeated with the same rows and folders.
     """
-    spark = rows.sparkSession
+    spark, own = rows.sparkSession, folders.OwnFolders(rows.sparkSession)
     arrival_us = F.unix_micros(arrival)
     row_count, first, last = rows.agg(F.count("*"), F.min(arrival_us), F.max(arrival_us)).first()
     deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
@@ -47,18 +48,27 @@ def replay(
     }
 
     def prepare(since: int, until: int) -> Callable[[], None]:
+        """Write a period's rows out of sight, and return the action that delivers them."""
         period = f"{arrival} >= timestamp_micros({since}) AND {arrival} < timestamp_micros({until})"
-        return folders.prepare(rows.where(period), f"{landing}/from-{since}", options)
+        path = f"{landing}/from-{since}"
+        own.claim(path)
+        reveal = folders.prepare(rows.where(period), path, options)
 
-    def catch_up(deliver: Callable[[], None]) -> None:
-        deliver()
-        start_job(folders.stream_folder(spark, landing, rows.schema)).awaitTermination()
+        def deliver() -> None:
+            reveal()
+            start_job(folders.stream_folder(spark, landing, rows.schema)).awaitTermination()
+            folders.create_folder(spark, f"{landing}/_finished/{since}")
+            own.remove(path)
+
+        return deliver
 
-    earliest, *later = pairwise(bounds)
-    deliver = prepare(*earliest)
-    for period in later:
-        _, deliver = run_together(spark, partial(catch_up, deliver), partial(prepare, *period))
-    catch_up(deliver)
+    finished = folders.list_names(spark, f"{landing}/_finished")
+    periods = [period for period in pairwise(bounds) if str(period[0]) not in finished]
+    if periods:
+        deliver = prepare(*periods[0])
+        for period in periods[1:]:
+            _, deliver = run_together(spark, deliver, partial(prepare, *period))
+        deliver()
 
 
 def replay_to_scratch(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +78,7 @@ def subscribe(
     if not at_latest:
         return topic.stream(spark)
     if isinstance(topic, KafkaTopic):
-        return replace(topic, starting_offsets="latest").stream(spark)
+        return topic.stream(spark, "latest")
     return from_latest(topic.stream(spark), topic.read(spark), checkpoint)
 
 

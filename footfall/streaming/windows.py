@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def close_windows(
     windows: SlidingWindows,
     keys: Sequence[str],
     measures: Sequence[Measure],
+    at_least: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add a batch's events to their open windows, and return the windows that are now closed.
 
@@ -39,4 +40,4 @@ def close_windows(
     )
     batch.carry(still_open.groupBy(*keys, "first_end", "last_end").agg(*merged(measures)))
     closed = spans.withColumn("last_end", F.least("last_end", first_open - millis(windows.slide)))
-    return expand_spans(closed, windows, keys, measures)
+    return expand_spans(closed, windows, keys, measures, at_least)

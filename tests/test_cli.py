@@ -53,7 +53,9 @@ def test_from_logs_to_a_lookup(spark, shell, capsys):
     shell.run(f"logs-to-insights @logs @topic --checkpoint @progress/ship {stores}")
     shell.run(f"insights @topic --verify {stores}")
     assert "autenticacao" in capsys.readouterr().out
-    assert rows_of(spark.table(f"{shell.database}.insights"), "sum(requests)") == [(6,)]
+    shell.run(f"categories {shell.database}.insights --output @categories")
+    expected = [(None, 2), ("autenticacao", 3), ("carrinho", 1)]
+    assert shell.rows("categories", "category", "requests") == expected
 
     shell.run("lookup @cells /login --output @one")
     assert ("erros_5xx", "3") in shell.rows("one", "qualifier", "cell_value")
@@ -154,6 +156,9 @@ def test_saved_results_and_reports(shell, data_root):
     (shell.folder / "saved.csv").write_text(saved)
     shell.run("csv-totals @saved.csv --output @totals")
     assert shell.rows("totals", "endpoint", "total") == [("login", 3)]
+    (shell.folder / "other.csv").write_text("count,note,endpoint\n4,x,login\n5,,login\n")
+    shell.run("csv-totals @other.csv --by-header --output @other-totals")
+    assert shell.rows("other-totals", "endpoint", "total") == [("login", 9)]
     shell.run(f"report dashboard_kpis {data_root}/sf0.001 --output @figures")
     assert len(shell.rows("figures")) == 1
 

@@ -11,7 +11,7 @@ import pytest
 from footfall.functions.aggregates import named
 from footfall.operators import quantiles
 from footfall.operators.ordering import SlicedOrder
-from footfall.operators.positions import count_passed
+from footfall.operators.positions import label_by_marks
 from footfall.operators.sequences import count_open_intervals, with_next_answer
 from tests.building import at, rows_of, table
 
@@ -39,8 +39,12 @@ def rows(spark, chance):
 def test_marks_are_counted_as_a_binary_search_counts_them(spark, chance, leading, mark_count):
     positions = [(chance.choice(leading), chance.randrange(200)) for _ in range(500)]
     marks = sorted(set(chance.sample(positions, mark_count)))
-    found = count_passed(table(spark, "a bigint, b bigint", positions), ["a", "b"], marks, "passed")
-    assert rows_of(found) == sorted((*each, bisect_right(marks, each)) for each in positions)
+    labels = [chance.randrange(-(2**63), 2**63) for _ in marks]
+    found = table(spark, "a bigint, b bigint", positions)
+    found = label_by_marks(found, ["a", "b"], marks, "passed")
+    found = label_by_marks(found, ["a", "b"], marks, "label", labels)
+    counted = [(*position, bisect_right(marks, position)) for position in sorted(positions)]
+    assert rows_of(found) == [(a, b, passed, [None, *labels][passed]) for a, b, passed in counted]
 
 
 @pytest.mark.parametrize("group", [[], ["name"]])

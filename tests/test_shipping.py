@@ -78,7 +78,8 @@ def test_an_interrupted_replay_can_be_repeated(spark, tmp_path):
 def test_topic_addresses():
     assert open_topic("/data/events") == FolderTopic("/data/events")
     servers = "one.example:9092,two.example:9092"
-    assert open_topic(f"kafka://{servers}/events") == KafkaTopic(servers, "events")
+    opened = open_topic(f"kafka://{servers}/events?minPartitions=64")
+    assert opened == KafkaTopic(servers, "events", {"minPartitions": "64"})
     with pytest.raises(ValueError):
         open_topic("kafka://one.example:9092")
 

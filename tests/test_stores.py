@@ -13,7 +13,7 @@ from pyspark.errors import SparkRuntimeException
 
 from footfall.functions.times import instant
 from footfall.operators.cells import CELL_SCHEMA
-from footfall.sinks import archive
+from footfall.sinks import archive, catalog
 from footfall.sinks.hbase import HBaseTable
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sources import folders
@@ -24,7 +24,7 @@ SCHEMA = "name string, label string, cnt bigint"
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], {"cnt": "sum(cnt)"}, compact_every=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], {"cnt": "sum(cnt)"}, most_folders=3)
 
 
 def test_upserts_replace_or_merge_and_leave_other_keys_alone(spark, keyed):
@@ -61,6 +61,15 @@ def test_compaction_keeps_the_content_and_bounds_the_folders(spark, keyed, tmp_p
     assert len(list(tmp_path.iterdir())) <= 6
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed):
+    keyed.upsert(table(spark, SCHEMA, [(f"key-{number}", "", 1) for number in range(20_000)]))
+    bulk = set(keyed.read().inputFiles())
+    for _ in range(5):
+        keyed.upsert(table(spark, SCHEMA, [("a", "", 1)]))
+    assert bulk < set(keyed.read().inputFiles())
+    assert rows_of(keyed.read(), "count(*)", "sum(cnt)") == [(20_001, 20_005)]
+
+
 def test_a_run_removes_only_folders_that_it_made(spark, tmp_path):
     found, made = tmp_path / "found", tmp_path / "made"
     found.mkdir()
@@ -80,6 +89,13 @@ def test_a_cluster_gets_its_scratch_space_from_the_shared_folder_only():
         folders.scratch_folder(SimpleNamespace(sparkContext=cluster, conf={}), "edges")
 
 
+def test_a_table_is_replaced_even_if_the_catalog_has_forgotten_it(spark, tmp_path):
+    for count in (1, 2):
+        name = f"{catalog.scratch_database(spark, str(tmp_path))}.totals"
+        catalog.replace_table(spark.range(count), name)
+    assert spark.table(name).count() == 2
+
+
 def test_archiving_one_date_again_replaces_only_that_date(spark, tmp_path):
     def topic(*payloads):
         first_day = records(spark, *payloads)

@@ -18,6 +18,7 @@ from footfall.operators.windows import SlidingWindows
 from footfall.sinks.catalog import scratch_database
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import trends as jobs
+from footfall.streaming.sql import start_sql_trend_job
 from tests.building import ABSENT, NOON, access_json, at, events, iso, records, rows_of
 
 # In order of arrival: an event's time, its open windows, and whether it is behind the watermark.
@@ -201,7 +202,7 @@ def test_the_sql_job_fails_on_a_bad_record_until_it_has_a_quarantine(spark, job,
 
     def catch_up(**options):
         stream, folder = job.source.stream(spark), f"{tmp_path}/trends"
-        jobs.start_sql_trend_job(stream, name, folder, job.checkpoint, **options).awaitTermination()
+        start_sql_trend_job(stream, name, folder, job.checkpoint, **options).awaitTermination()
 
     job.send(access_json(endpoint=ABSENT), "{", access_json(timestamp=iso(at(1, 30))))
     with pytest.raises(StreamingQueryException, match="offset 1"):
