@@ -114,3 +114,25 @@ def store_findings(versions: DataFrame, events: DataFrame) -> DataFrame:
         .selectExpr("endpoint", f"{finding} AS finding", "last_written")
         .where("finding IS NOT NULL")
     )
+
+
+def regressions(
+    cells: DataFrame,
+    insights: DataFrame,
+    min_requests: int = 10,
+    slower_by: float = 2,
+    error_points: float = 5,
+) -> DataFrame:
+    """The endpoints whose fresh insights are much slower or more faulty than their stored cells."""
+    stored = typed_summaries(cells).selectExpr(
+        "endpoint", "avg_latency_ms AS stored_latency_ms", "error_rate_pct AS stored_error_rate_pct"
+    )
+    return (
+        insights.where(f"requests >= {min_requests}")
+        .select("endpoint", "category", "requests", "avg_latency_ms", "error_rate_pct")
+        .join(stored, "endpoint")
+        .where(
+            f"stored_latency_ms > 0 AND avg_latency_ms >= {slower_by} * stored_latency_ms"
+            f" OR error_rate_pct >= stored_error_rate_pct + {error_points}"
+        )
+    )

@@ -1,9 +1,16 @@
-"""First steps that most reports on access events share."""
+"""First steps that most reports and jobs share."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
+from footfall.functions.times import millis
+
+# Later windows could not be published with a four-digit year.
+_TOO_LATE_MS = millis(datetime(9999, 1, 1, tzinfo=timezone.utc))
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows with a value in all these columns. Unlike ``dropna``, this reaches the scan."""
@@ -20,6 +27,11 @@ def attributed(events: DataFrame) -> DataFrame:
     return having(events, "client_ip", "endpoint", "event_time")
 
 
+def countable(counters: DataFrame) -> DataFrame:
+    """The counter events that belong in windows: with an endpoint, and timed in 1970 to 9998."""
+    return having(counters, "endpoint").where(f"event_ms >= 0 AND event_ms < {_TOO_LATE_MS}")
+
+
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the ``category`` of each row's endpoint, or null if it is not listed.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import Measure, named
@@ -89,6 +89,18 @@ def _windows_from(first_end: str, windows: SlidingWindows) -> str:
     return f"greatest({distance} div {millis(windows.slide)} + 1, 0)"
 
 
+def _losses(windows: SlidingWindows) -> dict[str, str]:
+    """The aggregates over stamped events for what lateness costs."""
+    holding = _windows_from(windows.first_end("event_ms"), windows)
+    taking = _windows_from(first_counted_end(windows), windows)
+    return {
+        "events": "sum(copies)",
+        "late_by_watermark": f"sum(if({late_by_watermark(windows.delay)}, copies, 0))",
+        "late_by_window": f"sum(if({late_by_window(windows)}, copies, 0))",
+        "missed_counts": f"sum(({holding} - {taking}) * copies)",
+    }
+
+
 def _timed(events: DataFrame, *columns: str) -> DataFrame:
     return having(events, "endpoint", "event_time").selectExpr(*ARRIVAL_ORDER, EVENT_MS, *columns)
 
@@ -125,7 +137,7 @@ def undercounted_windows(events: DataFrame, windows: SlidingWindows = DEFAULT_WI
         .agg(F.sum("copies").alias("events"))
         .selectExpr("endpoint", counted_and_missed)
     )
-    measures = [Measure(name, "sum(copies)") for name in ("streamed_cnt", "missed")]
+    measures = [Measure(name, f"sum({name})") for name in ("streamed_cnt", "missed")]
     too_low = expand_spans(spans, windows, ["endpoint"], measures, at_least={"missed": 1})
     return too_low.selectExpr("* EXCEPT (missed)", "streamed_cnt + missed AS full_cnt", "missed")
 
@@ -137,20 +149,29 @@ def delay_losses(
 ) -> DataFrame:
     """What each candidate delay would lose, all counted in one pass over the events."""
 
-    def losses(delay_s: int) -> str:
+    def losses(delay_s: int) -> Column:
         tried = replace(windows, delay=timedelta(seconds=delay_s))
-        holding = _windows_from(tried.first_end("event_ms"), tried)
-        taking = _windows_from(first_counted_end(tried), tried)
-        return f"""struct(
-            {delay_s} AS delay_s,
-            sum(copies) AS events,
-            sum(if({late_by_watermark(tried.delay)}, copies, 0)) AS late_by_watermark,
-            sum(if({late_by_window(tried)}, copies, 0)) AS late_by_window,
-            sum(({holding} - {taking}) * copies) AS missed_counts)"""
+        return F.struct(F.lit(delay_s).alias("delay_s"), *named(**_losses(tried)))
 
     return (
         with_clock(_timed(events), ARRIVAL_ORDER, "event_ms")
-        .agg(F.array(*(F.expr(losses(delay_s)) for delay_s in delays_s)).alias("losses"))
+        .agg(F.array(*map(losses, delays_s)).alias("losses"))
         .select(F.inline("losses"))
         .fillna(0)
     )
+
+
+def clock_overruns(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """Each time that a wrong event time set the clock more than the delay into the future.
+
+    An episode begins with that event. While it lasts, even punctual events find windows closed.
+    No delay short of the error helps, so these losses point at a server whose clock needs fixing.
+    """
+    period = named(first_arrival="min(arrived_at)", last_arrival="max(arrived_at)")
+    return (
+        with_clock(_timed(events), ARRIVAL_ORDER, "event_ms")
+        .withColumn("clock", F.greatest("clock", "event_ms"))
+        .where(f"clock - unix_millis(arrived_at) > {millis(windows.delay)}")
+        .groupBy(F.timestamp_millis("clock").alias("clock_at"))
+        .agg(*period, *named(**_losses(windows)))
+    )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
@@ -15,8 +13,9 @@ Position = tuple[int, ...]
 
 # The most positions that a query plan is given to hold: a few megabytes.
 MAX_MARKS = 65_536
-CELLS_PER_MARK = 8
-MIN_CELLS = 8_192
+
+# With its sign bit flipped, the eight bytes of an integer sort as the integer does.
+_SIGN = 2**63
 
 
 def as_integers(rows: DataFrame, columns: Sequence[str]) -> tuple[str, ...]:
@@ -25,15 +24,10 @@ def as_integers(rows: DataFrame, columns: Sequence[str]) -> tuple[str, ...]:
     return tuple(f"unix_micros({name})" if name in times else f"bigint({name})" for name in columns)
 
 
-def _element(values: Sequence[int], index: str) -> str:
-    """SQL for the value at a valid index, from 0, in a long list of integers.
-
-    The list is packed into one text of fixed-width numbers. As an array, each of its values would
-    be an object to parse, hash, print and send with every task.
-    """
-    width = max(len(str(value)) for value in values)
-    packed = "".join(f"{value:0{width}d}" for value in values)
-    return f"bigint(string(substring(binary('{packed}'), int({index}) * {width} + 1, {width})))"
+def _element(values: Sequence[bytes], index: str) -> str:
+    """SQL for one of many equally long values. They make one literal, which is cheap to plan."""
+    width = len(values[0])
+    return f"substring(X'{b''.join(values).hex()}', ({index}) * {width} + 1, {width})"
 
 
 def label_by_marks(
@@ -47,31 +41,23 @@ def label_by_marks(
 
     With ``labels``, add the label of the last such mark instead, or null if there is none.
 
-    The range of the leading value is divided into equal cells, with a table of the marks before
-    each. Most cells hold no mark, so most rows need one lookup. The others do a binary search
-    among the marks of their cell.
+    This is a binary search with one projection per step. Each step holds only the marks that it
+    can meet, and adds one bit to the count.
     """
     if not marks:
-        return rows.selectExpr("*", f"bigint({0 if labels is None else 'NULL'}) AS {into}")
-    least, greatest = marks[0][0], marks[-1][0]
-    shift = ((greatest - least) // max(CELLS_PER_MARK * len(marks), MIN_CELLS)).bit_length()
-    # The first and the last cell take the rows outside the range.
-    cells = [(mark[0] >> shift) - (least >> shift) + 1 for mark in marks]
-    cell = f"""CASE WHEN {position[0]} < ({least}L) THEN 0
-        WHEN {position[0]} > ({greatest}L) THEN {cells[-1] + 1}
-        ELSE shiftright({position[0]}, {shift}) - ({least >> shift}L) + 1 END"""
-    # An entry's last two digits tell how many steps the search within its cell takes.
-    bounds = pairwise(bisect_left(cells, number) for number in range(cells[-1] + 3))
-    entries = [100 * before + (through - before).bit_length() for before, through in bounds]
-
-    ahead = "passed + shiftleft(1, step - 1)"
-    mark_ahead = ", ".join(_element(column, f"{ahead} - 1") for column in zip(*marks))
-    is_passed = f"{ahead} <= {len(marks)} AND array({mark_ahead}) <= array({', '.join(position)})"
-    search = f"""aggregate(sequence(int(_entry % 100), 1), _entry div 100,
-        (passed, step) -> if({is_passed}, {ahead}, passed))"""
-    label = f"if(_passed > 0, {_element(labels, '_passed - 1')}, NULL)" if labels else "_passed"
-    return (
-        rows.selectExpr("*", f"{_element(entries, cell)} AS _entry")
-        .selectExpr("*", f"if(_entry % 100 = 0, _entry div 100, {search}) AS _passed")
-        .selectExpr(*rows.columns, computed_once(label, into))
-    )
+        return rows.selectExpr("*", f"{0 if labels is None else 'bigint(NULL)'} AS {into}")
+    digits = " || ".join(f"lpad(hex({value} ^ ({-_SIGN}L)), 16, '0')" for value in position)
+    keys = [b"".join((value + _SIGN).to_bytes(8) for value in mark) for mark in marks]
+    beyond = b"\xff" * len(keys[0])
+
+    search = rows.selectExpr("*", f"unhex({digits}) AS _key", "0 AS _passed")
+    for bit in reversed(range(len(marks).bit_length())):
+        middle = _element([*keys[2**bit - 1 :: 2 ** (bit + 1)], beyond], "_passed")
+        narrowed = f"2 * _passed + int({middle} <= _key) AS _passed"
+        search = search.selectExpr("* EXCEPT (_passed)", narrowed)
+
+    found = f"least(_passed, {len(marks)})"
+    if labels is not None:
+        label = _element([b"%020d" % label for label in labels], f"{found} - 1")
+        found = f"if(_passed > 0, bigint(string({label})), NULL)"
+    return search.selectExpr(*rows.columns, computed_once(found, into))

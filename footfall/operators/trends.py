@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.aggregates import Measure
 from footfall.functions.times import millis
-from footfall.operators.events import having
+from footfall.operators.events import countable, having
 from footfall.operators.ranking import top_per_group
 from footfall.operators.windows import (
     COUNT,
@@ -24,6 +24,13 @@ def endpoint_counts(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS
     return sliding_aggregate(timed, ["endpoint"], [COUNT], windows)
 
 
+def counter_sums(counters: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """The ``total`` of the counter events of every endpoint in every window."""
+    timed = countable(counters).selectExpr("*", "timestamp_millis(event_ms) AS event_time")
+    total = Measure("total", "sum(coalesce(hit_count, 0))")
+    return sliding_aggregate(timed, ["endpoint"], [total], windows)
+
+
 def busiest_endpoints(
     events: DataFrame, places: int = 5, windows: SlidingWindows = DEFAULT_WINDOWS
 ) -> DataFrame:

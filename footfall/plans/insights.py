@@ -170,6 +170,21 @@ FROM current_cells WHERE col_family = 'cf' GROUP BY row_key
 """
 
 
+def insight_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoints that got much slower or more faulty, seen before an upsert hides it."""
+    stored = cells.newest_versions(read_table(spark, data_dir, "insight_cells"))
+    return cells.regressions(stored, endpoint_overview(spark, data_dir))
+
+
+INSIGHT_REGRESSIONS_SQL = f"""
+SELECT endpoint, fresh.category, fresh.requests, fresh.avg_latency_ms, fresh.error_rate_pct,
+       kept.avg_latency_ms AS stored_latency_ms, kept.error_rate_pct AS stored_error_rate_pct
+FROM ({ENDPOINT_OVERVIEW_SQL}) fresh JOIN ({INSIGHT_CELLS_SCAN_SQL}) kept USING (endpoint)
+WHERE fresh.requests >= 10 AND (fresh.error_rate_pct >= stored_error_rate_pct + 5
+    OR stored_latency_ms > 0 AND fresh.avg_latency_ms >= 2 * stored_latency_ms)
+"""
+
+
 def insight_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, stale and half-written rows of the keyed store, which never deletes."""
     versions = read_table(spark, data_dir, "insight_cells")

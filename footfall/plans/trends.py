@@ -150,6 +150,18 @@ FROM counted GROUP BY ALL
 """
 
 
+def counter_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window sum of the stored counter events, late ones included, to correct the stream."""
+    return trends.counter_sums(read_table(spark, data_dir, "counter_events"))
+
+
+COUNTER_WINDOW_BACKFILL_SQL = f"""
+WITH {sql.windowed(_VALID_COUNTERS, "event_ms")}
+SELECT window_start, window_end, endpoint, coalesce(sum(hit_count), 0)::BIGINT AS total
+FROM windowed GROUP BY ALL
+"""
+
+
 def counter_stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the counter stream into main, late and rejected rows, and read all three back."""
     events = read_table(spark, data_dir, "counter_events")
@@ -294,3 +306,20 @@ SELECT delay_s, count(t) AS events,
        coalesce(sum(closed), 0)::BIGINT AS missed_counts
 FROM delays LEFT JOIN tried USING (delay_s) GROUP BY delay_s
 """
+
+
+def clock_ahead_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a server's wrong clock closed windows early, and what each time cost the counts."""
+    return lateness.clock_overruns(read_table(spark, data_dir, "access_events"))
+
+
+CLOCK_AHEAD_EPISODES_SQL = f"""
+WITH {sql.ACCESS}, {sql.counted("timed", _EVENT_MS)}
+SELECT make_timestamp(clock * 1000) AS clock_at, min(arrived_at) AS first_arrival,
+       max(arrived_at) AS last_arrival, count(*) // 10 AS events,
+       count(*) FILTER (t < clock - 30001) // 10 AS late_by_watermark,
+       count(*) FILTER ({sql.floor_to("t", 60000)} <= clock - 630000) // 10 AS late_by_window,
+       count(*) FILTER (end_ms <= clock - 30000) AS missed_counts
+FROM (SELECT * REPLACE (greatest(clock, t) AS clock) FROM windowed)
+WHERE clock - {sql.epoch_millis("arrived_at")} > 30000 GROUP BY clock
+"""

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.aggregates import Measure
-from footfall.functions.times import millis
-from footfall.operators.events import having
+from footfall.operators.events import countable
 from footfall.operators.lateness import late_by_watermark
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
 from footfall.sources.tables import ARRIVAL_ORDER
@@ -20,8 +19,6 @@ from footfall.streaming.windows import close_windows
 
 ROUTES = ("main", "late", "rejected")
 
-# Later windows could not be published with a four-digit year.
-_TOO_LATE_MS = millis(datetime(9999, 1, 1, tzinfo=timezone.utc))
 _HITS = Measure("cnt", "sum(coalesce(hit_count, 0) * copies)")
 
 
@@ -39,8 +36,7 @@ def start_counter_sums(
         closed = close_windows(batch, stamped, windows, ["endpoint"], [_HITS])
         batch.publish(result_records(closed, batch.id), results)
 
-    events = having(counters, "endpoint").where(f"event_ms >= 0 AND event_ms < {_TOO_LATE_MS}")
-    return start_stateful(events, "event_ms", step, checkpoint, every)
+    return start_stateful(countable(counters), "event_ms", step, checkpoint, every)
 
 
 def start_late_split(

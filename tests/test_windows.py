@@ -128,6 +128,13 @@ def test_the_stream_gives_the_same_however_it_is_batched(job, batch_size):
     ]
 
 
+def test_a_job_leaves_the_callers_settings_alone(spark, job):
+    before = spark.conf.getAll
+    job.send(*PAYLOADS)
+    job.catch_up()
+    assert spark.conf.getAll == before
+
+
 def test_rejected_records_do_not_move_the_clock(job):
     job.send(access_json(timestamp=iso(at(days=1)), unknown=1), *PAYLOADS)
     job.catch_up()
