@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import named
-from footfall.functions.times import DAY, HOUR, micros, midnight, utc_date, utc_hour_of_day
+from footfall.functions.times import HOUR, micros, midnight, utc_date, utc_hour_of_day
 from footfall.operators.events import having, with_category
 from footfall.sources import folders
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
@@ -13,6 +15,7 @@ Position = tuple[int, ...]
 
 # The most positions that a query plan is given to hold: a few megabytes.
 MAX_MARKS = 65_536
+CELLS_PER_MARK = 8
 
 # With its sign bit flipped, the eight bytes of an integer sort as the integer does.
 _SIGN = 2**63
@@ -30,6 +33,35 @@ def _element(values: Sequence[bytes], index: str) -> str:
     return f"substring(X'{b''.join(values).hex()}', ({index}) * {width} + 1, {width})"
 
 
+def _number(values: Sequence[int], index: str) -> str:
+    width = max(len(str(value)) for value in values)
+    return f"bigint(string({_element([b'%0*d' % (width, value) for value in values], index)}))"
+
+
+def _cell_entry(value: str, marked: Sequence[int]) -> str:
+    """SQL that places a value roughly among sorted ones, whose range is cut into equal cells.
+
+    It gives 100 times the values before the cell, plus the steps that a search within it takes.
+    """
+    least, greatest = marked[0], marked[-1]
+    shift = ((greatest - least) // (CELLS_PER_MARK * len(marked))).bit_length()
+    cells = [(each >> shift) - (least >> shift) for each in marked]
+    bounds = pairwise(bisect_left(cells, cell) for cell in range(cells[-1] + 2))
+    entries = [100 * before + (through - before).bit_length() for before, through in bounds]
+    cell = f"int(shiftright({value}, {shift}) - ({least >> shift}L))"
+    return f"""CASE WHEN {value} < ({least}L) THEN 0
+        WHEN {value} > ({greatest}L) THEN {100 * len(marked)}
+        ELSE int({_number(entries, cell)}) END"""
+
+
+def _search(marks: Sequence[Position]) -> str:
+    """SQL that goes on from ``_before`` marks to those at or before ``_key``, in ``_steps``."""
+    keys = [b"".join((value + _SIGN).to_bytes(8) for value in mark) for mark in marks]
+    ahead = f"least(passed + shiftleft(1, step - 1), {len(marks)})"
+    return f"""aggregate(sequence(_steps, 1), _before,
+        (passed, step) -> if({_element(keys, f"{ahead} - 1")} <= _key, {ahead}, passed))"""
+
+
 def label_by_marks(
     rows: DataFrame,
     position: Sequence[str],
@@ -41,23 +73,18 @@ def label_by_marks(
 
     With ``labels``, add the label of the last such mark instead, or null if there is none.
 
-    This is a binary search with one projection per step. Each step holds only the marks that it
-    can meet, and adds one bit to the count.
+    Most rows are placed by one lookup of their leading value. Only those close to a mark need a
+    binary search.
     """
     if not marks:
         return rows.selectExpr("*", f"{0 if labels is None else 'bigint(NULL)'} AS {into}")
-    digits = " || ".join(f"lpad(hex({value} ^ ({-_SIGN}L)), 16, '0')" for value in position)
-    keys = [b"".join((value + _SIGN).to_bytes(8) for value in mark) for mark in marks]
-    beyond = b"\xff" * len(keys[0])
-
-    search = rows.selectExpr("*", f"unhex({digits}) AS _key", "0 AS _passed")
-    for bit in reversed(range(len(marks).bit_length())):
-        middle = _element([*keys[2**bit - 1 :: 2 ** (bit + 1)], beyond], "_passed")
-        narrowed = f"2 * _passed + int({middle} <= _key) AS _passed"
-        search = search.selectExpr("* EXCEPT (_passed)", narrowed)
-
-    found = f"least(_passed, {len(marks)})"
-    if labels is not None:
-        label = _element([b"%020d" % label for label in labels], f"{found} - 1")
-        found = f"if(_passed > 0, bigint(string({label})), NULL)"
-    return search.selectExpr(*rows.columns, computed_once(found, into))
+    entry = _cell_entry(position[0], [mark[0] for mark in marks])
+    key = " || ".join(f"lpad(unhex(hex({value} ^ ({-_SIGN}L))), 8, X'00')" for value in position)
+    label = f"if(_passed > 0, {_number(labels, '_passed - 1')}, NULL)" if labels else "_passed"
+    return (
+        rows.selectExpr("*", f"{entry} AS _entry")
+        .selectExpr("*", "int(_entry div 100) AS _before", "_entry % 100 AS _steps")
+        .selectExpr("*", f"if(_steps > 0, {key}, NULL) AS _key")
+        .selectExpr("*", f"if(_key IS NULL, _before, {_search(marks)}) AS _passed")
+        .selectExpr(*rows.columns, computed_once(label, into))
+    )

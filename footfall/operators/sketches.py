@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import Measure, measured, merged, named
 from footfall.functions.http import SERVER_ERROR

@@ -49,8 +49,9 @@ def start_error_alerts(
 
     def step(batch: MicroBatch) -> None:
         stamped = batch.stamped_for(windows, ARRIVAL_ORDER)
+        enough = {"errors_5xx": min_errors}
         alerts = (
-            close_windows(batch, stamped, windows, ["endpoint"], _HEALTH, {"errors_5xx": min_errors})
+            close_windows(batch, stamped, windows, ["endpoint"], _HEALTH, at_least=enough)
             .where(f"errors_5xx * 100 >= requests * {min_percent}")
             .selectExpr("*", f"{MEAN_LATENCY} AS avg_latency_ms")
             .drop("latency_sum", "latency_samples")

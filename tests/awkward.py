@@ -54,8 +54,8 @@ def _events(chance: random.Random) -> list[dict[str, Any]]:
         now += timedelta(seconds=chance.choice(_STEPS_S), hours=20 * (number % 300 == 299))
         add(**chance.choice(rows[-20:]) if rows and chance.random() < 0.1 else {})
         if number % 500 == 250:
-            for _ in range(100):
-                add(client_ip="192.0.2.1", endpoint="/id/sign-in")
+            for status in [401, 401, 200, 500] * 25:
+                add(client_ip="192.0.2.1", endpoint="/id/sign-in", status_code=status)
         if number % 40 == 0:
             client, path = number // 80, (number + 40) // 80
             add(client_ip=f"scan-{client}", endpoint=f"/probe/{path}", status_code=404)
