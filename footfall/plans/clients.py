@@ -147,6 +147,9 @@ def endpoint_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.centrality(read_table(spark, data_dir, "access_events"))
 
 
+NAVIGATED_ENDPOINTS_SQL = f"WITH {sql.ACCESS} SELECT DISTINCT endpoint FROM attributed"
+
+
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many successful moves separate each endpoint from the home page."""
     return navigation.depth_from(read_table(spark, data_dir, "access_events"))

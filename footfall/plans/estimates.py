@@ -1,10 +1,14 @@
-"""Reports that trade a little accuracy for bounded memory or storage."""
+"""Reports that trade a little accuracy for bounded memory or storage.
+
+The SQL beside an estimate gives the exact figures against which the tests measure its error.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import sketches
+from footfall.plans import plain_sql as sql
 from footfall.sources.folders import materialize, read_folder
 from footfall.sources.tables import read_table
 from footfall.streaming import monitoring
@@ -17,6 +21,15 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_clients(materialize(daily, "client-sketches"))
 
 
+EXACT_ENDPOINT_CLIENTS_SQL = f"""
+WITH {sql.ACCESS}
+SELECT if(grouping(event_date) = 1, 'all', 'day') AS grain, endpoint, event_date,
+       count(*) AS requests, count(DISTINCT client_ip) AS clients
+FROM (SELECT *, event_time::DATE AS event_date FROM attributed)
+GROUP BY endpoint, ROLLUP (event_date)
+"""
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail latency per category and day."""
     events = read_table(spark, data_dir, "access_events")
@@ -24,6 +37,13 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.daily_latency_quantiles(events, categories)
 
 
+SORTED_DAILY_LATENCIES_SQL = f"""
+WITH {sql.ACCESS}
+SELECT category, event_time::DATE AS event_date, list(latency_ms ORDER BY latency_ms) AS sorted_ms
+FROM timed LEFT JOIN endpoint_categories USING (endpoint) WHERE latency_ms IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client and endpoint pairs that dominate traffic, found without counting every pair."""
     return sketches.heavy_pairs(read_table(spark, data_dir, "access_events"))
@@ -42,6 +62,13 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.audience_overlap(events, read_table(spark, data_dir, "endpoint_categories"))
 
 
+CATEGORY_AUDIENCES_SQL = """
+SELECT category, list(DISTINCT client_ip) AS clients
+FROM access_events JOIN endpoint_categories USING (endpoint)
+WHERE client_ip IS NOT NULL GROUP BY category
+"""
+
+
 def stream_approx_window_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's requests and estimated unique clients in each closed window of the stream."""
     events = read_table(spark, data_dir, "access_events")
@@ -50,6 +77,20 @@ def stream_approx_window_clients(spark: SparkSession, data_dir: str) -> DataFram
     return read_folder(spark, output, monitoring.AUDIENCE_SCHEMA)
 
 
+EXACT_WINDOW_CLIENTS_SQL = f"""
+WITH {sql.ACCESS}, {sql.counted("attributed", sql.epoch_millis("event_time"))}
+SELECT end_ms, count(*) AS requests, count(DISTINCT client_ip) AS clients
+FROM counted GROUP BY end_ms
+"""
+
+
 def weighted_log_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every server error and a weighted, repeatable twentieth of the other events."""
     return sketches.weighted_sample(read_table(spark, data_dir, "access_events").drop("arrived_at"))
+
+
+DELIVERIES_BY_PART_SQL = f"""
+WITH {sql.ACCESS}
+SELECT coalesce(status_code >= 500, false) AS failed, list(DISTINCT record_id) AS deliveries
+FROM access GROUP BY failed, GROUPING SETS ((), endpoint, arrived_at::DATE)
+"""

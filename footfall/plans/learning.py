@@ -1,4 +1,7 @@
-"""Training models on the stored events, and scoring with them."""
+"""Training models on the stored events, and scoring with them.
+
+The SQL beside a model gives the truth and the baseline against which the tests measure it.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.http import SERVER_ERROR
 from footfall.models import abuse, clusters, forecast, requests
+from footfall.plans import plain_sql as sql
 from footfall.sources.folders import scratch_folder
 from footfall.sources.tables import read_table
 
@@ -25,18 +29,36 @@ def _held_out_scores(spark: SparkSession, data_dir: str, target: requests.Target
     )
 
 
+def _held_out_sql(known: str, label: str) -> str:
+    """Each later delivery with its label, and the mean label of its category in training."""
+    return f"""
+WITH {sql.ACCESS}
+SELECT record_id, truth, coalesce(avg(truth) FILTER (training) OVER (PARTITION BY category),
+                                  avg(truth) FILTER (training) OVER ()) AS baseline
+FROM (SELECT DISTINCT *, {label} AS truth, event_time < '{HELD_OUT_FROM.date()}' AS training
+      FROM timed WHERE {known})
+LEFT JOIN endpoint_categories USING (endpoint) QUALIFY NOT training
+"""
+
+
 def server_error_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which requests end in a server error, and give each later request its risk."""
     scores = _held_out_scores(spark, data_dir, requests.SERVER_ERRORS)
     return scores.selectExpr("record_id", f"{SERVER_ERROR} AS failed", "prediction AS risk")
 
 
+HELD_OUT_FAILURES_SQL = _held_out_sql("status_code IS NOT NULL", "(status_code >= 500)::INT")
+
+
 def latency_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the latency to expect of a request, as a yardstick for later ones."""
     scores = _held_out_scores(spark, data_dir, requests.LOG_LATENCY)
     return scores.selectExpr("record_id", "latency_ms", "exp(prediction) AS expected_ms")
 
 
+HELD_OUT_LOG_LATENCIES_SQL = _held_out_sql("latency_ms > 0", "ln(latency_ms)")
+
+
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a day's hourly requests per category from the days before it."""
     events = read_table(spark, data_dir, "access_events")
@@ -45,12 +67,28 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_day(events, categories, FORECAST_DAY, folder)
 
 
+HOURLY_CATEGORY_REQUESTS_SQL = f"""
+WITH {sql.ACCESS}
+SELECT category, date_trunc('hour', event_time) AS hour_start, count(*) AS requests
+FROM timed LEFT JOIN endpoint_categories USING (endpoint) GROUP BY ALL
+"""
+
+
 def client_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster clients by behaviour, to tell visitors from crawlers, scanners and machines."""
     events = read_table(spark, data_dir, "access_events")
     return clusters.cluster_clients(events, scratch_folder(spark, "client-clusters"))
 
 
+CLIENT_PROFILES_SQL = f"""
+WITH {sql.ACCESS}
+SELECT client_ip, count(*) AS requests, count(DISTINCT endpoint) AS endpoints,
+       count(*) FILTER (status_code >= 400) / requests AS error_share,
+       count(*) FILTER (http_method = 'GET') / requests AS get_share
+FROM answered WHERE client_ip IS NOT NULL GROUP BY client_ip
+"""
+
+
 def abusive_client_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how clients normally behave, and score how abusive each one looks."""
     events = read_table(spark, data_dir, "access_events")

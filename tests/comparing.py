@@ -27,11 +27,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def query(data_dir: str, statement: str, **results: pa.Table) -> list[tuple]:
-    """Run SQL over the tables of a folder and over results, which it can use by name."""
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows that a statement gives on the tables of a folder."""
     with connect(data_dir) as database:
-        for name, result in results.items():
-            database.register(name, result)
         return database.sql(statement).fetchall()
 
 

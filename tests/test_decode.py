@@ -20,6 +20,7 @@ FATES = [
     (f" {PLAIN}\n", 200, 200, 200),
     (PLAIN.replace("status", r"st\u0061tus"), 200, 200, 200),
     (PLAIN[:-1] + ', "status": 404}', 404, 404, 404),
+    (access_json(endpoint='é"' * 50_000), 200, 200, 200),
     (access_json(status="200"), DROPPED, 200, 200),
     (access_json(status=-200.9), DROPPED, -200, -200),
     (access_json(status=2**31 - 1), 2**31 - 1, 2**31 - 1, 2**31 - 1),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 
 import pytest
 
 from footfall.operators import sketches
 from footfall.plans import estimates
-from footfall.plans import plain_sql as sql
 from footfall.sources.tables import read_table
 from tests.awkward import awkward_tables, store
 from tests.building import rows_of
@@ -30,44 +30,31 @@ def assert_close(estimated, exact):
 
 
 def test_distinct_clients_per_endpoint(spark, data_dir):
-    exact = f"""WITH {sql.ACCESS}
-        SELECT if(grouping(event_date) = 1, 'all', 'day'), endpoint, event_date, count(*),
-               count(DISTINCT client_ip)
-        FROM (SELECT *, event_time::DATE AS event_date FROM attributed)
-        GROUP BY endpoint, ROLLUP (event_date)"""
     found = estimates.approx_distinct_clients(spark, data_dir)
-    assert_close(rows_of(found), query(data_dir, exact))
+    assert_close(rows_of(found), query(data_dir, estimates.EXACT_ENDPOINT_CLIENTS_SQL))
 
 
 def test_distinct_clients_per_closed_window(spark, data_dir):
-    exact = f"""WITH {sql.ACCESS}, {sql.counted("attributed", sql.epoch_millis("event_time"))}
-        SELECT end_ms, count(*), count(DISTINCT client_ip) FROM counted GROUP BY end_ms"""
     found = estimates.stream_approx_window_clients(spark, data_dir)
     estimated = rows_of(found, "unix_millis(window_end)", "requests", "clients")
-    assert_close(estimated, query(data_dir, exact))
+    assert_close(estimated, query(data_dir, estimates.EXACT_WINDOW_CLIENTS_SQL))
 
 
 def test_latency_quantiles_have_a_small_rank_error(spark, data_dir):
-    found = estimates.approx_latency_quantiles(spark, data_dir).toArrow()
-    for percent in (50, 95, 99):
-        ranks = f"""WITH {sql.ACCESS}
-            SELECT samples, count(*), count(*) FILTER (latency_ms < p{percent}_ms),
-                   count(*) FILTER (latency_ms <= p{percent}_ms)
-            FROM timed LEFT JOIN endpoint_categories listed USING (endpoint)
-            LEFT JOIN found ON found.category IS NOT DISTINCT FROM listed.category
-                AND event_date = event_time::DATE
-            WHERE latency_ms IS NOT NULL GROUP BY listed.category, event_time::DATE, samples"""
-        for samples, count, below, at_or_below in query(data_dir, ranks, found=found):
-            assert samples == count
-            assert below <= (percent / 100 + 0.002) * count + 1
-            assert at_or_below >= (percent / 100 - 0.002) * count - 1
+    exact = {row[:2]: row[2] for row in query(data_dir, estimates.SORTED_DAILY_LATENCIES_SQL)}
+    found = rows_of(estimates.approx_latency_quantiles(spark, data_dir))
+    assert len(found) == len(exact)
+    for category, day, samples, *quantiles in found:
+        latencies = exact[category, day]
+        assert samples == len(latencies)
+        for share, estimate in zip((0.5, 0.95, 0.99), quantiles, strict=True):
+            assert bisect_left(latencies, estimate) <= (share + 0.002) * samples + 1
+            assert bisect_right(latencies, estimate) >= (share - 0.002) * samples - 1
 
 
 def test_audience_overlap(spark, data_dir):
-    members = """SELECT category, list(DISTINCT client_ip)
-        FROM access_events JOIN endpoint_categories USING (endpoint)
-        WHERE client_ip IS NOT NULL GROUP BY category"""
-    audiences = {category: set(clients) for category, clients in query(data_dir, members)}
+    members = query(data_dir, estimates.CATEGORY_AUDIENCES_SQL)
+    audiences = {category: set(clients) for category, clients in members}
     found = rows_of(estimates.approx_audience_overlap(spark, data_dir))
     assert len(found) == math.comb(len(audiences), 2)
     for first, second, either, shared in found:
@@ -79,18 +66,16 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_the_sample_keeps_all_server_errors_and_a_twentieth_of_any_other_part(spark, data_dir):
-    parts = """SELECT failed, count(*), count(sample_weight), list(DISTINCT sample_weight)
-        FROM (SELECT DISTINCT record_id, endpoint, arrived_at::DATE AS arrival_date,
-                     coalesce(status_code >= 500, false) AS failed FROM access_events) deliveries
-        LEFT JOIN found USING (record_id)
-        GROUP BY failed, GROUPING SETS ((), deliveries.endpoint, arrival_date)"""
-    found = estimates.weighted_log_sample(spark, data_dir).toArrow()
-    for failed, count, kept, weights in query(data_dir, parts, found=found):
+    found = rows_of(estimates.weighted_log_sample(spark, data_dir), "record_id", "sample_weight")
+    weights = dict(found)
+    assert len(weights) == len(found)
+    for failed, deliveries in query(data_dir, estimates.DELIVERIES_BY_PART_SQL):
+        count, kept = len(deliveries), [weights[each] for each in deliveries if each in weights]
         if failed:
-            assert weights == [1]
+            assert kept == [1] * count
         else:
-            assert set(weights) <= {20, None}
-            assert abs(kept - count / 20) <= 5 + 1.1 * math.sqrt(count)
+            assert set(kept) <= {20}
+            assert abs(len(kept) - count / 20) <= 5 + 1.1 * math.sqrt(count)
 
 
 def test_the_sample_does_not_depend_on_the_layout_or_on_copies(spark, data_dir):

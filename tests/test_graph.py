@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from footfall.operators import graph
-from footfall.plans import clients, plain_sql
+from footfall.plans import clients
 from tests.awkward import awkward_tables, store
 from tests.building import rows_of, table
 from tests.comparing import query
@@ -19,7 +19,7 @@ pytestmark = pytest.mark.usefixtures("everything_is_large")
 
 def test_pagerank_is_the_stationary_distribution_of_the_walk(spark, tmp_path):
     data_dir = store(awkward_tables(seed=2), tmp_path)
-    endpoints = query(data_dir, f"WITH {plain_sql.ACCESS} SELECT DISTINCT endpoint FROM attributed")
+    endpoints = query(data_dir, clients.NAVIGATED_ENDPOINTS_SQL)
     index = {endpoint: number for number, (endpoint,) in enumerate(endpoints)}
     walk = np.zeros((len(index), len(index)))
     for source, target, _, _, share in query(data_dir, clients.ENDPOINT_TRANSITIONS_SQL):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from footfall.functions.times import instant, midnight
 from footfall.models import abuse, clusters, forecast, requests
 from footfall.plans import learning
-from footfall.plans import plain_sql as sql
 from footfall.sources.tables import read_table
 from tests.awkward import awkward_tables, store
 from tests.building import at, events, rows_of
@@ -30,39 +29,27 @@ def awkward(spark, tmp_path_factory):
     return [read_table(spark, folder, name) for name in ("access_events", "endpoint_categories")]
 
 
-def _held_out_errors(data_dir, scores, known, label, prediction, error):
-    """The error of the scores, and that of each category's mean label in training."""
-    statement = f"""WITH {sql.ACCESS},
-        compared AS (
-            SELECT record_id, event_time >= '2024-03-02' AS held_out, {label} AS truth,
-                   coalesce(avg(truth) FILTER (NOT held_out) OVER (PARTITION BY category),
-                            avg(truth) FILTER (NOT held_out) OVER ()) AS baseline
-            FROM (SELECT DISTINCT * FROM timed WHERE {known})
-            LEFT JOIN endpoint_categories USING (endpoint) QUALIFY held_out)
-        SELECT count(*), count({prediction}), avg({error.format(prediction)}),
-               avg({error.format("baseline")})
-        FROM compared LEFT JOIN scores USING (record_id)"""
-    [(held_out, scored, *errors)] = query(data_dir, statement, scores=scores)
-    assert held_out == scored == scores.num_rows
-    return errors
+def _held_out(data_dir, statement, scores):
+    """The true labels and the baseline's, in the order of scores that must cover exactly these."""
+    ids, truth, baseline = zip(*sorted(query(data_dir, statement)))
+    assert ids == tuple(row[0] for row in scores)
+    return np.array(truth), np.array(baseline)
 
 
 def test_error_risks_beat_each_categorys_share_of_failures(spark, data_dir):
-    scores = learning.server_error_classifier(spark, data_dir).toArrow()
-    failed = "(status_code >= 500)::INT"
-    model, baseline = _held_out_errors(
-        data_dir, scores, "status_code IS NOT NULL", failed, "risk", "pow({} - truth, 2)"
-    )
-    assert model <= baseline
-    assert all(0 <= risk <= 1 for risk in scores["risk"].to_pylist())
+    scores = rows_of(learning.server_error_classifier(spark, data_dir))
+    truth, baseline = _held_out(data_dir, learning.HELD_OUT_FAILURES_SQL, scores)
+    _, failed, risk = map(np.array, zip(*scores))
+    assert (failed == truth).all() and 0 <= risk.min() <= risk.max() <= 1
+    assert ((risk - truth) ** 2).mean() <= ((baseline - truth) ** 2).mean()
 
 
 def test_expected_latencies_beat_each_categorys_geometric_mean(spark, data_dir):
-    scores = learning.latency_regression(spark, data_dir).toArrow()
-    model, baseline = _held_out_errors(
-        data_dir, scores, "latency_ms > 0", "ln(latency_ms)", "ln(expected_ms)", "abs({} - truth)"
-    )
-    assert model <= baseline
+    scores = rows_of(learning.latency_regression(spark, data_dir))
+    truth, baseline = _held_out(data_dir, learning.HELD_OUT_LOG_LATENCIES_SQL, scores)
+    _, latency_ms, expected_ms = zip(*scores)
+    assert np.allclose(np.log(latency_ms), truth)
+    assert abs(np.log(expected_ms) - truth).mean() <= abs(baseline - truth).mean()
 
 
 @pytest.mark.parametrize("target", [requests.SERVER_ERRORS, requests.LOG_LATENCY])
@@ -85,10 +72,8 @@ def test_predictions_ignore_held_out_outcomes_and_the_layout(awkward, tmp_path,
 
 
 def test_the_forecast_beats_repeating_the_day_before(spark, data_dir):
-    hourly = f"""WITH {sql.ACCESS}
-        SELECT category, date_trunc('hour', event_time), count(*)
-        FROM timed LEFT JOIN endpoint_categories USING (endpoint) GROUP BY ALL"""
-    counts = {(category, hour): count for category, hour, count in query(data_dir, hourly)}
+    hourly = query(data_dir, learning.HOURLY_CATEGORY_REQUESTS_SQL)
+    counts = {(category, hour): count for category, hour, count in hourly}
     model = baseline = 0
     for category, start, actual, predicted in rows_of(learning.traffic_forecast(spark, data_dir)):
         hour = start.replace(tzinfo=None)
@@ -109,6 +94,7 @@ def test_the_forecast_ignores_the_day_that_it_is_for(awkward, tmp_path):
 
 def test_clients_lie_nearest_to_the_mean_of_their_own_cluster(spark, data_dir, tmp_path):
     found = rows_of(learning.client_behaviour_clusters(spark, data_dir))
+    assert [row[:5] for row in found] == sorted(query(data_dir, learning.CLIENT_PROFILES_SQL))
     points, labels = np.array([row[1:5] for row in found]), np.array([row[5] for row in found])
     points[:, :2] = np.log(points[:, :2])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -7,6 +7,7 @@ import gzip
 import pytest
 
 from footfall.sources.log_files import stream_log_files
+from footfall.sources.tables import stream_table
 from footfall.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, open_topic
 from footfall.streaming import shipping
 from footfall.streaming.replay import replay
@@ -75,6 +76,14 @@ def test_an_interrupted_replay_can_be_repeated(spark, tmp_path):
     assert rows_of(copy.read(spark)) == rows_of(history)
 
 
+def test_a_stored_table_that_is_a_folder_can_be_streamed(spark, tmp_path):
+    history, copy = records(spark, *"abc"), FolderTopic(f"{tmp_path}/copy")
+    history.write.parquet(f"{tmp_path}/event_topic.parquet")
+    stream = stream_table(spark, str(tmp_path), "event_topic")
+    shipping.start_copy(stream, copy.path, f"{tmp_path}/checkpoint").awaitTermination()
+    assert rows_of(copy.read(spark)) == rows_of(history)
+
+
 def test_topic_addresses():
     assert open_topic("/data/events") == FolderTopic("/data/events")
     servers = "one.example:9092,two.example:9092"
