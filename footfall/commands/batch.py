@@ -124,7 +124,7 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     *ROWS_OUT,
 )
 def archive(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a topic's raw records in one folder per date, and list what was archived."""
+    """Add a topic's new records to an archive of one folder per date, and list what it holds."""
     archive_records(args.topic.read(spark), args.folder, args.date)
     held = manifest(read_archive(spark, args.folder))
     return held.where(held.arrival_date == args.date) if args.date else held

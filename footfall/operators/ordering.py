@@ -24,6 +24,8 @@ from footfall.session import shuffle_partitions
 # A group is cut if it would fill half a shuffle partition and has more rows than this.
 MAX_SMALL_GROUP = 65_000
 SAMPLES_PER_PARTITION = 64
+# Fewer samples than this say too little about the size of a group.
+MIN_SAMPLES = 8
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -65,7 +67,7 @@ class SlicedOrder:
         partitions = shuffle_partitions(rows)
         fraction = min(SAMPLES_PER_PARTITION * partitions, MAX_MARKS, row_count) / row_count
         sample = Counter(map(tuple, rows.sample(fraction, seed=1).selectExpr(*position).collect()))
-        large = max(fraction * max(MAX_SMALL_GROUP, row_count / partitions / 2), 1)
+        large = max(fraction * max(MAX_SMALL_GROUP, row_count / partitions / 2), MIN_SAMPLES)
         group_sizes = Counter(point[0] for point in sample.elements())
         cuts = sorted(point for point in sample if group_sizes[point[0]] > large)
         crowded = max(sample.values(), default=0) > large

@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import utc_date
 from footfall.jobs.validation import validate_records
 from footfall.operators import decode
 from footfall.plans import plain_sql as sql
@@ -68,8 +66,8 @@ def raw_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     records = read_table(spark, data_dir, "event_topic")
     archive.archive_records(records, folder)
-    if last_day := records.agg(F.max(utc_date("arrived_at"))).first()[0]:
-        archive.archive_records(records, folder, last_day)
+    if dates := archive.archived_dates(spark, folder):
+        archive.archive_records(records, folder, dates[-1])
     return archive.manifest(archive.read_archive(spark, folder))
 
 

@@ -5,19 +5,30 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import named
-from footfall.functions.times import on_utc_date, utc_date
+from footfall.functions.times import instant, midnight, on_utc_date, utc_date
+from footfall.sources.folders import list_names
 from footfall.sources.tables import TOPIC_SCHEMA
 
 
+def archived_dates(spark: SparkSession, archive: str) -> list[date]:
+    """The dates that have a folder in the archive, oldest first."""
+    names = (name.partition("=") for name in list_names(spark, archive))
+    return [date.fromisoformat(value) for column, _, value in names if column == "arrival_date"]
+
+
 def archive_records(records: DataFrame, archive: str, day: date | None = None) -> None:
-    """Archive all records, or those that arrived on one UTC date. Other dates stay as they are.
+    """Archive the records of one UTC date of arrival, or those from the last archived date on.
 
+    Other dates stay as they are, so history survives when the topic expires its old records.
     Tasks write the records they read. Gathering a date first would put a whole day in one task.
     """
     if day is not None:
         records = records.where(on_utc_date("arrived_at", day))
+    elif dates := archived_dates(records.sparkSession, archive):
+        records = records.where(F.col("arrived_at") >= instant(midnight(dates[-1])))
     dated = records.withColumn("arrival_date", utc_date("arrived_at"))
     dated.write.option("partitionOverwriteMode", "dynamic").parquet(
         archive, mode="overwrite", partitionBy="arrival_date"

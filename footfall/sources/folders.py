@@ -108,8 +108,13 @@ def write_once(rows: DataFrame, path: str) -> None:
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add a micro-batch's rows to an output folder. A retried batch adds nothing."""
-    write_once(rows, f"{folder}/batch-{batch_id:010d}")
+    """Add a micro-batch's rows to an output folder. A retried batch adds nothing.
+
+    A batch is named by its streaming query too, whose id stays with the checkpoint. So the
+    batches of another job, or of one that was started afresh, are not taken for retries.
+    """
+    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    write_once(rows, f"{folder}/batch-{batch_id:010d}-{query_id or 'direct'}")
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -15,7 +15,10 @@ def stream_log_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     A file is read once, so the pattern must match only files that are complete. Large files are
     read in blocks by many tasks; :func:`number_lines` gives each line its place in the file.
     """
-    files = spark.readStream.options(recursiveFileLookup="true", pathGlobFilter=pattern)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    files = spark.readStream.options(
+        recursiveFileLookup="true", pathGlobFilter=pattern, maxFileAge="36500d"
+    )
     return files.text(folder, lineSep="\n").selectExpr(
         "_metadata.file_path AS log_file",
         "_metadata.file_block_start AS block_start",

@@ -29,6 +29,11 @@ def close_windows(
     ``stamped`` comes from :meth:`MicroBatch.stamped_for`, with the clock on ``event_ms``. What is
     carried is one row per key and span that reaches into an open window, however busy the key.
     """
+    shape = [millis(length) for length in (windows.size, windows.slide, windows.delay)]
+    if batch.recall("windows") not in (None, shape):
+        raise ValueError("the checkpoint holds the state of other windows; start with a new one")
+    batch.remember("windows", shape)
+
     ends = named(first_end=first_counted_end(windows), last_end=windows.last_end("event_ms"))
     counted = stamped.where(f"NOT {late_by_window(windows)}")
     fresh = counted.groupBy(*keys, *ends).agg(*measured(measures))

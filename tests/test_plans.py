@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +31,12 @@ def results(request, spark, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
+def test_the_list_of_reports_is_complete():
+    page = (Path(__file__).parents[1] / "docs/reports.md").read_text()
+    listed = re.findall(r"^\| `(\w+)` \|.*\|.*\|$", page, re.MULTILINE)
+    assert sorted(listed) == sorted(PLANS)
+
+
 class TestStoredTables:
     @pytest.fixture(scope="class")
     @staticmethod

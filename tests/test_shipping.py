@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 
 import pytest
 
@@ -42,6 +43,14 @@ def test_every_line_of_every_rotated_file_is_shipped_once_and_unchanged(spark, l
     assert _ship(spark, logs) == both
 
 
+def test_an_old_file_that_turns_up_late_is_still_shipped(spark, logs):
+    (logs / "app.log.2").write_text("recent")
+    _ship(spark, logs)
+    (logs / "app.log.1").write_text("restored")
+    os.utime(logs / "app.log.1", (NOON.timestamp(), NOON.timestamp()))
+    assert _ship(spark, logs) == [("app.log.1", 1, b"restored"), ("app.log.2", 1, b"recent")]
+
+
 def test_lines_are_numbered_across_the_tasks_that_read_a_large_file(spark, logs):
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 1000)
@@ -50,6 +59,15 @@ def test_lines_are_numbered_across_the_tasks_that_read_a_large_file(spark, logs)
     assert _ship(small_splits, logs) == expected
 
 
+def test_several_shippers_can_feed_one_topic(spark, logs, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    for server in ("east", "west"):
+        (logs / server).write_text(server)
+        lines = stream_log_files(spark, str(logs), server)
+        shipping.start_shipper(lines, topic, f"{tmp_path}/{server}").awaitTermination()
+    assert rows_of(topic.read(spark), "payload") == [(b"east",), (b"west",)]
+
+
 def test_a_subscriber_skips_history_but_not_what_arrives_while_it_is_stopped(spark, tmp_path):
     topic, copy = FolderTopic(f"{tmp_path}/topic"), FolderTopic(f"{tmp_path}/copy")
     checkpoint = f"{tmp_path}/checkpoint"

@@ -96,17 +96,18 @@ def test_a_table_is_replaced_even_if_the_catalog_has_forgotten_it(spark, tmp_pat
     assert spark.table(name).count() == 2
 
 
-def test_archiving_one_date_again_replaces_only_that_date(spark, tmp_path):
+@pytest.mark.parametrize(("day", "replaced"), [(date(2024, 1, 1), 1), (None, 2)])
+def test_archiving_again_replaces_only_the_given_or_the_last_date(spark, tmp_path, day, replaced):
     def topic(*payloads):
         first_day = records(spark, *payloads)
         return first_day.union(first_day.withColumn("arrived_at", instant(at(hours=12))))
 
     archive.archive_records(topic(None, b"\xff"), str(tmp_path))
-    archive.archive_records(topic(b"new"), str(tmp_path), date(2024, 1, 2))
+    archive.archive_records(topic(b"new"), str(tmp_path), day)
     assert rows_of(archive.read_archive(spark, str(tmp_path)), "day(arrival_date)", "payload") == [
-        (1, None),
-        (1, b"\xff"),
-        (2, b"new"),
+        (number, payload)
+        for number in (1, 2)
+        for payload in ([b"new"] if number == replaced else [None, b"\xff"])
     ]
 
 

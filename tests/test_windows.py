@@ -135,6 +135,16 @@ def test_a_job_leaves_the_callers_settings_alone(spark, job):
     assert spark.conf.getAll == before
 
 
+def test_a_job_cannot_resume_with_other_windows(job):
+    job.send(*PAYLOADS[:5])
+    job.catch_up()
+    job.send(*PAYLOADS[5:])
+    with pytest.raises(StreamingQueryException, match="other windows"):
+        job.catch_up(windows=SlidingWindows(delay=timedelta(hours=1)))
+    job.catch_up()
+    assert job.counts() == list(CLOSED.items())
+
+
 def test_rejected_records_do_not_move_the_clock(job):
     job.send(access_json(timestamp=iso(at(days=1)), unknown=1), *PAYLOADS)
     job.catch_up()
