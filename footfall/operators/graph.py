@@ -10,19 +10,19 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.session import moved_to, shuffle_partitions
+from footfall.session import moved_to, shuffle_partitions, variant_of
 from footfall.sources.folders import Iterations, materialize
 
 STEPS_PER_QUERY = 12
 MIN_PARTITION_EDGES = 15_000
 FIRST_HOPS = 5
 
-# All steps have the same plan, which is known beforehand. Planning each one adaptively, or
-# compiling its code under a name of its own, would cost more than a step on a small graph does.
+# All steps have the same plan, which is known beforehand. These cut what each would pay anew for
+# planning, compiling, setting up hash maps and unpacking the cached edges.
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -31,13 +31,6 @@ _STEP_SETTINGS = {
 }
 
 
-def _step_session(spark: SparkSession, partitions: int) -> SparkSession:
-    session = spark.newSession()
-    for name, value in {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
-        session.conf.set(name, value)
-    return session
-
-
 def _hubs(edges: DataFrame, edge_count: int, partitions: int) -> list:
     """The nodes whose outgoing edges would fill half a partition; at most two per partition."""
     many = max(edge_count // partitions // 2, MIN_PARTITION_EDGES)
@@ -61,7 +54,7 @@ def iterate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) ->
     all_shares = F.explode(F.sequence(F.lit(0), F.when(is_hub, partitions - 1).otherwise(0)))
     key = ["src", "_share"] if hubs else ["src"]
 
-    session = _step_session(spark, partitions)
+    session = variant_of(spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
     placed = moved_to(session, edges.withColumn("_share", own_share) if hubs else edges)
     placed = placed.repartition(partitions, *key).persist()
     target, arriving = F.col("dst").alias("src"), F.expr(f"{aggregate} AS value")

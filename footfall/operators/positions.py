@@ -1,4 +1,8 @@
-"""Rows as positions in an order, and where they fall among a few known positions."""
+"""Rows as positions in an order, and where they fall among known positions, the *marks*.
+
+This does the work of ``Bucketizer`` for orders of several 64-bit columns, which one double cannot
+hold. It needs no join, and it is exact however many rows share a timestamp.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from footfall.functions.aggregates import computed_once
 
 Position = tuple[int, ...]
 
-# The most positions that a query plan is given to hold: a few megabytes.
+# The most positions that a query plan is given to hold, in about six megabytes.
 MAX_MARKS = 65_536
 CELLS_PER_MARK = 8
 
@@ -34,6 +38,7 @@ def _element(values: Sequence[bytes], index: str) -> str:
 
 
 def _number(values: Sequence[int], index: str) -> str:
+    """As :func:`_element` for integers, which are written with equally many digits."""
     width = max(len(str(value)) for value in values)
     return f"bigint(string({_element([b'%0*d' % (width, value) for value in values], index)}))"
 

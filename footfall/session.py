@@ -47,6 +47,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def variant_of(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of this one and some changes, which affect no one else."""
+    variant = spark.newSession()
+    initial = variant.conf.getAll
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if value != initial.get(name):
+            variant.conf.set(name, value)
+    return variant
+
+
 def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows in another session of the application, to be planned with its settings."""
     name = f"footfall_{uuid.uuid4().hex}"

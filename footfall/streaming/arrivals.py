@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.aggregates import named
 from footfall.functions.times import micros
 from footfall.operators.events import having
+from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import SlicedOrder
 from footfall.operators.sequences import count_open_intervals
+from footfall.sources.folders import Iterations
 from footfall.sources.tables import EVENT_FIELDS
 from footfall.streaming.batches import MicroBatch, start_stateful
 
@@ -51,6 +53,22 @@ def start_deduplication(
     return start_stateful(events, _ARRIVAL_US, step, checkpoint, every)
 
 
+def _around_busy_slots(
+    requests: DataFrame, limit: int, period: timedelta, scratch: Iterations
+) -> DataFrame:
+    """The requests that can be part of a breach, which are usually few.
+
+    A period overlaps two slots of its own length, so a breach puts over half the limit into one of
+    them. Counting by slot is far cheaper than ordering every request.
+    """
+    length, key = micros(period), ["client_ip", "slot_us"]
+    slotted = requests.selectExpr("*", f"start_us - pmod(start_us, {length}) AS slot_us")
+    busy = slotted.groupBy(*key).count().where(f"2 * count > {limit}")
+    neighbours = f"explode(array(slot_us - {length}, slot_us, slot_us + {length})) AS slot_us"
+    around = scratch.store(busy.selectExpr("client_ip", neighbours).distinct())
+    return join_lookup(slotted, around, key, "left_semi").drop("slot_us")
+
+
 def start_rate_limit(
     events: DataFrame,
     output: str,
@@ -60,6 +78,7 @@ def start_rate_limit(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each request that takes its client above the limit within a rolling period."""
+    scratch = Iterations(events.sparkSession, "busy-slots")
 
     def step(batch: MicroBatch) -> None:
         fresh = batch.rows.selectExpr(
@@ -70,8 +89,9 @@ def start_rate_limit(
         )
         earlier = batch.carried(fresh)
         requests = fresh.unionByName(earlier)
+        suspects = batch.cache(_around_busy_slots(requests, limit, period, scratch))
         breaches = (
-            count_open_intervals(requests, ["client_ip"], "recent_requests")
+            count_open_intervals(suspects, ["client_ip"], "recent_requests")
             .where(f"recent_requests > {limit}")
             .join(earlier, "record_id", "left_anti")
             .selectExpr("*", "timestamp_micros(start_us) AS arrived_at")
