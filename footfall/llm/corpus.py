@@ -29,10 +29,14 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def row_key() -> tuple[Column, Column]:
+    """The columns of ``ROW_KEY`` for a table of documents."""
+    return F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The row key and the ``text`` of each row."""
-    version = F.xxhash64("text").alias("version")
-    return docs.select(F.col("doc_id").cast("bigint"), version, whole_text().alias("text"))
+    return docs.select(*row_key(), whole_text().alias("text"))
 
 
 def _unused_name() -> str:
@@ -57,7 +61,7 @@ def with_findings(
     version, found = _unused_name(), _unused_name()
     finding = F.col(found)
     is_own = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.col(version) == finding["version"])
-    joined = docs.withColumn(version, F.xxhash64("text")).join(
+    joined = docs.withColumn(version, row_key()[1]).join(
         findings.select(F.struct("*").alias(found)), is_own, "left"
     )
     return joined.withColumns(results(finding)).drop(version, found)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import list_array, offsets_of, per_chunk, struct_array
-from footfall.llm.corpus import ROW_KEY, keyed_texts, with_findings
+from footfall.llm.corpus import ROW_KEY, keyed_texts, row_key, with_findings
 from footfall.llm.minhash import band_buckets
 from footfall.llm.words import shingle_sets, split_words
 from footfall.operators.graph import components
@@ -142,6 +142,23 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fract
     return labels if bridges.isEmpty() else components(bridges.union(labels))
 
 
+def _groups(docs: DataFrame, width: int, threshold: float, bands: int, rows: int) -> DataFrame:
+    """The ``size`` of the set and the ``component`` for each row key."""
+    texts = keyed_texts(docs)
+    sketch = partial(_sketch, width=width, bands=bands, rows=rows)
+    sketched = texts.withColumn("sketch", per_chunk(lambda: sketch, _SKETCH, F.col("text")))
+    sketches = materialize(sketched.select(*ROW_KEY, "sketch.*"), "sketches")
+
+    is_comparable = F.expr("size > 0 AND doc_id IS NOT NULL")
+    equal_sets = sketches.where(is_comparable).groupBy("digest", "size", "buckets")
+    nodes = materialize(equal_sets.agg(F.min("doc_id").alias("node")), "nodes")
+    labels = _components(nodes, texts, width, Fraction(str(threshold)))
+    by_digest = _with_component(nodes.select("digest", "node"), labels)
+    found = join_salted(sketches.drop("buckets"), by_digest, ["digest"], "left")
+    component = F.when(is_comparable, F.col("component")).otherwise(F.col("doc_id"))
+    return found.select(*ROW_KEY, "size", component.alias("component")).distinct()
+
+
 def group_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, bands: int = 32, rows: int = 5
 ) -> DataFrame:
@@ -156,24 +173,25 @@ def group_near_duplicates(
     A text without words, null included, is linked with nothing, and so is a row without id; both
     are kept. Repeated rows get the same result, and columns named like a result are replaced.
     """
-    texts = keyed_texts(docs)
-    sketch = partial(_sketch, width=width, bands=bands, rows=rows)
-    sketched = texts.withColumn("sketch", per_chunk(lambda: sketch, _SKETCH, F.col("text")))
-    sketches = materialize(sketched.select(*ROW_KEY, "sketch.*"), "sketches")
-
-    is_comparable = F.expr("size > 0 AND doc_id IS NOT NULL")
-    equal_sets = sketches.where(is_comparable).groupBy("digest", "size", "buckets")
-    nodes = materialize(equal_sets.agg(F.min("doc_id").alias("node")), "nodes")
-    labels = _components(nodes, texts, width, Fraction(str(threshold)))
-    by_digest = _with_component(nodes.select("digest", "node"), labels)
-    found = join_lookup(sketches.drop("buckets").distinct(), by_digest, ["digest"], "left")
-    component = F.when(is_comparable, F.col("component")).otherwise(F.col("doc_id"))
     return with_findings(
         docs,
-        found.select(*ROW_KEY, "size", component.alias("component")),
+        _groups(docs, width, threshold, bands, rows),
         lambda own: {
             "n_shingles": own["size"],
             "component_id": own["component"],
             "kept": own["component"].eqNullSafe(own["doc_id"]),
         },
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, bands: int = 32, rows: int = 5
+) -> DataFrame:
+    """The rows that :func:`group_near_duplicates` keeps, with their columns unchanged.
+
+    Of rows that are equal in id and text, only one stays.
+    """
+    kept = _groups(docs, width, threshold, bands, rows).where("component <=> doc_id")
+    keyed = docs.select(F.struct(*row_key()).alias("key"), F.struct("*").alias("row"))
+    chosen = keyed.join(kept.select(F.struct(*ROW_KEY).alias("key")), "key", "left_semi")
+    return chosen.dropDuplicates(["key"]).select("row.*")

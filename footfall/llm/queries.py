@@ -16,8 +16,10 @@ from footfall.llm.credentials import find_secrets
 from footfall.llm.lines import drop_repeated_lines
 from footfall.llm.near_duplicates import group_near_duplicates
 from footfall.llm.pieces import encode_pieces
+from footfall.llm.quality import fit_quality, score_quality
 from footfall.llm.substrings import remove_repeated_passages
 from footfall.llm.token_counts import count_prefix_tokens, longest_prefix, tokens_up_to
+from footfall.llm.toxicity import fit_from_labels, score_toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -56,6 +58,13 @@ GROUP BY doc_id
 """
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality as learned from the corpus itself, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs))
+    return scored.select("doc_id", F.col("quality_score").alias("score"), "keep")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and how many of its code points fit into ``TOKEN_LIMIT`` of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -94,6 +103,23 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all documents that is set aside to judge a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that has seen no held-out text or label."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_from_labels(docs.where(~is_held_out()), labels.where(~is_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, how many, and how much of the fullest."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
