@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
 from footfall.sources.folders import read_folder
+from footfall.sources.log_files import stream_log_files
 from footfall.sources.tables import SCHEMAS, default_categories
 from footfall.sources.topics import open_topic
 
@@ -78,6 +79,8 @@ EVERY = argument("--every", "keep running, a batch this often; default: catch up
 LOG_FILES = (
     argument("logs", "folder in which rotated log files appear"),
     argument("--pattern", "names of the files that are complete", default="*"),
+    argument("--max-files", "ship at most this many files in one batch", type=positive),
+    argument("--max-age", "forget and skip files this much older than the newest", type=duration),
 )
 ROWS_OUT = (
     argument("--output", "write all rows to this new Parquet folder instead of printing some"),
@@ -97,6 +100,11 @@ def categories_of(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_folder(spark, args.categories, SCHEMAS["endpoint_categories"])
 
 
+def log_lines_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The stream of lines that ``LOG_FILES`` describe."""
+    return stream_log_files(spark, args.logs, args.pattern, args.max_files, args.max_age)
+
+
 def windows_of(args: Namespace) -> SlidingWindows:
     """The windows that ``WINDOWS`` describe."""
     return SlidingWindows(args.size, args.slide, args.delay)

@@ -17,14 +17,16 @@ from footfall.commands.arguments import (
     categories_of,
     command,
     flag,
+    log_lines_of,
     positive,
     topic,
 )
 from footfall.functions.times import DAY
+from footfall.jobs import validation
+from footfall.jobs.cell_store import cell_store, load_versions
 from footfall.jobs.daily import DailyInsights
 from footfall.jobs.insights import category_summary, run_from_logs, run_insights
 from footfall.jobs.serving import ServingView
-from footfall.jobs.validation import validate_records
 from footfall.operators import cells
 from footfall.operators import dashboard as summaries
 from footfall.plans import all_plans
@@ -32,9 +34,9 @@ from footfall.sinks.archive import archive_records, manifest, read_archive
 from footfall.sinks.hbase import HBaseTable
 from footfall.sinks.insight_stores import InsightStores, cell_table
 from footfall.sources.folders import read_folder
-from footfall.sources.log_files import stream_log_files
 from footfall.sources.result_csv import parse_result_lines, read_by_header, read_csv_lines
 from footfall.sources.tables import SCHEMAS
+from footfall.sources.topics import FolderTopic
 from footfall.streaming import tables
 
 _STORES = (
@@ -47,6 +49,7 @@ _STORES = (
 )
 _KEPT_TABLES = {
     "summaries": lambda spark, path: cells.typed_summaries(cell_table(spark, path).read()),
+    "cell-store": lambda spark, path: cell_store(spark, path).read(),
     "daily-insights": lambda spark, path: DailyInsights(spark, path).read(),
     "serving-view": lambda spark, path: ServingView(spark, path).read(),
     "running-insights": tables.read_running_insights,
@@ -77,7 +80,7 @@ def insights(spark: SparkSession, args: Namespace) -> DataFrame:
 def logs_to_insights(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ship new log files, publish the insights of the whole topic, and check the stores."""
     stores = InsightStores(spark, args.folder, args.table, args.keyed)
-    lines = stream_log_files(spark, args.logs, args.pattern)
+    lines = log_lines_of(spark, args)
     run_from_logs(lines, args.topic, args.checkpoint, categories_of(spark, args), stores)
     return _published(stores, args)
 
@@ -96,8 +99,29 @@ def categories(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the stored cells of one endpoint, or of a table of them."""
-    keys = spark.read.parquet(args.key) if args.from_table else args.key
-    return cells.lookup(cell_table(spark, args.keyed).read(), keys)
+    table = cell_table(spark, args.keyed)
+    if args.from_table:
+        return cells.lookup(table.read(), spark.read.parquet(args.key))
+    return table.lookup(args.key)
+
+
+@command(argument("keyed", "folder of the keyed table"))
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the keyed table of insights as one folder, and print those that may now be removed."""
+    table = cell_table(spark, args.keyed)
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
+@command(
+    argument("versions", "Parquet table of cell versions"),
+    argument("store", "folder of the cell store"),
+    argument("--through", "last complete UTC date (default: yesterday)", type=date.fromisoformat),
+)
+def load_cells(spark: SparkSession, args: Namespace) -> None:
+    """Load new days of cell versions, compact the store, and print the folders that may go."""
+    versions = read_folder(spark, args.versions, SCHEMAS["insight_cells"])
+    print(*load_versions(versions, args.store, args.through or _today() - DAY).superseded(), sep="\n")
 
 
 @command(
@@ -113,10 +137,21 @@ def scan(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(topic("topic", "raw events"), argument("folder", "new folder for the records"), *ROWS_OUT)
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort a topic into strictly valid events and a quarantine, and count each reason."""
-    validated = validate_records(args.topic.read(spark), args.folder)
+    validated = validation.validate_records(args.topic.read(spark), args.folder)
     return validated.groupBy("outcome", "reason").count()
 
 
+@command(
+    argument("folder", "what validate has written"),
+    argument("retries", "folder of the retry topic", type=FolderTopic),
+    *ROWS_OUT,
+)
+def redrive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Resend the quarantined events that can be repaired, and count them by the keys they lost."""
+    validation.redrive(validation.read_quarantine(spark, args.folder), args.retries)
+    return validation.read_resent(spark, args.retries).groupBy("dropped_keys").count()
+
+
 @command(
     topic("topic", "records to keep"),
     argument("folder", "the archive"),

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
+from datetime import date
+from functools import wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,31 +17,36 @@ from footfall.commands.arguments import (
     EVENTS,
     EVERY,
     LOG_FILES,
+    ROWS_OUT,
     WINDOWS,
+    Argument,
+    Command,
     argument,
     categories_of,
     command,
     duration,
     flag,
+    log_lines_of,
     positive,
     topic,
     windows_of,
 )
 from footfall.jobs.serving import ServingView
+from footfall.jobs.trends import routed_totals, start_counter_routing, start_logs_to_trends
 from footfall.operators import decode as decoders
 from footfall.operators.windows import DEFAULT_WINDOWS
 from footfall.sources.folders import stream_folder
-from footfall.sources.log_files import stream_log_files
 from footfall.sources.tables import SCHEMAS
+from footfall.sources.topics import FolderTopic
 from footfall.streaming import arrivals, counters, monitoring, shipping, sql, tables, visits
 from footfall.streaming import trends as trend_jobs
+from footfall.streaming.replay import is_in_batches, start_in_batches
 
-_RUN = (CHECKPOINT, EVERY)
-_SUBSCRIPTION = (
-    topic("topic", "records to read"),
-    flag("--from-latest", "at the first start, skip what the topic already holds"),
+_MAX_ROWS = argument(
+    "--max-rows", "work off a backlog in ordered batches of at most this many rows", type=positive
 )
-_COUNTERS = argument("counters", "Parquet folder of typed counter events")
+_DELAY = argument("--delay", "watermark delay", type=duration, default=DEFAULT_WINDOWS.delay)
+_LATE = topic("late", "where events go whose windows have all closed")
 _OUTPUT = argument("output", "folder to write to")
 _RESULTS = topic("results", "where closed windows go")
 _TABLE = (
@@ -53,12 +62,47 @@ _RULES = {
 }
 
 
-def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return shipping.subscribe(spark, args.topic, args.checkpoint, args.from_latest)
+class _Source(NamedTuple):
+    """The arguments that name a job's input, and how to open it as a stream."""
 
+    arguments: tuple[Argument, ...]
+    open: Callable[[SparkSession, Namespace], DataFrame]
 
-def _events(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_folder(spark, args.events, SCHEMAS["access_events"])
+
+_TOPIC = _Source(
+    (
+        topic("topic", "records to read"),
+        flag("--from-latest", "at the first start, skip what the topic already holds"),
+    ),
+    lambda spark, args: shipping.subscribe(spark, args.topic, args.checkpoint, args.from_latest),
+)
+_EVENTS = _Source(
+    (EVENTS,), lambda spark, args: stream_folder(spark, args.events, SCHEMAS["access_events"])
+)
+_COUNTERS = _Source(
+    (argument("counters", "Parquet folder of typed counter events"),),
+    lambda spark, args: stream_folder(spark, args.counters, SCHEMAS["counter_events"]),
+)
+
+
+def _job(source: _Source, *arguments: Argument) -> Callable[[Callable], Command]:
+    """Make a function of a stream a command, whose batches ``--max-rows`` can bound."""
+
+    def declare(start_job: Callable[[DataFrame, Namespace], StreamingQuery]) -> Command:
+        @wraps(start_job)
+        def action(spark: SparkSession, args: Namespace) -> StreamingQuery:
+            def catch_up(batch: DataFrame, checkpoint: str) -> StreamingQuery:
+                changed = {**vars(args), "checkpoint": checkpoint, "every": None}
+                return start_job(batch, Namespace(**changed))
+
+            stream = source.open(spark, args)
+            if args.max_rows or is_in_batches(spark, args.checkpoint):
+                return start_in_batches(stream, catch_up, args.checkpoint, args.max_rows, args.every)
+            return start_job(stream, args)
+
+        return Command(action, (*source.arguments, *arguments, CHECKPOINT, EVERY, _MAX_ROWS))
+
+    return declare
 
 
 def _given(args: Namespace, *names: str) -> dict[str, object]:
@@ -66,122 +110,153 @@ def _given(args: Namespace, *names: str) -> dict[str, object]:
     return {name: vars(args)[name] for name in (*names, "every") if vars(args)[name] is not None}
 
 
-@command(*LOG_FILES, topic("topic", "where the lines go"), *_RUN)
+@command(*LOG_FILES, topic("topic", "where the lines go"), CHECKPOINT, EVERY)
 def ship(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish every line of new log files to a topic, unparsed."""
-    lines = stream_log_files(spark, args.logs, args.pattern)
+    lines = log_lines_of(spark, args)
     return shipping.start_shipper(lines, args.topic, args.checkpoint, args.every)
 
 
-@command(*_SUBSCRIPTION, argument("--output", "folder to copy to; default: print"), *_RUN)
-def consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_TOPIC, argument("--output", "folder to copy to; default: print"))
+def consume(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Copy or print the records of a topic."""
     if args.output is None:
-        return shipping.start_print(_records(spark, args), args.checkpoint, args.every)
-    return shipping.start_copy(_records(spark, args), args.output, args.checkpoint, args.every)
+        return shipping.start_print(records, args.checkpoint, args.every)
+    return shipping.start_copy(records, args.output, args.checkpoint, args.every)
 
 
-@command(
-    *_SUBSCRIPTION,
+@_job(
+    _TOPIC,
     _OUTPUT,
     argument("--rules", "how to read the records", choices=_RULES, default="permissive"),
-    *_RUN,
 )
-def decode(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def decode(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Turn a topic into the folder of typed events that the other jobs read."""
-    events = decoders.as_deliveries(_RULES[args.rules](_records(spark, args)))
+    events = decoders.as_deliveries(_RULES[args.rules](records))
     return shipping.start_copy(events, args.output, args.checkpoint, args.every)
 
 
-@command(
-    *_SUBSCRIPTION,
+@_job(
+    _TOPIC,
     _RESULTS,
-    topic("late", "where events go whose windows have all closed"),
+    _LATE,
     argument("--idle-after", "let windows close once the topic is this quiet", type=duration),
     *WINDOWS,
-    *_RUN,
 )
-def trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def trends(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Count events per endpoint in sliding windows, and publish each closed window once."""
+    if args.idle_after and args.max_rows:
+        raise ValueError("--idle-after needs batches without input, which --max-rows never runs")
     options = _given(args, "idle_after")
     return trend_jobs.start_trend_job(
-        _records(spark, args), args.results, args.late, args.checkpoint, windows_of(args), **options
+        records, args.results, args.late, args.checkpoint, windows_of(args), **options
     )
 
 
-@command(*_SUBSCRIPTION, _RESULTS, *WINDOWS, *_RUN)
-def watermark_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@command(
+    *LOG_FILES,
+    argument("topic", "folder of the topic for the lines", type=FolderTopic),
+    _RESULTS,
+    _LATE,
+    argument(
+        "--before",
+        "all files rotated before this UTC date are there (default: the newest file's date)",
+        type=date.fromisoformat,
+    ),
+    *WINDOWS,
+    CHECKPOINT,
+)
+def logs_to_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Ship new log files of several servers, and count the complete days in sliding windows."""
+    lines, topics = log_lines_of(spark, args), (args.topic, args.results, args.late)
+    return start_logs_to_trends(lines, *topics, args.checkpoint, windows_of(args), args.before)
+
+
+@_job(_TOPIC, _RESULTS, *WINDOWS)
+def watermark_trends(records: DataFrame, args: Namespace) -> StreamingQuery:
     """As trends, on Spark's own watermark, which moves per batch and reports no late events."""
     return trend_jobs.start_watermark_trend_job(
-        _records(spark, args), args.results, args.checkpoint, windows_of(args), args.every
+        records, args.results, args.checkpoint, windows_of(args), args.every
     )
 
 
-@command(
-    *_SUBSCRIPTION,
+@_job(
+    _TOPIC,
     *_TABLE,
     argument("--quarantine", "folder for unreadable records; default: fail on the first"),
     flag("--echo", "also print some of each batch's windows"),
     *WINDOWS,
-    *_RUN,
 )
-def sql_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def sql_trends(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Declare a topic as a SQL view, and append its closed windows to a catalog table."""
     options = {"windows": windows_of(args), **_given(args, "quarantine", "echo")}
     return sql.start_sql_trend_job(
-        _records(spark, args), args.table, args.folder, args.checkpoint, **options
+        records, args.table, args.folder, args.checkpoint, **options
     )
 
 
-@command(
-    *_SUBSCRIPTION,
+@_job(
+    _TOPIC,
     *_TABLE,
     argument("statement", f"a streaming SELECT on the view {sql.VIEW}"),
-    argument("--delay", "watermark delay", type=duration, default=DEFAULT_WINDOWS.delay),
+    _DELAY,
     flag("--keep-fatal", "leave unreadable records in the view, marked fatal, instead of failing"),
-    *_RUN,
 )
-def sql_insert(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def sql_insert(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Declare a topic as a SQL view, and append the rows of your own query to a catalog table."""
-    sql.declare_event_stream(_records(spark, args), fail_fast=not args.keep_fatal, delay=args.delay)
+    sql.declare_event_stream(records, fail_fast=not args.keep_fatal, delay=args.delay)
     target = (args.table, args.folder)
-    return sql.start_insert(spark, args.statement, *target, args.checkpoint, args.every)
+    return sql.start_insert(records.sparkSession, args.statement, *target, args.checkpoint, args.every)
 
 
-@command(_COUNTERS, _RESULTS, *WINDOWS, *_RUN)
-def counter_sums(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_COUNTERS, _RESULTS, *WINDOWS)
+def counter_sums(stream: DataFrame, args: Namespace) -> StreamingQuery:
     """Sum counter events per endpoint in sliding windows, and publish each closed window once."""
-    stream = stream_folder(spark, args.counters, SCHEMAS["counter_events"])
     windows = windows_of(args)
     return counters.start_counter_sums(stream, args.results, args.checkpoint, windows, args.every)
 
 
-@command(_COUNTERS, _OUTPUT, argument("--delay", "watermark delay", type=duration), *_RUN)
-def counter_split(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_COUNTERS, _OUTPUT, _DELAY, topic("--results", "publish the main output here instead"))
+def counter_split(stream: DataFrame, args: Namespace) -> StreamingQuery:
     """Split counter events into main, late and rejected outputs."""
-    stream = stream_folder(spark, args.counters, SCHEMAS["counter_events"])
-    return counters.start_late_split(stream, args.output, args.checkpoint, **_given(args, "delay"))
+    options = _given(args, "delay", "results")
+    return counters.start_late_split(stream, args.output, args.checkpoint, **options)
+
+
+@command(
+    *_TOPIC.arguments,
+    topic("results", "where punctual counter events go"),
+    argument("side_output", "folder for the late ones"),
+    _DELAY,
+    CHECKPOINT,
+    *ROWS_OUT,
+)
+def counters_to_totals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Route the new counter events of a raw topic by lateness, and total both outputs."""
+    outputs = (args.results, args.side_output)
+    routing = start_counter_routing(_TOPIC.open(spark, args), *outputs, args.checkpoint, args.delay)
+    routing.awaitTermination()
+    return routed_totals(spark, *outputs)
 
 
-@command(*_SUBSCRIPTION, _OUTPUT, *_RUN)
-def result_table(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_TOPIC, _OUTPUT)
+def result_table(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Keep a table of the last count that a result topic gave for each window and endpoint."""
-    records = _records(spark, args)
     return tables.start_result_upsert(records, args.output, args.checkpoint, args.every)
 
 
-@command(EVENTS, _OUTPUT, CATEGORIES, *_RUN)
-def running_insights(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_EVENTS, _OUTPUT, CATEGORIES)
+def running_insights(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Keep the insights of every endpoint current."""
     return tables.start_running_insights(
-        _events(spark, args), categories_of(spark, args), args.output, args.checkpoint, args.every
+        events, categories_of(events.sparkSession, args), args.output, args.checkpoint, args.every
     )
 
 
-@command(EVENTS, _OUTPUT, CATEGORIES, *WINDOWS, *_RUN)
-def category_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_EVENTS, _OUTPUT, CATEGORIES, *WINDOWS)
+def category_trends(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Keep sliding counts per category current, revising them when late events arrive."""
-    events, categories = _events(spark, args), categories_of(spark, args)
+    categories = categories_of(events.sparkSession, args)
     return tables.start_category_trends(
         events, categories, args.output, args.checkpoint, windows_of(args), args.every
     )
@@ -190,68 +265,64 @@ def category_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command(EVENTS, argument("views", "folder of the serving view"), EVERY)
 def speed_view(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the live half of the serving view: all that has arrived since its batch view."""
-    return ServingView(spark, args.views).start_speed_view(_events(spark, args), args.every)
+    return ServingView(spark, args.views).start_speed_view(_EVENTS.open(spark, args), args.every)
 
 
-@command(
-    EVENTS,
+@_job(
+    _EVENTS,
     _OUTPUT,
     argument("--min-errors", "least number of server errors", type=positive),
     argument("--min-percent", "least percentage of server errors", type=int),
     *WINDOWS,
-    *_RUN,
 )
-def error_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def error_alerts(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Raise an alert when a closed window shows an endpoint failing."""
-    events = _events(spark, args)
     options = {"windows": windows_of(args), **_given(args, "min_errors", "min_percent")}
     return monitoring.start_error_alerts(events, args.output, args.checkpoint, **options)
 
 
-@command(EVENTS, _OUTPUT, *WINDOWS, *_RUN)
-def audience(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_EVENTS, _OUTPUT, *WINDOWS)
+def audience(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Estimate the site's distinct clients in each closed window."""
     return monitoring.start_window_audience(
-        _events(spark, args), args.output, args.checkpoint, windows_of(args), args.every
+        events, args.output, args.checkpoint, windows_of(args), args.every
     )
 
 
-@command(EVENTS, _OUTPUT, argument("--gap", "longest pause in a visit", type=duration), *_RUN)
-def sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_EVENTS, _OUTPUT, argument("--gap", "longest pause in a visit", type=duration))
+def sessions(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Append each client's visit once it has ended."""
     options = _given(args, "gap")
-    return visits.start_sessions(_events(spark, args), args.output, args.checkpoint, **options)
+    return visits.start_sessions(events, args.output, args.checkpoint, **options)
 
 
-@command(
-    EVENTS,
+@_job(
+    _EVENTS,
     _OUTPUT,
     argument("--addition", "endpoint that adds to the basket"),
     argument("--payment", "endpoint that confirms a payment"),
     argument("--patience", "time allowed for paying", type=duration),
-    *_RUN,
 )
-def baskets(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def baskets(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Append each basket addition as paid or abandoned."""
-    events, options = _events(spark, args), _given(args, "addition", "payment", "patience")
+    options = _given(args, "addition", "payment", "patience")
     return visits.start_basket_outcomes(events, args.output, args.checkpoint, **options)
 
 
-@command(EVENTS, _OUTPUT, argument("--memory", "how long an event is known", type=duration), *_RUN)
-def deduplicate(spark: SparkSession, args: Namespace) -> StreamingQuery:
+@_job(_EVENTS, _OUTPUT, argument("--memory", "how long an event is known", type=duration))
+def deduplicate(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Pass on events without those that a shipper sent again."""
-    events, options = _events(spark, args), _given(args, "memory")
+    options = _given(args, "memory")
     return arrivals.start_deduplication(events, args.output, args.checkpoint, **options)
 
 
-@command(
-    EVENTS,
+@_job(
+    _EVENTS,
     _OUTPUT,
     argument("--limit", "requests allowed per period", type=positive),
     argument("--period", "length of the rolling period", type=duration),
-    *_RUN,
 )
-def rate_limit(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def rate_limit(events: DataFrame, args: Namespace) -> StreamingQuery:
     """Flag the requests that take their client above a rate limit."""
-    events, options = _events(spark, args), _given(args, "limit", "period")
+    options = _given(args, "limit", "period")
     return arrivals.start_rate_limit(events, args.output, args.checkpoint, **options)

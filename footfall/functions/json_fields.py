@@ -36,6 +36,12 @@ _PARSE_TAGGED = f"""from_json(
     'array<map<string, string>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 _WHOLE_OBJECT = "if(size(parsed) = 2 AND get(parsed, 1)['end'] = '0', get(parsed, 0), NULL)"
+_LAST_VALUE = (
+    "get(map_values(members), size(members) - int(array_position(reverse(map_keys(members)), key)))"
+)
+_TOKEN_TYPE = r"""CASE WHEN token IS NULL THEN 'null' WHEN token LIKE 's%' THEN 'string'
+    WHEN token IN ('true', 'false') THEN 'boolean' WHEN token RLIKE r'^-?\d++\s*\z' THEN 'integer'
+    WHEN token LIKE '[%' THEN 'array' WHEN token LIKE '{%' THEN 'object' ELSE 'number' END"""
 
 
 class Field(NamedTuple):
@@ -68,6 +74,11 @@ class JsonLayout:
         self._keys = dict(keys)
         self._tagged_keys = f"array({', '.join(repr(f's{key}') for key in keys)})"
 
+    @property
+    def keys(self) -> list[str]:
+        """The keys that the layout names."""
+        return list(self._keys)
+
     def read(self, records: DataFrame, **fields: Field) -> DataFrame:
         """Add the fields as columns to a batch or a stream of records."""
         members = ", ?+".join(
@@ -92,6 +103,21 @@ class JsonLayout:
         """Whether the object has a key that the layout does not name."""
         return Field("false", f"size(array_except(map_keys(members), {self._tagged_keys})) > 0")
 
+    def other_keys(self) -> Field:
+        """The distinct keys of the object that the layout does not name, sorted."""
+        others = f"array_except(map_keys(members), {self._tagged_keys})"
+        return Field("array()", f"array_sort(transform({others}, key -> substring(key, 2)))")
+
+    def value_types(self) -> Field:
+        """Each distinct key of the object as ``json_key``, with the ``json_type`` of its value."""
+        pair = "named_struct('json_key', {}, 'json_type', {})".format
+        usual = ", ".join(
+            pair(repr(key), "'integer'" if kind is int else "'string'")
+            for key, kind in self._keys.items()
+        )
+        other = pair("substring(key, 2)", _let("token", _LAST_VALUE, _TOKEN_TYPE))
+        return Field(f"array({usual})", f"transform(array_distinct(map_keys(members)), key -> {other})")
+
     def has_nested_value(self) -> Field:
         """Whether one of the layout's keys holds an object or an array."""
         return Field("false", "exists(tokens, token -> nvl(left(token, 1), '') IN ('{', '['))")
@@ -141,8 +167,6 @@ class JsonLayout:
 
     def _parsed(self, fields: str) -> str:
         """SQL for a struct of fields over the ``members`` of an object and its keys' ``tokens``."""
-        from_end = "int(array_position(reverse(map_keys(members)), key))"
-        last_value = f"get(map_values(members), size(members) - {from_end})"
-        tokens = f"transform({self._tagged_keys}, key -> {last_value})"
+        tokens = f"transform({self._tagged_keys}, key -> {_LAST_VALUE})"
         members = _let("parsed", _PARSE_TAGGED, _WHOLE_OBJECT)
         return _let("members", members, _let("tokens", tokens, f"named_struct({fields})"))

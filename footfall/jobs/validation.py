@@ -1,10 +1,15 @@
-"""Validating a topic by the strict rules, and keeping what they reject for inspection."""
+"""Validating a topic by the strict rules, keeping what they reject, and resending what can be mended."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
 
-from footfall.operators.decode import decode_strict
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators.decode import decode_strict, repair
+from footfall.sources import folders
+from footfall.sources.tables import TOPIC_ORDER, TOPIC_SCHEMA
+from footfall.sources.topics import FolderTopic
 
 
 def validate_records(records: DataFrame, output: str) -> DataFrame:
@@ -20,3 +25,25 @@ def validate_records(records: DataFrame, output: str) -> DataFrame:
     )
     checked.write.parquet(output, partitionBy="outcome")
     return records.sparkSession.read.schema(checked.schema).parquet(output)
+
+
+def read_quarantine(spark: SparkSession, validated: str) -> DataFrame:
+    """The raw records that :func:`validate_records` has rejected in a folder."""
+    records = spark.read.schema(f"{TOPIC_SCHEMA}, outcome string").parquet(validated)
+    return records.where("outcome = 'quarantine'").drop("outcome")
+
+
+def read_resent(spark: SparkSession, retries: FolderTopic) -> DataFrame:
+    """The records of a retry topic, with their positions in the source and their ``dropped_keys``."""
+    folders.create_folder(spark, retries.path)
+    return folders.read_folder(spark, retries.path, f"{TOPIC_SCHEMA}, dropped_keys array<string>")
+
+
+def redrive(quarantined: DataFrame, retries: FolderTopic) -> None:
+    """Repair rejected records, and publish those that the retry topic does not hold yet.
+
+    Only what the strict rules then accept is sent. The quarantine itself is left as it is.
+    """
+    spark = quarantined.sparkSession
+    unsent = quarantined.join(read_resent(spark, retries), list(TOPIC_ORDER), "left_anti")
+    retries.publish(repair(unsent), batch_id=time.time_ns())

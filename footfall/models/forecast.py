@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import named
@@ -15,16 +15,15 @@ from footfall.sources import folders
 
 log = logging.getLogger(__name__)
 
-HISTORY_DAYS = 14
-# A day with less than this share of the busiest day's requests was not really recorded.
-MIN_DAY_SHARE = 0.2
+# A day counts half as much as one that is this many days younger.
+HALF_LIFE_DAYS = 7
 # The weight of the last day, which lets a forecast follow a lasting change at once.
 RECENT_WEIGHT = 0.2
 
 
 def _hourly_counts(events: DataFrame, categories: DataFrame, day: date) -> DataFrame:
-    """Requests by category, hour and ``days_before`` the day. Older history forms one group."""
-    age = F.least(F.datediff(F.lit(day), utc_date("event_time")), F.lit(HISTORY_DAYS + 1))
+    """Requests by category, hour and ``days_before`` the day."""
+    age = F.datediff(F.lit(day), utc_date("event_time"))
     return (
         with_category(having(events, "endpoint", "event_time"), categories)
         .groupBy("category", age.alias("days_before"), utc_hour_of_day("event_time").alias("hour"))
@@ -33,38 +32,26 @@ def _hourly_counts(events: DataFrame, categories: DataFrame, day: date) -> DataF
     )
 
 
-def _recorded_days(history: DataFrame) -> list[int]:
-    recent = history.where(f"days_before <= {HISTORY_DAYS}")
-    totals = dict(recent.groupBy("days_before").sum("requests").collect())
-    enough = MIN_DAY_SHARE * max(totals.values(), default=0)
-    return sorted(age for age, requests in totals.items() if requests >= enough) or [1]
-
-
 def _fit(history: DataFrame) -> DataFrame:
-    """Each category's ``forecast`` for each hour of the day.
+    """Each category's ``forecast`` for each hour of the day, from all days that had requests.
 
-    The forecast is mostly the hour's median over the recorded days, which single bursts and
-    outages do not move. Hours without requests count as zeros.
+    It is mostly the hour's weighted median over those days. A burst or an outage moves a median by
+    one rank however large it is, and a day that only a wrong clock has made weighs next to nothing.
     """
-    days = _recorded_days(history)
-    grid = (
-        history.select("category")
-        .distinct()
-        .withColumn("days_before", F.explode(F.lit(days)))
-        .withColumn("hour", F.explode(F.expr("sequence(0, 23)")))
-    )
+    days = history.select("days_before").distinct()
+    latest = days.agg(F.min("days_before")).first()[0] or 1
+    weight = F.pow(0.5, (F.col("days_before") - latest) / HALF_LIFE_DAYS)
+    half = (days.agg(F.sum(weight)).first()[0] or 0) / 2
+
+    # Counted from the top, the days without a row for an hour need none: their count is 0.
+    busiest_first = Window.partitionBy("category", "hour").orderBy(F.desc("requests"))
+    ranked = history.withColumn("is_low", F.sum(weight).over(busiest_first) >= half)
+    hours = history.select("category").distinct().selectExpr("*", "explode(sequence(0, 23)) AS hour")
     figures = named(
-        forecast=f"{1 - RECENT_WEIGHT}D * median(requests)"
-        f" + {RECENT_WEIGHT}D * min_by(requests, days_before)",
-    )
-    filled = grid.withColumn("requests", F.lit(0)).unionByName(history)
-    return (
-        filled.where(F.col("days_before").isin(days))
-        .groupBy("category", "days_before", "hour")
-        .agg(*named(requests="sum(requests)"))
-        .groupBy("category", "hour")
-        .agg(*figures)
+        forecast=f"{1 - RECENT_WEIGHT}D * max(if(is_low, requests, 0))"
+        f" + {RECENT_WEIGHT}D * max(if(days_before = {latest}, requests, 0))",
     )
+    return ranked.unionByName(hours, allowMissingColumns=True).groupBy("category", "hour").agg(*figures)
 
 
 def forecast_day(events: DataFrame, categories: DataFrame, day: date, folder: str) -> DataFrame:

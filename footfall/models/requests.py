@@ -1,20 +1,17 @@
 """What to expect of a request: its risk of a server error, and its latency.
 
-Both are ridge-penalised generalised linear models over the traits of a request. Requests with the
-same traits are merged into one weighted row first, so fitting never passes over the events again.
+Both models add up effects of a request's traits, from the broadest trait to the finest. Each effect
+explains what the ones before it left over, and is shrunken toward none by how little evidence it
+has. The effects are tables that are joined to requests, so every endpoint can have its own.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +24,6 @@ from footfall.sources import folders
 
 log = logging.getLogger(__name__)
 
-# Only the most frequent traits get a coefficient, which bounds the size of a model. A rare
-# endpoint is still described by its route and category.
-MAX_TRAITS = 500
-
 _MEAN = "sum(label * weight) / sum(weight)"
 
 
@@ -38,60 +31,59 @@ _MEAN = "sum(label * weight) / sum(weight)"
 class Target:
     """Something to learn about requests. The texts are SQL."""
 
-    # Which events have the outcome, and its value on the model's scale.
+    # Which events have the outcome, and its value.
     known: str
     label: str
-    # The regression for a penalty per request and a mean label.
-    regression: Callable[[float, float], Estimator]
+    # A typical label, and the sum of effects that predicts it. Fitting starts from there.
+    prior: float
+    start: float
+    # The prediction for a ``total`` of effects.
+    prediction: str
+    # The aggregate over training cells, with their ``total`` so far, that gives a further effect.
+    effect: str
     # The error of a prediction, to be formatted with the name of its column.
     error: str
     traits: tuple[str, ...]
-    # The strength of the ridge penalty: rare traits stay close to having no effect.
-    penalty: float
-    # A typical label. It counts as one request, so there is a fit even for one-sided data.
-    prior: float
-
-
-def _logistic(penalty: float, mean: float) -> Estimator:
-    # This solver sets the penalty against working weights, which are scaled by the variance.
-    scaled = penalty / (mean * (1 - mean))
-    return GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=scaled, tol=1e-4
-    )
-
-
-def _linear(penalty: float, _mean: float) -> Estimator:
-    # Standardising would lift the penalty from exactly the rare traits that need it.
-    return LinearRegression(
-        solver="normal", weightCol="weight", regParam=penalty, standardization=False
-    )
 
 
+# An effect is the log ratio of observed to expected errors, with some imagined ones added to both.
 # The hour is no trait of errors: it would memorise when past incidents happened.
 SERVER_ERRORS = Target(
     known="status_code IS NOT NULL",
     label=f"double({SERVER_ERROR})",
-    regression=_logistic,
-    error="pow({} - label, 2)",
-    traits=("category", "route", "endpoint", "http_method"),
-    penalty=4.0,
     prior=0.05,
+    start=math.log(0.05),
+    prediction="least(exp(total), 1)",
+    effect="ln((sum(label * weight) + 8) / (sum(exp(total) * weight) + 8))",
+    error="pow({} - label, 2)",
+    traits=("site", "category", "route", "endpoint", "http_method"),
 )
+# An effect is the mean residual, with some imagined requests that have none.
 LOG_LATENCY = Target(
     known="latency_ms > 0",
     label="ln(latency_ms)",
-    regression=_linear,
-    error="abs({} - label)",
-    traits=("category", "route", "endpoint", "http_method", "hour"),
-    penalty=4.0,
     prior=math.log(100),
+    start=math.log(100),
+    prediction="total",
+    effect="sum((label - total) * weight) / (sum(weight) + 8)",
+    error="abs({} - label)",
+    traits=("site", "category", "route", "endpoint", "http_method", "hour"),
 )
 
 
 def _with_traits(requests: DataFrame, categories: DataFrame, target: Target) -> DataFrame:
-    traits = ", ".join(f"concat_ws('=', '{name}', {name})" for name in target.traits)
-    routed = with_category(requests, categories).withColumn("route", route_template("endpoint"))
-    return routed.selectExpr("*", f"array({traits}) AS traits")
+    traits = {"route": route_template("endpoint"), "total": F.lit(target.start)}
+    return with_category(requests, categories).withColumns(traits)
+
+
+def _add_effect(rows: DataFrame, trait: str, model: str) -> DataFrame:
+    """Add the saved effect of a trait to ``total``. A value that training never saw has none."""
+    effects = rows.sparkSession.read.parquet(f"{model}/{trait}")
+    if trait == "site":
+        joined = rows.withColumn("effect", F.lit(effects.first().effect))
+    else:
+        joined = join_lookup(rows, effects, [trait], "left")
+    return joined.withColumn("total", F.expr("total + coalesce(effect, 0)")).drop("effect")
 
 
 def labelled(events: DataFrame, target: Target) -> DataFrame:
@@ -107,32 +99,24 @@ def training_cells(training: DataFrame, categories: DataFrame, target: Target) -
     cells = training.groupBy("endpoint", "http_method", *hour).agg(
         *named(label="avg(label)", weight="double(count(*))")
     )
-    described = _with_traits(cells, categories, target)
-    return folders.materialize(described.select("category", "traits", "label", "weight"), "cells")
-
-
-def fit(cells: DataFrame, target: Target) -> PipelineModel:
-    """Fit a model to training cells. The optimum is unique, so their order does not matter."""
-    prior = cells.sparkSession.sql(f"SELECT array('prior'), {target.prior}D, 1D")
-    rows = cells.select("traits", "label", "weight").union(prior)
-    uses = rows.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").sum("weight")
-    frequent = uses.orderBy(F.desc("sum(weight)"), "trait").limit(MAX_TRAITS).collect()
-    vocabulary = [row.trait for row in frequent]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-    # Cells that differ only in traits without a coefficient are one to the solver.
-    alike = encoder.transform(rows).groupBy("features")
-    points = folders.materialize(alike.agg(*named(label=_MEAN, weight="sum(weight)")), "points")
-    mean, requests = points.selectExpr(_MEAN, "sum(weight)").first()
-    regression = target.regression(target.penalty / requests, mean)
-    return PipelineModel([encoder, regression.fit(points)])
+    return folders.materialize(_with_traits(cells, categories, target), "cells")
+
+
+def fit(cells: DataFrame, target: Target, model: str) -> None:
+    """Fit the effects of each trait to the training cells, and save them below the folder ``model``."""
+    for trait in target.traits:
+        groups = cells.groupBy() if trait == "site" else cells.groupBy(trait)
+        groups.agg(*named(effect=target.effect)).write.parquet(f"{model}/{trait}")
+        cells = _add_effect(cells, trait, model)
 
 
 def predict(requests: DataFrame, categories: DataFrame, target: Target, folder: str) -> DataFrame:
     """Add ``category`` and the ``prediction`` of the model that is saved in a folder."""
     hourly = requests.withColumn("hour", utc_hour_of_day("event_time"))
-    model = PipelineModel.load(f"{folder}/model")
-    scored = model.transform(_with_traits(hourly, categories, target))
-    return scored.select(*requests.columns, "category", "prediction")
+    scored = _with_traits(hourly, categories, target)
+    for trait in target.traits:
+        scored = _add_effect(scored, trait, f"{folder}/model")
+    return scored.selectExpr(*requests.columns, "category", f"{target.prediction} AS prediction")
 
 
 def _compare(scores: DataFrame, cells: DataFrame, target: Target) -> dict[str, float | None]:
@@ -158,7 +142,7 @@ def train_and_score(
     requests = labelled(events, target)
     is_earlier = F.col("event_time") < instant(cutoff)
     cells = training_cells(requests.where(is_earlier), categories, target)
-    fit(cells, target).save(f"{folder}/model")
+    fit(cells, target, f"{folder}/model")
 
     predicted = predict(requests.where(~is_earlier), categories, target, folder)
     predicted.write.parquet(f"{folder}/scores")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import named
-from footfall.functions.times import minute_label
+from footfall.functions.times import HOUR, micros, minute_label, parse_iso_sql, slot_start
 from footfall.operators.decode import decode_results
 from footfall.operators.events import having
 from footfall.operators.ranking import with_place
+from footfall.operators.windows import DEFAULT_WINDOWS
 from footfall.sources.folders import materialize
 from footfall.sources.tables import TOPIC_ORDER
 
@@ -82,3 +85,27 @@ def history_ranking(records: DataFrame) -> DataFrame:
     usable = having(decode_results(records), "endpoint", "window_end", "cnt")
     totals = materialize(usable.groupBy("endpoint").agg(*figures), "result-totals")
     return with_place(totals, "total")
+
+
+def hourly_history(
+    saved: DataFrame, records: DataFrame, size: timedelta = DEFAULT_WINDOWS.size
+) -> DataFrame:
+    """The requests per endpoint and hour that parsed CSV lines and a result topic account for.
+
+    Only windows that start at a multiple of their ``size`` are used, since those never overlap.
+    The last result for a window counts, and the topic comes after the files.
+    """
+    bounds = {name: parse_iso_sql(name) for name in ("window_start", "window_end")}
+    from_files = saved.select(*named(**bounds), "endpoint", "cnt", "csv_file", "line_no")
+    start, length = "unix_micros(window_start)", micros(size)
+    # A line of a file has no time of arrival, which puts it first.
+    last_count = f"max_by(cnt, struct({', '.join(TOPIC_ORDER)}, csv_file, line_no))"
+    return (
+        from_files.unionByName(decode_results(records), allowMissingColumns=True)
+        .where("endpoint <> '' AND cnt IS NOT NULL")
+        .where(f"{start} % {length} = 0 AND unix_micros(window_end) = {start} + {length}")
+        .groupBy("endpoint", "window_start")
+        .agg(*named(cnt=last_count))
+        .groupBy("endpoint", slot_start("window_start", HOUR).alias("hour_start"))
+        .agg(*named(windows="int(count(*))", requests="sum(cnt)"))
+    )

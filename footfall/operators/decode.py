@@ -189,3 +189,28 @@ def late_event_payload() -> Column:
         " latency_ms AS tempo_resposta_ms, client_ip AS ip_origem)"
     )
     return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def counter_payload() -> Column:
+    """The JSON of a counter event, which :func:`decode_counters` reads back."""
+    record = F.expr("struct(endpoint, event_ms AS timestamp, hit_count AS count)")
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def repair(rejected: DataFrame) -> DataFrame:
+    """The records that the strict rules accept once unknown keys are gone and times end in ``Z``.
+
+    ``payload`` is the repaired JSON, and ``dropped_keys`` lists what was removed from it.
+    """
+    listed = ACCESS.read(rejected, dropped_keys=ACCESS.other_keys())
+    record = F.expr(
+        "struct(event_time AS timestamp, http_method AS metodo, endpoint, lenient_status AS status,"
+        " lenient_latency AS tempo_resposta_ms, client_ip AS ip_origem)"
+    )
+    formats = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    rewritten = (
+        inspect_access_records(listed)
+        .where(f"is_object AND NOT nested_value AND NOT {_BAD_NUMBER}")
+        .withColumn("payload", F.to_json(record, formats).cast("binary"))
+    )
+    return valid_events(rewritten.select(*listed.columns)).select(*listed.columns)

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import named
 from footfall.operators.joins import join_lookup
 from footfall.session import moved_to, shuffle_partitions, variant_of
 from footfall.sources.folders import Iterations, materialize
@@ -39,12 +40,14 @@ def _hubs(edges: DataFrame, edge_count: int, partitions: int) -> list:
     return [row.src for row in edges.groupBy("src").count().where(f"count > {many}").collect()]
 
 
-def iterate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) -> DataFrame:
+def iterate(
+    values: DataFrame, edges: DataFrame, aggregate: str, steps: int, **others: str
+) -> DataFrame:
     """Propagate a table of ``node`` and ``value`` along stored edges for a number of steps.
 
     ``aggregate`` is SQL over a node's incoming edges and the ``value`` at their sources. A node
     that nothing reaches in a step has no row after it. The edges are shuffled once and then stay
-    where they are, so a step moves only values.
+    where they are, so a step moves only values. ``others`` are the aggregates of further columns.
     """
     spark, edge_count = edges.sparkSession, edges.count()
     partitions = min(shuffle_partitions(edges), 2 + edge_count // MIN_PARTITION_EDGES)
@@ -57,15 +60,15 @@ def iterate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) ->
     session = variant_of(spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
     placed = moved_to(session, edges.withColumn("_share", own_share) if hubs else edges)
     placed = placed.repartition(partitions, *key).persist()
-    target, arriving = F.col("dst").alias("src"), F.expr(f"{aggregate} AS value")
+    target, arriving = F.col("dst").alias("src"), named(value=aggregate, **others)
 
     def step(sources: DataFrame) -> DataFrame:
         if hubs:
             sources = sources.withColumn("_share", all_shares)
-        return placed.join(sources.hint("shuffle_hash"), key).groupBy(target).agg(arriving)
+        return placed.join(sources.hint("shuffle_hash"), key).groupBy(target).agg(*arriving)
 
     iterations = Iterations(spark, "values")
-    values = moved_to(session, values.selectExpr("node AS src", "value"))
+    values = moved_to(session, values.selectExpr("node AS src", "value", *others))
     try:
         for done in range(1, steps + 1):
             values = step(values)
@@ -73,7 +76,7 @@ def iterate(values: DataFrame, edges: DataFrame, aggregate: str, steps: int) ->
                 values = iterations.store(values)
     finally:
         placed.unpersist()
-    return moved_to(spark, values).toDF("node", "value")
+    return moved_to(spark, values).toDF("node", "value", *others)
 
 
 def pagerank(
@@ -81,26 +84,39 @@ def pagerank(
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``. The ``weight`` of a node's edges must sum to 1.
 
-    Solves ``value = 1 + damping * incoming value`` and scales the solution to sum to 1. That equals
+    Solves ``rank = 1 + damping * incoming rank`` and scales the solution to sum to 1. That equals
     jumping uniformly from nodes without edges, and needs no total over all nodes in each step.
-    Every step shrinks the summed error by the damping factor, which fixes the number of steps.
+
+    Each node holds a residual, which a step adds to its rank and passes on. No rank is off by a
+    larger share than the largest residual, so the steps end once that is within the tolerance; at
+    the latest when damping alone has shrunk the summed error to it. A node that no residual reaches
+    any more is settled, and takes no part in later stretches of steps.
     """
     # The steps are many, so they run on numbers instead of names.
     ids = materialize(nodes.selectExpr("node", "monotonically_increasing_id() AS id"), "node-ids")
     for end in ("src", "dst"):
         named_by_id = join_lookup(edges, ids.toDF(end, "id"), [end])
         edges = named_by_id.drop(end).withColumnRenamed("id", end)
-    # A weightless edge to itself keeps a node that nothing else reaches.
+    # A weightless edge to itself lets a node keep its rank.
     edges = edges.unionByName(ids.selectExpr("id AS src", "id AS dst", "0D AS weight"))
-    values = iterate(
-        ids.selectExpr("id AS node", "1D AS value"),
-        materialize(edges, "edges"),
-        f"1 + {damping}D * sum(weight * value)",
-        steps=math.ceil(math.log(tolerance) / math.log(damping)),
-    )
-    total = values.agg(F.sum("value")).first()[0]
-    scores = values.toDF("id", "value").withColumn("score", F.col("value") / F.lit(total))
-    return ids.join(scores, "id").select("node", "score")
+    active = ids.selectExpr("id AS node", "1D AS value", "0D AS rank")
+    passed_on = f"{damping}D * sum(weight * value)"
+    kept = "max(if(src = dst, rank + value, 0))"
+
+    settled, residual, done = [], 1.0, 0
+    enough = math.ceil(math.log(tolerance) / math.log(damping))
+    while residual > tolerance and done < enough:
+        if done:
+            edges = join_lookup(edges, active.selectExpr("node AS src"), ["src"], "left_semi")
+        edges, steps = materialize(edges, "edges"), min(max(done, STEPS_PER_QUERY), enough - done)
+        reached = iterate(active, edges, passed_on, steps, rank=kept)
+        settled.append(reached.where("value = 0"))
+        active, done = reached.where("value > 0"), done + steps
+        residual = reached.agg(F.max("value")).first()[0] or 0
+
+    ranks = reduce(DataFrame.union, settled, active).selectExpr("node AS id", "rank + value AS rank")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ids.join(ranks, "id").select("node", (F.col("rank") / F.lit(total)).alias("score"))
 
 
 def distances(sources: DataFrame, edges: DataFrame) -> DataFrame:

@@ -18,54 +18,121 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import Measure, named
-from footfall.functions.times import millis
+from footfall.functions.times import millis, utc_date
 from footfall.operators.events import having
+from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import SlicedOrder
-from footfall.operators.positions import MAX_MARKS, as_integers, label_by_marks
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows, expand_spans
+from footfall.sources.folders import Store, materialize
 from footfall.sources.tables import ARRIVAL_ORDER
 
 EVENT_MS = "unix_millis(event_time) AS event_ms"
 CANDIDATE_DELAYS_S = (0, 10, 30, 60, 300, 1800)
 
+# A window clock is looked up while events and arrivals each span at most this many slides, and at
+# most this many windows close within one slide of arrival time. Otherwise the events are sorted.
+MAX_SLIDES = 65_536
+MAX_CLOSINGS_AT_ONCE = 128
+
 
 def with_clock(
-    events: DataFrame, arrival: Sequence[str], time: str, row_count: int | None = None
+    events: DataFrame,
+    arrival: Sequence[str],
+    time: str,
+    row_count: int | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Add ``clock``, the greatest ``time`` among earlier arrivals, and the weight ``copies``."""
-    order = SlicedOrder.of(events, [], arrival, row_count)
+    order = SlicedOrder.of(events, [], arrival, row_count, store)
     return order.preceding(order.fold_copies(events), "max", time, "clock")
 
 
-def with_window_clock(
-    events: DataFrame, arrival: Sequence[str], time: str, windows: SlidingWindows
+def with_interleaved_clock(
+    events: DataFrame, row_count: int | None = None, store: Store = materialize
 ) -> DataFrame:
-    """As :func:`with_clock`, with a clock that moves only when it closes a window.
+    """As :func:`with_clock` for shipped log lines, whose files are played side by side.
 
-    That happens at most once per slide of event time, however heavy the traffic. So the few
-    arrivals that do it are found first, and each event then looks up the last one before it,
-    without being shuffled or sorted. Events that spread over too many slides get the exact clock.
+    Files that were rotated on the same UTC date are merged by the greatest ``event_ms`` that each
+    has reached. No file then gets ahead of another, so the clock that a line meets is that of its
+    own file or of an earlier date, and the files need not be merged to find it.
+    """
+    dated = events.withColumn("_date", utc_date("arrived_at"))
+    in_file = SlicedOrder.of(dated, ["_date", "topic_partition"], ["topic_offset"], row_count, store)
+    before = "max(newest) OVER (ORDER BY _date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    dates = dated.groupBy("_date").agg(F.max("event_ms").alias("newest"))
+    return join_lookup(
+        in_file.preceding(dated, "max", "event_ms", "_own"),
+        store(dates.selectExpr("_date", f"{before} AS _earlier")),
+        ["_date"],
+    ).selectExpr(*events.columns, "1L AS copies", "greatest(_own, _earlier) AS clock")
+
+
+class WindowClock:
+    """An event clock that moves only when it closes a window.
+
+    That happens at most once per slide of event time, however heavy the traffic. One pass finds the
+    few arrivals that do it, along with the ``row_count`` and the ``newest`` time. Each event then
+    joins the last such arrival before it, and is neither shuffled nor sorted.
     """
-    position = as_integers(events, arrival)
-    earliest_per_slide = (
-        events.where(f"{time} IS NOT NULL")
-        .groupBy(F.expr(windows.first_open_end(time)))
-        .agg(*named(earliest=f"min(array({', '.join(position)}, {time}))"))
-        .select("earliest")
-        .orderBy("earliest")
-        .limit(MAX_MARKS + 1)
-        .collect()
-    )
-    if len(earliest_per_slide) > MAX_MARKS:
-        return with_clock(events, arrival, time)
 
-    marks, clocks = [], []
-    for ((*mark, event_time),) in earliest_per_slide:
-        if not clocks or event_time > clocks[-1]:
-            marks.append(tuple(mark))
-            clocks.append(event_time)
-    # An event at a mark meets its own time, which has closed none of its own windows.
-    return label_by_marks(events, position, marks, "clock", clocks).selectExpr("*", "1L AS copies")
+    def __init__(
+        self,
+        events: DataFrame,
+        arrival: Sequence[str],
+        time: str,
+        windows: SlidingWindows,
+        keep: Store = materialize,
+    ) -> None:
+        self._events, self._arrival, self._time, self._windows = events, arrival, time, windows
+        self._position = f"struct({', '.join(arrival)}, {time} AS time)"
+        per_slide = named(
+            since=f"min({self._position})",
+            events="count(*)",
+            newest=f"max({time})",
+            last_cell=f"max({self._cell(self._position)})",
+        )
+        self._slides = keep(
+            events.groupBy(*named(slide=windows.first_open_end(time)))
+            .agg(*per_slide)
+            .orderBy("since")
+            .limit(MAX_SLIDES + 1)
+            .selectExpr("*", "since.time = max(since.time) OVER (ORDER BY since) AS closes")
+        )
+        cell = self._cell("since")
+        crowding = self._slides.selectExpr("*", f"count_if(closes) OVER (PARTITION BY {cell}) AS n")
+        slides, at_once, cells, self._last_cell, self.row_count, self.newest = crowding.selectExpr(
+            "count(*)",
+            "nvl(max(n), 0)",
+            f"nvl(max(last_cell) - min({cell}), 0)",
+            "nvl(max(last_cell), 0)",
+            "nvl(sum(events), 0)",
+            "max(newest)",
+        ).first()
+        self._is_compact = max(slides, cells) <= MAX_SLIDES and at_once <= MAX_CLOSINGS_AT_ONCE
+        if slides > MAX_SLIDES:
+            self.row_count, self.newest = events.selectExpr("count(*)", f"max({time})").first()
+
+    def stamped(self, store: Store = materialize) -> DataFrame:
+        """The events with ``clock`` and ``copies``, as from :func:`with_clock`."""
+        if not self._is_compact:
+            return with_clock(self._events, self._arrival, self._time, self.row_count, store)
+        cells = f"sequence({self._cell('_since')}, nvl({self._cell('_until')}, {self._last_cell}L))"
+        reigns = (
+            self._slides.where("closes")
+            .selectExpr("since AS _since", "lead(since) OVER (ORDER BY since) AS _until")
+            .selectExpr("*", f"explode({cells}) AS _cell")
+        )
+        # An event that moves the clock meets its own time, which has closed none of its windows.
+        within = F.expr(
+            f"{self._cell(self._position)} = _cell AND {self._position} >= _since"
+            f" AND (_until IS NULL OR {self._position} < _until)"
+        )
+        joined = self._events.join(reigns, within, "left")
+        return joined.selectExpr(*self._events.columns, "1L AS copies", "_since.time AS clock")
+
+    def _cell(self, position: str) -> str:
+        """SQL for the slide of arrival time in which a position lies."""
+        return f"(unix_millis({position}.{self._arrival[0]}) div {millis(self._windows.slide)})"
 
 
 def late_by_watermark(delay: timedelta) -> str:
@@ -132,7 +199,8 @@ def undercounted_windows(events: DataFrame, windows: SlidingWindows = DEFAULT_WI
         " AS (first_end, last_end, streamed_cnt, missed)"
     )
     spans = (
-        with_window_clock(_timed(events, "endpoint"), ARRIVAL_ORDER, "event_ms", windows)
+        WindowClock(_timed(events, "endpoint"), ARRIVAL_ORDER, "event_ms", windows)
+        .stamped()
         .groupBy("endpoint", *ends)
         .agg(F.sum("copies").alias("events"))
         .selectExpr("endpoint", counted_and_missed)

@@ -1,15 +1,14 @@
 """Window functions over groups of any size.
 
 ``Window.partitionBy(group)`` sends a whole group to one task, which fails for a gateway that
-sends a third of all requests, or for a watermark that runs over the whole log. Here large groups
-are cut into slices of their order, at points found in a sample. The window runs within each
-slice, and one summary row per slice carries the result across the cuts. The sample decides only
-how work is spread: any cuts give the same result, and without large groups there are none.
+sends a third of all requests, or for a watermark that runs over the whole log. If a sample shows
+such a group, Spark's range partitioning cuts the rows into slices of their order, which are stored.
+The window runs within each slice, and one summary row per slice carries the result across the cuts.
+The sample decides only how work is spread: any cuts give the same result.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -18,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import named
-from footfall.operators.positions import MAX_MARKS, Position, as_integers, label_by_marks
+from footfall.operators.joins import join_lookup
 from footfall.session import shuffle_partitions
+from footfall.sources.folders import Store, materialize
 
-# A group is cut if it would fill half a shuffle partition and has more rows than this.
-MAX_SMALL_GROUP = 65_000
+# A group is large if it would fill half a shuffle partition and has more rows than this.
+MAX_SMALL_GROUP = 500_000
 SAMPLES_PER_PARTITION = 64
 # Fewer samples than this say too little about the size of a group.
 MIN_SAMPLES = 8
@@ -33,15 +33,18 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _OF_TWO = {"max": "greatest", "min": "least"}
 
 
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})" if columns else "0L"
+
+
 @dataclass(frozen=True)
 class SlicedOrder:
-    """An ascending order within groups, with the points at which large groups are cut."""
+    """An ascending order within groups, and how the work on it must be spread."""
 
     group: tuple[str, ...]
     order: tuple[str, ...]
-    # SQL for a row's position: the hash of its group, then its order columns.
-    position: tuple[str, ...]
-    cuts: tuple[Position, ...] = ()
+    store: Store
+    has_large_group: bool = False
     # Whether as many rows as make a large group share one position, where no cut can part them.
     crowded: bool = False
 
@@ -52,26 +55,27 @@ class SlicedOrder:
         group: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        store: Store = materialize,
     ) -> SlicedOrder:
-        """Find cuts by sampling rows. Order columns are integers or timestamps, never null.
+        """Look for large groups in a sample of the rows. Order columns are never null.
 
-        The cuts also suit any aggregate of these rows that keeps the group and order columns,
+        The answer also suits any aggregate of these rows that keeps the group and order columns,
         so sample before a shuffle rather than after it. A rough ``row_count`` saves a pass.
         """
-        position = (f"xxhash64({', '.join(group)})" if group else "0L", *as_integers(rows, order))
         if row_count is None:
             row_count = rows.count()
         if row_count <= MAX_SMALL_GROUP:
-            return cls(tuple(group), tuple(order), position)
+            return cls(tuple(group), tuple(order), store)
 
         partitions = shuffle_partitions(rows)
-        fraction = min(SAMPLES_PER_PARTITION * partitions, MAX_MARKS, row_count) / row_count
-        sample = Counter(map(tuple, rows.sample(fraction, seed=1).selectExpr(*position).collect()))
+        fraction = min(SAMPLES_PER_PARTITION * partitions / row_count, 1.0)
+        hashes = named(of_group=_hash_of(group), of_position=_hash_of(order))
+        sample = rows.sample(fraction, seed=1).select(*hashes).repartition(1)
+        by_group = sample.groupBy("of_group", "of_position").count().groupBy("of_group")
+        sizes = by_group.agg(*named(members="sum(count)", copies="max(count)"))
+        members, copies = sizes.selectExpr("nvl(max(members), 0)", "nvl(max(copies), 0)").first()
         large = max(fraction * max(MAX_SMALL_GROUP, row_count / partitions / 2), MIN_SAMPLES)
-        group_sizes = Counter(point[0] for point in sample.elements())
-        cuts = sorted(point for point in sample if group_sizes[point[0]] > large)
-        crowded = max(sample.values(), default=0) > large
-        return cls(tuple(group), tuple(order), position, tuple(cuts), crowded)
+        return cls(tuple(group), tuple(order), store, members > large, copies > large)
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``, the number of equal rows that a row stands for.
@@ -132,38 +136,30 @@ class SlicedOrder:
     @property
     def _inside(self) -> str:
         # The leading integer settles most comparisons of the sort without a look at the rows.
-        return f"PARTITION BY {', '.join(('_part', *self.group))} ORDER BY {', '.join(self.order)}"
+        keys = ("_hash", "_slice", *self.group)
+        return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self.order)}"
 
     @property
     def _across(self) -> str:
-        return f"PARTITION BY {', '.join(('_part ^ _slice', *self.group))} ORDER BY _slice"
+        return f"PARTITION BY {', '.join(('_hash', *self.group))} ORDER BY _slice"
 
     def _scan(
         self, rows: DataFrame, local: dict[str, str], summary: str, carried: dict[str, str]
     ) -> DataFrame:
         """Add ``local`` windows over each slice, and ``carried`` windows over slice summaries."""
-        group_hash = self.position[0]
-        if not self.cuts:
-            whole = rows.selectExpr("*", f"{group_hash} AS _part")
+        hashed = rows.selectExpr("*", f"{_hash_of(self.group)} AS _hash")
+        if not self.has_large_group:
+            whole = hashed.selectExpr("*", "0 AS _slice")
             return whole.select("*", *named(**local, **dict.fromkeys(carried, "NULL")))
 
-        # Without groups the hash is the same for all rows, and would only slow the search.
-        varying = slice(0 if self.group else 1, None)
-        cuts = [cut[varying] for cut in self.cuts]
-        sliced = label_by_marks(rows, self.position[varying], cuts, "_slice")
-        # One integer for group and slice together, from which ``^ _slice`` restores the hash.
-        sliced = sliced.selectExpr("*", f"{group_hash} ^ _slice AS _part")
-        cut_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self.cuts}))
-        key = f"struct({', '.join(('_part', *self.group))})"
-        # There are at most two summaries for each cut.
+        ranged = hashed.repartitionByRange(shuffle_partitions(rows), "_hash", *self.order)
+        sliced = self.store(ranged.withColumn("_slice", F.spark_partition_id()))
+        # Only a group that a cut runs through needs summaries, so there are at most two per cut.
+        key = ["_hash", "_slice", *self.group]
         summaries = (
-            sliced.where(f"{group_hash} IN ({cut_groups})")
-            .groupBy("_part", "_slice", *self.group)
+            sliced.groupBy(*key)
             .agg(*named(_summary=summary))
-            .select(*named(_key=key, **carried))
-        )
-        return (
-            sliced.select("*", *named(**local))
-            .selectExpr("*", f"if((_part ^ _slice) IN ({cut_groups}), {key}, NULL) AS _key")
-            .join(F.broadcast(summaries), "_key", "left")
+            .select(*key, *named(_slices=f"count(*) OVER ({self._across} {_WHOLE})", **carried))
+            .where("_slices > 1")
         )
+        return join_lookup(sliced.select("*", *named(**local)), self.store(summaries), key, "left")

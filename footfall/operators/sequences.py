@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from footfall.operators.ordering import SlicedOrder
+from footfall.sources.folders import Store, materialize
 
 
 def with_next_answer(
-    rows: DataFrame, group: Sequence[str], details: Sequence[str] = ()
+    rows: DataFrame, group: Sequence[str], details: Sequence[str] = (), store: Store = materialize
 ) -> DataFrame:
     """Give each question the first ``answer`` of its group that is timed strictly later, or null.
 
@@ -20,13 +21,15 @@ def with_next_answer(
     """
     # Read backwards in time. At equal times questions come first, and so see no answer of then.
     backwards = rows.selectExpr("*", "-unix_micros(event_time) AS _ago_us")
-    order = SlicedOrder.of(backwards, group, ["_ago_us", "is_answer", "record_id"])
+    order = SlicedOrder.of(backwards, group, ["_ago_us", "is_answer", "record_id"], store=store)
     answer = f"if(is_answer, struct({', '.join(('event_time', 'record_id', *details))}), NULL)"
     matched = order.preceding(order.fold_copies(backwards), "min", answer, "answer", "record_id")
     return matched.where("NOT is_answer").select(*rows.columns, "answer").drop("is_answer")
 
 
-def count_open_intervals(intervals: DataFrame, group: Sequence[str], into: str) -> DataFrame:
+def count_open_intervals(
+    intervals: DataFrame, group: Sequence[str], into: str, store: Store = materialize
+) -> DataFrame:
     """For each interval, count those of its group that are open when it starts, itself included.
 
     Takes ``record_id``, ``start_us``, ``end_us`` (exclusive) and the group columns; copies count
@@ -39,6 +42,6 @@ def count_open_intervals(intervals: DataFrame, group: Sequence[str], into: str)
         at_us = "if(change = 1, start_us, end_us) AS at_us"
         return both.selectExpr(*group, "record_id", "change", at_us)
 
-    order = SlicedOrder.of(steps(intervals), group, ["at_us", "change", "record_id"])
+    order = SlicedOrder.of(steps(intervals), group, ["at_us", "change", "record_id"], store=store)
     counted = order.running_sum(steps(intervals.distinct()), "change", into)
     return counted.where("change = 1").selectExpr(*group, "record_id", "at_us AS start_us", into)

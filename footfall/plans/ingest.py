@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.jobs.validation import validate_records
+from footfall.jobs.validation import read_quarantine, read_resent, redrive, validate_records
 from footfall.operators import decode
 from footfall.plans import plain_sql as sql
 from footfall.sinks import archive
-from footfall.sources.folders import scratch_folder
-from footfall.sources.tables import EVENT_FIELDS, read_payloads, read_table
+from footfall.sources.folders import read_folder, scratch_folder
+from footfall.sources.tables import EVENT_FIELDS, TOPIC_SCHEMA, read_payloads, read_table, stream_table
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import shipping
 from footfall.streaming.replay import replay
 
 SUBSCRIBED_AT = datetime(2024, 2, 28, tzinfo=timezone.utc)
+BATCH_LIMIT = 10_000
 
 _POSITION = ("topic_partition", "topic_offset")
 _CUT_TIME = f"make_timestamp({sql.epoch_millis('event_time')} * 1000)"
@@ -31,7 +33,6 @@ def ship_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "app_log_lines"),
         f"{work}/logs",
         lambda lines: shipping.start_shipper(lines, topic, f"{work}/checkpoint"),
-        arrival="closed_at",
     )
     return shipping.read_shipped_lines(spark, topic)
 
@@ -43,12 +44,14 @@ def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer gets that subscribes to the event topic at its then latest offsets."""
     work = scratch_folder(spark, "start-at-latest")
     stored = read_table(spark, data_dir, "event_topic")
+    subscribed = partial(
+        shipping.from_latest, stored=stored, checkpoint=f"{work}/checkpoint", as_of=SUBSCRIBED_AT
+    )
 
     def consume(stream: DataFrame) -> StreamingQuery:
-        unseen = shipping.from_latest(stream, stored, f"{work}/checkpoint", as_of=SUBSCRIBED_AT)
-        return shipping.start_copy(unseen, f"{work}/consumed", f"{work}/checkpoint")
+        return shipping.start_copy(subscribed(stream), f"{work}/consumed", f"{work}/checkpoint")
 
-    replay(stored, f"{work}/topic", consume)
+    replay(subscribed(stored), f"{work}/topic", consume)
     consumed = FolderTopic(f"{work}/consumed").read(spark)
     return consumed.selectExpr(*_POSITION, "bigint(octet_length(payload)) AS payload_bytes")
 
@@ -61,6 +64,16 @@ QUALIFY coalesce(topic_offset > max(topic_offset)
 """
 
 
+def stream_bounded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the event topic as a backlog in bounded batches, and show which took each record."""
+    work = scratch_folder(spark, "bounded-intake")
+    records, output = stream_table(spark, data_dir, "event_topic"), f"{work}/output"
+    shipping.start_bounded_copy(records, output, f"{work}/checkpoint", BATCH_LIMIT).awaitTermination()
+    return read_folder(spark, output, f"{TOPIC_SCHEMA}, batch_no bigint").selectExpr(
+        *_POSITION, "arrived_at", "bigint(octet_length(payload)) AS payload_bytes", "batch_no"
+    )
+
+
 def raw_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the event topic by date, refresh its last date, and list what the archive holds."""
     folder = scratch_folder(spark, "archive")
@@ -110,6 +123,29 @@ SELECT topic_partition, topic_offset, reason FROM records WHERE reason IS NOT NU
 """
 
 
+def rejected_events_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resend the quarantined events whose only faults are unknown keys or a time without ``Z``."""
+    work = scratch_folder(spark, "redrive")
+    retries = FolderTopic(f"{work}/retries")
+    validate_records(read_payloads(spark, data_dir, "event_topic"), f"{work}/validated")
+    redrive(read_quarantine(spark, f"{work}/validated"), retries)
+    resent = decode.decode_strict(read_resent(spark, retries))
+    return resent.select(*_POSITION, "dropped_keys", *EVENT_FIELDS)
+
+
+REJECTED_EVENTS_REDRIVE_SQL = f"""
+WITH {sql.access_records()}
+SELECT topic_partition, topic_offset,
+       list_sort(list_distinct([key FOR key IN json_keys(doc)
+                                IF key NOT IN {tuple(decode.ACCESS.keys)}])) AS dropped_keys,
+       {_CUT_TIME} AS event_time, http_method, endpoint, coalesce(any_status, 0) AS status_code,
+       coalesce(any_latency, 0) AS latency_ms, client_ip
+FROM records
+WHERE reason IS NOT NULL AND NOT fatal AND endpoint IS NOT NULL
+    AND NOT list_has_any(json_type(doc, {decode.ACCESS.keys}), ['OBJECT', 'ARRAY'])
+"""
+
+
 def decode_events_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as a typed event, or marked as one that would stop a fail-fast job."""
     screened = decode.screen_fail_fast(read_payloads(spark, data_dir, "event_topic"))

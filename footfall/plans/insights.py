@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.http import SERVER_ERROR
 from footfall.functions.times import EPOCH, instant, utc_date
+from footfall.jobs.cell_store import load_versions
 from footfall.jobs.daily import DailyInsights
 from footfall.jobs.insights import category_summary, run_from_logs, run_insights
 from footfall.jobs.serving import ServingView
@@ -132,6 +133,19 @@ FROM current_cells ANTI JOIN fresh USING (row_key, col_family, qualifier)
 """
 
 
+def keyed_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cell versions into a keyed store day by day, compact it, and read it back."""
+    versions = read_table(spark, data_dir, "insight_cells")
+    return load_versions(versions, scratch_folder(spark, "cell-store")).read()
+
+
+KEYED_STORE_COMPACTION_SQL = f"""
+SELECT row_key, col_family, qualifier, {sql.utc("max(c.written_at)")} AS written_at,
+       arg_max(cell_value, c.written_at) AS cell_value, count(*) - 1 AS superseded
+FROM insight_cells c GROUP BY row_key, col_family, qualifier
+"""
+
+
 def insight_cells_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stored cells of every endpoint that had a server error."""
     failing = read_table(spark, data_dir, "access_events").where(SERVER_ERROR).select("endpoint")

@@ -121,3 +121,34 @@ COUNTER_ENDPOINT_TOTALS_SQL = """
 SELECT endpoint, count(*) AS records, coalesce(sum(hit_count), 0)::BIGINT AS total
 FROM counter_events WHERE endpoint IS NOT NULL GROUP BY endpoint
 """
+
+
+def traffic_history_from_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly requests per endpoint for weeks whose events are gone, from their window results."""
+    saved = parse_result_lines(read_table(spark, data_dir, "result_csv_lines"))
+    return dashboard.hourly_history(saved, read_payloads(spark, data_dir, "result_topic"))
+
+
+TRAFFIC_HISTORY_FROM_RESULTS_SQL = f"""
+WITH {sql.RESULTS},
+parts AS (
+    SELECT csv_file, line_no,
+           [CASE WHEN part LIKE '"%' THEN replace(part[2:-2], '""', '"') ELSE part END
+            FOR part IN [found.a, found.b, found.c, found.d]] AS part
+    FROM (SELECT *, regexp_extract(line_text, '^{",".join([_CSV_FIELD] * 4)}$',
+                                   ['a', 'b', 'c', 'd']) AS found FROM result_csv_lines)),
+saved AS (
+    SELECT csv_file, line_no, {sql.json_time("since")} AS window_start,
+           {sql.json_time("until")} AS window_end, part[3] AS endpoint,
+           try_cast(regexp_extract(part[4], '^[+-]?[0-9]+$') AS BIGINT) AS cnt
+    FROM (SELECT *, json_object('since', part[1], 'until', part[2]) AS doc FROM parts)),
+latest AS (
+    FROM (FROM saved UNION ALL BY NAME FROM results)
+    WHERE endpoint <> '' AND cnt IS NOT NULL AND epoch_us(window_start) % 600000000 = 0
+        AND window_end = window_start + INTERVAL 10 MINUTE
+    QUALIFY row_number() OVER (PARTITION BY endpoint, window_start
+                               ORDER BY {_LAST_FIRST}, csv_file DESC, line_no DESC) = 1)
+SELECT endpoint, date_trunc('hour', window_start) AS hour_start, count(*)::INT AS windows,
+       sum(cnt)::BIGINT AS requests
+FROM latest GROUP BY ALL
+"""

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.jobs.trends import routed_totals, start_counter_routing, start_logs_to_trends
 from footfall.operators import lateness, trends
 from footfall.operators.decode import decode_results, result_payload
 from footfall.plans import plain_sql as sql
 from footfall.sinks.catalog import scratch_database
-from footfall.sources.folders import read_folder, scratch_folder
+from footfall.sources.folders import read_folder, scratch_folder, stream_folder
 from footfall.sources.tables import SCHEMAS, read_table, stream_table
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import counters, monitoring, tables
@@ -77,9 +78,9 @@ def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the trend job, with a trigger after the topic's end that closes the last windows."""
     work = scratch_folder(spark, "idle-flush")
     stored, topic = read_table(spark, data_dir, "event_topic"), FolderTopic(f"{work}/events")
-    start_job = partial(_start_trends, work, idle_after=IDLE_AFTER)
-    replay(stored, topic.path, start_job, min_deliveries=1)
-    start_job(topic.stream(spark)).awaitTermination()
+    # However long ago a record arrived, the topic is not quiet while deliveries are outstanding.
+    replay(stored, topic.path, partial(_start_trends, work, idle_after=timedelta.max))
+    _start_trends(work, topic.stream(spark), IDLE_AFTER).awaitTermination()
     return _published_windows(spark, f"{work}/results")
 
 
@@ -90,6 +91,31 @@ FROM windowed WHERE clock IS NULL OR end_ms > clock - 30000 GROUP BY ALL
 """
 
 
+def logs_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship the servers' log files to a topic, run the trend job on it, and read the results."""
+    work = scratch_folder(spark, "logs-to-trends")
+    lines, logs = read_table(spark, data_dir, "app_log_lines"), f"{work}/logs"
+    topics = [FolderTopic(f"{work}/{name}") for name in ("events", "results", "late")]
+
+    def start_chain(stream: DataFrame, before: date | None = None) -> StreamingQuery:
+        return start_logs_to_trends(stream, *topics, f"{work}/checkpoint", before=before)
+
+    replay(lines, logs, start_chain)
+    start_chain(stream_folder(spark, logs, lines.schema), date.max).awaitTermination()
+    return _published_windows(spark, f"{work}/results")
+
+
+_LOG_LINES = "(SELECT *, closed_at AS arrived_at, encode(line_text) AS payload FROM app_log_lines)"
+_LOGGED_EVENTS = """(
+    SELECT *, max(event_time) OVER (PARTITION BY log_file ORDER BY line_no) AS reached
+    FROM records WHERE reason IS NULL)"""
+LOGS_TO_TRENDS_SQL = f"""
+WITH {sql.access_records(_LOG_LINES)},
+{sql.counted(_LOGGED_EVENTS, _EVENT_MS, "arrived_at::DATE, reached, log_file, line_no")}
+SELECT window_start, window_end, endpoint, count(*) AS cnt FROM counted GROUP BY ALL
+"""
+
+
 def trend_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the whole topic as one backlog on Spark's own watermark and state store.
 
@@ -179,6 +205,26 @@ FROM stamped
 """
 
 
+def counters_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the raw topic's counter events by lateness, and total both outputs per endpoint."""
+    results = FolderTopic(scratch_folder(spark, "counter-results"))
+    records = read_table(spark, data_dir, "event_topic")
+    output = replay_to_scratch(records, "counter-routing", start_counter_routing, results=results)
+    return routed_totals(spark, results, output)
+
+
+_TOPIC_COUNTERS = f"""(
+    SELECT *, doc ->> 'endpoint' AS endpoint, {sql.json_integer("count", "BIGINT")} AS hit_count,
+           {sql.json_integer("timestamp", "BIGINT")} AS event_ms
+    FROM objects WHERE endpoint IS NOT NULL AND event_ms IS NOT NULL AND hit_count IS NOT NULL)"""
+COUNTERS_TO_TOTALS_SQL = f"""
+WITH {sql.json_objects("event_topic")}, {sql.stamped(_TOPIC_COUNTERS, "event_ms", _TOPIC_ORDER)}
+SELECT endpoint, count(*) FILTER (NOT late) AS records, sum(if(late, 0, hit_count))::BIGINT AS total,
+       count(*) FILTER (late) AS late_records, sum(if(late, hit_count, 0))::BIGINT AS late_total
+FROM (SELECT *, coalesce(t < clock::HUGEINT - 30001, false) AS late FROM stamped) GROUP BY endpoint
+"""
+
+
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised on the stream when a closed window shows an endpoint failing."""
     events = read_table(spark, data_dir, "access_events").drop("http_method", "client_ip")

@@ -8,31 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import named
-from footfall.functions.times import instant, midnight, on_utc_date, utc_date
-from footfall.sources.folders import list_names
-from footfall.sources.tables import TOPIC_SCHEMA
+from footfall.functions.times import on_utc_date, utc_date
+from footfall.sources.folders import dates_in, materialize
+from footfall.sources.tables import TOPIC_ORDER, TOPIC_SCHEMA
 
 
 def archived_dates(spark: SparkSession, archive: str) -> list[date]:
     """The dates that have a folder in the archive, oldest first."""
-    names = (name.partition("=") for name in list_names(spark, archive))
-    return [date.fromisoformat(value) for column, _, value in names if column == "arrival_date"]
+    return dates_in(spark, archive, "arrival_date")
 
 
 def archive_records(records: DataFrame, archive: str, day: date | None = None) -> None:
-    """Archive the records of one UTC date of arrival, or those from the last archived date on.
+    """Add the records that the archive lacks, whatever their date; or replace one UTC date.
 
-    Other dates stay as they are, so history survives when the topic expires its old records.
+    Everything else stays as it is, so history survives when the topic expires its old records.
     Tasks write the records they read. Gathering a date first would put a whole day in one task.
     """
-    if day is not None:
-        records = records.where(on_utc_date("arrived_at", day))
-    elif dates := archived_dates(records.sparkSession, archive):
-        records = records.where(F.col("arrived_at") >= instant(midnight(dates[-1])))
     dated = records.withColumn("arrival_date", utc_date("arrived_at"))
-    dated.write.option("partitionOverwriteMode", "dynamic").parquet(
-        archive, mode="overwrite", partitionBy="arrival_date"
-    )
+    if day is None:
+        _unseen(dated, archive).write.parquet(archive, mode="append", partitionBy="arrival_date")
+    else:
+        writer = dated.where(on_utc_date("arrived_at", day)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(archive, partitionBy="arrival_date")
+
+
+def _unseen(dated: DataFrame, archive: str) -> DataFrame:
+    """The records of new dates, and those that other dates lack. Only positions are compared."""
+    dates = archived_dates(dated.sparkSession, archive)
+    is_begun = F.col("arrival_date").isin(dates)
+    oldest = dated.where(is_begun).agg(F.min("arrival_date")).first()[0] if dates else None
+    if oldest is None:
+        return dated
+    held = read_archive(dated.sparkSession, archive).where(F.col("arrival_date") >= oldest)
+    position = list(TOPIC_ORDER)
+    lacking = materialize(dated.where(is_begun).select(position).join(held, position, "left_anti"))
+    added = dated.where(is_begun).join(lacking, position, "left_semi")
+    return dated.where(~is_begun).unionByName(added)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

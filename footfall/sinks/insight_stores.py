@@ -24,7 +24,7 @@ class StoresDisagree(RuntimeError):
 
 def cell_table(spark: SparkSession, path: str) -> KeyedTable:
     """The keyed table of text cells at a path."""
-    return KeyedTable(spark, path, cells.CELL_SCHEMA, cells.CELL_KEY)
+    return KeyedTable(spark, path, cells.CELL_SCHEMA, cells.CELL_KEY, lookup_by="row_key")
 
 
 @dataclass(frozen=True)

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.joins import join_lookup
+from footfall.session import shuffle_partitions
 from footfall.sources import folders
 
-_FOLDER_NAME = re.compile(r"(\d{12})-since-(\d{12})")
+_FOLDER_NAME = re.compile(r"(\d{12})-since-(\d{12})(?:-in-(\d+))?(?:-by-(.+))?")
+_BUCKET = "key_bucket"
 
 
 class _Commit(NamedTuple):
@@ -25,6 +28,10 @@ class _Commit(NamedTuple):
 
     version: int
     since: int
+    # The number of its subfolders for lookups, if it has any.
+    buckets: int
+    # The streaming query that wrote it, if one did.
+    writer: str | None
     path: str
 
 
@@ -32,7 +39,11 @@ class KeyedTable:
     """A table with one row per key, created by its first upsert. It has one writer at a time.
 
     By default an upserted row replaces the stored one. ``merge`` gives other columns their own
-    SQL aggregate over the stored and the new value, such as ``{"cnt": "sum(cnt)"}``.
+    SQL aggregate over the stored and the new value, such as ``{"cnt": "sum(cnt)"}``. With
+    ``lookup_by``, a key column, files are laid out by its hash so that a lookup skips the others.
+
+    A run removes only superseded folders that it wrote itself. One that opens the table several
+    times passes the same ``own`` each time.
     """
 
     def __init__(
@@ -43,6 +54,8 @@ class KeyedTable:
         key: Sequence[str],
         merge: Mapping[str, str] | None = None,
         most_folders: int = 16,
+        lookup_by: str | None = None,
+        own: folders.OwnFolders | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -51,7 +64,8 @@ class KeyedTable:
         self._key = list(key)
         self._merge = dict(merge or {})
         self._most_folders = most_folders
-        self._own = folders.OwnFolders(spark)
+        self._lookup_by = lookup_by
+        self._own = own or folders.OwnFolders(spark)
 
     def version(self) -> int | None:
         """The version of the last upsert, or None before the first."""
@@ -61,18 +75,40 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as it is now. Filters on key columns reach the files, which are key-sorted."""
         commits = self._current_commits()
-        if not commits:
-            return self.spark.createDataFrame([], self._schema)
-        stored = self._rows(commits)
-        return (stored if len(commits) == 1 else self._combined(stored)).select(*self._columns)
+        paths = [commit.path for commit in commits]
+        if len(paths) <= 1:
+            return self._rows(paths).select(*self._columns)
+        if self._merge:
+            return self._combined(self._rows(paths)).select(*self._columns)
+        # While the newer folders are small, their keys are broadcast and the bulk is not shuffled.
+        newer = self._rows(paths[1:])
+        unchanged = join_lookup(self._rows(paths[:1]), newer.select(self._key), self._key, "left_anti")
+        return unchanged.unionByName(self._combined(newer)).select(*self._columns)
+
+    def lookup(self, value: Any) -> DataFrame:
+        """The rows with one value in the column ``lookup_by``. Reads one bucket of each folder."""
+        if self._lookup_by is None:
+            raise ValueError(f"{self.path} was opened without lookup_by")
+        wanted = F.lit(value).cast(StructType.fromDDL(self._schema)[self._lookup_by].dataType)
+        hashed = self.spark.sql("VALUES 0").select(F.xxhash64(wanted)).first()[0]
+        paths = [
+            f"{commit.path}/{_BUCKET}={hashed % commit.buckets}" if commit.buckets else commit.path
+            for commit in self._current_commits()
+        ]
+        stored = self._rows([path for path in paths if folders.exists(self.spark, path)])
+        found = stored.where(F.col(self._lookup_by).eqNullSafe(wanted))
+        return self._combined(found).select(*self._columns)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Apply rows with distinct keys, all or none of them. Other keys are left alone.
 
         Pass a rising ``version``, such as a batch id, to make a retry harmless: an upsert with
-        the table's current version is skipped.
+        the table's current version is skipped. Versions mean nothing between different streaming
+        queries, so a table that one of them has written refuses those of any other.
         """
-        commits = self._current_commits()
+        commits, writer = self._current_commits(), folders.running_query_id(self.spark)
+        if commits and commits[-1].writer != writer:
+            raise ValueError(f"{self.path} belongs to another job, or to another checkpoint")
         current = commits[-1].version if commits else -1
         version = current + 1 if version is None else version
         if version == current:
@@ -83,15 +119,41 @@ class KeyedTable:
         rows = rows.selectExpr(*self._columns, f"{version}L AS _version")
         absorbed = self._to_absorb(commits)
         if absorbed:
-            rows = self._combined(self._rows(absorbed).unionByName(rows))
-        since = absorbed[0].since if absorbed else version
-        path = f"{self.path}/{version:012d}-since-{since:012d}"
-        self._own.claim(path)
-        folders.write_once(rows.sortWithinPartitions(*self._key), path)
+            rows = self._combined(self._rows([each.path for each in absorbed]).unionByName(rows))
+        path = self._write(rows, version, absorbed[0].since if absorbed else version, writer)
         if absorbed:
             # The folders just replaced stay until the next compaction, for reads under way.
             self._own.keep_only([path, *(commit.path for commit in commits)])
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, at a time when nothing reads it.
+
+        The new folder appears whole before any other goes, so this can be stopped and repeated.
+        """
+        commits = self._current_commits()
+        paths = [commit.path for commit in commits]
+        if len(commits) > 1:
+            rows, last = self._combined(self._rows(paths)), commits[-1]
+            paths = [self._write(rows, last.version, commits[0].since, last.writer)]
+        self._own.keep_only(paths)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new read uses. Those that earlier runs wrote are left to their owner."""
+        current = self._current_commits()
+        return [commit.path for commit in self._commits() if commit not in current]
+
+    def _write(self, rows: DataFrame, version: int, since: int, writer: str | None) -> str:
+        name, order, by = f"{version:012d}-since-{since:012d}", self._key, None
+        if self._lookup_by:
+            buckets = min(shuffle_partitions(rows), self.spark.sparkContext.defaultParallelism)
+            bucket = F.pmod(F.xxhash64(self._lookup_by), F.lit(buckets))
+            rows = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            name, order, by = f"{name}-in-{buckets}", [_BUCKET, *order], _BUCKET
+        path = f"{self.path}/{name}-by-{writer}" if writer else f"{self.path}/{name}"
+        self._own.claim(path)
+        folders.write_once(rows.sortWithinPartitions(*order), path, by)
+        return path
+
     def _to_absorb(self, commits: list[_Commit]) -> list[_Commit]:
         """The folders to compact, if there are many. Each waits until later ones outweigh it."""
         if len(commits) < self._most_folders:
@@ -100,18 +162,25 @@ class KeyedTable:
         outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         return commits[next(outweighed, -1) :]
 
+    def _commits(self) -> list[_Commit]:
+        """All folders in the order in which they were written."""
+        names = map(_FOLDER_NAME.fullmatch, folders.list_names(self.spark, self.path))
+        commits = [
+            _Commit(int(name[1]), int(name[2]), int(name[3] or 0), name[4], f"{self.path}/{name[0]}")
+            for name in filter(None, names)
+        ]
+        return sorted(commits, key=lambda commit: (commit.version, -commit.since))
+
     def _current_commits(self) -> list[_Commit]:
         """The folders that no later one has absorbed, oldest first."""
-        commits: list[_Commit] = []
-        for name in folders.list_names(self.spark, self.path):
-            if match := _FOLDER_NAME.fullmatch(name):
-                newest = _Commit(int(match[1]), int(match[2]), f"{self.path}/{name}")
-                commits = [*(older for older in commits if older.version < newest.since), newest]
-        return commits
-
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
+        current: list[_Commit] = []
+        for newest in self._commits():
+            current = [*(older for older in current if older.version < newest.since), newest]
+        return current
+
+    def _rows(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self._schema}, _version bigint")
-        return reader.parquet(*(commit.path for commit in commits))
+        return reader.option("recursiveFileLookup", "true").parquet(*paths)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         values = [

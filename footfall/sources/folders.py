@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Computes rows once and returns them ready to be read again, as :func:`materialize` does.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -55,7 +59,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute rows once into the shared scratch folder, and return them as read from there.
 
     The copy survives lost executors and has no lineage. Its size is known, so Spark broadcasts
@@ -66,6 +70,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
+def dates_in(spark: SparkSession, path: str, column: str) -> list[date]:
+    """The values of the date column by which a Parquet folder is partitioned, oldest first."""
+    names = (name.partition("=") for name in list_names(spark, path))
+    return [date.fromisoformat(value) for name, _, value in names if name == column]
+
+
+def split_by_date(rows: DataFrame, column: str) -> Iterator[tuple[date, DataFrame]]:
+    """Each value of a date column, oldest first, with its other columns. Computes the rows once."""
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "by-date")
+    rows.write.parquet(path, partitionBy=column)
+    for day in dates_in(spark, path, column):
+        yield day, read_folder(spark, f"{path}/{column}={day}", rows.drop(column).schema)
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All complete Parquet data at any depth below a folder."""
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
@@ -82,38 +100,36 @@ def _pending(path: str) -> str:
     return f"{path.rsplit('/', 1)[0]}/_pending-{uuid.uuid4().hex}"
 
 
-def _reveal(spark: SparkSession, pending: str, path: str) -> None:
+def move(spark: SparkSession, source: str, path: str) -> None:
+    """Rename a file or folder to a path that must be free."""
     system, target = _locate(spark, path)
-    if system.exists(target) or not system.rename(_locate(spark, pending)[1], target):
+    if system.exists(target) or not system.rename(_locate(spark, source)[1], target):
         raise OSError(f"could not publish {path}; is another job writing there?")
 
 
-def prepare(
-    rows: DataFrame, path: str, options: Mapping[str, Any] | None = None
-) -> Callable[[], None]:
-    """Write a Parquet folder out of sight, and return the action that makes it appear at the path.
+def write_once(rows: DataFrame, path: str, by: str | None = None, **options: Any) -> None:
+    """Write a Parquet folder that appears whole or not at all, unless it is already there.
 
-    If the folder is already there, nothing is written and the action does nothing.
+    With ``by``, it has a subfolder for each value of that column.
     """
-    if exists(rows.sparkSession, path):
-        return lambda: None
-    pending = _pending(path)
-    rows.write.options(**options or {}).parquet(pending)
-    return lambda: _reveal(rows.sparkSession, pending, path)
+    if not exists(rows.sparkSession, path):
+        pending = _pending(path)
+        rows.write.options(**options).parquet(pending, partitionBy=by)
+        move(rows.sparkSession, pending, path)
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write a Parquet folder that appears whole or not at all, unless it is already there."""
-    prepare(rows, path)()
+def running_query_id(spark: SparkSession) -> str | None:
+    """The streaming query whose batch this thread runs, if any. The id stays with its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add a micro-batch's rows to an output folder. A retried batch adds nothing.
 
-    A batch is named by its streaming query too, whose id stays with the checkpoint. So the
-    batches of another job, or of one that was started afresh, are not taken for retries.
+    A batch is named by its streaming query too. So the batches of another job, or of one that was
+    started afresh, are not taken for retries.
     """
-    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    query_id = running_query_id(rows.sparkSession)
     write_once(rows, f"{folder}/batch-{batch_id:010d}-{query_id or 'direct'}")
 
 
@@ -138,7 +154,7 @@ def write_note_once(spark: SparkSession, path: str, note: dict[str, Any]) -> dic
         stream.write(json.dumps(note, indent=2).encode())
     finally:
         stream.close()
-    _reveal(spark, pending, path)
+    move(spark, pending, path)
     return note
 
 

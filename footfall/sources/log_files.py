@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.times import DAY, millis
 from footfall.operators.joins import join_lookup
 from footfall.sources.folders import Iterations
 
 
-def stream_log_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def stream_log_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    max_files: int | None = None,
+    max_age: timedelta | None = None,
+) -> DataFrame:
     """The lines of the files that appear below a folder and whose names match the pattern.
 
     A file is read once, so the pattern must match only files that are complete. Large files are
     read in blocks by many tasks; :func:`number_lines` gives each line its place in the file.
+
+    A batch takes at most ``max_files`` files, the oldest first. The name of every file is kept in
+    memory until it is ``max_age`` older than the newest; a file that turns up later than that is
+    skipped. By default none is, so set it where millions of files pass through.
     """
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    files = spark.readStream.options(
-        recursiveFileLookup="true", pathGlobFilter=pattern, maxFileAge="36500d"
-    )
+    options = {"maxFileAge": f"{millis(max_age or 36500 * DAY)}ms", "pathGlobFilter": pattern}
+    if max_files:
+        options["maxFilesPerTrigger"] = str(max_files)
+    files = spark.readStream.options(recursiveFileLookup="true", **options)
     return files.text(folder, lineSep="\n").selectExpr(
         "_metadata.file_path AS log_file",
         "_metadata.file_block_start AS block_start",

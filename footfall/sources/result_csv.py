@@ -27,7 +27,7 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
     """
     record = F.from_csv("line_text", CSV_SCHEMA, {"escape": '"'})
     whole = lines.where(F.col("line_text").rlike(_FOUR_FIELDS))
-    return _usable(whole.select(F.inline_outer(F.array(record))))
+    return _usable(whole.select("*", F.inline_outer(F.array(record))).drop("line_text"))
 
 
 def read_by_header(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ EVENT_FIELDS = ("event_time", "http_method", "endpoint", "status_code", "latency
 # The order in which rows arrived. Access events with the same record_id are whole copies.
 ARRIVAL_ORDER = ("arrived_at", "record_id")
 TOPIC_ORDER = ("arrived_at", "topic_partition", "topic_offset")
+LOG_ORDER = ("closed_at", "log_file", "line_no")
 
 TOPIC_SCHEMA = "topic_partition bigint, topic_offset bigint, arrived_at timestamp, payload binary"
 

@@ -13,7 +13,7 @@ from footfall.operators.events import having
 from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import SlicedOrder
 from footfall.operators.sequences import count_open_intervals
-from footfall.sources.folders import Iterations
+from footfall.sources.folders import Store
 from footfall.sources.tables import EVENT_FIELDS
 from footfall.streaming.batches import MicroBatch, start_stateful
 
@@ -40,7 +40,7 @@ def start_deduplication(
         fresh = batch.rows.selectExpr("record_id", "arrived_at", *EVENT_FIELDS, "true AS is_new")
         sightings = fresh.unionByName(batch.carried(fresh))
         arrival = ["arrived_at", "is_new", "record_id"]
-        order = SlicedOrder.of(fresh, EVENT_FIELDS, arrival, batch.row_count)
+        order = SlicedOrder.of(fresh, EVENT_FIELDS, arrival, batch.row_count, batch.store)
         passing = (
             order.preceding(order.fold_copies(sightings), "max", _ARRIVAL_US, "seen_us")
             .where(f"is_new AND (seen_us IS NULL OR {_ARRIVAL_US} - seen_us > {micros(memory)})")
@@ -54,7 +54,7 @@ def start_deduplication(
 
 
 def _around_busy_slots(
-    requests: DataFrame, limit: int, period: timedelta, scratch: Iterations
+    requests: DataFrame, limit: int, period: timedelta, store: Store
 ) -> DataFrame:
     """The requests that can be part of a breach, which are usually few.
 
@@ -65,7 +65,7 @@ def _around_busy_slots(
     slotted = requests.selectExpr("*", f"start_us - pmod(start_us, {length}) AS slot_us")
     busy = slotted.groupBy(*key).count().where(f"2 * count > {limit}")
     neighbours = f"explode(array(slot_us - {length}, slot_us, slot_us + {length})) AS slot_us"
-    around = scratch.store(busy.selectExpr("client_ip", neighbours).distinct())
+    around = store(busy.selectExpr("client_ip", neighbours).distinct())
     return join_lookup(slotted, around, key, "left_semi").drop("slot_us")
 
 
@@ -78,7 +78,6 @@ def start_rate_limit(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each request that takes its client above the limit within a rolling period."""
-    scratch = Iterations(events.sparkSession, "busy-slots")
 
     def step(batch: MicroBatch) -> None:
         fresh = batch.rows.selectExpr(
@@ -89,9 +88,9 @@ def start_rate_limit(
         )
         earlier = batch.carried(fresh)
         requests = fresh.unionByName(earlier)
-        suspects = batch.cache(_around_busy_slots(requests, limit, period, scratch))
+        suspects = batch.cache(_around_busy_slots(requests, limit, period, batch.store))
         breaches = (
-            count_open_intervals(suspects, ["client_ip"], "recent_requests")
+            count_open_intervals(suspects, ["client_ip"], "recent_requests", batch.store)
             .where(f"recent_requests > {limit}")
             .join(earlier, "record_id", "left_anti")
             .selectExpr("*", "timestamp_micros(start_us) AS arrived_at")

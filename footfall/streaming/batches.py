@@ -5,22 +5,24 @@ state in one task. Jobs that need one of these treat each micro-batch as a table
 carry is stored under the batch id beside the query's checkpoint and never changed, so a retried
 batch starts from the same state and writes the same results.
 
-Micro-batches must follow each other in arrival order. Within one, rows may lie in any order.
+Micro-batches must follow each other in arrival order. Within one, rows may lie in any order. To
+bound their size, feed a job through ``replay``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import millis
-from footfall.operators.lateness import with_clock, with_window_clock
+from footfall.operators.lateness import WindowClock, with_clock
 from footfall.operators.windows import SlidingWindows
 from footfall.session import SETTINGS, run_together, shuffle_partitions
 from footfall.sources import folders
@@ -32,6 +34,7 @@ MIN_PARTITION_STATE_BYTES = 100_000
 
 # Rows are cached for one batch only, which does not repay compressing them.
 _BATCH_SETTINGS = {**SETTINGS, "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
@@ -80,22 +83,39 @@ class MicroBatch:
         self.folder = f"{checkpoint}/carried/{batch_id}"
         self.previous_folder = f"{checkpoint}/carried/{batch_id - 1}"
         self.rows = rows
-        self.row_count, newest = rows.selectExpr("count(*)", f"max({time})").first()
+        self._row_count: int | None = None
         self._spark = rows.sparkSession
         self._time = time
         self._cached: list[DataFrame] = []
+        self._stored = folders.OwnFolders(self._spark)
         self._writes: list[Callable[[], Any]] = []
         self._recalled = self._notes_in(self.previous_folder) if batch_id else {}
         is_retry = folders.exists(self._spark, f"{self.folder}/notes.json")
         self._notes = self._notes_in(self.folder) if is_retry else {}
         self._clock = self.recall("clock")
-        self.advance_clock(newest)
+
+    @property
+    def row_count(self) -> int:
+        """The number of rows in the batch."""
+        self._measure()
+        return self._row_count
 
     @property
     def clock(self) -> str:
         """The clock after this batch as SQL; null until a row has had a time."""
+        self._measure()
         return _bigint(self._clock)
 
+    def hold_back(self, is_early: Callable[[DataFrame], Column]) -> None:
+        """Leave some rows to a later batch, and take on those left to this one. Call this first.
+
+        ``is_early`` sees all waiting rows, and returns the condition on those that wait further.
+        """
+        waiting = self.rows.unionByName(self.carried(self.rows, "waiting"))
+        condition = is_early(waiting)
+        self.carry(waiting.where(condition), "waiting")
+        self.rows = waiting.where(~condition)
+
     def advance_clock(self, time: int | None) -> None:
         """Move the clock to a time, unless it is there already."""
         if time is not None and (self._clock is None or time > self._clock):
@@ -103,26 +123,40 @@ class MicroBatch:
 
     def stamped(self, arrival: Sequence[str]) -> DataFrame:
         """The rows with the ``clock`` that each met in arrival order, and the weight ``copies``."""
-        return self._resumed(with_clock(self.rows, arrival, self._time, self.row_count))
+        return self.resumed(with_clock(self.rows, arrival, self._time, self.row_count, self.store))
 
     def stamped_for(self, windows: SlidingWindows, arrival: Sequence[str]) -> DataFrame:
         """As :meth:`stamped` without a shuffle, for jobs that ask only which windows are open."""
-        return self._resumed(with_window_clock(self.rows, arrival, self._time, windows))
+        clock = WindowClock(self.rows, arrival, self._time, windows, self.cache)
+        self._measured(clock.row_count, clock.newest)
+        return self.resumed(clock.stamped(self.store))
+
+    def resumed(self, stamped: DataFrame) -> DataFrame:
+        """Raise the ``clock`` that rows met within this batch to where the previous one left it."""
+        earlier = _bigint(self.recall("clock"))
+        return stamped.withColumn("clock", F.expr(f"greatest(clock, {earlier})"))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Persist rows until the batch ends."""
         self._cached.append(rows.persist())
         return rows
 
-    def carried(self, like: DataFrame) -> DataFrame:
-        """The rows that the previous batch left, which have the schema of ``like``."""
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows that must not be computed twice to a folder that lasts until the batch ends."""
+        path = f"{self.folder}/scratch-{uuid.uuid4().hex}"
+        self._stored.claim(path)
+        rows.write.parquet(path)
+        return folders.read_folder(self._spark, path, rows.schema)
+
+    def carried(self, like: DataFrame, name: str = "rows") -> DataFrame:
+        """The rows that the previous batch left under a name. They have the schema of ``like``."""
         if self.id == 0:
             return like.limit(0)
-        return folders.read_folder(self._spark, f"{self.previous_folder}/rows", like.schema)
+        return folders.read_folder(self._spark, f"{self.previous_folder}/{name}", like.schema)
 
-    def carry(self, rows: DataFrame) -> None:
+    def carry(self, rows: DataFrame, name: str = "rows") -> None:
         """Leave rows for the next batch."""
-        self._writes.append(lambda: folders.write_once(rows, f"{self.folder}/rows"))
+        self._writes.append(lambda: folders.write_once(rows, f"{self.folder}/{name}"))
 
     def append(self, rows: DataFrame, folder: str) -> None:
         """Add rows to an output folder."""
@@ -142,15 +176,29 @@ class MicroBatch:
 
     def commit(self) -> None:
         """Save what was remembered, which binds any retry, and then write all outputs."""
+        self._measure()
         self.remember("clock", self._clock)
         folders.write_note_once(self._spark, f"{self.folder}/notes.json", self._notes)
         writes, self._writes = self._writes, []
         run_together(self._spark, *writes)
 
     def release(self) -> None:
-        """Drop what was cached."""
+        """Drop what was cached or stored."""
         while self._cached:
             self._cached.pop().unpersist()
+        self._stored.keep_only([])
+
+    def _measure(self) -> None:
+        """Count the rows and find their newest time, unless another pass has done that."""
+        if self._row_count is None:
+            self._measured(*self.rows.selectExpr("count(*)", f"max({self._time})").first())
+
+    def _measured(self, row_count: int, newest: int | None) -> None:
+        self._row_count = row_count
+        self.advance_clock(newest)
+        for_state = folders.size_of(self._spark, self.previous_folder) // MIN_PARTITION_STATE_BYTES
+        needed = 1 + row_count // MIN_PARTITION_ROWS + for_state
+        self._spark.conf.set(_PARTITIONS, min(needed, shuffle_partitions(self.rows)))
 
     def _output(self, write: Callable[[], Any]) -> None:
         # Without rows or a move of the clock nothing is new, and empty folders would only pile up.
@@ -160,10 +208,6 @@ class MicroBatch:
     def _notes_in(self, folder: str) -> dict[str, Any]:
         return folders.read_note(self._spark, f"{folder}/notes.json")
 
-    def _resumed(self, stamped: DataFrame) -> DataFrame:
-        earlier = _bigint(self.recall("clock"))
-        return stamped.withColumn("clock", F.expr(f"greatest(clock, {earlier})"))
-
 
 def start_stateful(
     stream: DataFrame,
@@ -175,25 +219,22 @@ def start_stateful(
 ) -> StreamingQuery:
     """Run ``step`` on every micro-batch of a stream, with a clock on ``time``.
 
-    A batch is read several times. Scanning Parquet again is faster than caching it, so set
+    A batch is read more than once. Scanning Parquet again is faster than caching it, so set
     ``cache_input`` only for streams that are costly to compute, such as parsed ones.
     """
     own = folders.OwnFolders(stream.sparkSession)
-    most_partitions = shuffle_partitions(stream)
+    settings = {**_BATCH_SETTINGS, _PARTITIONS: shuffle_partitions(stream)}
 
     def run(rows: DataFrame, batch_id: int) -> None:
         # A batch belongs to the query's own copy of the session, so the caller's is untouched.
         spark = rows.sparkSession
-        for name, value in _BATCH_SETTINGS.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         with ExitStack() as cleanup:
             if cache_input:
                 cleanup.callback(rows.persist().unpersist)
             batch = MicroBatch(rows, batch_id, time, checkpoint)
             cleanup.callback(batch.release)
-            for_state = folders.size_of(spark, batch.previous_folder) // MIN_PARTITION_STATE_BYTES
-            partitions = 1 + batch.row_count // MIN_PARTITION_ROWS + for_state
-            spark.conf.set("spark.sql.shuffle.partitions", min(partitions, most_partitions))
             own.claim(batch.folder)
             step(batch)
             batch.commit()

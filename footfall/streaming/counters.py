@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.aggregates import Measure
+from footfall.operators.decode import counter_payload
 from footfall.operators.events import countable
 from footfall.operators.lateness import late_by_watermark
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
 from footfall.sources.tables import ARRIVAL_ORDER
-from footfall.sources.topics import Topic
+from footfall.sources.topics import Topic, as_records
 from footfall.streaming.batches import MicroBatch, start_stateful
 from footfall.streaming.trends import result_records
 from footfall.streaming.windows import close_windows
@@ -44,11 +47,14 @@ def start_late_split(
     output: str,
     checkpoint: str,
     delay: timedelta = DEFAULT_WINDOWS.delay,
+    results: Topic | None = None,
+    arrival: Sequence[str] = ARRIVAL_ORDER,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Write every row unchanged to one of the ``ROUTES`` folders below ``output``.
 
-    Rows without a time are rejected, and rows behind the watermark are late.
+    Rows without a time are rejected, and rows behind the watermark are late. With ``results``, the
+    main rows are published to that topic as JSON instead.
     """
     route = (
         "CASE WHEN event_ms IS NULL THEN 'rejected'"
@@ -56,8 +62,13 @@ def start_late_split(
     )
 
     def step(batch: MicroBatch) -> None:
-        routed = batch.cache(batch.stamped(ARRIVAL_ORDER).selectExpr(*counters.columns, route))
+        routed = batch.cache(batch.stamped(arrival).selectExpr(*counters.columns, route))
         for name in ROUTES:
-            batch.append(routed.where(f"route = '{name}'"), f"{output}/{name}")
+            rows = routed.where(f"route = '{name}'")
+            if name == "main" and results:
+                records = as_records(rows, counter_payload(), F.col("arrived_at"), batch.id)
+                batch.publish(records, results)
+            else:
+                batch.append(rows, f"{output}/{name}")
 
     return start_stateful(counters, "event_ms", step, checkpoint, every)

@@ -1,74 +1,125 @@
-"""Run a streaming job over stored history, to backfill its outputs or try other settings."""
+"""Feeding stored history or a backlog to a streaming job, in ordered batches of bounded size.
+
+Spark's own limits on a file stream count files, which hold rows of any time. Here the rows are first
+sorted by arrival into files of bounded size, in one write however many batches they make. The files
+are then moved into the job's sight a batch at a time.
+"""
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.session import run_together
+from footfall.session import shuffle_partitions
 from footfall.sources import folders
+from footfall.sources.tables import ARRIVAL_ORDER, LOG_ORDER, TOPIC_ORDER
+from footfall.streaming.batches import start
 
-ROWS_PER_DELIVERY = 2_000_000_000
+ROWS_PER_DELIVERY = 500_000_000
 MIN_FILE_ROWS = 8_000
 
+# Spark names a file by its task and by its number within that task.
+_FILE_NAME = re.compile(r"part-(\d+)-.*c(\d+)(?:\.\w+)*\.parquet")
+
+
+def _arrival_order(rows: DataFrame) -> tuple[str, ...]:
+    orders = (TOPIC_ORDER, ARRIVAL_ORDER, LOG_ORDER)
+    return next((order for order in orders if set(order) <= set(rows.columns)), ("arrived_at",))
+
+
+def _stage(rows: DataFrame, staged: str, most_rows: int, min_deliveries: int) -> list[tuple]:
+    """Write the rows in arrival order, and return the names of the files of each delivery."""
+    spark, order = rows.sparkSession, _arrival_order(rows)
+    cores = spark.sparkContext.defaultParallelism
+    # A delivery has enough files to occupy the cores, unless that would make them tiny.
+    most_files = min(max(most_rows // MIN_FILE_ROWS, 1), cores)
+    tasks = min(rows.count() // MIN_FILE_ROWS, max(shuffle_partitions(rows), cores * min_deliveries))
+    # The task that reads a row breaks ties, so that even a flood of copies is spread.
+    ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(
+        max(tasks, min_deliveries), *order, "_task"
+    )
+    # The files are short-lived, so they are written for speed rather than size.
+    options = {"maxRecordsPerFile": most_rows // most_files, "parquet.enable.dictionary": False}
+    folders.write_once(ranged.drop("_task").sortWithinPartitions(*order), staged, **options)
+
+    files = filter(None, map(_FILE_NAME.fullmatch, folders.list_names(spark, staged)))
+    names = [file[0] for file in sorted(files, key=lambda file: (int(file[1]), int(file[2])))]
+    return list(batched(names, min(most_files, -(-len(names) // min_deliveries))))
+
 
 def replay(
     rows: DataFrame,
     landing: str,
     start_job: Callable[[DataFrame], StreamingQuery],
-    arrival: str = "arrived_at",
+    most_rows: int | None = None,
     min_deliveries: int = 2,
+    name: str = "history",
 ) -> None:
-    """Deliver rows to a landing folder period by period, and run a job on its stream after each.
+    """Deliver rows to a landing folder in arrival order, and run a job on its stream after each.
 
-    The job is started anew for every delivery and resumes from its checkpoint, as a scheduled
-    job would. ``start_job`` must return a query that stops once it has caught up. The next
-    delivery is prepared meanwhile and a finished one is removed, so the folder never holds more
-    than two. A replay that was interrupted can be repeated with the same rows and folders.
+    A delivery has at most ``most_rows`` rows, by default ``ROWS_PER_DELIVERY``. The job is started
+    anew for each and resumes from its checkpoint, as a scheduled job would, so ``start_job`` must
+    return a query that stops once it has caught up. A replay that was interrupted goes on where it
+    stopped if it is repeated with the same ``name``.
     """
-    spark, own = rows.sparkSession, folders.OwnFolders(rows.sparkSession)
-    arrival_us = F.unix_micros(arrival)
-    row_count, first, last = rows.agg(F.count("*"), F.min(arrival_us), F.max(arrival_us)).first()
-    deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
-    first, length = (first, last - first + 1) if row_count else (0, 1)
-    bounds = sorted({first + length * part // deliveries for part in range(deliveries + 1)})
-    # However few splits the rows come from, a delivery has enough files to occupy the cores.
-    even_share = row_count // (deliveries * spark.sparkContext.defaultParallelism)
-    # The files are short-lived, so they are written for speed rather than size.
-    options = {
-        "maxRecordsPerFile": max(MIN_FILE_ROWS, even_share * 5 // 4),
-        "parquet.enable.dictionary": False,
-    }
-
-    def prepare(since: int, until: int) -> Callable[[], None]:
-        """Write a period's rows out of sight, and return the action that delivers them."""
-        period = f"{arrival} >= timestamp_micros({since}) AND {arrival} < timestamp_micros({until})"
-        path = f"{landing}/from-{since}"
-        own.claim(path)
-        reveal = folders.prepare(rows.where(period), path, options)
-
-        def deliver() -> None:
-            reveal()
-            start_job(folders.stream_folder(spark, landing, rows.schema)).awaitTermination()
-            folders.create_folder(spark, f"{landing}/_finished/{since}")
-            own.remove(path)
-
-        return deliver
-
-    finished = folders.list_names(spark, f"{landing}/_finished")
-    periods = [period for period in pairwise(bounds) if str(period[0]) not in finished]
-    if periods:
-        deliver = prepare(*periods[0])
-        for period in periods[1:]:
-            _, deliver = run_together(spark, deliver, partial(prepare, *period))
-        deliver()
+    spark, own, work = rows.sparkSession, folders.OwnFolders(rows.sparkSession), f"{landing}/_{name}"
+    staged, schedule = f"{work}/staged", f"{work}/deliveries.json"
+    is_resumed = folders.exists(spark, staged)
+    if not folders.exists(spark, schedule):
+        planned = _stage(rows, staged, most_rows or ROWS_PER_DELIVERY, min_deliveries)
+        folders.write_note_once(spark, schedule, {"deliveries": planned})
+
+    finished = set(folders.list_names(spark, f"{work}/finished"))
+    waiting = set(folders.list_names(spark, staged))
+    for number, files in enumerate(folders.read_note(spark, schedule)["deliveries"]):
+        if str(number) in finished:
+            continue
+        delivery = f"{landing}/{name}-{number}"
+        if not is_resumed:
+            own.claim(delivery)
+        folders.create_folder(spark, delivery)
+        for file in waiting.intersection(files):
+            folders.move(spark, f"{staged}/{file}", f"{delivery}/{file}")
+        start_job(folders.stream_folder(spark, landing, rows.schema)).awaitTermination()
+        folders.create_folder(spark, f"{work}/finished/{number}")
+        own.remove(delivery)
+
+
+def is_in_batches(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a checkpoint was begun by :func:`start_in_batches`, which alone can resume it."""
+    return folders.exists(spark, f"{checkpoint}/intake")
+
+
+def start_in_batches(
+    stream: DataFrame,
+    start_job: Callable[[DataFrame, str], StreamingQuery],
+    checkpoint: str,
+    most_rows: int | None = None,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Replay whatever has piled up on a stream through a job, so a failure repeats one batch only.
+
+    ``start_job`` gets its stream and its checkpoint, a folder below the given one.
+    """
+    if folders.exists(stream.sparkSession, f"{checkpoint}/offsets"):
+        raise ValueError("the checkpoint is that of a job without a batch limit; start a new one")
+
+    def work_off(backlog: DataFrame, number: int) -> None:
+        if not backlog.isEmpty():
+            replay(backlog, f"{checkpoint}/landing", resume, most_rows, 1, f"backlog-{number}")
+
+    def resume(delivered: DataFrame) -> StreamingQuery:
+        return start_job(delivered, f"{checkpoint}/job")
+
+    return start(stream.writeStream.foreachBatch(work_off), f"{checkpoint}/intake", every)
 
 
 def replay_to_scratch(

@@ -13,6 +13,7 @@ from footfall.sources import folders
 from footfall.sources.log_files import number_lines
 from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
 from footfall.streaming.batches import start
+from footfall.streaming.replay import start_in_batches
 
 
 def _line_records(lines: DataFrame) -> DataFrame:
@@ -93,6 +94,21 @@ def start_copy(
     return start(stream.writeStream.foreachBatch(copy), checkpoint, every)
 
 
+def start_bounded_copy(
+    records: DataFrame, output: str, checkpoint: str, most_rows: int, every: timedelta | None = None
+) -> StreamingQuery:
+    """As :func:`start_copy`, in ordered batches of bounded size that are numbered as ``batch_no``."""
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        folders.append_batch(batch.selectExpr("*", f"{batch_id + 1}L AS batch_no"), output, batch_id)
+
+    def start_job(stream: DataFrame, own_checkpoint: str) -> StreamingQuery:
+        return start(stream.writeStream.foreachBatch(copy), own_checkpoint, None)
+
+    folders.create_folder(records.sparkSession, output)
+    return start_in_batches(records, start_job, checkpoint, most_rows, every)
+
+
 def start_print(
     records: DataFrame, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from footfall.sinks.catalog import register_folder
 from footfall.sources.folders import append_batch
 from footfall.sources.tables import TOPIC_ORDER
 from footfall.streaming.batches import MicroBatch, start_after_state, start_stateful
-from footfall.streaming.trends import EVENT_COUNT, TREND_SCHEMA
-from footfall.streaming.windows import close_windows
+from footfall.streaming.trends import TREND_SCHEMA
+from footfall.streaming.windows import keep_shape
 
 VIEW = "event_stream"
 
@@ -24,6 +25,23 @@ _TREND_INPUT = f"""
 SELECT {", ".join(TOPIC_ORDER)}, {EVENT_MS}, endpoint, fatal, if(fatal, payload, NULL) AS payload
 FROM IDENTIFIER(:view)
 """
+# Events are counted per pane before they hop, and only into the windows that were open for them.
+_HOPPING_COUNTS = """
+WITH panes AS (
+    SELECT endpoint, timestamp_millis(event_ms - pmod(event_ms, {pane_ms})) AS pane, first_open_ms,
+           sum(copies) AS events
+    FROM {events}
+    WHERE NOT fatal
+    GROUP BY ALL
+), hops AS (
+    SELECT hop.start AS window_start, hop.end AS window_end, endpoint, events AS cnt
+    FROM (SELECT *, window(pane, {size}, {slide}) AS hop FROM panes)
+    WHERE first_open_ms IS NULL OR unix_millis(hop.end) >= first_open_ms
+)
+SELECT window_start, window_end, endpoint, sum(cnt) AS cnt
+FROM (SELECT * FROM hops UNION ALL SELECT * FROM {still_open})
+GROUP BY window_start, window_end, endpoint
+"""
 
 
 def declare_event_stream(
@@ -64,6 +82,23 @@ def start_insert(
     return start_after_state(result, insert, checkpoint, every)
 
 
+def _count_in_sql(batch: MicroBatch, events: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Add stamped events to the counts of the open windows, and return those that are now closed."""
+    keep_shape(batch, windows)
+    spark, size, slide = events.sparkSession, millis(windows.size), millis(windows.slide)
+    counts = spark.sql(
+        _HOPPING_COUNTS,
+        events=events.selectExpr("*", f"{windows.first_open_end('clock')} AS first_open_ms"),
+        still_open=batch.carried(spark.createDataFrame([], TREND_SCHEMA), "open-windows"),
+        pane_ms=math.gcd(size, slide),
+        size=f"{size} milliseconds",
+        slide=f"{slide} milliseconds",
+    )
+    is_open = f"unix_millis(window_end) >= {windows.first_open_end(batch.clock)}"
+    batch.carry(batch.cache(counts).where(is_open), "open-windows")
+    return counts.where(f"NOT {is_open}")
+
+
 def start_sql_trend_job(
     records: DataFrame,
     table: str,
@@ -86,10 +121,9 @@ def start_sql_trend_job(
     register_folder(spark, table, folder, TREND_SCHEMA)
 
     def step(batch: MicroBatch) -> None:
+        closed = _count_in_sql(batch, batch.stamped_for(windows, TOPIC_ORDER), windows)
         if quarantine is not None:
             batch.append(batch.rows.where("fatal").select(*TOPIC_ORDER, "payload"), quarantine)
-        events = batch.stamped_for(windows, TOPIC_ORDER).where("NOT fatal")
-        closed = close_windows(batch, events, windows, ["endpoint"], [EVENT_COUNT])
         batch.append(closed, folder)
         batch.commit()
         spark.catalog.refreshTable(table)

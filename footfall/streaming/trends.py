@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.aggregates import Measure
-from footfall.functions.times import millis
+from footfall.functions.times import DAY, micros, midnight, millis, slot_start
 from footfall.operators import decode
-from footfall.operators.lateness import EVENT_MS, late_by_window
+from footfall.operators.lateness import EVENT_MS, late_by_window, with_interleaved_clock
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows
 from footfall.sources.tables import TOPIC_ORDER
 from footfall.sources.topics import Topic, as_records
@@ -21,6 +22,8 @@ from footfall.streaming.windows import WINDOW_SCHEMA, close_windows
 TREND_SCHEMA = f"{WINDOW_SCHEMA}, endpoint string, cnt bigint"
 EVENT_COUNT = Measure("cnt", "sum(copies)")
 
+_IS_VALID = "event_ms IS NOT NULL"
+
 
 def result_records(closed: DataFrame, batch_id: int) -> DataFrame:
     """Rows of ``TREND_SCHEMA`` as JSON records, dated by their window's end to keep their order."""
@@ -46,19 +49,61 @@ def start_trend_job(
     def step(batch: MicroBatch) -> None:
         if idle_after is not None:
             _follow_silence(batch, windows, idle_after)
-        stamped = batch.stamped_for(windows, TOPIC_ORDER)
-        late = stamped.where(late_by_window(windows))
-        payload = decode.late_event_payload().cast("binary").alias("payload")
-        batch.publish(late.select(*TOPIC_ORDER, payload), late_events)
-        closed = close_windows(batch, stamped, windows, ["endpoint"], [EVENT_COUNT])
-        batch.publish(result_records(closed, batch.id), results)
-
-    if idle_after is not None:
-        records = _with_heartbeat(records)
-    events = decode.valid_events(records).selectExpr(EVENT_MS, "* EXCEPT (payload, event_time)")
+        _publish(batch, batch.stamped_for(windows, TOPIC_ORDER), windows, results, late_events)
+
+    if idle_after is None:
+        events = _events(records).where(_IS_VALID)
+    else:
+        events = _events(_with_heartbeat(records)).where("arrived_at IS NOT NULL")
+    return start_stateful(events, "event_ms", step, checkpoint, every, cache_input=True)
+
+
+def start_log_trend_job(
+    records: DataFrame,
+    results: Topic,
+    late_events: Topic,
+    checkpoint: str,
+    windows: SlidingWindows = DEFAULT_WINDOWS,
+    before: date | None = None,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """The trend job for a topic that a shipper fills with whole log files of several servers.
+
+    Played one after another, the first server's day would close the windows of all others. So the
+    files that were rotated on one UTC date wait until that date is complete, and are then played
+    side by side. Dates ``before`` the given one are complete; by default all but the newest seen.
+    """
+
+    def is_early(batch: MicroBatch, waiting: DataFrame) -> Column:
+        newest = waiting.agg(F.max(F.unix_micros(slot_start("arrived_at", DAY))))
+        cutoff = micros(midnight(before)) if before else newest.first()[0]
+        return F.unix_micros("arrived_at") >= F.lit(batch.remember("cutoff", cutoff))
+
+    def step(batch: MicroBatch) -> None:
+        batch.hold_back(partial(is_early, batch))
+        stamped = with_interleaved_clock(batch.rows, batch.row_count, batch.store)
+        _publish(batch, batch.cache(batch.resumed(stamped)), windows, results, late_events)
+
+    events = _events(_with_heartbeat(records)).where(_IS_VALID)
     return start_stateful(events, "event_ms", step, checkpoint, every, cache_input=True)
 
 
+def _events(records: DataFrame) -> DataFrame:
+    """Each record as an event, which has no ``event_ms`` if it is rejected."""
+    decoded = decode.decode_strict(records)
+    return decoded.selectExpr(EVENT_MS, "* EXCEPT (payload, event_time, reason)")
+
+
+def _publish(
+    batch: MicroBatch, stamped: DataFrame, windows: SlidingWindows, results: Topic, late: Topic
+) -> None:
+    events = stamped.where(_IS_VALID)
+    payload = decode.late_event_payload().cast("binary").alias("payload")
+    batch.publish(events.where(late_by_window(windows)).select(*TOPIC_ORDER, payload), late)
+    closed = close_windows(batch, events, windows, ["endpoint"], [EVENT_COUNT])
+    batch.publish(result_records(closed, batch.id), results)
+
+
 def _with_heartbeat(records: DataFrame) -> DataFrame:
     """Add one all-null record per trigger, because Spark runs no batch without input."""
     ticks = records.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
@@ -66,20 +111,24 @@ def _with_heartbeat(records: DataFrame) -> DataFrame:
 
 
 def _follow_silence(batch: MicroBatch, windows: SlidingWindows, idle_after: timedelta) -> None:
-    """Advance the clock by the time that has passed since the last event arrived, if that is long.
+    """Advance the clock by the time that has passed since the last record arrived, if that is long.
 
-    A batch with events is never idle, so working off a backlog closes nothing early. Silence
-    moves the clock only far enough to close the windows of the newest event.
+    A batch takes all that is waiting, and one with any record, valid or not, is never idle. So
+    working off a backlog closes nothing early. Silence moves the clock only far enough to close the
+    windows of the newest event.
     """
-    seen = batch.recall("activity")
-    if batch.row_count:
-        latest = batch.rows.selectExpr("max(unix_millis(arrived_at))", "max(event_ms)").first()
-        newest = max(latest[1], seen["event_ms"]) if seen else latest[1]
-        seen = {"arrival_ms": latest[0], "event_ms": newest, "silence_ms": 0}
-    elif seen:
-        seen["silence_ms"] = millis(datetime.now(timezone.utc)) - seen["arrival_ms"]
-    seen = batch.remember("activity", seen)
-    if seen and seen["silence_ms"] >= millis(idle_after):
+    seen = batch.recall("activity") or {"arrival_ms": None, "event_ms": None}
+    arrival_ms, event_ms = batch.rows.selectExpr(
+        "max(unix_millis(arrived_at))", "max(event_ms)"
+    ).first()
+    is_silent = arrival_ms is None and seen["event_ms"] is not None
+    activity = {
+        "arrival_ms": seen["arrival_ms"] if arrival_ms is None else arrival_ms,
+        "event_ms": max({event_ms, seen["event_ms"]} - {None}, default=None),
+        "silence_ms": millis(datetime.now(timezone.utc)) - seen["arrival_ms"] if is_silent else 0,
+    }
+    seen = batch.remember("activity", activity)
+    if is_silent and seen["silence_ms"] >= millis(idle_after):
         enough = millis(windows.size + windows.delay)
         batch.advance_clock(seen["event_ms"] + min(seen["silence_ms"], enough))
 

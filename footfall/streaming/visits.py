@@ -19,6 +19,7 @@ from footfall.operators.clients import PURCHASE_STEPS, SESSION_GAP, with_session
 from footfall.operators.events import attributed
 from footfall.operators.sequences import with_next_answer
 from footfall.operators.windows import DEFAULT_WINDOWS
+from footfall.sources.folders import Store
 from footfall.sources.tables import ARRIVAL_ORDER
 from footfall.streaming.batches import MicroBatch, start_stateful
 
@@ -72,9 +73,10 @@ def start_sessions(
     return start_stateful(needed, _EVENT_US, step, checkpoint, every)
 
 
-def _basket_outcomes(actions: DataFrame, patience: timedelta) -> DataFrame:
+def _basket_outcomes(actions: DataFrame, patience: timedelta, store: Store) -> DataFrame:
     """Give each addition its client's next payment, if that came in time."""
-    matched = with_next_answer(actions.withColumnRenamed("is_payment", "is_answer"), ["client_ip"])
+    both_sides = actions.withColumnRenamed("is_payment", "is_answer")
+    matched = with_next_answer(both_sides, ["client_ip"], store=store)
     in_time = f"unix_micros(answer.event_time) - {_EVENT_US} <= {micros(patience)}"
     return matched.selectExpr(
         "record_id",
@@ -104,7 +106,7 @@ def start_basket_outcomes(
         )
         actions = batch.cache(fresh.unionByName(batch.carried(fresh)))
         settled_before = F.expr(f"timestamp_micros({horizon} - {micros(patience)})")
-        outcomes = _basket_outcomes(actions, patience)
+        outcomes = _basket_outcomes(actions, patience, batch.store)
         batch.append(outcomes.where(F.col("added_at") < settled_before), output)
         batch.carry(actions.where(F.col("event_time") >= settled_before).distinct())
 

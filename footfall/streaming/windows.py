@@ -16,6 +16,14 @@ from footfall.streaming.batches import MicroBatch
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp"
 
 
+def keep_shape(batch: MicroBatch, windows: SlidingWindows) -> None:
+    """Refuse to go on from the state of windows with another size, slide or delay."""
+    shape = [millis(length) for length in (windows.size, windows.slide, windows.delay)]
+    if batch.recall("windows") not in (None, shape):
+        raise ValueError("the checkpoint holds the state of other windows; start with a new one")
+    batch.remember("windows", shape)
+
+
 def close_windows(
     batch: MicroBatch,
     stamped: DataFrame,
@@ -29,15 +37,11 @@ def close_windows(
     ``stamped`` comes from :meth:`MicroBatch.stamped_for`, with the clock on ``event_ms``. What is
     carried is one row per key and span that reaches into an open window, however busy the key.
     """
-    shape = [millis(length) for length in (windows.size, windows.slide, windows.delay)]
-    if batch.recall("windows") not in (None, shape):
-        raise ValueError("the checkpoint holds the state of other windows; start with a new one")
-    batch.remember("windows", shape)
-
+    keep_shape(batch, windows)
     ends = named(first_end=first_counted_end(windows), last_end=windows.last_end("event_ms"))
     counted = stamped.where(f"NOT {late_by_window(windows)}")
     fresh = counted.groupBy(*keys, *ends).agg(*measured(measures))
-    spans = fresh.unionByName(batch.carried(fresh))
+    spans = batch.cache(fresh).unionByName(batch.carried(fresh))
 
     first_open = F.expr(windows.first_open_end(batch.clock))
     still_open = spans.where(F.col("last_end") >= first_open).withColumn(

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import random
 import statistics
-from bisect import bisect_right
 
 import pytest
 
 from footfall.functions.aggregates import named
 from footfall.operators import quantiles
 from footfall.operators.ordering import SlicedOrder
-from footfall.operators.positions import label_by_marks
 from footfall.operators.sequences import count_open_intervals, with_next_answer
+from footfall.session import variant_of
+from footfall.sources.folders import materialize
 from tests.building import at, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("everything_is_large")
@@ -34,23 +34,10 @@ def rows(spark, chance):
     return table(spark, "name string, major int, minor bigint, value bigint", drawn)
 
 
-@pytest.mark.parametrize("leading", [[7], range(-50, 50), [-(2**63), -1, 0, 1, 2**40, 2**63 - 1]])
-@pytest.mark.parametrize("mark_count", [0, 1, 8, 100])
-def test_marks_are_counted_as_a_binary_search_counts_them(spark, chance, leading, mark_count):
-    positions = [(chance.choice(leading), chance.randrange(200)) for _ in range(500)]
-    marks = sorted(set(chance.sample(positions, mark_count)))
-    labels = [chance.randrange(-(2**63), 2**63) for _ in marks]
-    found = table(spark, "a bigint, b bigint", positions)
-    found = label_by_marks(found, ["a", "b"], marks, "passed")
-    found = label_by_marks(found, ["a", "b"], marks, "label", labels)
-    counted = [(*position, bisect_right(marks, position)) for position in sorted(positions)]
-    assert rows_of(found) == [(a, b, passed, [None, *labels][passed]) for a, b, passed in counted]
-
-
 @pytest.mark.parametrize("group", [[], ["name"]])
 def test_sliced_windows_equal_whole_windows(rows, group):
     order = SlicedOrder.of(rows, group, ["major", "minor"])
-    assert len(order.cuts) > 100
+    assert order.has_large_group and not order.crowded
     partition = f"PARTITION BY {', '.join(group) or 0}"
     window = f"{partition} ORDER BY major, minor"
 
@@ -68,11 +55,33 @@ def test_sliced_windows_equal_whole_windows(rows, group):
     )
 
 
-def test_only_large_groups_are_cut(rows):
-    order = SlicedOrder.of(rows, ["name"], ["major", "minor"])
-    large = rows.where("name IS NULL OR name = 'hot'").selectExpr("xxhash64(name)").distinct()
-    assert sorted({cut[:1] for cut in order.cuts}) == rows_of(large)
-    assert not order.crowded
+def test_a_large_group_is_spread_over_even_slices(rows):
+    stored = []
+
+    def store(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    SlicedOrder.of(rows, ["name"], ["major", "minor"], store=store).previous(rows, ["value"], "found")
+    slices, summaries = stored
+    assert max(count for _, count in rows_of(slices.groupBy("_slice").count())) < 1500 / 5
+    assert slices.where("name = 'hot'").select("_slice").distinct().count() >= 3
+    assert summaries.count() < 2 * 8
+
+
+def test_small_groups_are_not_cut(rows):
+    assert not SlicedOrder.of(rows, ["value"], ["major", "minor"]).has_large_group
+
+
+def test_a_plan_is_as_large_for_any_number_of_partitions(spark, capsys):
+    sizes = []
+    for partitions in (8, 1024):
+        session = variant_of(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+        numbers = session.range(0, 3000, numPartitions=1)
+        order = SlicedOrder.of(numbers, [], ["id"], store=lambda rows: rows)
+        order.preceding(numbers, "max", "id", "found").explain(True)
+        sizes.append(len(capsys.readouterr().out))
+    assert order.has_large_group and sizes[1] == pytest.approx(sizes[0], rel=0.05)
 
 
 def test_a_flood_of_copies_is_folded_before_it_is_sorted(spark):

@@ -12,7 +12,7 @@ from footfall.operators.windows import DEFAULT_WINDOWS
 from footfall.plans import clients, health, insights, traffic, trends
 from footfall.sinks.insight_stores import cell_table
 from footfall.sources.tables import ARRIVAL_ORDER, read_table
-from tests.building import table
+from tests.building import rows_of, table
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ def test_a_payload_is_parsed_once_whatever_is_filtered_later(stored, explained,
 
 def test_finding_an_events_open_windows_needs_no_shuffle(stored, explained):
     events, time = stored("access_events"), "unix_millis(event_time)"
-    stamped = lateness.with_window_clock(events, ARRIVAL_ORDER, time, DEFAULT_WINDOWS)
+    stamped = lateness.WindowClock(events, ARRIVAL_ORDER, time, DEFAULT_WINDOWS).stamped()
     assert {"Exchange", "Sort"}.isdisjoint(_nodes(explained(stamped)))
 
 
@@ -81,8 +81,27 @@ def test_rankings_are_cut_short_before_their_shuffle(spark, data_dir, explained,
     assert nodes[nodes.index("WindowGroupLimit") + 1] == "Exchange"
 
 
-def test_a_single_key_lookup_reaches_the_files(spark, tmp_path, explained):
+@pytest.fixture
+def keyed(spark, tmp_path):
     keyed = cell_table(spark, str(tmp_path))
-    for value in "12":
-        keyed.upsert(table(spark, cells.CELL_SCHEMA, [("/a", "cf", "erros_5xx", value)]))
-    assert "EqualTo(row_key,/a)" in explained(cells.lookup(keyed.read(), "/a"))
+    for value, keys in (("old", 200), ("new", 50)):
+        rows = [(f"/{number}", "cf", "erros_5xx", value) for number in range(keys)]
+        keyed.upsert(table(spark, cells.CELL_SCHEMA, rows))
+    return keyed
+
+
+def test_a_single_key_lookup_reads_one_bucket(keyed, explained):
+    def buckets(rows):
+        return {path.split("/")[-2] for path in rows.inputFiles()}
+
+    found = keyed.lookup("/7")
+    assert rows_of(found, "cell_value") == [("new",)] and keyed.lookup("/absent").isEmpty()
+    assert len(buckets(found)) == 1 < len(buckets(keyed.read()))
+    assert "EqualNullSafe(row_key,/7)" in explained(found)
+    assert "EqualTo(row_key,/7)" in explained(cells.lookup(keyed.read(), "/7"))
+
+
+def test_reading_a_keyed_table_shuffles_only_its_newer_folders(keyed, explained):
+    nodes = _nodes(explained(keyed.read()))
+    assert nodes.count("Exchange") == 1 and nodes.index("BroadcastHashJoin") < nodes.index("Exchange")
+    assert rows_of(keyed.read().groupBy("cell_value").count()) == [("new", 50), ("old", 150)]

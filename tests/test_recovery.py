@@ -20,6 +20,9 @@ NAMES = [
     "result_topic_upsert",
     "trend_stream_job",
     "trend_catch_up",
+    "trend_sql_stream_job",
+    "stream_idle_flush",
+    "logs_to_trends",
     "counter_stream_late_split",
     "stream_client_sessions",
 ]

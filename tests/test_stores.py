@@ -9,15 +9,18 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from footfall.functions.times import instant
+from footfall.jobs.cell_store import load_versions
 from footfall.operators.cells import CELL_SCHEMA
 from footfall.sinks import archive, catalog
 from footfall.sinks.hbase import HBaseTable
 from footfall.sinks.keyed_table import KeyedTable
 from footfall.sources import folders
-from tests.building import at, records, rows_of, table
+from footfall.sources.tables import SCHEMAS, default_categories
+from footfall.streaming import tables
+from tests.building import at, events, records, rows_of, table
 
 SCHEMA = "name string, label string, cnt bigint"
 
@@ -70,6 +73,48 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed):
     assert rows_of(keyed.read(), "count(*)", "sum(cnt)") == [(20_001, 20_005)]
 
 
+def test_a_stream_with_a_new_checkpoint_is_refused_instead_of_ignored(spark, tmp_path):
+    def run(checkpoint):
+        stream = folders.stream_folder(spark, f"{tmp_path}/events", SCHEMAS["access_events"])
+        paths = (f"{tmp_path}/table", f"{tmp_path}/{checkpoint}")
+        tables.start_running_insights(stream, default_categories(spark), *paths).awaitTermination()
+
+    events(spark, {}, {}).write.parquet(f"{tmp_path}/events")
+    run("first")
+    with pytest.raises(StreamingQueryException, match="belongs to another job"):
+        run("second")
+    assert rows_of(tables.read_running_insights(spark, f"{tmp_path}/table"), "requests") == [(2,)]
+
+
+def test_the_cell_store_keeps_the_newest_version_over_runs_and_compactions(spark, tmp_path):
+    written = [("/a", 0, "1"), ("/a", 1, "2"), ("/A", 2, "None"), ("/a", 24, ""), ("/b", 48, "4")]
+    rows = [(key, "cf", "q", at(hours=hours), value) for key, hours, value in written]
+    versions = table(spark, SCHEMAS["insight_cells"], rows)
+    store = load_versions(versions, str(tmp_path), through=date(2024, 1, 2))
+    assert len(list(tmp_path.iterdir())) == 1 and store.superseded() == []
+
+    for _ in range(2):
+        store = load_versions(versions, str(tmp_path))
+    expected = [("/A", "None", 0), ("/a", "", 2), ("/b", "4", 0)]
+    assert rows_of(store.read(), "row_key", "cell_value", "superseded") == expected
+    assert rows_of(store.lookup("/a"), "written_at", "superseded") == [(at(hours=24), 2)]
+    assert len(store.superseded()) == 1
+
+
+def test_a_stopped_compaction_loses_nothing_and_can_be_repeated(spark, keyed, monkeypatch):
+    def fail(*_):
+        raise OSError("the machine is gone")
+
+    for label in "ab":
+        keyed.upsert(table(spark, SCHEMA, [("a", label, 1)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "move", fail)
+        keyed.compact()
+    for _ in range(3):
+        assert rows_of(keyed.read()) == [("a", "b", 2)]
+        keyed.compact()
+
+
 def test_a_run_removes_only_folders_that_it_made(spark, tmp_path):
     found, made = tmp_path / "found", tmp_path / "made"
     found.mkdir()
@@ -96,19 +141,28 @@ def test_a_table_is_replaced_even_if_the_catalog_has_forgotten_it(spark, tmp_pat
     assert spark.table(name).count() == 2
 
 
-@pytest.mark.parametrize(("day", "replaced"), [(date(2024, 1, 1), 1), (None, 2)])
-def test_archiving_again_replaces_only_the_given_or_the_last_date(spark, tmp_path, day, replaced):
-    def topic(*payloads):
-        first_day = records(spark, *payloads)
-        return first_day.union(first_day.withColumn("arrived_at", instant(at(hours=12))))
+def _two_days(spark, *payloads, first=0):
+    first_day = records(spark, *payloads, first=first)
+    return first_day.union(first_day.withColumn("arrived_at", instant(at(hours=12))))
 
-    archive.archive_records(topic(None, b"\xff"), str(tmp_path))
-    archive.archive_records(topic(b"new"), str(tmp_path), day)
-    assert rows_of(archive.read_archive(spark, str(tmp_path)), "day(arrival_date)", "payload") == [
-        (number, payload)
-        for number in (1, 2)
-        for payload in ([b"new"] if number == replaced else [None, b"\xff"])
-    ]
+
+def _archived(spark, folder):
+    return rows_of(archive.read_archive(spark, str(folder)), "day(arrival_date)", "payload")
+
+
+def test_archiving_a_date_again_replaces_only_that_date(spark, tmp_path):
+    archive.archive_records(_two_days(spark, None, b"\xff"), str(tmp_path))
+    archive.archive_records(_two_days(spark, b"new"), str(tmp_path), date(2024, 1, 1))
+    assert _archived(spark, tmp_path) == [(1, b"new"), (2, None), (2, b"\xff")]
+
+
+def test_a_full_run_archives_older_dates_and_late_records_once(spark, tmp_path):
+    archive.archive_records(_two_days(spark, b"a", b"b"), str(tmp_path), date(2024, 1, 2))
+    archive.archive_records(_two_days(spark, b"a", b"b"), str(tmp_path))
+    # The topic has expired its first records and received others for the same dates.
+    for _ in range(2):
+        archive.archive_records(_two_days(spark, b"b", b"c", first=1), str(tmp_path))
+    assert _archived(spark, tmp_path) == [(day, text) for day in (1, 2) for text in (b"a", b"b", b"c")]
 
 
 def test_hbase_gets_one_put_per_key_from_the_executors(spark, tmp_path):

@@ -89,12 +89,12 @@ def test_both_lateness_rules_at_their_boundaries(spark):
     ]
 
 
-@pytest.mark.parametrize("most_marks", [3, lateness.MAX_MARKS], ids=["sorted", "looked up"])
+@pytest.mark.parametrize("most_slides", [3, lateness.MAX_SLIDES], ids=["sorted", "looked up"])
 @pytest.mark.parametrize("lengths", [(600, 60, 30), (70, 20, 0), (45, 45, 100)])
 def test_windows_of_any_shape_miss_what_a_replay_row_by_row_misses(
-    spark, monkeypatch, lengths, most_marks
+    spark, monkeypatch, lengths, most_slides
 ):
-    monkeypatch.setattr(lateness, "MAX_MARKS", most_marks)
+    monkeypatch.setattr(lateness, "MAX_SLIDES", most_slides)
     size, slide, delay = (timedelta(seconds=length) for length in lengths)
     chance = random.Random(3)
     times = [at(seconds=5 * (number - chance.choice([0, 0, 6, 30, 150]))) for number in range(400)]
@@ -194,6 +194,16 @@ def test_silence_closes_the_last_windows_and_makes_stragglers_late(job):
     assert [json.loads(payload)["endpoint"] for _, payload in job.late_events()] == ["/home"]
 
 
+def test_a_batch_of_rejected_records_is_no_silence(job):
+    counter = '{"endpoint": "search", "timestamp": 0, "count": 1}'
+    for payload in (access_json(), counter, access_json(timestamp=iso(at(seconds=2)))):
+        job.send(payload)
+        job.catch_up(idle_after=timedelta(minutes=1))
+    assert job.counts() == []
+    job.catch_up(idle_after=timedelta(minutes=1))
+    assert job.counts() == [(at(end), 2) for end in range(1, 11)] and job.late_events() == []
+
+
 def test_a_short_silence_closes_nothing(spark, job):
     just_now = instant(datetime.now(timezone.utc))
     job.source.publish(records(spark, access_json()).withColumn("arrived_at", just_now), 0)
