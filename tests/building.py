@@ -40,7 +40,7 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Any]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema).coalesce(3)
 
 
-def events(spark: SparkSession, *rows: Mapping[str, Any]) -> DataFrame:
+def event_rows(*rows: Mapping[str, Any]) -> list[dict[str, Any]]:
     """Access events that arrive in the given order and are ordinary in all that is not given."""
     ordinary = {
         "event_time": NOON,
@@ -50,11 +50,15 @@ def events(spark: SparkSession, *rows: Mapping[str, Any]) -> DataFrame:
         "latency_ms": 10,
         "client_ip": "192.0.2.1",
     }
-    filled = [
+    return [
         {"record_id": number, "arrived_at": at(hours=1, seconds=number), **ordinary, **row}
         for number, row in enumerate(rows)
     ]
-    return table(spark, SCHEMAS["access_events"], filled)
+
+
+def events(spark: SparkSession, *rows: Mapping[str, Any]) -> DataFrame:
+    """The :func:`event_rows` as a DataFrame."""
+    return table(spark, SCHEMAS["access_events"], event_rows(*rows))
 
 
 def access_json(**changes: Any) -> str:
@@ -71,11 +75,15 @@ def access_json(**changes: Any) -> str:
     return json.dumps({key: value for key, value in members.items() if value is not ABSENT})
 
 
-def records(spark: SparkSession, *payloads: str | bytes | None, first: int = 0) -> DataFrame:
+def record_rows(*payloads: str | bytes | None, first: int = 0) -> list[tuple]:
     """Topic records that arrive in the given order, with offsets from ``first`` on."""
     encoded = (payload.encode() if isinstance(payload, str) else payload for payload in payloads)
-    rows = [(0, n, at(hours=1, seconds=n), payload) for n, payload in enumerate(encoded, first)]
-    return table(spark, TOPIC_SCHEMA, rows)
+    return [(0, n, at(hours=1, seconds=n), payload) for n, payload in enumerate(encoded, first)]
+
+
+def records(spark: SparkSession, *payloads: str | bytes | None, first: int = 0) -> DataFrame:
+    """The :func:`record_rows` as a DataFrame."""
+    return table(spark, TOPIC_SCHEMA, record_rows(*payloads, first=first))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -8,7 +8,8 @@ import pytest
 
 from footfall import cli
 from footfall.sinks.catalog import scratch_database
-from tests.building import access_json, at, iso, rows_of, table
+from footfall.sources.tables import SCHEMAS
+from tests.building import access_json, at, iso, records, rows_of, table
 
 LINES = [
     *[access_json(endpoint="/login", status=500)] * 3,
@@ -66,6 +67,46 @@ def test_from_logs_to_a_lookup(spark, shell, capsys):
     shell.run("scan summaries @cells --output @all")
     assert len(shell.rows("all")) == 4
 
+    shell.run("compact @cells")
+    assert len(capsys.readouterr().out.split()) == 2
+    shell.run("lookup @cells /login --output @compacted")
+    assert shell.rows("compacted") == shell.rows("one")
+
+
+def test_from_logs_to_trends_and_in_bounded_batches(shell):
+    windows = "--size 5m --slide 5m"
+    outputs = "@lines @chained @chained-late --before 9000-01-01 --max-files 1 --max-age 30d"
+    shell.run(f"logs-to-trends @logs {outputs} {windows} --checkpoint @progress/chained")
+    shell.run(f"trends @topic @bounded @bounded-late {windows} --max-rows 3 --checkpoint @progress/bounded")
+    assert len(shell.rows("chained")) == 2 and shell.rows("chained-late", "topic_offset") == [(6,)]
+    assert shell.rows("bounded", "payload") == shell.rows("chained", "payload")
+    assert shell.rows("bounded-late") == shell.rows("chained-late")
+    assert (shell.folder / "progress/bounded/job/commits/2").exists()
+
+
+def test_counters_reach_a_topic_and_their_totals(shell):
+    shell.run("counters-to-totals @topic @punctual @side --checkpoint @progress/routed --output @sums")
+    assert shell.rows("sums") == [("search", 2, 8, 0, 0)]
+    shell.run("counter-split @counters @rest --results @main --checkpoint @progress/main")
+    assert shell.rows("main", "string(payload)") == [(line.replace(" ", ""),) for line in LINES[-2:]]
+
+
+def test_repaired_events_are_resent_once(spark, shell):
+    records(spark, access_json(), access_json(trace=1), "{").write.parquet(f"{shell.folder}/dirty")
+    shell.run("validate @dirty @sorted")
+    for _ in range(2):
+        shell.run("redrive @sorted @retries")
+    assert shell.rows("retries", "topic_offset", "dropped_keys") == [(1, ["trace"])]
+    assert shell.rows("sorted/outcome=quarantine", "topic_offset") == [(1,), (2,)]
+
+
+def test_loading_cell_versions(spark, shell):
+    versions = [("/a", "cf", "q", at(days=day), str(day)) for day in (0, 1)]
+    table(spark, SCHEMAS["insight_cells"], versions).write.parquet(f"{shell.folder}/versions")
+    shell.run("load-cells @versions @store")
+    shell.run("scan cell-store @store --output @newest")
+    assert shell.rows("newest", "cell_value", "superseded") == [("1", 1)]
+
 
 def test_from_trends_to_the_dashboard(shell, capsys):
     windows = "--size 5m --slide 5m --delay 1s"

@@ -32,6 +32,26 @@ def test_pagerank_is_the_stationary_distribution_of_the_walk(spark, tmp_path):
     assert found == pytest.approx(expected, rel=1e-7)
 
 
+def test_pagerank_stops_once_the_residual_is_within_the_tolerance(spark, monkeypatch):
+    iterate, stretches = graph.iterate, []
+
+    def watched(values, edges, aggregate, steps, **others):
+        stretches.append((values.count(), steps))
+        return iterate(values, edges, aggregate, steps, **others)
+
+    monkeypatch.setattr(graph, "iterate", watched)
+    # A source feeds a cycle, which loses most of what it holds to a dead end.
+    links = [(0, 1, 1.0), (1, 2, 0.25), (1, 3, 0.75), (2, 1, 1.0)]
+    edges = table(spark, "src bigint, dst bigint, weight double", links)
+    found = rows_of(graph.pagerank(spark.range(4).toDF("node"), edges))
+    incoming = np.zeros((4, 4))
+    for source, target, weight in links:
+        incoming[target, source] = 0.85 * weight
+    ranks = np.linalg.solve(np.eye(4) - incoming, np.ones(4))
+    assert [score for _, score in found] == pytest.approx(ranks / ranks.sum(), rel=1e-8)
+    assert stretches == [(4, 12), (3, 12)]
+
+
 def test_distances_follow_long_chains_and_take_shortcuts(spark):
     links = [*pairwise(range(48)), (3, 7), (30, 0), (90, 91), (91, 5)]
     start = table(spark, "node int", [(0,)])

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.times import instant, midnight
+from footfall.functions.times import EPOCH, HOUR, instant, midnight, on_utc_date
 from footfall.models import abuse, clusters, forecast, requests
 from footfall.plans import learning
-from footfall.sources.tables import read_table
+from footfall.sources.tables import default_categories, read_table
 from tests.awkward import awkward_tables, store
 from tests.building import at, events, rows_of
 from tests.comparing import query
@@ -71,6 +71,34 @@ def test_predictions_ignore_held_out_outcomes_and_the_layout(awkward, tmp_path,
     assert json.loads((tmp_path / "first/report.json").read_text())["held_out"] == len(first)
 
 
+def test_a_rare_endpoint_gets_its_own_prediction(spark, tmp_path):
+    many = spark.range(60_000).selectExpr(
+        "id AS record_id",
+        "if(id < 20, '/rare', '/busy-' || id % 1500) AS endpoint",
+        "if(id < 20 OR id % 49 = 0, 500, 200) AS status_code",
+        "if(id < 20, 5000, 10) AS latency_ms",
+        "'GET' AS http_method",
+        "timestamp_seconds(if(id IN (0, 21), 86400, 0)) AS event_time",
+    )
+    for name, target, least in [("errors", requests.SERVER_ERRORS, 5), ("ms", requests.LOG_LATENCY, 3)]:
+        arguments = (default_categories(spark), target, EPOCH + HOUR, f"{tmp_path}/{name}")
+        (_, rare), (_, busy) = rows_of(requests.train_and_score(many, *arguments), "record_id", "prediction")
+        assert rare > least * busy
+
+
+@pytest.mark.parametrize("disturbance", ["sevenfold day", "strays of 1970", "thirty days"])
+def test_the_forecast_withstands_odd_history(spark, data_dir, tmp_path, disturbance):
+    log, categories = (read_table(spark, data_dir, name) for name in ("access_events", "endpoint_categories"))
+    days_back = {"sevenfold day": [0] * 6, "strays of 1970": [19_780] * 9, "thirty days": range(2, 26)}
+    copies = log.where(on_utc_date("event_time", date(2024, 2, 27))).withColumn(
+        "back", F.explode(F.lit(list(days_back[disturbance])))
+    )
+    moved = copies.withColumn("event_time", F.expr("timestampadd(HOUR, -24 * back, event_time)"))
+    forecast.forecast_day(log.union(moved.drop("back")), categories, learning.FORECAST_DAY, str(tmp_path))
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert 0 < report["model_error"] <= report["baseline_error"]
+
+
 def test_the_forecast_beats_repeating_the_day_before(spark, data_dir):
     hourly = query(data_dir, learning.HOURLY_CATEGORY_REQUESTS_SQL)
     counts = {(category, hour): count for category, hour, count in hourly}
