@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,15 +38,18 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), whole_text().alias("text"))
 
 
-def _unused_name() -> str:
-    return f"_{uuid.uuid4().hex[:8]}"
+def _unused_name(docs: DataFrame, name: str) -> str:
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def with_results(
     docs: DataFrame, value: Column, results: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
     """Compute a value once for each row, and add the columns that ``results`` derives from it."""
-    name = _unused_name()
+    name = _unused_name(docs, "_value")
     return docs.withColumn(name, value).withColumns(results(F.col(name))).drop(name)
 
 
@@ -58,7 +60,7 @@ def with_findings(
 
     ``findings`` has at most one row per row key. ``results`` gets it as a struct, or null.
     """
-    version, found = _unused_name(), _unused_name()
+    version, found = _unused_name(docs, "_version"), _unused_name(docs, "_found")
     finding = F.col(found)
     is_own = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.col(version) == finding["version"])
     joined = docs.withColumn(version, row_key()[1]).join(

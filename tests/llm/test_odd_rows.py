@@ -30,7 +30,7 @@ CLASHING = (
     "version position line_hash salt keeper node component size key row bucket runs spans start end"
     " rank kind hash item ballot draw n_lines n_dropped fingerprint secrets kept removed n_shingles"
     " component_id prefix_tokens token_ids parity round_trip contaminated n_items containment"
-    " quality_score keep toxic toxicity is_toxic"
+    " quality_score keep toxic toxicity is_toxic _value _version _found"
 ).split()
 
 
