@@ -121,6 +121,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float)
         pairs.withColumn("overlap", overlap)
         .where(f"overlap.found * {share.denominator} >= overlap.size * {share.numerator}")
         .selectExpr(*ROW_KEY, "item_id", "overlap.found / overlap.size AS containment")
+        .distinct()
     )
 
 
