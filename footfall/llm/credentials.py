@@ -28,6 +28,12 @@ class Rule(NamedTuple):
     weak: bool = False
     group: int = 0
     min_length: int = 0
+    # Every match holds one of these strings, which are far cheaper to look for than the pattern.
+    clues: tuple[str, ...] = ("",)
+
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern matches anywhere."""
+        return reduce(operator.or_, map(text.contains, self.clues)) & text.rlike(self.pattern)
 
 
 _IS_SET_TO = r"""["']? *[:=] *["']?"""
@@ -41,8 +47,9 @@ RULES = (
         rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        clues=(":", "="),
     ),
-    Rule("access", "identifier", "AKIA[A-Z0-9]{16,}"),
+    Rule("access", "identifier", "AKIA[A-Z0-9]{16,}", clues=("AKIA",)),
     Rule("hex", "secret", "[0-9a-f]{24,}"),
     Rule(
         "account",
@@ -55,6 +62,7 @@ RULES = (
         "secret",
         rf"""(?i)(?<![a-z_])(pwd|pass|pin|key|auth){_IS_SET_TO}[^\s"',;]{{4,}}""",
         weak=True,
+        clues=(":", "="),
     ),
     Rule(
         "opaque",
@@ -99,7 +107,9 @@ def _matches(rule: Rule, rank: int) -> Column:
 
 def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every accepted match with its ``start``, ``end`` and ``scope``, the number of its paragraph."""
-    has_part = reduce(operator.or_, (F.col("text").rlike(rule.pattern) for rule in rules))
+    # Without a certain part or a secret, nothing in a text can be reported.
+    telling = (rule for rule in rules if not rule.weak or rule.role == "secret")
+    has_part = reduce(operator.or_, (rule.occurs_in(F.col("text")) for rule in telling))
     of_all_rules = (_matches(rule, rank) for rank, rule in enumerate([*rules, _PARAGRAPH_BREAK]))
     matches = keyed_texts(docs).where(has_part).select(*ROW_KEY, F.inline(F.concat(*of_all_rules)))
 

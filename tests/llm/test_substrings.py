@@ -55,7 +55,7 @@ def test_the_boundaries_of_a_match(spark):
     passage = "".join(map(chr, range(48, 108)))
     texts = {
         -1: f"{passage} {passage}",
-        2: f"~{passage[:49]}~",
+        2: f"!{passage[:49]}!",
         3: f"~{passage[:50]}~",
         4: passage[:50] + passage[10:],
         5: "~" * 30,
