@@ -107,7 +107,7 @@ def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(argument("keyed", "folder of the keyed table"))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the keyed table of insights as one folder, and print those that may now be removed."""
+    """Rewrite the keyed table of insights as one folder, and print those that may now go."""
     table = cell_table(spark, args.keyed)
     table.compact()
     print(*table.superseded(), sep="\n")
@@ -121,7 +121,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def load_cells(spark: SparkSession, args: Namespace) -> None:
     """Load new days of cell versions, compact the store, and print the folders that may go."""
     versions = read_folder(spark, args.versions, SCHEMAS["insight_cells"])
-    print(*load_versions(versions, args.store, args.through or _today() - DAY).superseded(), sep="\n")
+    store = load_versions(versions, args.store, args.through or _today() - DAY)
+    print(*store.superseded(), sep="\n")
 
 
 @command(

@@ -97,7 +97,9 @@ def _job(source: _Source, *arguments: Argument) -> Callable[[Callable], Command]
 
             stream = source.open(spark, args)
             if args.max_rows or is_in_batches(spark, args.checkpoint):
-                return start_in_batches(stream, catch_up, args.checkpoint, args.max_rows, args.every)
+                return start_in_batches(
+                    stream, catch_up, args.checkpoint, args.max_rows, args.every
+                )
             return start_job(stream, args)
 
         return Command(action, (*source.arguments, *arguments, CHECKPOINT, EVERY, _MAX_ROWS))
@@ -205,8 +207,8 @@ def sql_trends(records: DataFrame, args: Namespace) -> StreamingQuery:
 def sql_insert(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Declare a topic as a SQL view, and append the rows of your own query to a catalog table."""
     sql.declare_event_stream(records, fail_fast=not args.keep_fatal, delay=args.delay)
-    target = (args.table, args.folder)
-    return sql.start_insert(records.sparkSession, args.statement, *target, args.checkpoint, args.every)
+    insert = (args.statement, args.table, args.folder)
+    return sql.start_insert(records.sparkSession, *insert, args.checkpoint, args.every)
 
 
 @_job(_COUNTERS, _RESULTS, *WINDOWS)

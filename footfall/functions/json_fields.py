@@ -116,7 +116,9 @@ class JsonLayout:
             for key, kind in self._keys.items()
         )
         other = pair("substring(key, 2)", _let("token", _LAST_VALUE, _TOKEN_TYPE))
-        return Field(f"array({usual})", f"transform(array_distinct(map_keys(members)), key -> {other})")
+        return Field(
+            f"array({usual})", f"transform(array_distinct(map_keys(members)), key -> {other})"
+        )
 
     def has_nested_value(self) -> Field:
         """Whether one of the layout's keys holds an object or an array."""

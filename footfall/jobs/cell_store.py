@@ -1,4 +1,4 @@
-"""A store of versioned cells that daily runs load, and that keeps only each cell's newest version."""
+"""A store of cells that daily runs load, and that keeps only each cell's newest version."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ _NEWEST = {"written_at": "max(written_at)", "cell_value": "max_by(cell_value, wr
 
 
 def cell_store(spark: SparkSession, path: str, own: folders.OwnFolders | None = None) -> KeyedTable:
-    """The table of each cell's newest version, with the number of those that it has ``superseded``."""
+    """The table of each cell's newest version, with how many it has ``superseded``."""
     schema = f"{SCHEMAS['insight_cells']}, superseded bigint"
     merge = {**_NEWEST, "superseded": "sum(superseded + 1) - 1"}
     return KeyedTable(spark, path, schema, CELL_KEY, merge, lookup_by="row_key", own=own)
@@ -32,7 +32,8 @@ def load_versions(versions: DataFrame, path: str, through: date | None = None) -
     """
     spark, own = versions.sparkSession, folders.OwnFolders(versions.sparkSession)
     if loaded := cell_store(spark, path).version():
-        versions = versions.where(F.col("written_at") >= instant(midnight(date.fromordinal(loaded + 1))))
+        since = midnight(date.fromordinal(loaded) + DAY)
+        versions = versions.where(F.col("written_at") >= instant(since))
     if through:
         versions = versions.where(F.col("written_at") < instant(midnight(through + DAY)))
     dated = versions.groupBy(utc_date("written_at").alias("day"), *CELL_KEY)

@@ -33,7 +33,9 @@ def start_logs_to_trends(
     """
     start_shipper(lines, topic, f"{checkpoint}/shipper").awaitTermination()
     records = topic.stream(lines.sparkSession)
-    return start_log_trend_job(records, results, late_events, f"{checkpoint}/trends", windows, before)
+    return start_log_trend_job(
+        records, results, late_events, f"{checkpoint}/trends", windows, before
+    )
 
 
 def start_counter_routing(

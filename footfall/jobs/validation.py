@@ -1,4 +1,4 @@
-"""Validating a topic by the strict rules, keeping what they reject, and resending what can be mended."""
+"""Validating a topic by the strict rules, keeping what they reject, and resending repairs."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def read_quarantine(spark: SparkSession, validated: str) -> DataFrame:
 
 
 def read_resent(spark: SparkSession, retries: FolderTopic) -> DataFrame:
-    """The records of a retry topic, with their positions in the source and their ``dropped_keys``."""
+    """The records of a retry topic, with their source positions and ``dropped_keys``."""
     folders.create_folder(spark, retries.path)
     return folders.read_folder(spark, retries.path, f"{TOPIC_SCHEMA}, dropped_keys array<string>")
 

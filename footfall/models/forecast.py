@@ -46,12 +46,14 @@ def _fit(history: DataFrame) -> DataFrame:
     # Counted from the top, the days without a row for an hour need none: their count is 0.
     busiest_first = Window.partitionBy("category", "hour").orderBy(F.desc("requests"))
     ranked = history.withColumn("is_low", F.sum(weight).over(busiest_first) >= half)
-    hours = history.select("category").distinct().selectExpr("*", "explode(sequence(0, 23)) AS hour")
+    categories = history.select("category").distinct()
+    hours = categories.selectExpr("*", "explode(sequence(0, 23)) AS hour")
     figures = named(
         forecast=f"{1 - RECENT_WEIGHT}D * max(if(is_low, requests, 0))"
         f" + {RECENT_WEIGHT}D * max(if(days_before = {latest}, requests, 0))",
     )
-    return ranked.unionByName(hours, allowMissingColumns=True).groupBy("category", "hour").agg(*figures)
+    complete = ranked.unionByName(hours, allowMissingColumns=True)
+    return complete.groupBy("category", "hour").agg(*figures)
 
 
 def forecast_day(events: DataFrame, categories: DataFrame, day: date, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ def training_cells(training: DataFrame, categories: DataFrame, target: Target) -
 
 
 def fit(cells: DataFrame, target: Target, model: str) -> None:
-    """Fit the effects of each trait to the training cells, and save them below the folder ``model``."""
+    """Fit each trait's effects to the training cells, and save them in the folder ``model``."""
     for trait in target.traits:
         groups = cells.groupBy() if trait == "site" else cells.groupBy(trait)
         groups.agg(*named(effect=target.effect)).write.parquet(f"{model}/{trait}")

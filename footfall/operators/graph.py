@@ -114,7 +114,9 @@ def pagerank(
         active, done = reached.where("value > 0"), done + steps
         residual = reached.agg(F.max("value")).first()[0] or 0
 
-    ranks = reduce(DataFrame.union, settled, active).selectExpr("node AS id", "rank + value AS rank")
+    ranks = reduce(DataFrame.union, settled, active).selectExpr(
+        "node AS id", "rank + value AS rank"
+    )
     total = ranks.agg(F.sum("rank")).first()[0]
     return ids.join(ranks, "id").select("node", (F.col("rank") / F.lit(total)).alias("score"))
 

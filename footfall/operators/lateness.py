@@ -57,7 +57,9 @@ def with_interleaved_clock(
     own file or of an earlier date, and the files need not be merged to find it.
     """
     dated = events.withColumn("_date", utc_date("arrived_at"))
-    in_file = SlicedOrder.of(dated, ["_date", "topic_partition"], ["topic_offset"], row_count, store)
+    in_file = SlicedOrder.of(
+        dated, ["_date", "topic_partition"], ["topic_offset"], row_count, store
+    )
     before = "max(newest) OVER (ORDER BY _date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     dates = dated.groupBy("_date").agg(F.max("event_ms").alias("newest"))
     return join_lookup(

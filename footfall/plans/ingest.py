@@ -13,7 +13,13 @@ from footfall.operators import decode
 from footfall.plans import plain_sql as sql
 from footfall.sinks import archive
 from footfall.sources.folders import read_folder, scratch_folder
-from footfall.sources.tables import EVENT_FIELDS, TOPIC_SCHEMA, read_payloads, read_table, stream_table
+from footfall.sources.tables import (
+    EVENT_FIELDS,
+    TOPIC_SCHEMA,
+    read_payloads,
+    read_table,
+    stream_table,
+)
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import shipping
 from footfall.streaming.replay import replay
@@ -68,7 +74,9 @@ def stream_bounded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the event topic as a backlog in bounded batches, and show which took each record."""
     work = scratch_folder(spark, "bounded-intake")
     records, output = stream_table(spark, data_dir, "event_topic"), f"{work}/output"
-    shipping.start_bounded_copy(records, output, f"{work}/checkpoint", BATCH_LIMIT).awaitTermination()
+    shipping.start_bounded_copy(
+        records, output, f"{work}/checkpoint", BATCH_LIMIT
+    ).awaitTermination()
     return read_folder(spark, output, f"{TOPIC_SCHEMA}, batch_no bigint").selectExpr(
         *_POSITION, "arrived_at", "bigint(octet_length(payload)) AS payload_bytes", "batch_no"
     )

@@ -219,7 +219,8 @@ _TOPIC_COUNTERS = f"""(
     FROM objects WHERE endpoint IS NOT NULL AND event_ms IS NOT NULL AND hit_count IS NOT NULL)"""
 COUNTERS_TO_TOTALS_SQL = f"""
 WITH {sql.json_objects("event_topic")}, {sql.stamped(_TOPIC_COUNTERS, "event_ms", _TOPIC_ORDER)}
-SELECT endpoint, count(*) FILTER (NOT late) AS records, sum(if(late, 0, hit_count))::BIGINT AS total,
+SELECT endpoint, count(*) FILTER (NOT late) AS records,
+       sum(if(late, 0, hit_count))::BIGINT AS total,
        count(*) FILTER (late) AS late_records, sum(if(late, hit_count, 0))::BIGINT AS late_total
 FROM (SELECT *, coalesce(t < clock::HUGEINT - 30001, false) AS late FROM stamped) GROUP BY endpoint
 """

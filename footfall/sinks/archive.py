@@ -29,7 +29,9 @@ def archive_records(records: DataFrame, archive: str, day: date | None = None) -
         _unseen(dated, archive).write.parquet(archive, mode="append", partitionBy="arrival_date")
     else:
         writer = dated.where(on_utc_date("arrived_at", day)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(archive, partitionBy="arrival_date")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            archive, partitionBy="arrival_date"
+        )
 
 
 def _unseen(dated: DataFrame, archive: str) -> DataFrame:

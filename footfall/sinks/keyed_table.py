@@ -81,8 +81,8 @@ class KeyedTable:
         if self._merge:
             return self._combined(self._rows(paths)).select(*self._columns)
         # While the newer folders are small, their keys are broadcast and the bulk is not shuffled.
-        newer = self._rows(paths[1:])
-        unchanged = join_lookup(self._rows(paths[:1]), newer.select(self._key), self._key, "left_anti")
+        bulk, newer = self._rows(paths[:1]), self._rows(paths[1:])
+        unchanged = join_lookup(bulk, newer.select(self._key), self._key, "left_anti")
         return unchanged.unionByName(self._combined(newer)).select(*self._columns)
 
     def lookup(self, value: Any) -> DataFrame:
@@ -138,7 +138,7 @@ class KeyedTable:
         self._own.keep_only(paths)
 
     def superseded(self) -> list[str]:
-        """The folders that no new read uses. Those that earlier runs wrote are left to their owner."""
+        """The folders that no new read uses. Those of earlier runs are left to the user."""
         current = self._current_commits()
         return [commit.path for commit in self._commits() if commit not in current]
 
@@ -166,7 +166,9 @@ class KeyedTable:
         """All folders in the order in which they were written."""
         names = map(_FOLDER_NAME.fullmatch, folders.list_names(self.spark, self.path))
         commits = [
-            _Commit(int(name[1]), int(name[2]), int(name[3] or 0), name[4], f"{self.path}/{name[0]}")
+            _Commit(
+                int(name[1]), int(name[2]), int(name[3] or 0), name[4], f"{self.path}/{name[0]}"
+            )
             for name in filter(None, names)
         ]
         return sorted(commits, key=lambda commit: (commit.version, -commit.since))

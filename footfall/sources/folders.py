@@ -119,7 +119,7 @@ def write_once(rows: DataFrame, path: str, by: str | None = None, **options: Any
 
 
 def running_query_id(spark: SparkSession) -> str | None:
-    """The streaming query whose batch this thread runs, if any. The id stays with its checkpoint."""
+    """The streaming query whose batch this thread runs, if any. Its checkpoint keeps the id."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 

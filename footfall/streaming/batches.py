@@ -142,7 +142,7 @@ class MicroBatch:
         return rows
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write rows that must not be computed twice to a folder that lasts until the batch ends."""
+        """Compute rows once into a folder that lasts until the batch ends."""
         path = f"{self.folder}/scratch-{uuid.uuid4().hex}"
         self._stored.claim(path)
         rows.write.parquet(path)

@@ -1,6 +1,6 @@
 """Feeding stored history or a backlog to a streaming job, in ordered batches of bounded size.
 
-Spark's own limits on a file stream count files, which hold rows of any time. Here the rows are first
+Spark's own limits on a file stream count files, which hold rows of any time. Here the rows are
 sorted by arrival into files of bounded size, in one write however many batches they make. The files
 are then moved into the job's sight a batch at a time.
 """
@@ -41,7 +41,8 @@ def _stage(rows: DataFrame, staged: str, most_rows: int, min_deliveries: int) ->
     cores = spark.sparkContext.defaultParallelism
     # A delivery has enough files to occupy the cores, unless that would make them tiny.
     most_files = min(max(most_rows // MIN_FILE_ROWS, 1), cores)
-    tasks = min(rows.count() // MIN_FILE_ROWS, max(shuffle_partitions(rows), cores * min_deliveries))
+    most_tasks = max(shuffle_partitions(rows), cores * min_deliveries)
+    tasks = min(rows.count() // MIN_FILE_ROWS, most_tasks)
     # The task that reads a row breaks ties, so that even a flood of copies is spread.
     ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(
         max(tasks, min_deliveries), *order, "_task"
@@ -70,7 +71,8 @@ def replay(
     return a query that stops once it has caught up. A replay that was interrupted goes on where it
     stopped if it is repeated with the same ``name``.
     """
-    spark, own, work = rows.sparkSession, folders.OwnFolders(rows.sparkSession), f"{landing}/_{name}"
+    spark, own = rows.sparkSession, folders.OwnFolders(rows.sparkSession)
+    work = f"{landing}/_{name}"
     staged, schedule = f"{work}/staged", f"{work}/deliveries.json"
     is_resumed = folders.exists(spark, staged)
     if not folders.exists(spark, schedule):

@@ -97,10 +97,12 @@ def start_copy(
 def start_bounded_copy(
     records: DataFrame, output: str, checkpoint: str, most_rows: int, every: timedelta | None = None
 ) -> StreamingQuery:
-    """As :func:`start_copy`, in ordered batches of bounded size that are numbered as ``batch_no``."""
+    """As :func:`start_copy`, in ordered batches of bounded size, numbered as ``batch_no``."""
 
     def copy(batch: DataFrame, batch_id: int) -> None:
-        folders.append_batch(batch.selectExpr("*", f"{batch_id + 1}L AS batch_no"), output, batch_id)
+        folders.append_batch(
+            batch.selectExpr("*", f"{batch_id + 1}L AS batch_no"), output, batch_id
+        )
 
     def start_job(stream: DataFrame, own_checkpoint: str) -> StreamingQuery:
         return start(stream.writeStream.foreachBatch(copy), own_checkpoint, None)

@@ -83,7 +83,7 @@ def start_insert(
 
 
 def _count_in_sql(batch: MicroBatch, events: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Add stamped events to the counts of the open windows, and return those that are now closed."""
+    """Add stamped events to the counts of the open windows, and return those now closed."""
     keep_shape(batch, windows)
     spark, size, slide = events.sparkSession, millis(windows.size), millis(windows.slide)
     counts = spark.sql(

@@ -22,7 +22,9 @@ from tests.awkward import store
 from tests.building import NOON, access_json, at, iso, record_rows, records, rows_of, table
 
 
-def test_a_backlog_is_taken_in_ordered_batches_and_a_failure_repeats_one(spark, tmp_path, monkeypatch):
+def test_a_backlog_is_taken_in_ordered_batches_and_a_failure_repeats_one(
+    spark, tmp_path, monkeypatch
+):
     topic, output, appended = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/output", []
     append_batch = folders.append_batch
 
@@ -45,18 +47,24 @@ def test_a_backlog_is_taken_in_ordered_batches_and_a_failure_repeats_one(spark,
     topic.publish(records(spark, "later", first=10), 1)
     catch_up()
     taken = folders.read_folder(spark, output, f"{TOPIC_SCHEMA}, batch_no bigint")
-    assert [row[-1] for row in rows_of(taken, *TOPIC_ORDER, "batch_no")] == [*[1] * 4, *[2] * 4, 3, 3, 4]
+    numbers = [row[-1] for row in rows_of(taken, *TOPIC_ORDER, "batch_no")]
+    assert numbers == [1, 1, 1, 1, 2, 2, 2, 2, 3, 3, 4]
     assert appended == [0, 1, 1, 2, 3]
 
 
 def test_the_intake_report_numbers_every_record_within_the_limit(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    taken = rows_of(ingest.stream_bounded_intake(spark, data_dir), *TOPIC_ORDER, "payload_bytes", "batch_no")
-    stored = rows_of(read_table(spark, data_dir, "event_topic"), *TOPIC_ORDER, "octet_length(payload)")
+    taken = rows_of(
+        ingest.stream_bounded_intake(spark, data_dir), *TOPIC_ORDER, "payload_bytes", "batch_no"
+    )
+    stored = rows_of(
+        read_table(spark, data_dir, "event_topic"), *TOPIC_ORDER, "octet_length(payload)"
+    )
     numbers = [row[-1] for row in taken]
     sizes = Counter(numbers)
     assert [row[:-1] for row in taken] == stored and numbers == sorted(numbers)
-    assert list(sizes) == list(range(1, len(sizes) + 1)) and max(sizes.values()) <= ingest.BATCH_LIMIT
+    assert list(sizes) == list(range(1, len(sizes) + 1))
+    assert max(sizes.values()) <= ingest.BATCH_LIMIT
 
 
 def test_a_replay_reads_its_source_as_often_for_many_deliveries_as_for_one(spark, tmp_path):
@@ -88,7 +96,9 @@ def test_the_counter_job_adds_counts_and_reads_its_batch_at_most_twice(spark, tm
 
 
 @pytest.mark.parametrize("rows_per_delivery", [1, 100])
-def test_the_idle_flush_gives_the_same_for_any_deliveries(spark, tmp_path, monkeypatch, rows_per_delivery):
+def test_the_idle_flush_gives_the_same_for_any_deliveries(
+    spark, tmp_path, monkeypatch, rows_per_delivery
+):
     monkeypatch.setattr(replay, "ROWS_PER_DELIVERY", rows_per_delivery)
     data_dir = store({"event_topic": record_rows(access_json(), "{", access_json())}, tmp_path)
     flushed = trends.stream_idle_flush(spark, data_dir)
@@ -96,11 +106,15 @@ def test_the_idle_flush_gives_the_same_for_any_deliveries(spark, tmp_path, monke
 
 
 def test_punctual_logs_of_two_servers_give_no_late_event_however_they_are_shipped(spark, tmp_path):
-    topic, results, late = (FolderTopic(f"{tmp_path}/{name}") for name in ("topic", "results", "late"))
+    topic, results, late = (
+        FolderTopic(f"{tmp_path}/{name}") for name in ("topic", "results", "late")
+    )
 
     def run(**options):
         lines = folders.stream_folder(spark, f"{tmp_path}/logs", SCHEMAS["app_log_lines"])
-        chain = start_logs_to_trends(lines, topic, results, late, f"{tmp_path}/checkpoint", **options)
+        chain = start_logs_to_trends(
+            lines, topic, results, late, f"{tmp_path}/checkpoint", **options
+        )
         chain.awaitTermination()
 
     for number, server in enumerate(["east", "west"]):

@@ -77,7 +77,8 @@ def test_from_logs_to_trends_and_in_bounded_batches(shell):
     windows = "--size 5m --slide 5m"
     outputs = "@lines @chained @chained-late --before 9000-01-01 --max-files 1 --max-age 30d"
     shell.run(f"logs-to-trends @logs {outputs} {windows} --checkpoint @progress/chained")
-    shell.run(f"trends @topic @bounded @bounded-late {windows} --max-rows 3 --checkpoint @progress/bounded")
+    bounded = "@bounded @bounded-late --max-rows 3"
+    shell.run(f"trends @topic {bounded} {windows} --checkpoint @progress/bounded")
     assert len(shell.rows("chained")) == 2 and shell.rows("chained-late", "topic_offset") == [(6,)]
     assert shell.rows("bounded", "payload") == shell.rows("chained", "payload")
     assert shell.rows("bounded-late") == shell.rows("chained-late")
@@ -85,10 +86,14 @@ def test_from_logs_to_trends_and_in_bounded_batches(shell):
 
 
 def test_counters_reach_a_topic_and_their_totals(shell):
-    shell.run("counters-to-totals @topic @punctual @side --checkpoint @progress/routed --output @sums")
+    shell.run(
+        "counters-to-totals @topic @punctual @side --checkpoint @progress/routed --output @sums"
+    )
     assert shell.rows("sums") == [("search", 2, 8, 0, 0)]
     shell.run("counter-split @counters @rest --results @main --checkpoint @progress/main")
-    assert shell.rows("main", "string(payload)") == [(line.replace(" ", ""),) for line in LINES[-2:]]
+    assert shell.rows("main", "string(payload)") == [
+        (line.replace(" ", ""),) for line in LINES[-2:]
+    ]
 
 
 def test_repaired_events_are_resent_once(spark, shell):

@@ -80,21 +80,34 @@ def test_a_rare_endpoint_gets_its_own_prediction(spark, tmp_path):
         "'GET' AS http_method",
         "timestamp_seconds(if(id IN (0, 21), 86400, 0)) AS event_time",
     )
-    for name, target, least in [("errors", requests.SERVER_ERRORS, 5), ("ms", requests.LOG_LATENCY, 3)]:
+    for name, target, least in [
+        ("errors", requests.SERVER_ERRORS, 5),
+        ("ms", requests.LOG_LATENCY, 3),
+    ]:
         arguments = (default_categories(spark), target, EPOCH + HOUR, f"{tmp_path}/{name}")
-        (_, rare), (_, busy) = rows_of(requests.train_and_score(many, *arguments), "record_id", "prediction")
+        (_, rare), (_, busy) = rows_of(
+            requests.train_and_score(many, *arguments), "record_id", "prediction"
+        )
         assert rare > least * busy
 
 
 @pytest.mark.parametrize("disturbance", ["sevenfold day", "strays of 1970", "thirty days"])
 def test_the_forecast_withstands_odd_history(spark, data_dir, tmp_path, disturbance):
-    log, categories = (read_table(spark, data_dir, name) for name in ("access_events", "endpoint_categories"))
-    days_back = {"sevenfold day": [0] * 6, "strays of 1970": [19_780] * 9, "thirty days": range(2, 26)}
+    log, categories = (
+        read_table(spark, data_dir, name) for name in ("access_events", "endpoint_categories")
+    )
+    days_back = {
+        "sevenfold day": [0] * 6,
+        "strays of 1970": [19_780] * 9,
+        "thirty days": range(2, 26),
+    }
     copies = log.where(on_utc_date("event_time", date(2024, 2, 27))).withColumn(
         "back", F.explode(F.lit(list(days_back[disturbance])))
     )
     moved = copies.withColumn("event_time", F.expr("timestampadd(HOUR, -24 * back, event_time)"))
-    forecast.forecast_day(log.union(moved.drop("back")), categories, learning.FORECAST_DAY, str(tmp_path))
+    forecast.forecast_day(
+        log.union(moved.drop("back")), categories, learning.FORECAST_DAY, str(tmp_path)
+    )
     report = json.loads((tmp_path / "report.json").read_text())
     assert 0 < report["model_error"] <= report["baseline_error"]
 

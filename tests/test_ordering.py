@@ -62,7 +62,9 @@ def test_a_large_group_is_spread_over_even_slices(rows):
         stored.append(materialize(table))
         return stored[-1]
 
-    SlicedOrder.of(rows, ["name"], ["major", "minor"], store=store).previous(rows, ["value"], "found")
+    SlicedOrder.of(rows, ["name"], ["major", "minor"], store=store).previous(
+        rows, ["value"], "found"
+    )
     slices, summaries = stored
     assert max(count for _, count in rows_of(slices.groupBy("_slice").count())) < 1500 / 5
     assert slices.where("name = 'hot'").select("_slice").distinct().count() >= 3

@@ -103,5 +103,6 @@ def test_a_single_key_lookup_reads_one_bucket(keyed, explained):
 
 def test_reading_a_keyed_table_shuffles_only_its_newer_folders(keyed, explained):
     nodes = _nodes(explained(keyed.read()))
-    assert nodes.count("Exchange") == 1 and nodes.index("BroadcastHashJoin") < nodes.index("Exchange")
+    assert nodes.count("Exchange") == 1
+    assert nodes.index("BroadcastHashJoin") < nodes.index("Exchange")
     assert rows_of(keyed.read().groupBy("cell_value").count()) == [("new", 50), ("old", 150)]

@@ -162,7 +162,9 @@ def test_a_full_run_archives_older_dates_and_late_records_once(spark, tmp_path):
     # The topic has expired its first records and received others for the same dates.
     for _ in range(2):
         archive.archive_records(_two_days(spark, b"b", b"c", first=1), str(tmp_path))
-    assert _archived(spark, tmp_path) == [(day, text) for day in (1, 2) for text in (b"a", b"b", b"c")]
+    assert _archived(spark, tmp_path) == [
+        (day, text) for day in (1, 2) for text in (b"a", b"b", b"c")
+    ]
 
 
 def test_hbase_gets_one_put_per_key_from_the_executors(spark, tmp_path):

@@ -58,7 +58,10 @@ def _summary(key, **values):
 def topic_quality_report():
     dropped = [None, b"\xff", "", "[]", access_json(endpoint=None, status="x")]
     no_status = [access_json(status=status) for status in ("200", 200.0, 2**31)]
-    kept = [access_json(extra=1), access_json(timestamp="2024-02-30T00:00:00Z", tempo_resposta_ms=1.5)]
+    kept = [
+        access_json(extra=1),
+        access_json(timestamp="2024-02-30T00:00:00Z", tempo_resposta_ms=1.5),
+    ]
     records = record_rows(*dropped, *no_status, *kept)
     return {"event_topic": records}, [(at(60), 10, 1, 1, 2, 1, 3, 2, 1, 1)]
 
@@ -108,7 +111,9 @@ def rejected_events_redrive():
 
 @_example
 def arrival_lag_profile():
-    lagging = [{"arrived_at": NOON, "event_time": at(milliseconds=-lag)} for lag in (-1, 0, 30000, 30001)]
+    lagging = [
+        {"arrived_at": NOON, "event_time": at(milliseconds=-lag)} for lag in (-1, 0, 30000, 30001)
+    ]
     return _traffic(*lagging, {"event_time": None}), [(NOON, 4, 1, 1, 0, 30001, 30001)]
 
 
@@ -162,7 +167,11 @@ def insight_regressions():
         for cell in _summary(key, avg_latency_ms=latency, error_rate_pct="5.0")
     ]
     events = [{"endpoint": key} for key in stored_ms for _ in range(9)]
-    events += [{"endpoint": "/slower"}, {"endpoint": "/nearly"}, {"endpoint": "/faulty", "status_code": 400}]
+    events += [
+        {"endpoint": "/slower"},
+        {"endpoint": "/nearly"},
+        {"endpoint": "/faulty", "status_code": 400},
+    ]
     return _traffic(*events) | {"insight_cells": cells}, [
         ("/faulty", None, 10, 10.0, 10.0, 10.0, 5.0),
         ("/slower", None, 10, 10.0, 0.0, 5.0, 5.0),
@@ -183,7 +192,11 @@ def error_incidents():
 
 @_example
 def error_budget_burn():
-    events = [*_answers(NOON, 500, 200), *_answers(at(days=6), 200, 404), *_answers(at(days=7), 200)]
+    events = [
+        *_answers(NOON, 500, 200),
+        *_answers(at(days=6), 200, 404),
+        *_answers(at(days=7), 200),
+    ]
     return _traffic(*events), [
         ("shop", _DAY, 2, 1, 0.5, 50.0),
         ("shop", date(2024, 1, 7), 2, 0, 1.0, 25.0),
@@ -211,7 +224,9 @@ def hourly_health():
 @_example
 def latency_anomaly_hours():
     by_hour = [[9], [9], [10], [10], [11], [15], [15, 16]]
-    events = [{"event_time": at(hours=n), "latency_ms": ms} for n, own in enumerate(by_hour) for ms in own]
+    events = [
+        {"event_time": at(hours=n), "latency_ms": ms} for n, own in enumerate(by_hour) for ms in own
+    ]
     return _traffic(*events), [("/home", at(hours=6), 2, 15.5, 10.0, 1.0)]
 
 
@@ -240,14 +255,26 @@ def traffic_rollup():
 
 @_example
 def dimension_coverage():
-    events = [{}, {"endpoint": "/cart", "status_code": None}, *_visit("a", ("/Home", 1), ("/Home", 2))]
-    return _traffic(*events), [("/Home", "unlisted", None, 2, at(2)), ("/cart", "unused", "shop", 0, None)]
+    events = [
+        {},
+        {"endpoint": "/cart", "status_code": None},
+        *_visit("a", ("/Home", 1), ("/Home", 2)),
+    ]
+    return _traffic(*events), [
+        ("/Home", "unlisted", None, 2, at(2)),
+        ("/cart", "unused", "shop", 0, None),
+    ]
 
 
 @_example
 def rising_endpoints():
     counts = {"/tripled": (4, 12), "/nearly": (4, 11), "/new": (0, 10), "/small": (0, 9)}
-    steps = [(path, 10 * n) for path in counts for n, count in enumerate(counts[path]) for _ in range(count)]
+    steps = [
+        (path, 10 * n)
+        for path in counts
+        for n, count in enumerate(counts[path])
+        for _ in range(count)
+    ]
     surges = [("/new", 10, 0, None), ("/tripled", 12, 4, 3.0)]
     expected = [(at(start), at(start + 10), *surge) for start in range(1, 11) for surge in surges]
     return _traffic(*_visit("a", *steps)), expected
@@ -282,7 +309,9 @@ def clock_ahead_episodes():
 
 @_example
 def counter_window_backfill():
-    tables = _counters(("a", 60_000, 4), ("a", 0, 1), ("a", 59_999, 2), ("a", 0, None), (None, 0, 9))
+    tables = _counters(
+        ("a", 60_000, 4), ("a", 0, 1), ("a", 59_999, 2), ("a", 0, None), (None, 0, 9)
+    )
     totals = enumerate([3, *[7] * 9, 4], 1)
     return tables, [(at(end - 10), at(end), "a", total) for end, total in totals]
 
@@ -302,7 +331,14 @@ def counter_stream_late_split():
 
 @_example
 def counters_to_totals():
-    sent = [("a", 30_002, 1), ("a", 1, 2), ("a", 0, -4), ("b", 0, 8), ("c", 10**6, "1"), ("c", 1, 0)]
+    sent = [
+        ("a", 30_002, 1),
+        ("a", 1, 2),
+        ("a", 0, -4),
+        ("b", 0, 8),
+        ("c", 10**6, "1"),
+        ("c", 1, 0),
+    ]
     payloads = (json.dumps(dict(zip(("endpoint", "timestamp", "count"), each))) for each in sent)
     records = record_rows(access_json(), *payloads)
     return {"event_topic": records}, [("a", 2, 3, 1, -4), ("b", 0, 0, 1, 8), ("c", 1, 0, 0, 0)]
@@ -333,15 +369,30 @@ def result_history_ranking():
 @_example
 def traffic_history_from_results():
     saved = [("b", 1, 10, "2"), ("a", 2, 10, "90"), ("b", 2, 10, ""), ("z", 1, 60, "90")]
-    lines = [(*place, f'{iso(at(end - 10))},{iso(at(end))[:-1]},"/a",{n}') for *place, end, n in saved]
-    sent = [(60, "/a", 50), (60, "/a", 4), (70, "/a", 8), (11, "/a", 90), (30, "/a", 90, 20), (10, "")]
-    tables = {"result_csv_lines": lines, "result_topic": record_rows(*(_result(*each) for each in sent))}
+    lines = [
+        (*place, f'{iso(at(end - 10))},{iso(at(end))[:-1]},"/a",{n}') for *place, end, n in saved
+    ]
+    sent = [
+        (60, "/a", 50),
+        (60, "/a", 4),
+        (70, "/a", 8),
+        (11, "/a", 90),
+        (30, "/a", 90, 20),
+        (10, ""),
+    ]
+    tables = {
+        "result_csv_lines": lines,
+        "result_topic": record_rows(*(_result(*each) for each in sent)),
+    }
     return tables, [("/a", NOON, 2, 6), ("/a", at(60), 1, 8)]
 
 
 @_example
 def top_clients():
-    heavy = [*_answers(NOON, 400, 399, None, client_ip="z"), {"client_ip": "z", "endpoint": "/cart"}]
+    heavy = [
+        *_answers(NOON, 400, 399, None, client_ip="z"),
+        {"client_ip": "z", "endpoint": "/cart"},
+    ]
     light = [{"client_ip": f"{number:02}"} for number in range(21)]
     tied = [(_DAY, number + 2, f"{number:02}", 1, 1, 0, 0.04) for number in range(19)]
     return _traffic(*heavy, *light, {"client_ip": None}), [(_DAY, 1, "z", 4, 2, 1, 0.16), *tied]
@@ -350,9 +401,16 @@ def top_clients():
 @_example
 def client_retention():
     minutes = {"a": [0, 719, 2880], "b": [0], "c": [720, 2880]}
-    events = [{"client_ip": client, "event_time": at(n)} for client in minutes for n in minutes[client]]
+    events = [
+        {"client_ip": client, "event_time": at(n)} for client in minutes for n in minutes[client]
+    ]
     second = date(2024, 1, 2)
-    return _traffic(*events), [(_DAY, 0, 2, 1.0), (_DAY, 2, 1, 0.5), (second, 0, 1, 1.0), (second, 1, 1, 1.0)]
+    return _traffic(*events), [
+        (_DAY, 0, 2, 1.0),
+        (_DAY, 2, 1, 0.5),
+        (second, 0, 1, 1.0),
+        (second, 1, 1, 1.0),
+    ]
 
 
 @_example
@@ -373,7 +431,9 @@ def conversion_probability():
 @_example
 def frequent_endpoint_sets():
     visits = ["abcd"] * 9 + ["cbaa", "ab"] + ["e"] * 9
-    events = [{"client_ip": str(n), "endpoint": path} for n, paths in enumerate(visits) for path in paths]
+    events = [
+        {"client_ip": str(n), "endpoint": path} for n, paths in enumerate(visits) for path in paths
+    ]
     counts = {"ab": 11, "abc": 10, "ac": 10, "bc": 10}
     return _traffic(*events), [(list(paths), count, count / 20) for paths, count in counts.items()]
 
@@ -381,7 +441,11 @@ def frequent_endpoint_sets():
 @_example
 def scanner_rings():
     probes = {"c": ["/x"], "b": ["/x", "/y"], "d": ["/y", "/z", "/cart"], "a": ["/cart", "/alone"]}
-    events = [{"client_ip": ip, "endpoint": path, "status_code": 404} for ip in probes for path in probes[ip]]
+    events = [
+        {"client_ip": ip, "endpoint": path, "status_code": 404}
+        for ip in probes
+        for path in probes[ip]
+    ]
     refused = {"client_ip": "a", "endpoint": "/x", "status_code": 403}
     return _traffic(*events, refused), [(client, "b", 3, 3) for client in "bcd"]
 
