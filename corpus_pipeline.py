@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored ``documents``. Each result is written as Parquet and reread."""
+    """Apply all stages to the stored ``documents``, writing and rereading each result."""
     docs, stored = read_table(spark, sf_dir, "documents"), Iterations(spark, "pipeline")
     for _, stage in STAGES:
         docs = stored.store(stage(spark, docs, sf_dir))
