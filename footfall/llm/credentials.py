@@ -20,7 +20,7 @@ from footfall.sources.folders import materialize
 
 
 class Rule(NamedTuple):
-    """Leftmost, non-overlapping matches of a pattern whose ``group`` has at least ``min_length``."""
+    """Leftmost, non-overlapping matches whose ``group`` has at least ``min_length``."""
 
     kind: str
     role: str
@@ -82,7 +82,7 @@ _SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, weak
 
 
 def _matches(rule: Rule, rank: int) -> Column:
-    """A rule's matches in ``text``, each with the distance from the previous one's end to its own."""
+    """A rule's matches in ``text``, each with how far its end is from the previous one's."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split("text", rule.pattern).alias("gap"),
@@ -106,7 +106,7 @@ def _matches(rule: Rule, rank: int) -> Column:
 
 
 def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every accepted match with its ``start``, ``end`` and ``scope``, the number of its paragraph."""
+    """Every accepted match with its ``start``, ``end`` and ``scope``, which counts paragraphs."""
     # Without a certain part or a secret, nothing in a text can be reported.
     telling = (rule for rule in rules if not rule.weak or rule.role == "secret")
     has_part = reduce(operator.or_, (rule.occurs_in(F.col("text")) for rule in telling))
@@ -148,7 +148,7 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, reach: int = 200, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the spans found in each text, by ``start`` and then by their rule's ``rank``.
+    """Add ``secrets``: the spans found in each text, by ``start`` and their rule's ``rank``.
 
     A span is a whole match, in code points from 0 with an exclusive ``end``. It has the ``kind``
     of its rule, and is ``weak`` if it owes its report to a complement at most ``reach`` code points

@@ -30,7 +30,8 @@ def _dropped_positions(lines: DataFrame, min_documents: int) -> DataFrame:
     A line's documents are salted by their ids. Only one total per salt meets in a task, and the
     verdict goes back to just the salts that occur, so a line in every document is no hot key.
     """
-    salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(lines))))
+    salts = F.lit(shuffle_partitions(lines))
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
     per_salt = salted.groupBy("line_hash", "salt").agg(
         F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper")
     )

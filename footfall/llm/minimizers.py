@@ -21,7 +21,7 @@ MAX_RUN = 27
 
 
 class Runs(NamedTuple):
-    """Runs of ``count`` windows from byte ``start`` of the text in ``row``, and their ``anchor``."""
+    """Runs of ``count`` windows from byte ``start`` of text ``row``, and their ``anchor``."""
 
     row: np.ndarray
     start: np.ndarray

@@ -78,7 +78,7 @@ class Decoder:
 class Encoder:
     """Maps a chunk of texts to their ids and checks. Each task builds one.
 
-    Where the model allows it, the units of encoding are words, so each is encoded and verified once.
+    Where the model allows it, the units are words, so each is encoded and verified once.
     """
 
     def __init__(self, content: bytes, model: PieceModel, definition: str, threads: int) -> None:
@@ -95,7 +95,8 @@ class Encoder:
             self._ids, self._disputed = {}, set()
         new = [unit for unit in units if unit not in self._ids]
         encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for unit, encoding, expected in zip(new, encodings, self._original.encode(new, num_threads=1)):
+        originals = self._original.encode(new, num_threads=1)
+        for unit, encoding, expected in zip(new, encodings, originals):
             ids = encoding.ids
             self._ids[unit] = array("i", ids).tobytes()
             if ids != expected:

@@ -67,7 +67,7 @@ _PLACE_VALUES = 3 ** np.arange(len(LABELLERS))
 
 
 class LabelModel(NamedTuple):
-    """The share of bad and good texts, and for each of the two the chance of each labeller's votes."""
+    """The shares of bad and good texts, and for both the chances of each labeller's votes."""
 
     priors: np.ndarray
     vote_chances: np.ndarray
@@ -92,7 +92,7 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The estimated probability that a text, which must not be null, is good; 0 without words."""
+        """The probability that a text, which must not be null, is good; 0 without words."""
 
         def scores(texts: pa.Array) -> pa.Array:
             vectors = _vectorize(texts)
@@ -117,7 +117,7 @@ def _after_previous(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _shares(words: Words) -> dict[str, np.ndarray]:
     rows, texts = words.rows, len(words.counts)
-    counts = {name: np.bincount(rows[flags], minlength=texts) for name, flags in _kinds(words).items()}
+    counts = {kind: np.bincount(rows, flags, texts) for kind, flags in _kinds(words).items()}
     distinct, uses = np.unique(rows << 32 | words.ids, return_counts=True)
     counts["distinct"] = np.bincount(distinct >> 32, minlength=texts)
     counts["commonest"] = np.zeros(texts, np.int64)
@@ -154,7 +154,8 @@ def fit_label_model(ballots: np.ndarray, counts: np.ndarray, max_steps: int = 20
     votes = _cast_votes(ballots)
     imagined = np.full((2, len(LABELLERS), 3), 0.1)
     imagined[0, :, BAD] += 1
-    imagined[1, np.arange(len(LABELLERS)), [GOOD if each.good else ABSTAIN for each in LABELLERS]] += 1
+    for on_good, labeller in zip(imagined[1], LABELLERS):
+        on_good[GOOD if labeller.good else ABSTAIN] += 1
     good = 0.5 ** votes[:, :, BAD].sum(axis=1)
     for _ in range(max_steps):
         texts = np.stack([1 - good, good]) * counts
@@ -168,11 +169,12 @@ def fit_label_model(ballots: np.ndarray, counts: np.ndarray, max_steps: int = 20
 
 
 def _vectorize(texts: pa.Array) -> Vectors:
-    """The square roots of the shares of hashed words, shapes and pairs of shapes, and a constant."""
+    """A constant, and the roots of the shares of hashed words, shapes and pairs of shapes."""
     words = split_words(texts)
     rows, kinds = words.rows, _kinds(words).values()
     shapes = sum(flags.astype(np.uint64) << bit for bit, flags in enumerate(kinds))
-    families = (hash_texts(words.vocabulary)[words.ids], mix(~shapes), _after_previous(shapes, rows))
+    spellings = hash_texts(words.vocabulary)[words.ids]
+    families = (spellings, mix(~shapes), _after_previous(shapes, rows))
     columns = [0, *(1 + (hashes % (FEATURES - 1)).view(np.int64) for hashes in families)]
     cells, uses = np.unique([rows << 32 | each for each in columns], return_counts=True)
     values = np.sqrt(uses / words.counts[cells >> 32])

@@ -34,7 +34,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of what is left."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 LINE_DEDUP_SQL = r"""

@@ -142,7 +142,7 @@ def _distinct_contents(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _settle_copies(segments: np.ndarray, hashes: np.ndarray) -> None:
-    """Mark the segments that an earlier document among them holds whole, and scatter their hashes."""
+    """Mark the segments that an earlier document among them holds, and scatter their hashes."""
     _, kinds, owners = _distinct_contents(segments)
     copies = np.flatnonzero(segments["doc_id"] > owners[kinds])
     segments["repeated"][copies] = True
@@ -218,11 +218,13 @@ def _window_owners(contents: np.ndarray, owners: np.ndarray, length: int) -> np.
 def _repeats_in_bucket(parcels: pa.Table, length: int) -> pa.Table:
     """The runs of a bucket's windows that also occur in a document with a smaller id."""
     arrived = minimizers.unpack(parcels, _segment_layout(length))
-    settled, segments = arrived.compress(arrived["repeated"]), arrived.compress(~arrived["repeated"])
+    settled = arrived.compress(arrived["repeated"])
+    segments = arrived.compress(~arrived["repeated"])
     contents, kinds, owners = _distinct_contents(segments)
     counts = segments["content"]["count"]
     windows = ranges(offsets_of(contents["count"])[kinds], counts)
-    is_repeat = _window_owners(contents, owners, length)[windows] < segments["doc_id"].repeat(counts)
+    earliest = _window_owners(contents, owners, length)[windows]
+    is_repeat = earliest < segments["doc_id"].repeat(counts)
 
     offsets = offsets_of(counts)
     is_bound = np.append(changes(is_repeat), True)

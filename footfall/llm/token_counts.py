@@ -102,7 +102,7 @@ class PrefixCounter:
         return np.append(0, within + np.repeat(before, np.diff(bounds)))
 
     def _running_counts(self, text: str, breaks: np.ndarray) -> np.ndarray:
-        """The tokens before each position of a text whose parts between breaks are encoded apart."""
+        """The tokens before each position if the parts between breaks are encoded apart."""
         points = np.frombuffer(f"{text}\n".encode("utf-32-le"), np.uint32)
         classes = self._classify(points)
         is_break = np.zeros(len(points), bool)
@@ -127,7 +127,8 @@ class PrefixCounter:
         run_ends = np.flatnonzero(leads & np.roll(is_blank, 1) & ~is_break)
         run_starts = bounds[np.searchsorted(bounds, run_ends) - 1]
         for start, end in zip(run_starts.tolist(), (run_ends + 1).tolist()):
-            counts[end] = counts[start] + array("i", self._word_counts(text[start:end].encode()))[-1]
+            as_one_word = array("i", self._word_counts(text[start:end].encode()))
+            counts[end] = counts[start] + as_one_word[-1]
         return counts
 
     def __call__(self, chunk: pa.Array) -> pa.Array:

@@ -94,7 +94,7 @@ def _find_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndar
     seen = F.col("toxic")
     expected = (F.col("unlabelled") + 1) * ((toxic_uses or 1) / (all_uses or 1))
     evidence = seen * F.log(seen / expected) - seen + expected
-    # A feature of toxic texts alone is 1 / prior times as frequent there. Cues get half way to that.
+    # A feature of toxic texts alone is 1 / prior times as frequent there. Cues get half way.
     cues = counts.where((evidence >= MIN_EVIDENCE) & (seen * prior**0.5 >= expected))
     return np.sort(cues.select("feature").toArrow()["feature"].to_numpy())
 
@@ -118,7 +118,7 @@ def _vectorize(texts: pa.Array, cues: np.ndarray) -> Vectors:
 
 
 def minimise_risk(toxic: Vectors, unlabelled: Vectors, prior: float, size: int) -> np.ndarray:
-    """The weights with the least non-negative risk under the sigmoid loss. Only the first may be negative."""
+    """The weights of least non-negative risk in sigmoid loss. Only the first may be negative."""
     is_bias = np.arange(size) == 0
     penalty = np.where(is_bias, 0, PENALTY * prior / toxic.count)
 

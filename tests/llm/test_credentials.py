@@ -22,7 +22,9 @@ LINKS = {
         "😀 user: ann\npwd='open'\nredis://db.example:6379/0",
         ["user: ann", "pwd='open", "redis://db.example:6379"],
     ),
-    "an identifier beside a certain secret": ("token=abcdef, login=ann", ["token=abcdef", "login=ann"]),
+    "an identifier beside a certain secret": (
+        "token=abcdef, login=ann", ["token=abcdef", "login=ann"]
+    ),
     "another paragraph": (f"{ACCESS}\n \n{OPAQUE}", [ACCESS]),
     "the end of the reach": (f"{'.' * 190}user=ann{' ' * 200}pwd=open", ["user=ann", "pwd=open"]),
     "beyond the reach": (f"{'.' * 190}user=ann{' ' * 201}pwd=open", []),
@@ -62,6 +64,8 @@ def test_the_query_digests_the_certain_secrets(spark, data_dir):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return len(spans), hashlib.sha256(listed.encode()).hexdigest()
 
-    found = by_id(queries.secret_scan(spark, data_dir), "n_assign + n_access + n_hex", "base_sha256")
+    found = by_id(
+        queries.secret_scan(spark, data_dir), "n_assign + n_access + n_hex", "base_sha256"
+    )
     assert found == {doc_id: digest(text) for doc_id, text in stored_texts(data_dir).items()}
     assert any(count for count, _ in found.values())

@@ -42,7 +42,9 @@ def _plain_fingerprint(text: str) -> str:
 def _likenesses(spark, text, others, **options):
     pairs = table(spark, "doc_id int, other string", list(enumerate(others)))
     both = (order_minhash(each, slots=512, **options) for each in (F.lit(text), F.col("other")))
-    return [value for _, value in sorted(by_id(pairs.withColumn("x", likeness(*both)), "x").items())]
+    return [
+        value for _, value in sorted(by_id(pairs.withColumn("x", likeness(*both)), "x").items())
+    ]
 
 
 def test_fingerprints_equal_those_of_the_plain_definition(spark):
@@ -68,5 +70,7 @@ def test_order_and_repeats_matter_though_the_kmers_are_the_same(spark):
 
 def test_characters_serve_for_scripts_without_spaces(spark):
     text = "".join(chr(0x4E00 + number * 37 % 2000) for number in range(400))
-    near, far = _likenesses(spark, text, [text[:200] + text[201:], text[::-1]], k=3, symbol=CHARACTERS)
+    near, far = _likenesses(
+        spark, text, [text[:200] + text[201:], text[::-1]], k=3, symbol=CHARACTERS
+    )
     assert near > 0.9 and far < 0.01

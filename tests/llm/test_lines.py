@@ -38,7 +38,8 @@ def test_only_ascii_case_and_ascii_space_are_ignored(spark):
 def test_documents_are_counted_and_the_last_keeps_every_occurrence(spark):
     rare = f"rare {LINE}"
     twice = f"{LINE}\n{rare}\n{LINE}\n{rare}"
-    rows = [(1, twice), (1, twice), (1, f"x\n{LINE}"), (2, twice), (3, twice), (4, LINE), (9, twice)]
+    rows = [(1, twice), (1, twice), (1, f"x\n{LINE}")]
+    rows += [(2, twice), (3, twice), (4, LINE), (9, twice)]
     assert rows_of(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == [
         *[(1, f"{rare}\n{rare}")] * 2,
         (1, "x"),

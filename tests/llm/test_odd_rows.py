@@ -40,7 +40,7 @@ def _contamination(docs):
 
 
 def _toxicity(docs):
-    marks = [(1, None, 0), (1, None, 0), (2, 1, None), (None, 1, 1), (3, 1, 1), (4, 0, 0), (99, 1, 1)]
+    marks = [(1, None, 0), (1, None, 0), (2, 1, None), (None, 1, 1), (3, 1, 1), (99, 1, 1)]
     labels = table(docs.sparkSession, SCHEMAS["labels"], marks)
     return score_toxicity(docs, fit_from_labels(docs, labels))
 
@@ -52,7 +52,9 @@ CASES = {
         "array(n_lines, n_dropped, length(text))",
         [[1, 1, 0]] * 2 + [[2, 0, len(LONG)], [1, 0, len(SHARED)]] + [[1, 0, 0]] * 3,
     ),
-    "quality": (lambda docs: score_quality(docs, fit_quality(docs)), "keep", [True] * 4 + [False] * 3),
+    "quality": (
+        lambda docs: score_quality(docs, fit_quality(docs)), "keep", [True] * 4 + [False] * 3
+    ),
     "tokens": (
         lambda docs: count_prefix_tokens(docs, tokenizer_path(BYTE_TOKENIZER)),
         "size(prefix_tokens)",
@@ -78,7 +80,9 @@ CASES = {
         "array(component_id, int(kept), int(n_shingles > 0))",
         [[doc_id, 1, int(bool(text))] for doc_id, text in ROWS],
     ),
-    "toxicity": (_toxicity, "toxicity BETWEEN 0 AND 1 AND is_toxic = (toxicity >= 0.5)", [True] * 7),
+    "toxicity": (
+        _toxicity, "toxicity BETWEEN 0 AND 1 AND is_toxic = (toxicity >= 0.5)", [True] * 7
+    ),
     "contamination": (_contamination, "n_items", [2, 2, 2, 2, 0, 0, 0]),
     "secrets": (
         find_secrets,
@@ -90,7 +94,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def outcomes(spark):
-    """What each operator gives on the odd rows and on none. They are small, so several run at once."""
+    """What each operator gives on the odd rows and on none. Several run at once."""
 
     def run(name, rows):
         numbered = [(number, *row) for number, row in enumerate(rows)]

@@ -37,12 +37,15 @@ def _field(number: int, value: int | float | bytes) -> bytes:
 def _small_model(algorithm: int, byte_fallback: bool, adds_prefix: bool, collapses: bool) -> bytes:
     """A model file whose pieces and scores are made up for the test."""
     chance = random.Random(6)
-    spelled = ["▁", "a", "b", "c", "<", "s", ">", "0", "x", "4", "1", "ab", "ba", "▁a", "▁ab", "abc"]
+    spelled = [*"▁abc<s>0x41", "ab", "ba", "▁a", "▁ab", "abc"]
     pieces = [("<unk>", 0.0, piece_model.UNKNOWN), ("<s>", 0.0, piece_model.CONTROL)]
     pieces += [("[x]", 0.0, piece_model.USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256) if byte_fallback]
     pieces += [(text, -chance.uniform(1, 5), piece_model.NORMAL) for text in spelled]
-    listed = (_field(1, text.encode()) + _field(2, score) + _field(3, kind) for text, score, kind in pieces)
+    listed = (
+        _field(1, text.encode()) + _field(2, score) + _field(3, kind)
+        for text, score, kind in pieces
+    )
     return (
         b"".join(_field(1, piece) for piece in listed)
         + _field(2, _field(3, algorithm) + _field(35, byte_fallback))
@@ -100,8 +103,12 @@ def test_a_difference_from_the_original_is_reported():
 
 
 def test_nulls_and_foreign_ids_spell_nothing(spark):
-    rows = table(spark, "doc_id int, token_ids array<int>", [(1, None), (2, [None, -1, 272, 10**6])])
-    assert by_id(decode_pieces(rows, queries.tokenizer_path(queries.PIECE_MODEL)), "text") == {1: "", 2: "the"}
+    rows = table(
+        spark, "doc_id int, token_ids array<int>", [(1, None), (2, [None, -1, 272, 10**6])]
+    )
+    assert by_id(
+        decode_pieces(rows, queries.tokenizer_path(queries.PIECE_MODEL)), "text"
+    ) == {1: "", 2: "the"}
 
 
 def test_the_query_gives_the_originals_ids_and_they_decode_to_the_texts(spark, data_dir):

@@ -43,7 +43,9 @@ def passage(spark, tmp_path_factory):
         return name, run
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+        patch.setattr(
+            corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES]
+        )
         return inputs, corpus_pipeline.run(spark, data_dir)
 
 

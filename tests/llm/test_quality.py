@@ -51,6 +51,10 @@ def test_a_sample_is_bounded_and_the_same_in_any_layout(spark):
 
 
 def test_the_query_agrees_with_the_stored_labels(spark, data_dir):
-    judged = queries.quality_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
-    (_, bad_kept), (_, good_kept) = rows_of(judged.selectExpr("quality", "int(keep)").groupBy("quality").avg("keep"))
+    judged = queries.quality_scores(spark, data_dir).join(
+        read_table(spark, data_dir, "labels"), "doc_id"
+    )
+    (_, bad_kept), (_, good_kept) = rows_of(
+        judged.selectExpr("quality", "int(keep)").groupBy("quality").avg("keep")
+    )
     assert bad_kept < 0.05 and good_kept > 0.99

@@ -44,7 +44,9 @@ def test_suffixes_are_sorted_and_equal_ones_marked(data, depth):
 def test_every_window_is_in_one_run_and_equal_ones_share_their_anchor(texts, length):
     data = np.frombuffer(b"".join(texts), np.uint8)
     runs = minimizers.window_runs(data, offsets_of([len(text) for text in texts]), length)
-    windows = [(row, start + n, anchor) for row, start, count, anchor in zip(*runs) for n in range(count)]
+    windows = [
+        (row, start + n, anchor) for row, start, count, anchor in zip(*runs) for n in range(count)
+    ]
     expected = [(row, at) for row, text in enumerate(texts) for at in range(len(text) - length + 1)]
     assert [window[:2] for window in windows] == expected
     anchors = {(texts[row][at : at + length], anchor) for row, at, anchor in windows}
@@ -82,6 +84,8 @@ def test_the_query_digests_what_brute_force_keeps(spark, data_dir):
     texts = stored_texts(data_dir)
     result = queries.suffix_array_dedup(spark, data_dir)
     assert by_id(result, "n_bytes", "n_bytes - n_removed", "n_spans", "kept_sha256") == {
-        doc_id: (len(texts[doc_id].encode()), len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        doc_id: (
+            len(texts[doc_id].encode()), len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        )
         for doc_id, (kept, spans) in brute_force.without_repeats(texts).items()
     }

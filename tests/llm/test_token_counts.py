@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm import queries
-from footfall.llm.token_counts import PrefixCounter, count_prefix_tokens, longest_prefix, tokens_up_to
+from footfall.llm.token_counts import (
+    PrefixCounter,
+    count_prefix_tokens,
+    longest_prefix,
+    tokens_up_to,
+)
 from tests.llm.building import by_id, documents, prose, stored_texts
 
-TRICKY = [" ", " ", "\n", "\t", "\xa0", "\x1c", "\x85", "'", "'", "s", "ll", "re", "v", "the", "ing"]
+TRICKY = [*"  \n\t\xa0\x1c\x85''", "s", "ll", "re", "v", "the", "ing"]
 TRICKY += ["7", "²", ".", "!", "é", "漢", "😀", "\0", "<|endoftext|>", "<|", "endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=25).map("".join)
 
@@ -41,7 +46,9 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(tokenizer, counter, tex
 
 def test_budgets_are_answered_from_the_stored_counts(spark, tokenizer):
     texts = {1: "a internationalization of it", 2: prose(1), 3: "short", 4: "漢漢漢", 5: ""}
-    counted = count_prefix_tokens(documents(spark, texts), queries.tokenizer_path(queries.BYTE_TOKENIZER))
+    counted = count_prefix_tokens(
+        documents(spark, texts), queries.tokenizer_path(queries.BYTE_TOKENIZER)
+    )
     counts = F.col("prefix_tokens")
     answers = {"fits": longest_prefix(counts, 2), "head": tokens_up_to(counts, F.lit(9))}
     found = by_id(counted.withColumns(answers), *answers)
@@ -60,5 +67,7 @@ def test_the_query_counts_as_the_library_does(spark, data_dir, tokenizer):
     texts = stored_texts(data_dir)
     counts = map(len, tokenizer.encode_batch_fast(list(texts.values())))
     assert by_id(queries.token_counts(spark, data_dir), "n_bytes", "n_tokens", "over_limit") == {
-        doc_id: (len(texts[doc_id].encode()), count, count > 512) for doc_id, count in zip(texts, counts)
+        doc_id: (
+            len(texts[doc_id].encode()), count, count > 512
+        ) for doc_id, count in zip(texts, counts)
     }

@@ -18,7 +18,9 @@ from tests.llm.building import by_id, documents, prose, store
 
 def _insults(seed):
     chance = random.Random(seed)
-    return " ".join(f"{chance.choice(['Grumbl', 'snarf'])}{chance.randrange(999)}!" for _ in range(3))
+    return " ".join(
+        f"{chance.choice(['Grumbl', 'snarf'])}{chance.randrange(999)}!" for _ in range(3)
+    )
 
 
 def _text(seed):
@@ -29,7 +31,11 @@ def test_toxic_texts_among_the_unlabelled_ones_do_not_count_as_clean(spark):
     unlabelled = documents(spark, {seed: _text(seed) for seed in range(600)})
     model = toxicity.fit_toxicity(unlabelled.where("doc_id % 25 = 0"), unlabelled, prior=0.2)
     unseen = {seed: _text(seed) for seed in range(600, 700)}
-    unseen |= {1000: f"{prose(1, 1000)} {_insults(1)} {_insults(2)}", 1001: prose(1, 20_000), 1002: ""}
+    unseen |= {
+        1000: f"{prose(1, 1000)} {_insults(1)} {_insults(2)}",
+        1001: prose(1, 20_000),
+        1002: "",
+    }
     found = by_id(toxicity.score_toxicity(documents(spark, unseen), model), "is_toxic")
     assert found == {seed: seed % 5 == 0 for seed in unseen}
 
@@ -41,7 +47,9 @@ def test_the_estimated_risk_stays_non_negative_where_texts_could_be_memorised():
 
     toxic, unlabelled = own_feature_each(1, 20), own_feature_each(21, 200)
     weights = toxicity.minimise_risk(toxic, unlabelled, prior=0.3, size=221)
-    clean_risk = sigmoid(unlabelled.times(weights)).mean() - 0.3 * sigmoid(toxic.times(weights)).mean()
+    clean_risk = sigmoid(
+        unlabelled.times(weights)
+    ).mean() - 0.3 * sigmoid(toxic.times(weights)).mean()
     assert clean_risk > -0.02
 
 
@@ -68,11 +76,15 @@ def test_held_out_labels_and_other_columns_do_not_reach_a_score(spark, data_dir,
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
-    docs, labels = (pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels"))
+    docs, labels = (
+        pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels")
+    )
     changed = store(
         tmp_path,
         documents=[row | {"lang": None, "source": "other"} for row in docs],
         labels=[row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in labels],
     )
-    assert by_id(queries.toxicity_scores(spark, changed), "score") == pytest.approx(by_id(scores, "score"))
+    assert by_id(queries.toxicity_scores(spark, changed), "score") == pytest.approx(
+        by_id(scores, "score")
+    )
     assert all(flag == is_held_out(doc_id) for doc_id, flag in by_id(scores, "held_out").items())
