@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import merge_rules
-from footfall.functions.times import DAY, instant, midnight, on_utc_date, utc_date
+from footfall.functions.times import DAY, instant, midnight, utc_date
 from footfall.operators.insights import MEAN_LATENCY, TOTALS, TOTALS_SCHEMA, traffic_totals
 from footfall.sinks.keyed_table import KeyedTable
+from footfall.sources.folders import split_by_date
 
 
 class DailyInsights:
@@ -43,11 +44,11 @@ class DailyInsights:
             events = events.where(F.col("arrived_at") >= instant(midnight(loaded + DAY)))
         if through:
             events = events.where(F.col("arrived_at") < instant(midnight(through + DAY)))
-        days = sorted(day for (day,) in events.select(utc_date("arrived_at")).distinct().collect())
-        event_date = utc_date("event_time").alias("event_date")
-        for day in days:
-            arrivals = events.where(on_utc_date("arrived_at", day))
-            self._table.upsert(traffic_totals(arrivals, event_date, "endpoint"), day.toordinal())
+        dates = utc_date("arrived_at").alias("day"), utc_date("event_time").alias("event_date")
+        days = []
+        for day, totals in split_by_date(traffic_totals(events, *dates, "endpoint"), "day"):
+            self._table.upsert(totals, day.toordinal())
+            days.append(day)
         return days
 
     def read(self) -> DataFrame:

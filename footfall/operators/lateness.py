@@ -93,12 +93,14 @@ class WindowClock:
             newest=f"max({time})",
             last_cell=f"max({self._cell(self._position)})",
         )
+        next_closing = "lag(if(closes, since, NULL)) IGNORE NULLS OVER (ORDER BY since DESC)"
         self._slides = keep(
             events.groupBy(*named(slide=windows.first_open_end(time)))
             .agg(*per_slide)
             .orderBy("since")
             .limit(MAX_SLIDES + 1)
             .selectExpr("*", "since.time = max(since.time) OVER (ORDER BY since) AS closes")
+            .selectExpr("*", f"{next_closing} AS until")
         )
         cell = self._cell("since")
         crowding = self._slides.selectExpr("*", f"count_if(closes) OVER (PARTITION BY {cell}) AS n")
@@ -118,11 +120,9 @@ class WindowClock:
         """The events with ``clock`` and ``copies``, as from :func:`with_clock`."""
         if not self._is_compact:
             return with_clock(self._events, self._arrival, self._time, self.row_count, store)
-        cells = f"sequence({self._cell('_since')}, nvl({self._cell('_until')}, {self._last_cell}L))"
-        reigns = (
-            self._slides.where("closes")
-            .selectExpr("since AS _since", "lead(since) OVER (ORDER BY since) AS _until")
-            .selectExpr("*", f"explode({cells}) AS _cell")
+        cells = f"sequence({self._cell('since')}, nvl({self._cell('until')}, {self._last_cell}L))"
+        reigns = self._slides.where("closes").selectExpr(
+            "since AS _since", "until AS _until", f"explode({cells}) AS _cell"
         )
         # An event that moves the clock meets its own time, which has closed none of its windows.
         within = F.expr(

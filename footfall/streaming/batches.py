@@ -17,7 +17,7 @@ from contextlib import ExitStack
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -86,6 +86,7 @@ class MicroBatch:
         self._row_count: int | None = None
         self._spark = rows.sparkSession
         self._time = time
+        self._checkpoint = checkpoint
         self._cached: list[DataFrame] = []
         self._stored = folders.OwnFolders(self._spark)
         self._writes: list[Callable[[], Any]] = []
@@ -106,15 +107,31 @@ class MicroBatch:
         self._measure()
         return _bigint(self._clock)
 
-    def hold_back(self, is_early: Callable[[DataFrame], Column]) -> None:
-        """Leave some rows to a later batch, and take on those left to this one. Call this first.
+    @property
+    def needed_folders(self) -> list[str]:
+        """What the next batch starts from, and what a retry of this one would."""
+        held = [*self._recalled.get("held", []), *self._notes.get("held", [])]
+        return [self.previous_folder, self.folder, *map(self.held_folder, held)]
+
+    def held_folder(self, batch_id: int) -> str:
+        """Where the rows lie that a batch has held back."""
+        return f"{self._checkpoint}/held/{batch_id}"
+
+    def hold_back(self, value: str, cutoff: int | None) -> None:
+        """Keep rows out of sight until the cutoff exceeds their ``value`` (SQL). Call this first.
 
-        ``is_early`` sees all waiting rows, and returns the condition on those that wait further.
+        The cutoff never falls. Rows that wait are read again only by a batch that raises it.
         """
-        waiting = self.rows.unionByName(self.carried(self.rows, "waiting"))
-        condition = is_early(waiting)
-        self.carry(waiting.where(condition), "waiting")
-        self.rows = waiting.where(~condition)
+        before, held = self.recall("cutoff"), self.recall("held") or []
+        cutoff = self.remember("cutoff", max({cutoff, before} - {None}, default=None))
+        waiting = self.rows
+        if held and cutoff != before:
+            reader = self._spark.read.schema(waiting.schema)
+            waiting, held = waiting.union(reader.parquet(*map(self.held_folder, held))), []
+        self.remember("held", [*held, self.id])
+        early = waiting.where(f"{value} >= {_bigint(cutoff)}")
+        self._writes.append(lambda: folders.write_once(early, self.held_folder(self.id)))
+        self.rows = waiting.where(f"{value} < {_bigint(cutoff)}")
 
     def advance_clock(self, time: int | None) -> None:
         """Move the clock to a time, unless it is there already."""
@@ -236,9 +253,10 @@ def start_stateful(
             batch = MicroBatch(rows, batch_id, time, checkpoint)
             cleanup.callback(batch.release)
             own.claim(batch.folder)
+            own.claim(batch.held_folder(batch_id))
             step(batch)
             batch.commit()
         # Spark has not committed this batch yet, so a retry may still need the previous state.
-        own.keep_only([batch.previous_folder, batch.folder])
+        own.keep_only(batch.needed_folders)
 
     return start(stream.writeStream.foreachBatch(run), checkpoint, every)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,13 +74,10 @@ def start_log_trend_job(
     side by side. Dates ``before`` the given one are complete; by default all but the newest seen.
     """
 
-    def is_early(batch: MicroBatch, waiting: DataFrame) -> Column:
-        newest = waiting.agg(F.max(F.unix_micros(slot_start("arrived_at", DAY))))
-        cutoff = micros(midnight(before)) if before else newest.first()[0]
-        return F.unix_micros("arrived_at") >= F.lit(batch.remember("cutoff", cutoff))
-
     def step(batch: MicroBatch) -> None:
-        batch.hold_back(partial(is_early, batch))
+        newest = batch.rows.agg(F.max(F.unix_micros(slot_start("arrived_at", DAY))))
+        cutoff = micros(midnight(before)) if before else newest.first()[0]
+        batch.hold_back("unix_micros(arrived_at)", cutoff)
         stamped = with_interleaved_clock(batch.rows, batch.row_count, batch.store)
         _publish(batch, batch.cache(batch.resumed(stamped)), windows, results, late_events)
 

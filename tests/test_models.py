@@ -96,14 +96,14 @@ def test_the_forecast_withstands_odd_history(spark, data_dir, tmp_path, disturba
     log, categories = (
         read_table(spark, data_dir, name) for name in ("access_events", "endpoint_categories")
     )
-    days_back = {
-        "sevenfold day": [0] * 6,
-        "strays of 1970": [19_780] * 9,
-        "thirty days": range(2, 26),
-    }
-    copies = log.where(on_utc_date("event_time", date(2024, 2, 27))).withColumn(
-        "back", F.explode(F.lit(list(days_back[disturbance])))
-    )
+    one_day = log.where(on_utc_date("event_time", date(2024, 2, 27)))
+    six_days = log.where(F.col("event_time") < instant(midnight(learning.FORECAST_DAY)))
+    copied, days_back = {
+        "sevenfold day": (one_day, [0] * 6),
+        "strays of 1970": (one_day, [19_780] * 9),
+        "thirty days": (six_days, [6, 12, 18, 24]),
+    }[disturbance]
+    copies = copied.withColumn("back", F.explode(F.lit(days_back)))
     moved = copies.withColumn("event_time", F.expr("timestampadd(HOUR, -24 * back, event_time)"))
     forecast.forecast_day(
         log.union(moved.drop("back")), categories, learning.FORECAST_DAY, str(tmp_path)
