@@ -123,7 +123,7 @@ def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
     deal = partial(_deal_anchors, length=length, buckets=buckets)
     parcels = texts.select("doc_id", "text").mapInArrow(deal, PARCELS)
     shared = parcels.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, run bigint")
-    runs = materialize(shared.groupBy("doc_id").agg(F.collect_list("run").alias("runs")), "runs")
+    runs = materialize(shared.groupBy("doc_id").agg(F.collect_set("run").alias("runs")), "runs")
     return texts.join(runs, "doc_id").mapInArrow(
         partial(_cut_stretches, length=length),
         "doc_id bigint, version bigint, start bigint, text binary",
@@ -256,7 +256,7 @@ def _repeated_runs(stretches: DataFrame, length: int) -> DataFrame:
             "doc_id bigint, version bigint, run bigint",
         )
     )
-    return repeats.groupBy(*ROW_KEY).agg(F.collect_list("run").alias("runs"))
+    return repeats.groupBy(*ROW_KEY).agg(F.collect_set("run").alias("runs"))
 
 
 def _cut_out(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
