@@ -6,11 +6,12 @@
 3. Candidates are confirmed on the full sets, and the links are closed into components.
 4. Two members can be alike though neither is like the centre. So where a bucket still spans several
    components, an exact bound rules out the members that cannot link to another component, and the
-   few that remain are compared across components. No pair that shares a bucket is overlooked.
+   rest are compared across components in ``tiles``. No pair that shares a bucket is overlooked.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -21,14 +22,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import computed_once, named
 from footfall.llm.batches import list_array, offsets_of, per_chunk, struct_array
 from footfall.llm.corpus import ROW_KEY, keyed_texts, row_key, with_findings
 from footfall.llm.minhash import band_buckets
+from footfall.llm.tiles import as_stars, link_components
 from footfall.llm.words import shingle_sets, split_words
 from footfall.operators.graph import components
 from footfall.operators.joins import join_lookup, join_salted
 from footfall.sources.folders import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 _SKETCH = "struct<size: bigint, digest: binary, buckets: array<bigint>>"
 
 
@@ -58,13 +63,13 @@ def _reaches(common: Column, union: Column, threshold: Fraction) -> Column:
 def _stars(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of a ``bucket`` but its ``centre``.
 
-    The centre is the smallest set: if a shared passage fills a bucket, that one is most like all.
+    In half of the buckets the centre is the smallest set, which is most like all others if a shared
+    passage fills the bucket. In the rest it is random, so that a variant meets many different ones.
     """
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    by_size = F.shiftleft("size", 32) + F.hash("node")
-    centres = members.groupBy("bucket").agg(
-        F.min_by("node", by_size).alias("centre"), F.count("*").alias("members")
-    )
+    rank = "if(bucket % 2 = 0, shiftleft(size, 32) + hash(node), xxhash64(node, bucket))"
+    chosen = named(centre=f"min_by(node, {rank})", members="count(*)")
+    centres = members.groupBy("bucket").agg(*chosen)
     shared = centres.where("members > 1").drop("members")
     return join_salted(members.drop("size"), shared, ["bucket"]).where("node <> centre")
 
@@ -76,11 +81,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     sized = pairs.selectExpr(
         "src",
         "dst",
-        "bigint(size(array_intersect(src_set, dst_set))) AS common",
+        computed_once("bigint(size(array_intersect(src_set, dst_set)))", "common"),
         "size(src_set) + size(dst_set) AS both",
     )
     is_link = _reaches(F.col("common"), F.col("both") - F.col("common"), threshold)
-    return materialize(sized.where(is_link).select("src", "dst"), "links")
+    return sized.where(is_link).select("src", "dst")
+
+
+def _closure(links: DataFrame) -> DataFrame:
+    """The components of some links. Each task first merges its own share, which saves rounds."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            ends = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
+            yield from as_stars(*ends).to_batches()
+
+    links = materialize(links, "links")
+    shares = links.repartition(links.count() // LINKS_PER_TASK + 1)
+    return components(shares.mapInArrow(merged, "src bigint, dst bigint"))
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -107,24 +125,15 @@ def _linkable(nodes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return counted.where(_reaches(F.col("shared"), F.col("size"), threshold))
 
 
-def _bridges(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs from different components that share a bucket and that no bound rules out."""
+def _neighbourhoods(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The nodes that may still link, with the ``main`` component of each bucket where they may."""
     mixed = materialize(_in_mixed_buckets(members), "mixed-buckets")
     linkable = _linkable(mixed.select("node", "component").distinct(), sets, threshold)
     rest = materialize(join_lookup(mixed, linkable, ["node"]), "open-members")
-
-    # Only those outside a bucket's largest component become centres, so a crowd is never squared.
-    sizes = rest.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS main"))
-    centres = join_lookup(rest, largest, ["bucket"]).where("component <> main")
-    met = join_lookup(rest, centres.select("bucket", F.struct("*").alias("centre")), ["bucket"])
-    common = F.least("shared", "centre.shared")
-    return (
-        met.where("component = centre.main OR component > centre.component")
-        .where(_reaches(common, F.col("size") + F.col("centre.size") - common, threshold))
-        .selectExpr("least(node, centre.node) AS src", "greatest(node, centre.node) AS dst")
-        .distinct()
-    )
+    largest = named(main="max(struct(count, component)).component", components="count(*)")
+    buckets = rest.groupBy("bucket", "component").count().groupBy("bucket").agg(*largest)
+    still_mixed = join_lookup(rest, buckets.where("components > 1"), ["bucket"])
+    return materialize(still_mixed.select("main", "node", "component", "size").distinct(), "near")
 
 
 def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -136,10 +145,11 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fract
     sets = materialize(needed.select(F.col("doc_id").alias("node"), full_set.alias("set")), "sets")
 
     spokes = stars.selectExpr("centre AS src", "node AS dst").distinct()
-    labels = components(_confirmed(spokes, sets, threshold))
+    labels = _closure(_confirmed(spokes, sets, threshold))
     members = _with_component(stars.drop("centre"), labels)
-    bridges = _confirmed(_bridges(members, sets, threshold), sets, threshold)
-    return labels if bridges.isEmpty() else components(bridges.union(labels))
+    neighbours = _neighbourhoods(members, sets, threshold)
+    bridges = materialize(link_components(neighbours, sets, threshold), "bridges")
+    return labels if bridges.isEmpty() else _closure(bridges.union(labels))
 
 
 def _groups(docs: DataFrame, width: int, threshold: float, bands: int, rows: int) -> DataFrame:
@@ -162,7 +172,7 @@ def _groups(docs: DataFrame, width: int, threshold: float, bands: int, rows: int
 def group_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, bands: int = 32, rows: int = 5
 ) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and whether the document is the one ``kept`` of its group.
+    """Add ``n_shingles``, ``component_id`` and whether a row is the one ``kept`` of its group.
 
     Words end at ASCII white space, with A-Z in lower case. A document's set holds the 64-bit hashes
     of its runs of ``width`` words, or of all its words if it has fewer. Documents are linked if the

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from footfall.llm import near_duplicates, queries
+from footfall.llm import near_duplicates, queries, tiles
 from footfall.llm.minhash import band_buckets, signatures
 from tests.llm import brute_force
 from tests.llm.building import by_id, documents, prose, stored_texts, words
@@ -58,8 +58,12 @@ def test_no_link_is_lost_when_a_bucket_has_an_unlike_centre(spark, texts, monkey
         return np.zeros((len(sets), bands), np.int64)
 
     monkeypatch.setattr(near_duplicates, "band_buckets", one_bucket)
+    monkeypatch.setattr(tiles, "SLICE_ELEMENTS", 3000)
+    monkeypatch.setattr(tiles, "_COLUMNS_AT_ONCE", 50)
     result = near_duplicates.group_near_duplicates(documents(spark, texts), width=4, bands=1)
-    assert by_id(result, "n_shingles", "component_id") == brute_force.near_duplicate_groups(texts, 4)
+    assert by_id(
+        result, "n_shingles", "component_id"
+    ) == brute_force.near_duplicate_groups(texts, 4)
 
 
 def test_the_query_keeps_the_first_of_each_group(spark, data_dir):
