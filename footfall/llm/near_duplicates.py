@@ -26,7 +26,7 @@ from footfall.functions.aggregates import computed_once, named
 from footfall.llm.batches import list_array, offsets_of, per_chunk, struct_array
 from footfall.llm.corpus import ROW_KEY, keyed_texts, row_key, with_findings
 from footfall.llm.minhash import band_buckets
-from footfall.llm.tiles import as_stars, link_components
+from footfall.llm.tiles import as_stars, is_worth_probing, link_components
 from footfall.llm.words import shingle_sets, split_words
 from footfall.operators.graph import components
 from footfall.operators.joins import join_lookup, join_salted
@@ -144,12 +144,20 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fract
     needed = texts.join(involved, "doc_id", "left_semi").dropDuplicates(list(ROW_KEY))
     sets = materialize(needed.select(F.col("doc_id").alias("node"), full_set.alias("set")), "sets")
 
+    def unsettled(labels: DataFrame) -> DataFrame:
+        return _neighbourhoods(_with_component(stars.drop("centre"), labels), sets, threshold)
+
+    def bridged(labels: DataFrame, neighbours: DataFrame, probe: bool) -> DataFrame:
+        bridges = materialize(link_components(neighbours, sets, threshold, probe), "bridges")
+        return labels if bridges.isEmpty() else _closure(bridges.union(labels))
+
     spokes = stars.selectExpr("centre AS src", "node AS dst").distinct()
     labels = _closure(_confirmed(spokes, sets, threshold))
-    members = _with_component(stars.drop("centre"), labels)
-    neighbours = _neighbourhoods(members, sets, threshold)
-    bridges = materialize(link_components(neighbours, sets, threshold), "bridges")
-    return labels if bridges.isEmpty() else _closure(bridges.union(labels))
+    neighbours = unsettled(labels)
+    if is_worth_probing(neighbours):
+        labels = bridged(labels, neighbours, probe=True)
+        neighbours = unsettled(labels)
+    return bridged(labels, neighbours, probe=False)
 
 
 def _groups(docs: DataFrame, width: int, threshold: float, bands: int, rows: int) -> DataFrame:

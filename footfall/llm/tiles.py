@@ -21,6 +21,13 @@ from footfall.operators.joins import join_lookup
 SLICE_ELEMENTS = 1 << 18
 _PER_SET = 256
 _COLUMNS_AT_ONCE = 2048
+MANY_SLICES = 32
+
+# A node's slice, where those of outsiders come first, and the slices that it is compared with.
+_SLICE = "if(component = main, outside + pmod(hash(node), inside), pmod(hash(node), outside))"
+_ALL_SLICES = "sequence(0, outside + if(component = main, 0, inside) - 1)"
+_PROBED_SLICES = """CASE WHEN slice < outside THEN array(outside)
+    WHEN slice = outside THEN sequence(0, outside - 1) END"""
 
 
 def _intersections(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -65,25 +72,32 @@ def _compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return as_stars(*(side["component"].to_numpy()[rows] for side, rows in zip(sides, linked)))
 
 
-def link_components(neighbours: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges ``src`` to ``dst`` that connect a neighbourhood's components that have similar sets.
-
-    ``neighbours`` has ``main``, ``node``, ``component`` and ``size``.
-    ``sets`` has ``node`` and ``set``.
-    """
-
+def _slice_counts(neighbours: DataFrame) -> DataFrame:
     def slices_for(side: str) -> str:
         return f"ceil(sum(if({side}, size + {_PER_SET}, 0)) / {SLICE_ELEMENTS})"
 
     counts = named(outside=slices_for("component <> main"), inside=slices_for("component = main"))
+    return neighbours.groupBy("main").agg(*counts)
+
+
+def is_worth_probing(neighbours: DataFrame) -> bool:
+    """Whether some neighbourhood has so many tiles that its outsiders should be thinned first."""
+    return not _slice_counts(neighbours).where(f"outside + inside > {MANY_SLICES}").isEmpty()
+
+
+def link_components(
+    neighbours: DataFrame, sets: DataFrame, threshold: Fraction, probe: bool = False
+) -> DataFrame:
+    """Edges ``src`` to ``dst`` that connect a neighbourhood's components that have similar sets.
+
+    ``neighbours`` has ``main``, ``node``, ``component`` and ``size``. ``sets`` has ``node`` and
+    ``set``. A ``probe`` compares outsiders with one slice of the main component only. That is
+    linear work, and attaches nearly all that belong to it.
+    """
     dealt = (
-        join_lookup(neighbours, neighbours.groupBy("main").agg(*counts), ["main"])
-        .selectExpr(
-            "*",
-            "if(component = main, outside + pmod(hash(node), inside), pmod(hash(node), outside))"
-            " AS slice",
-            "explode(sequence(0, outside + if(component = main, 0, inside) - 1)) AS other",
-        )
+        join_lookup(neighbours, _slice_counts(neighbours), ["main"])
+        .selectExpr("*", f"{_SLICE} AS slice")
+        .selectExpr("*", f"explode({_PROBED_SLICES if probe else _ALL_SLICES}) AS other")
         .selectExpr("*", "least(slice, other) AS low", "greatest(slice, other) AS high")
     )
     return (

@@ -59,6 +59,7 @@ def test_no_link_is_lost_when_a_bucket_has_an_unlike_centre(spark, texts, monkey
 
     monkeypatch.setattr(near_duplicates, "band_buckets", one_bucket)
     monkeypatch.setattr(tiles, "SLICE_ELEMENTS", 3000)
+    monkeypatch.setattr(tiles, "MANY_SLICES", 2)
     monkeypatch.setattr(tiles, "_COLUMNS_AT_ONCE", 50)
     result = near_duplicates.group_near_duplicates(documents(spark, texts), width=4, bands=1)
     assert by_id(
