@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
