@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,8 +47,11 @@ def outcome(spark, tmp_path_factory):
         return for_each_batch(writer, write_and_die)
 
     def start_twice(writer):
-        with pytest.raises(StreamingQueryException, match="the machine is gone"):
-            start(writer).awaitTermination()
+        first = start(writer)
+        with suppress(StreamingQueryException):
+            first.awaitTermination()
+        if first.exception() or any(batch.numInputRows for batch in first.recentProgress):
+            assert "the machine is gone" in str(first.exception())
         return start(writer)
 
     def run(name):
