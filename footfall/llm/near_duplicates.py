@@ -89,7 +89,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
 
 
 def _closure(links: DataFrame) -> DataFrame:
-    """The components of some links. Each task first merges its own share, which saves rounds."""
+    """The components of some links. Each task first merges its own share, which saves steps."""
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):
