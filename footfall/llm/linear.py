@@ -41,8 +41,10 @@ def collect_vectors(
         return list_array(flat, np.searchsorted(rows, np.arange(count + 1)))
 
     vector = per_chunk(lambda: entries, "array<struct<column: int, value: float>>", F.col("text"))
-    table = sample.withColumn("text", vector).toArrow()
-    lists, others = table["text"].combine_chunks(), table.drop_columns("text")
+    # Sums of floats depend on their order, so a fixed one makes the fit the same on every run.
+    drawn = sample.withColumn("draw", F.xxhash64("text"))
+    table = drawn.withColumn("text", vector).toArrow().sort_by("draw")
+    lists, others = table["text"].combine_chunks(), table.drop_columns(["draw", "text"])
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     return Vectors(len(lists), lists.value_parent_indices().to_numpy(), columns, values), others
 

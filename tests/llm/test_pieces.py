@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from footfall.llm import piece_model, queries
 from footfall.llm.piece_model import build_tokenizer, parse_model
@@ -94,6 +94,22 @@ def test_any_ids_decode_as_in_the_original(coders, drawn):
     assert decoder(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [original.decode(ids)]
 
 
+def test_a_character_map_normalises_as_in_the_original():
+    without_rules = _small_model(piece_model.UNIGRAM, True, True, True)[:-6]
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    content = without_rules + rules.serialized_model_proto()
+    model = parse_model(content)
+    texts = ["ａｂ\u3000 ｃ", "\ta\xa0\n b ", "ﬁ ① e\u0301", "\x01 a"]
+    encoded = Encoder(content, model, build_tokenizer(model).to_str(), threads=2)(pa.array(texts))
+    expected = SentencePieceProcessor(model_proto=content).encode(texts)
+    assert model.character_map and encoded.field("ids").to_pylist() == expected
+
+
 def test_a_difference_from_the_original_is_reported():
     content = _small_model(piece_model.BPE, True, True, False)
     model = parse_model(content)
