@@ -21,8 +21,8 @@ from footfall.llm.batches import bytes_of, list_array, offsets_of, per_chunk, st
 from footfall.llm.corpus import whole_text, with_results
 from footfall.llm.piece_model import MARKER, PieceModel, build_tokenizer, parse_model
 
-# A task forgets the ids of the words that it has met when they are more than this.
-REMEMBERED = 1 << 19
+# A task forgets the ids of the words that it has met when they have more characters than this.
+REMEMBERED = 6_000_000
 
 _ENCODED = "struct<ids: array<int>, parity: boolean, round_trip: boolean>"
 _FIRST_SPACE = re.compile(rf" (?<=[^ {MARKER}] )(?!\Z)")
@@ -89,11 +89,13 @@ class Encoder:
         self._split = _FIRST_SPACE.split if _words_stand_alone(model) else lambda text: [text]
         self._ids: dict[str, bytes] = {}
         self._disputed: set[str] = set()
+        self._characters = 0
 
     def _learn(self, units: set[str]) -> None:
-        if len(self._ids) > REMEMBERED:
-            self._ids, self._disputed = {}, set()
+        if self._characters > REMEMBERED:
+            self._ids, self._disputed, self._characters = {}, set(), 0
         new = [unit for unit in units if unit not in self._ids]
+        self._characters += sum(map(len, new))
         encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         originals = self._original.encode(new, num_threads=1)
         for unit, encoding, expected in zip(new, encodings, originals):

@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 from footfall.llm.batches import binary_array, bytes_of, list_array, offsets_of, per_chunk
 from footfall.llm.corpus import whole_text
 
-# How many words and pairs of tokens a task remembers. Others are worked out again.
+# How many words and pairs of tokens a task remembers, and the bytes of the longest such word.
 REMEMBERED = 1 << 18
+LONGEST_REMEMBERED = 64
 
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _BLANK = range(5)
 # The endings that the byte-level pre-tokenizer takes as words of their own.
@@ -62,7 +63,7 @@ class PrefixCounter:
         self._special = re.compile("|".join(longest_first) or "(?!)")
         self._classes = np.full(0x110000, _UNSEEN, np.uint8)
         self._follows = lru_cache(REMEMBERED)(self._can_follow)
-        self._word_counts = lru_cache(REMEMBERED)(self._count_word)
+        self._recall_word = lru_cache(REMEMBERED)(self._count_word)
 
     def _can_follow(self, previous: bytes, token: bytes) -> bool:
         both = (previous + token).decode("latin-1").translate(self._alphabet)
@@ -95,8 +96,11 @@ class PrefixCounter:
         byte_at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         bounds = np.flatnonzero(is_bound)
         words = binary_array(data, byte_at[bounds]).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        tables = pa.array(list(map(self._word_counts, distinct)), pa.large_binary())
+        counted = [
+            self._recall_word(word) if len(word) <= LONGEST_REMEMBERED else self._count_word(word)
+            for word in words.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        tables = pa.array(counted, pa.large_binary())
         within = bytes_of(tables.take(words.indices))[0].view(np.int32)[byte_at[1:] - 1]
         before = offsets_of(within[bounds[1:] - 1])[:-1]
         return np.append(0, within + np.repeat(before, np.diff(bounds)))
@@ -127,7 +131,7 @@ class PrefixCounter:
         run_ends = np.flatnonzero(leads & np.roll(is_blank, 1) & ~is_break)
         run_starts = bounds[np.searchsorted(bounds, run_ends) - 1]
         for start, end in zip(run_starts.tolist(), (run_ends + 1).tolist()):
-            as_one_word = array("i", self._word_counts(text[start:end].encode()))
+            as_one_word = array("i", self._count_word(text[start:end].encode()))
             counts[end] = counts[start] + as_one_word[-1]
         return counts
 
