@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from footfall.llm import near_duplicates, queries, tiles
 from footfall.llm.minhash import band_buckets, signatures
+from tests.building import rows_of, table
 from tests.llm import brute_force
 from tests.llm.building import by_id, documents, prose, stored_texts, words
 
@@ -67,6 +69,18 @@ def test_no_link_is_lost_when_a_bucket_has_an_unlike_centre(spark, texts, monkey
     ) == brute_force.near_duplicate_groups(texts, 4)
 
 
+def test_sets_that_are_larger_than_a_slice_are_compared_too(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SLICE_ELEMENTS", 100)
+    sets = [(1, range(100)), (2, range(80)), (3, range(64)), (4, range(50))]
+    neighbours = [(1, node, node, len(own)) for node, own in sets]
+    links = tiles.link_components(
+        table(spark, "main bigint, node bigint, component bigint, size bigint", neighbours),
+        table(spark, "node bigint, set array<bigint>", sets),
+        Fraction(4, 5),
+    )
+    assert rows_of(links) == [(2, 1), (3, 2)]
+
+
 def test_the_query_keeps_the_first_of_each_group(spark, data_dir):
     found = by_id(queries.minhash_near_dedup(spark, data_dir), "n_shingles", "component_id", "kept")
     expected = brute_force.near_duplicate_groups(stored_texts(data_dir), 4)
