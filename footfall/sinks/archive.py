@@ -28,10 +28,9 @@ def archive_records(records: DataFrame, archive: str, day: date | None = None) -
     if day is None:
         _unseen(dated, archive).write.parquet(archive, mode="append", partitionBy="arrival_date")
     else:
-        writer = dated.where(on_utc_date("arrived_at", day)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            archive, partitionBy="arrival_date"
-        )
+        of_day = dated.where(on_utc_date("arrived_at", day))
+        writer = of_day.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(archive, mode="overwrite", partitionBy="arrival_date")
 
 
 def _unseen(dated: DataFrame, archive: str) -> DataFrame:
