@@ -28,7 +28,7 @@ def _dropped_positions(lines: DataFrame, min_documents: int) -> DataFrame:
     """The ``positions`` that each document loses.
 
     A line's documents are salted by their ids. Only one total per salt meets in a task, and the
-    verdict goes back to just the salts that occur, so a line in every document is no hot key.
+    outcome goes back to just the salts that occur, so a line in every document is no hot key.
     """
     salts = F.lit(shuffle_partitions(lines))
     salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))

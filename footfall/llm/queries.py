@@ -106,7 +106,7 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the fifth of all documents that is set aside to judge a model."""
+    """Whether a ``doc_id`` is in the fifth of all documents that is set aside to test a model."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
