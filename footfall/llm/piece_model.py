@@ -16,6 +16,9 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+# The name of a byte, like <0x41>, up to where a digit meets a letter, which trained pieces avoid.
+_BYTE_NAME_START = "<0(?=x[0-9A-F]{2}>)"
+
 
 class Piece(NamedTuple):
     """An entry of the vocabulary. Its id is its place."""
@@ -24,6 +27,11 @@ class Piece(NamedTuple):
     score: float
     kind: int
 
+    @property
+    def name(self) -> str:
+        """Its key in a rebuilt vocabulary. A normalised text has no space, so never spells one."""
+        return f" {self.text}" if self.kind in (UNKNOWN, CONTROL, UNUSED) else self.text
+
 
 class PieceModel(NamedTuple):
     """All that a model file says about encoding and decoding."""
@@ -99,7 +107,7 @@ def _unigram(model: PieceModel, unknown: int) -> models.Model:
     spelled = [piece.score for piece in model.pieces if piece.kind == NORMAL]
     never = (min(spelled) - 1) * max(len(piece.text) for piece in model.pieces)
     scores = [
-        (piece.text, piece.score if piece.kind in (NORMAL, USER_DEFINED) else never)
+        (piece.name, piece.score if piece.kind in (NORMAL, USER_DEFINED) else never)
         for piece in model.pieces
     ]
     return models.Unigram(scores, unknown, model.byte_fallback)
@@ -116,22 +124,30 @@ def _bpe(model: PieceModel, unknown: int) -> models.Model:
     merges = [(left, right) for left, right in splits if left in scores and right in scores]
     merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
     return models.BPE(
-        {piece.text: number for number, piece in enumerate(model.pieces)},
+        {piece.name: number for number, piece in enumerate(model.pieces)},
         merges,
-        unk_token=model.pieces[unknown].text,
+        unk_token=model.pieces[unknown].name,
         fuse_unk=True,
         byte_fallback=model.byte_fallback,
         ignore_merges=any(piece.kind == USER_DEFINED for piece in model.pieces),
     )
 
 
+def _cuts(model: PieceModel) -> Iterator[pre_tokenizers.PreTokenizer]:
+    """Set user-defined pieces apart, and cut the names of bytes where they could match whole."""
+    whole = [piece.text for piece in model.pieces if piece.kind == USER_DEFINED]
+    if whole:
+        longest_first = "|".join(map(re.escape, sorted(whole, key=len, reverse=True)))
+        yield pre_tokenizers.Split(Regex(longest_first), "isolated")
+    if model.byte_fallback and (whole or model.algorithm == UNIGRAM):
+        yield pre_tokenizers.Split(Regex(_BYTE_NAME_START), "merged_with_previous")
+
+
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """A tokenizer that gives the model's ids. Strings like ``<s>`` in a text are ordinary text."""
     unknown = next(number for number, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
     tokenizer = Tokenizer((_bpe if model.algorithm == BPE else _unigram)(model, unknown))
     tokenizer.normalizer = _normalizer(model)
-    whole = [piece.text for piece in model.pieces if piece.kind == USER_DEFINED]
-    if whole:
-        longest_first = "|".join(map(re.escape, sorted(whole, key=len, reverse=True)))
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(longest_first), "isolated")
+    if cuts := list(_cuts(model)):
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
     return tokenizer

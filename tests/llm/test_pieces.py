@@ -60,8 +60,9 @@ def _small_model(algorithm: int, byte_fallback: bool, adds_prefix: bool, collaps
         (piece_model.UNIGRAM, True, True, True),
         (piece_model.UNIGRAM, False, False, False),
         (piece_model.BPE, False, True, True),
+        (piece_model.BPE, True, False, False),
     ],
-    ids=["public", "unigram", "bare unigram", "bpe without bytes"],
+    ids=["public", "unigram", "bare unigram", "bpe without bytes", "bare bpe"],
 )
 def coders(request):
     """The original, the rebuilt tokenizer, and the encoder and decoder for one model."""
@@ -76,6 +77,7 @@ def coders(request):
 @settings(deadline=None, database=None, max_examples=200)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 @example(texts=["", " ", "a ", "a  ", "a▁ b", *(f"a{' ' * count}b" for count in range(40))])
+@example(texts=["a", " b", "▁", " a", "\x81 a", "▁ ▁ a", "", ""])
 def test_ids_are_those_of_the_original(coders, texts):
     original, rebuilt, encoder, _ = coders
     expected = original.encode(texts)
@@ -94,6 +96,13 @@ def test_any_ids_decode_as_in_the_original(coders, drawn):
     assert decoder(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [original.decode(ids)]
 
 
+def test_names_of_special_pieces_are_ordinary_text_even_beside_a_user_defined_piece(coders):
+    original, rebuilt, _, _ = coders
+    names = ("<s>", "<unk>", "<0x41>", "<0xFE>")
+    texts = [form.format(name) for name in names for form in ("{}", "[x]{}", "[x]{}[x]")]
+    assert [encoding.ids for encoding in rebuilt.encode_batch(texts)] == original.encode(texts)
+
+
 def test_a_character_map_normalises_as_in_the_original():
     without_rules = _small_model(piece_model.UNIGRAM, True, True, True)[:-6]
     rules = SentencePieceNormalizer(
