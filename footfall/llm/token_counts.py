@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -22,9 +22,11 @@ from tokenizers import Tokenizer
 from footfall.llm.batches import binary_array, bytes_of, list_array, offsets_of, per_chunk
 from footfall.llm.corpus import whole_text
 
-# How many words and pairs of tokens a task remembers, and the bytes of the longest such word.
+# How many pairs of tokens a task remembers, and the slots for its steps; a prime spreads them well.
 REMEMBERED = 1 << 18
-LONGEST_REMEMBERED = 64
+STEP_SLOTS = 2_000_003
+# Words of up to so many bytes advance side by side. Longer ones are few, and go one at a time.
+SHORT_WORD = 64
 
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _BLANK = range(5)
 # The endings that the byte-level pre-tokenizer takes as words of their own.
@@ -52,26 +54,54 @@ def _check_supported(definition: dict) -> None:
         raise ValueError("prefix counts need a plain byte-level BPE tokenizer")
 
 
-class PrefixCounter:
-    """Maps a chunk of texts to their prefix counts. Each task builds one."""
+def _remembering(function: Callable[[int], int]) -> Callable[[np.ndarray], np.ndarray]:
+    """Apply a function to arrays of non-negative numbers. Each slot keeps one latest answer."""
+    known, answers = np.full(STEP_SLOTS, -1), np.zeros(STEP_SLOTS, np.int64)
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._model, self._alphabet = self._tokenizer.model, _byte_alphabet()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
-        self._special = re.compile("|".join(longest_first) or "(?!)")
-        self._classes = np.full(0x110000, _UNSEEN, np.uint8)
+    def apply(keys: np.ndarray) -> np.ndarray:
+        slots = keys % STEP_SLOTS
+        found, missing = answers[slots], np.flatnonzero(known[slots] != keys)
+        if len(missing):
+            new, places = np.unique(keys[missing], return_inverse=True)
+            computed = np.fromiter(map(function, new.tolist()), np.int64)
+            found[missing] = computed[places]
+            filled, chosen = np.unique(new % STEP_SLOTS, return_index=True)
+            known[filled], answers[filled] = new[chosen], computed[chosen]
+        return found
+
+    return apply
+
+
+class _WordCounter:
+    """Finds the last token of each prefix of a word by trying ever longer endings.
+
+    Every ending that is tried ends a token, so the vocabulary bounds how many get a number.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._model, self._alphabet = tokenizer.model, _byte_alphabet()
+        self._endings, self._numbers = [b""], {b"": 0}
         self._follows = lru_cache(REMEMBERED)(self._can_follow)
-        self._recall_word = lru_cache(REMEMBERED)(self._count_word)
+        self._steps = _remembering(self._step)
 
     def _can_follow(self, previous: bytes, token: bytes) -> bool:
         both = (previous + token).decode("latin-1").translate(self._alphabet)
         sizes = [len(each.value) for each in self._model.tokenize(both)]
         return sizes == [len(each) for each in (previous, token) if each]
 
-    def _count_word(self, word: bytes) -> bytes:
-        """The tokens up to each byte of a word, as 32-bit numbers."""
+    def _step(self, key: int) -> int:
+        """Put a byte before an ending: twice the result's number, plus 1 if it fits a token before.
+
+        The key packs that token's number, the ending's number in 24 bits, and the byte.
+        """
+        ending = bytes([key & 0xFF]) + self._endings[key >> 8 & 0xFFFFFF]
+        if ending not in self._numbers:
+            self._numbers[ending] = len(self._endings)
+            self._endings.append(ending)
+        return 2 * self._numbers[ending] + self._follows(self._endings[key >> 32], ending)
+
+    def count_one(self, word: bytes) -> list[int]:
+        """The tokens up to each byte of a word."""
         follows, last_tokens, counts = self._follows, [b""], [0]
         for end in range(1, len(word) + 1):
             start = end - 1
@@ -79,7 +109,41 @@ class PrefixCounter:
                 start -= 1
             last_tokens.append(token)
             counts.append(counts[start] + 1)
-        return array("i", counts[1:]).tobytes()
+        return counts[1:]
+
+    def count_all(self, words: pa.Array) -> pa.Array:
+        """A list as from :meth:`count_one` for each word."""
+        data, offsets = bytes_of(words)
+        lengths = np.diff(offsets)
+        # A cell before each word stands for its empty prefix.
+        cells, origins = np.insert(data, offsets[:-1], 0), offsets_of(lengths + 1)[:-1]
+        last_tokens, counts = np.zeros(len(cells), np.int64), np.zeros(len(cells), np.int32)
+        going, length = np.flatnonzero(lengths <= SHORT_WORD), 1
+        while len(going := going[lengths[going] >= length]):
+            starts = ends = origins[going] + length
+            endings = np.zeros(len(ends), np.int64)
+            while len(ends):
+                answers = self._steps(last_tokens[starts - 1] << 32 | endings << 8 | cells[starts])
+                last_tokens[ends], counts[ends] = answers >> 1, counts[starts - 1] + 1
+                unfit = np.flatnonzero(answers & 1 == 0)
+                starts, ends, endings = starts[unfit] - 1, ends[unfit], answers[unfit] >> 1
+            length += 1
+        counts = np.delete(counts, origins)
+        for word in np.flatnonzero(lengths > SHORT_WORD).tolist():
+            counts[offsets[word] : offsets[word + 1]] = self.count_one(words[word].as_py())
+        return list_array(counts, offsets)
+
+
+class PrefixCounter:
+    """Maps a chunk of texts to their prefix counts. Each task builds one."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._words = _WordCounter(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        self._special = re.compile("|".join(longest_first) or "(?!)")
+        self._classes = np.full(0x110000, _UNSEEN, np.uint8)
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
         """The class of each code point. The tokenizer is asked, so its Unicode version holds."""
@@ -96,12 +160,8 @@ class PrefixCounter:
         byte_at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         bounds = np.flatnonzero(is_bound)
         words = binary_array(data, byte_at[bounds]).dictionary_encode()
-        counted = [
-            self._recall_word(word) if len(word) <= LONGEST_REMEMBERED else self._count_word(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        tables = pa.array(counted, pa.large_binary())
-        within = bytes_of(tables.take(words.indices))[0].view(np.int32)[byte_at[1:] - 1]
+        counted = self._words.count_all(words.dictionary)
+        within = counted.take(words.indices).flatten().to_numpy()[byte_at[1:] - 1]
         before = offsets_of(within[bounds[1:] - 1])[:-1]
         return np.append(0, within + np.repeat(before, np.diff(bounds)))
 
@@ -131,8 +191,7 @@ class PrefixCounter:
         run_ends = np.flatnonzero(leads & np.roll(is_blank, 1) & ~is_break)
         run_starts = bounds[np.searchsorted(bounds, run_ends) - 1]
         for start, end in zip(run_starts.tolist(), (run_ends + 1).tolist()):
-            as_one_word = array("i", self._count_word(text[start:end].encode()))
-            counts[end] = counts[start] + as_one_word[-1]
+            counts[end] = counts[start] + self._words.count_one(text[start:end].encode())[-1]
         return counts
 
     def __call__(self, chunk: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footfall.llm import queries
+from footfall.llm import queries, token_counts
 from footfall.llm.token_counts import (
     PrefixCounter,
     count_prefix_tokens,
@@ -44,6 +44,14 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(tokenizer, counter, tex
     assert counter(pa.array(texts)).to_pylist() == [_counts(tokenizer, text) for text in texts]
 
 
+def test_counts_hold_when_steps_share_slots_and_words_are_of_any_length(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_counts, "STEP_SLOTS", 7)
+    around_the_limit = range(token_counts.SHORT_WORD - 1, token_counts.SHORT_WORD + 2)
+    texts = [prose(1), *(("nationalization" * 9)[:length] for length in around_the_limit)]
+    counter, expected = PrefixCounter(tokenizer.to_str()), [_counts(tokenizer, t) for t in texts]
+    assert [counter(pa.array(texts)).to_pylist() for _ in range(2)] == [expected, expected]
+
+
 def test_budgets_are_answered_from_the_stored_counts(spark, tokenizer):
     texts = {1: "a internationalization of it", 2: prose(1), 3: "short", 4: "漢漢漢", 5: ""}
     counted = count_prefix_tokens(
@@ -67,7 +75,6 @@ def test_the_query_counts_as_the_library_does(spark, data_dir, tokenizer):
     texts = stored_texts(data_dir)
     counts = map(len, tokenizer.encode_batch_fast(list(texts.values())))
     assert by_id(queries.token_counts(spark, data_dir), "n_bytes", "n_tokens", "over_limit") == {
-        doc_id: (
-            len(texts[doc_id].encode()), count, count > 512
-        ) for doc_id, count in zip(texts, counts)
+        doc_id: (len(texts[doc_id].encode()), count, count > 512)
+        for doc_id, count in zip(texts, counts)
     }
