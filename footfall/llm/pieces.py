@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +16,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm import piece_model
-from footfall.llm.batches import bytes_of, list_array, offsets_of, per_chunk, struct_array
+from footfall.llm.batches import (
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets_of,
+    per_chunk,
+    struct_array,
+)
 from footfall.llm.corpus import whole_text, with_results
 from footfall.llm.piece_model import MARKER, PieceModel, build_tokenizer, parse_model
+from footfall.llm.words import Words
 
 # A task forgets the ids of the words that it has met when they have more characters than this.
 REMEMBERED = 6_000_000
 
 _ENCODED = "struct<ids: array<int>, parity: boolean, round_trip: boolean>"
-_FIRST_SPACE = re.compile(rf" (?<=[^ {MARKER}] )(?!\Z)")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -36,6 +42,27 @@ def _words_stand_alone(model: PieceModel) -> bool:
     return model.adds_prefix and not spans_words and not makes_spaces
 
 
+def _first_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where a space inside a text follows neither a space nor the marker."""
+    spaces = np.flatnonzero((data == ord(" ")) & (np.roll(data, 1) != ord(" ")))
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[offsets] = True
+    backwards = enumerate(reversed(MARKER.encode()), 1)
+    matching = [data.take(spaces - back, mode="clip") == byte for back, byte in backwards]
+    return spaces[~(is_bound[spaces] | is_bound[spaces + 1] | np.all(matching, axis=0))]
+
+
+def _units(texts: pa.Array, by_word: bool) -> Words:
+    """The parts of texts that are encoded apart. The space at which a text is cut is left out."""
+    data, offsets = bytes_of(texts)
+    cuts = _first_spaces(data, offsets) if by_word else offsets[:0]
+    bounds = np.sort(np.concatenate([offsets, cuts]))
+    parts = binary_array(np.delete(data, cuts), bounds - np.searchsorted(cuts, bounds))
+    units = parts.view(pa.string()).dictionary_encode()
+    firsts = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+    return Words(units.dictionary, units.indices.to_numpy(), firsts)
+
+
 class Decoder:
     """Maps a chunk of id lists to texts."""
 
@@ -86,31 +113,35 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._original = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._decode = Decoder(model)
-        self._split = _FIRST_SPACE.split if _words_stand_alone(model) else lambda text: [text]
+        self._by_word = _words_stand_alone(model)
         self._ids: dict[str, bytes] = {}
         self._disputed: set[str] = set()
         self._characters = 0
 
-    def _learn(self, units: set[str]) -> None:
+    def _encode(self, units: list[str]) -> pa.Array:
+        """The ids of each of some distinct units, as 32-bit numbers."""
         if self._characters > REMEMBERED:
             self._ids, self._disputed, self._characters = {}, set(), 0
-        new = [unit for unit in units if unit not in self._ids]
+        encoded = list(map(self._ids.get, units))
+        places = [place for place, ids in enumerate(encoded) if ids is None]
+        new = [units[place] for place in places]
         self._characters += sum(map(len, new))
         encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         originals = self._original.encode(new, num_threads=1)
-        for unit, encoding, expected in zip(new, encodings, originals):
+        for place, unit, encoding, expected in zip(places, new, encodings, originals):
             ids = encoding.ids
-            self._ids[unit] = array("i", ids).tobytes()
+            encoded[place] = self._ids[unit] = array("i", ids).tobytes()
             if ids != expected:
                 self._disputed.add(unit)
+        return pa.array(encoded, pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        split = [self._split(text) for text in texts.to_pylist()]
-        self._learn(set(chain.from_iterable(split)))
-        encoded = [b"".join(map(self._ids.__getitem__, units)) for units in split]
-        data, offsets = bytes_of(pa.array(encoded, pa.large_binary()))
-        ids = list_array(data.view(np.int32), offsets // 4)
-        parity = pa.array([not self._disputed or self._disputed.isdisjoint(each) for each in split])
+        units = _units(texts, self._by_word)
+        encoded = self._encode(units.vocabulary.to_numpy(zero_copy_only=False).tolist())
+        data, offsets = bytes_of(encoded.take(units.ids))
+        ids = list_array(data.view(np.int32), offsets[units.offsets] // 4)
+        is_disputed = np.asarray(pc.is_in(units.vocabulary, pa.array(self._disputed, pa.string())))
+        parity = np.diff(offsets_of(is_disputed[units.ids])[units.offsets]) == 0
         return struct_array(ids=ids, parity=parity, round_trip=pc.equal(self._decode(ids), texts))
 
 
