@@ -44,6 +44,9 @@ def per_chunk(
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for offset, length in _chunk_bounds(arrays[0]):
                 yield function(*(array.slice(offset, length) for array in arrays))
+        # The worker outlives its task. While idle, it would hold on to all that Arrow has freed.
+        del function
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer would compute it once more for each filter on its result.
     return F.arrow_udf(compute, result_type).asNondeterministic()(*columns)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +29,11 @@ from footfall.llm.words import Words
 
 # A task forgets the ids of the words that it has met when they have more characters than this.
 REMEMBERED = 6_000_000
+# The libraries answer with large objects for each word, so they get only this many at a time.
+WORDS_PER_CALL = 2_000
 
+_MAX_FRAGMENTS = 64
+_UNIT = pa.schema({"text": pa.string(), "ids": pa.list_(pa.int32()), "disputed": pa.bool_()})
 _ENCODED = "struct<ids: array<int>, parity: boolean, round_trip: boolean>"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -105,7 +108,9 @@ class Decoder:
 class Encoder:
     """Maps a chunk of texts to their ids and checks. Each task builds one.
 
-    Where the model allows it, the units are words, so each is encoded and verified once.
+    Where the model allows it, the units are words, so each is encoded and verified once. Known
+    units are kept in an Arrow table. As Python objects they would take several times the memory,
+    and a worker would not give it back after its task.
     """
 
     def __init__(self, content: bytes, model: PieceModel, definition: str, threads: int) -> None:
@@ -114,33 +119,38 @@ class Encoder:
         self._original = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._decode = Decoder(model)
         self._by_word = _words_stand_alone(model)
-        self._ids: dict[str, bytes] = {}
-        self._disputed: set[str] = set()
+        self._known = _UNIT.empty_table()
         self._characters = 0
 
-    def _encode(self, units: list[str]) -> pa.Array:
-        """The ids of each of some distinct units, as 32-bit numbers."""
+    def _encode_new(self, units: pa.Array) -> pa.RecordBatch:
+        texts = units.to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        originals = self._original.encode(texts, num_threads=1)
+        disputed = [own != expected for own, expected in zip(ids, originals)]
+        return pa.record_batch([units, ids, disputed], schema=_UNIT)
+
+    def _encode(self, units: pa.Array) -> pa.Table:
+        """The ``ids`` of each of some distinct units, and whether they are ``disputed``."""
         if self._characters > REMEMBERED:
-            self._ids, self._disputed, self._characters = {}, set(), 0
-        encoded = list(map(self._ids.get, units))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        new = [units[place] for place in places]
-        self._characters += sum(map(len, new))
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        originals = self._original.encode(new, num_threads=1)
-        for place, unit, encoding, expected in zip(places, new, encodings, originals):
-            ids = encoding.ids
-            encoded[place] = self._ids[unit] = array("i", ids).tobytes()
-            if ids != expected:
-                self._disputed.add(unit)
-        return pa.array(encoded, pa.large_binary())
+            self._known, self._characters = _UNIT.empty_table(), 0
+        met = self._known.filter(pc.is_in(self._known["text"], units))
+        new = units.filter(pc.invert(pc.is_in(units, met["text"].combine_chunks())))
+        calls = (new.slice(start, WORDS_PER_CALL) for start in range(0, len(new), WORDS_PER_CALL))
+        added = pa.Table.from_batches(map(self._encode_new, calls), _UNIT).combine_chunks()
+        self._characters += pc.sum(pc.utf8_length(new), min_count=0).as_py()
+        self._known = pa.concat_tables([self._known, added])
+        if self._known["text"].num_chunks > _MAX_FRAGMENTS:
+            self._known = self._known.combine_chunks()
+        both = pa.concat_tables([met, added])
+        return both.take(pc.index_in(units, both["text"].combine_chunks()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         units = _units(texts, self._by_word)
-        encoded = self._encode(units.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = bytes_of(encoded.take(units.ids))
-        ids = list_array(data.view(np.int32), offsets[units.offsets] // 4)
-        is_disputed = np.asarray(pc.is_in(units.vocabulary, pa.array(self._disputed, pa.string())))
+        encoded = self._encode(units.vocabulary)
+        per_unit = encoded["ids"].combine_chunks().take(units.ids)
+        ids = list_array(per_unit.values, per_unit.offsets.to_numpy()[units.offsets])
+        is_disputed = encoded["disputed"].to_numpy()
         parity = np.diff(offsets_of(is_disputed[units.ids])[units.offsets]) == 0
         return struct_array(ids=ids, parity=parity, round_trip=pc.equal(self._decode(ids), texts))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import string
 import struct
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -127,6 +129,42 @@ def test_a_difference_from_the_original_is_reported():
     assert encoded.field("parity").to_pylist() == [True, False]
 
 
+def _public_coders() -> tuple[SentencePieceProcessor, Encoder]:
+    content = Path(queries.tokenizer_path(queries.PIECE_MODEL)).read_bytes()
+    model = parse_model(content)
+    encoder = Encoder(content, model, build_tokenizer(model).to_str(), threads=2)
+    return SentencePieceProcessor(model_proto=content), encoder
+
+
+def _random_words(count: int) -> list[str]:
+    chance = random.Random(3)
+    return ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(count)]
+
+
+def test_a_remembered_word_takes_few_bytes():
+    (_, encoder), words = _public_coders(), _random_words(50_000)
+    texts = pa.array([" ".join(words)])
+    encoder(pa.array(["warm up"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder(texts)
+        in_python, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 60 * len(words)
+    assert peak < 250 * len(words)
+
+
+@pytest.mark.parametrize("remembered", [0, 500, 10**6])
+def test_ids_are_the_same_for_new_remembered_and_forgotten_words(monkeypatch, remembered):
+    monkeypatch.setattr("footfall.llm.pieces.REMEMBERED", remembered)
+    (original, encoder), words, chance = _public_coders(), _random_words(900), random.Random(4)
+    for _ in range(150):
+        texts = [" ".join(chance.choices(words, k=8)) for _ in range(3)]
+        assert encoder(pa.array(texts)).field("ids").to_pylist() == original.encode(texts)
+
+
 def test_nulls_and_foreign_ids_spell_nothing(spark):
     rows = table(
         spark, "doc_id int, token_ids array<int>", [(1, None), (2, [None, -1, 272, 10**6])]
