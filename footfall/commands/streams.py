@@ -85,8 +85,11 @@ _COUNTERS = _Source(
 )
 
 
-def _job(source: _Source, *arguments: Argument) -> Callable[[Callable], Command]:
-    """Make a function of a stream a command, whose batches ``--max-rows`` can bound."""
+def _job(source: _Source, *arguments: Argument, **pace: int) -> Callable[[Callable], Command]:
+    """Make a function of a stream a command, whose batches ``--max-rows`` can bound.
+
+    Jobs on Spark's own watermark take one batch per run, or it would drop late rows a batch later.
+    """
 
     def declare(start_job: Callable[[DataFrame, Namespace], StreamingQuery]) -> Command:
         @wraps(start_job)
@@ -98,7 +101,7 @@ def _job(source: _Source, *arguments: Argument) -> Callable[[Callable], Command]
             stream = source.open(spark, args)
             if args.max_rows or is_in_batches(spark, args.checkpoint):
                 return start_in_batches(
-                    stream, catch_up, args.checkpoint, args.max_rows, args.every
+                    stream, catch_up, args.checkpoint, args.max_rows, args.every, **pace
                 )
             return start_job(stream, args)
 
@@ -174,7 +177,7 @@ def logs_to_trends(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_logs_to_trends(lines, *topics, args.checkpoint, windows_of(args), args.before)
 
 
-@_job(_TOPIC, _RESULTS, *WINDOWS)
+@_job(_TOPIC, _RESULTS, *WINDOWS, batches_per_run=1)
 def watermark_trends(records: DataFrame, args: Namespace) -> StreamingQuery:
     """As trends, on Spark's own watermark, which moves per batch and reports no late events."""
     return trend_jobs.start_watermark_trend_job(
@@ -203,6 +206,7 @@ def sql_trends(records: DataFrame, args: Namespace) -> StreamingQuery:
     argument("statement", f"a streaming SELECT on the view {sql.VIEW}"),
     _DELAY,
     flag("--keep-fatal", "leave unreadable records in the view, marked fatal, instead of failing"),
+    batches_per_run=1,
 )
 def sql_insert(records: DataFrame, args: Namespace) -> StreamingQuery:
     """Declare a topic as a SQL view, and append the rows of your own query to a catalog table."""

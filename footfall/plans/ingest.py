@@ -75,7 +75,7 @@ def stream_bounded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "bounded-intake")
     records, output = stream_table(spark, data_dir, "event_topic"), f"{work}/output"
     shipping.start_bounded_copy(
-        records, output, f"{work}/checkpoint", BATCH_LIMIT
+        records, output, f"{work}/checkpoint", BATCH_LIMIT, per="topic_partition"
     ).awaitTermination()
     return read_folder(spark, output, f"{TOPIC_SCHEMA}, batch_no bigint").selectExpr(
         *_POSITION, "arrived_at", "bigint(octet_length(payload)) AS payload_bytes", "batch_no"

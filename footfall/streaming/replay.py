@@ -2,19 +2,21 @@
 
 Spark's own limits on a file stream count files, which hold rows of any time. Here the rows are
 sorted by arrival into files of bounded size, in one write however many batches they make. The files
-are then moved into the job's sight a batch at a time.
+are then moved into the job's sight a delivery at a time. Starting a job costs more than a small
+batch does, so a delivery may hold many batches, which one run takes and commits in turn.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +27,13 @@ from footfall.streaming.batches import start
 
 ROWS_PER_DELIVERY = 500_000_000
 MIN_FILE_ROWS = 8_000
+TASK_ROWS = 500_000
+BATCHES_PER_RUN = 250
+# A batch that is a single file is shared among the cores in parts of at least this size.
+MIN_SPLIT_BYTES = 512 << 10
 
+# The files are short-lived, so they are written for speed rather than size.
+_STAGING = {"parquet.enable.dictionary": False}
 # Spark names a file by its task and by its number within that task.
 _FILE_NAME = re.compile(r"part-(\d+)-.*c(\d+)(?:\.\w+)*\.parquet")
 
@@ -35,27 +43,82 @@ def _arrival_order(rows: DataFrame) -> tuple[str, ...]:
     return next((order for order in orders if set(order) <= set(rows.columns)), ("arrived_at",))
 
 
+def _in_arrival_order(rows: DataFrame, tasks: int) -> DataFrame:
+    order = _arrival_order(rows)
+    # The task that reads a row breaks ties, so that even a flood of copies is spread.
+    tagged = rows.withColumn("_task", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(tasks, *order, "_task")
+    return ranged.drop("_task").sortWithinPartitions(*order)
+
+
+def _numbered_files(spark: SparkSession, folder: str) -> list[tuple[int, int, str]]:
+    """The task, the number within that task and the name of each file in a folder."""
+    files = filter(None, map(_FILE_NAME.fullmatch, folders.list_names(spark, folder)))
+    return [(int(file[1]), int(file[2]), file[0]) for file in files]
+
+
 def _stage(rows: DataFrame, staged: str, most_rows: int, min_deliveries: int) -> list[tuple]:
-    """Write the rows in arrival order, and return the names of the files of each delivery."""
-    spark, order = rows.sparkSession, _arrival_order(rows)
+    """Write the rows in arrival order, and return the names of the files of each batch."""
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    # A delivery has enough files to occupy the cores, unless that would make them tiny.
+    # A batch has enough files to occupy the cores, unless that would make them tiny.
     most_files = min(max(most_rows // MIN_FILE_ROWS, 1), cores)
     most_tasks = max(shuffle_partitions(rows), cores * min_deliveries)
-    tasks = min(rows.count() // MIN_FILE_ROWS, most_tasks)
-    # The task that reads a row breaks ties, so that even a flood of copies is spread.
-    ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(
-        max(tasks, min_deliveries), *order, "_task"
-    )
-    # The files are short-lived, so they are written for speed rather than size.
-    options = {"maxRecordsPerFile": most_rows // most_files, "parquet.enable.dictionary": False}
-    folders.write_once(ranged.drop("_task").sortWithinPartitions(*order), staged, **options)
+    tasks = max(min(rows.count() // MIN_FILE_ROWS, most_tasks), min_deliveries)
+    options = {"maxRecordsPerFile": most_rows // most_files, **_STAGING}
+    folders.write_once(_in_arrival_order(rows, tasks), staged, **options)
 
-    files = filter(None, map(_FILE_NAME.fullmatch, folders.list_names(spark, staged)))
-    names = [file[0] for file in sorted(files, key=lambda file: (int(file[1]), int(file[2])))]
+    names = [name for _, _, name in sorted(_numbered_files(spark, staged))]
     return list(batched(names, min(most_files, -(-len(names) // min_deliveries))))
 
 
+def _batch_in_task(per: str, most_rows: int) -> Column:
+    """A number that rises whenever a row would be one too many for its value of ``per``."""
+
+    def number(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batch, taken = 0, {}
+        for keys in chunks:
+            numbers = []
+            for key in keys.to_numpy().tolist():
+                if taken.get(key) == most_rows:
+                    batch, taken = batch + 1, {}
+                taken[key] = taken.get(key, 0) + 1
+                numbers.append(batch)
+            yield pa.array(numbers, pa.int64())
+
+    # It depends on the order of the rows, so the optimizer must leave it after their sort.
+    return F.arrow_udf(number, "bigint").asNondeterministic()(F.xxhash64(per))
+
+
+def _stage_per(rows: DataFrame, staged: str, most_rows: int, per: str) -> list[tuple]:
+    """As :func:`_stage`, with a limit for each value of a column, and one file for each batch."""
+    spark, count = rows.sparkSession, rows.count()
+    # Each task ends on a batch that is not full, so tasks are no more than their size calls for.
+    most_tasks = max(count // max(TASK_ROWS, most_rows), spark.sparkContext.defaultParallelism)
+    ordered = _in_arrival_order(rows, max(min(-(-count // most_rows), most_tasks), 1))
+    cut = ordered.withColumn("_batch", _batch_in_task(per, most_rows))
+    options = {"maxRecordsPerFile": 0, "parquet.block.size": MIN_SPLIT_BYTES, **_STAGING}
+    folders.write_once(cut, staged, by="_batch", **options)
+    files = (
+        (task, int(folder.partition("=")[2]), f"{folder}/{name}")
+        for folder in folders.list_names(spark, staged)
+        if folder.startswith("_batch=")
+        for task, _, name in _numbered_files(spark, f"{staged}/{folder}")
+    )
+    return [(path,) for _, _, path in sorted(files)]
+
+
+def _schedule(spark: SparkSession, staged: str, batches: list[tuple], per_run: int) -> dict:
+    """Group batches into deliveries. Two or more batches make at least two deliveries."""
+    per_run = min(per_run, -(-len(batches) // 2))
+    # A stream takes the oldest files first. Where times cannot be set, only runs keep the order.
+    probes = [f"{staged}/{files[0]}" for files in batches[:3]]
+    if per_run <= 1 or not all(folders.date_in_order(spark, probes[::way]) for way in (-1, 1)):
+        return {"deliveries": batches}
+    deliveries = [list(chain(*run)) for run in batched(batches, per_run)]
+    return {"deliveries": deliveries, "options": {"maxFilesPerTrigger": len(batches[0])}}
+
+
 def replay(
     rows: DataFrame,
     landing: str,
@@ -63,34 +126,47 @@ def replay(
     most_rows: int | None = None,
     min_deliveries: int = 2,
     name: str = "history",
+    batches_per_run: int = 1,
+    per: str | None = None,
 ) -> None:
     """Deliver rows to a landing folder in arrival order, and run a job on its stream after each.
 
-    A delivery has at most ``most_rows`` rows, by default ``ROWS_PER_DELIVERY``. The job is started
-    anew for each and resumes from its checkpoint, as a scheduled job would, so ``start_job`` must
-    return a query that stops once it has caught up. A replay that was interrupted goes on where it
-    stopped if it is repeated with the same ``name``.
+    A batch has at most ``most_rows`` rows, by default ``ROWS_PER_DELIVERY``; with ``per``, that
+    many for each value of this column. A delivery has up to ``batches_per_run`` batches. The job is
+    started anew for each delivery and resumes from its checkpoint, as a scheduled job would, so
+    ``start_job`` must return a query that stops once it has caught up. A replay that was
+    interrupted goes on where it stopped if it is repeated with the same ``name``.
     """
     spark, own = rows.sparkSession, folders.OwnFolders(rows.sparkSession)
-    work = f"{landing}/_{name}"
+    work, most_rows = f"{landing}/_{name}", most_rows or ROWS_PER_DELIVERY
     staged, schedule = f"{work}/staged", f"{work}/deliveries.json"
     is_resumed = folders.exists(spark, staged)
     if not folders.exists(spark, schedule):
-        planned = _stage(rows, staged, most_rows or ROWS_PER_DELIVERY, min_deliveries)
-        folders.write_note_once(spark, schedule, {"deliveries": planned})
+        # Rows that are staged already keep the kind of limit by which they were cut.
+        cut = {"per": None if is_resumed else per}
+        if per := folders.write_note_once(spark, f"{work}/limit.json", cut)["per"]:
+            batches = _stage_per(rows, staged, most_rows, per)
+        else:
+            batches = _stage(rows, staged, most_rows, min_deliveries)
+        folders.write_note_once(spark, schedule, _schedule(spark, staged, batches, batches_per_run))
 
     finished = set(folders.list_names(spark, f"{work}/finished"))
-    waiting = set(folders.list_names(spark, staged))
-    for number, files in enumerate(folders.read_note(spark, schedule)["deliveries"]):
+    planned = folders.read_note(spark, schedule)
+    options = planned.get("options", {})
+    for number, files in enumerate(planned["deliveries"]):
         if str(number) in finished:
             continue
         delivery = f"{landing}/{name}-{number}"
         if not is_resumed:
             own.claim(delivery)
         folders.create_folder(spark, delivery)
-        for file in waiting.intersection(files):
-            folders.move(spark, f"{staged}/{file}", f"{delivery}/{file}")
-        start_job(folders.stream_folder(spark, landing, rows.schema)).awaitTermination()
+        paths = [f"{delivery}/{file.removeprefix('_batch=').replace('/', '-')}" for file in files]
+        for file, path in zip(files, paths):
+            if folders.exists(spark, f"{staged}/{file}"):
+                folders.move(spark, f"{staged}/{file}", path)
+        if options and not folders.date_in_order(spark, paths):
+            raise OSError(f"could not put the files of {delivery} in order")
+        start_job(folders.stream_folder(spark, landing, rows.schema, **options)).awaitTermination()
         folders.create_folder(spark, f"{work}/finished/{number}")
         own.remove(delivery)
 
@@ -106,17 +182,24 @@ def start_in_batches(
     checkpoint: str,
     most_rows: int | None = None,
     every: timedelta | None = None,
+    per: str | None = None,
+    batches_per_run: int = BATCHES_PER_RUN,
 ) -> StreamingQuery:
     """Replay whatever has piled up on a stream through a job, so a failure repeats one batch only.
 
-    ``start_job`` gets its stream and its checkpoint, a folder below the given one.
+    ``start_job`` gets its stream and its checkpoint, a folder below the given one. The limits are
+    those of :func:`replay`.
     """
     if folders.exists(stream.sparkSession, f"{checkpoint}/offsets"):
         raise ValueError("the checkpoint is that of a job without a batch limit; start a new one")
 
     def work_off(backlog: DataFrame, number: int) -> None:
+        if per:
+            # The backlog belongs to the query's own copy of the session, not to the caller's.
+            backlog.sparkSession.conf.set("spark.sql.files.openCostInBytes", MIN_SPLIT_BYTES)
         if not backlog.isEmpty():
-            replay(backlog, f"{checkpoint}/landing", resume, most_rows, 1, f"backlog-{number}")
+            landing, name = f"{checkpoint}/landing", f"backlog-{number}"
+            replay(backlog, landing, resume, most_rows, 1, name, batches_per_run, per)
 
     def resume(delivered: DataFrame) -> StreamingQuery:
         return start_job(delivered, f"{checkpoint}/job")

@@ -95,9 +95,17 @@ def start_copy(
 
 
 def start_bounded_copy(
-    records: DataFrame, output: str, checkpoint: str, most_rows: int, every: timedelta | None = None
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    most_rows: int,
+    every: timedelta | None = None,
+    per: str | None = None,
 ) -> StreamingQuery:
-    """As :func:`start_copy`, in ordered batches of bounded size, numbered as ``batch_no``."""
+    """As :func:`start_copy`, in ordered batches of bounded size, numbered as ``batch_no``.
+
+    A batch has at most ``most_rows`` records in all, or for each value of the column ``per``.
+    """
 
     def copy(batch: DataFrame, batch_id: int) -> None:
         folders.append_batch(
@@ -108,7 +116,7 @@ def start_bounded_copy(
         return start(stream.writeStream.foreachBatch(copy), own_checkpoint, None)
 
     folders.create_folder(records.sparkSession, output)
-    return start_in_batches(records, start_job, checkpoint, most_rows, every)
+    return start_in_batches(records, start_job, checkpoint, most_rows, every, per)
 
 
 def start_print(

@@ -67,6 +67,60 @@ def test_the_intake_report_numbers_every_record_within_the_limit(spark, data_roo
     assert max(sizes.values()) <= ingest.BATCH_LIMIT
 
 
+def test_the_intake_report_limits_each_partition_rather_than_their_sum(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ingest, "BATCH_LIMIT", 5)
+    cores = spark.sparkContext.defaultParallelism
+    backlog = [(number % 8, number, at(number), None) for number in range(30 * cores)]
+    table(spark, TOPIC_SCHEMA, backlog).write.parquet(f"{tmp_path}/event_topic.parquet")
+    report = ingest.stream_bounded_intake(spark, str(tmp_path))
+    offsets, partitions, numbers = zip(
+        *rows_of(report, "topic_offset", "topic_partition", "batch_no")
+    )
+    assert offsets == tuple(range(len(backlog))) and list(numbers) == sorted(numbers)
+    assert max(Counter(zip(numbers, partitions)).values()) <= 5
+    assert numbers[-1] <= cores
+
+
+@pytest.mark.parametrize("keeps_times", [True, False])
+def test_one_run_takes_many_batches_in_order_and_a_failure_repeats_one(
+    spark, tmp_path, monkeypatch, keeps_times
+):
+    topic, output = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/output"
+    append_batch, start, appended, runs = folders.append_batch, shipping.start, [], []
+    # Partition 0 floods one instant, between records that come in turn.
+    backlog = [(number % 3, number, at(number), None) for number in range(12)]
+    backlog += [(0, 100 + number, at(5), b"flood") for number in range(24)]
+    topic.publish(table(spark, TOPIC_SCHEMA, backlog[::-1]), 0)
+
+    def append_and_die_once(rows, folder, batch_id):
+        append_batch(rows, folder, batch_id)
+        appended.append(batch_id)
+        if appended == [0, 1, 2]:
+            raise OSError("the machine is gone")
+
+    def catch_up():
+        shipping.start_bounded_copy(
+            topic.stream(spark), output, f"{tmp_path}/checkpoint", 2, per="topic_partition"
+        ).awaitTermination()
+
+    monkeypatch.setattr(folders, "append_batch", append_and_die_once)
+    monkeypatch.setattr(shipping, "start", lambda *given: runs.append(1) or start(*given))
+    if not keeps_times:
+        monkeypatch.setattr(folders, "date_in_order", lambda spark, paths: False)
+    with pytest.raises(StreamingQueryException, match="the machine is gone"):
+        catch_up()
+    catch_up()
+    copy = folders.read_folder(spark, output, f"{TOPIC_SCHEMA}, batch_no bigint")
+    _, partitions, _, numbers = zip(*rows_of(copy, *TOPIC_ORDER, "batch_no"))
+    assert rows_of(copy.drop("batch_no")) == rows_of(topic.read(spark))
+    assert list(numbers) == sorted(numbers) and set(numbers) == set(range(1, numbers[-1] + 1))
+    assert max(Counter(zip(numbers, partitions)).values()) == 2
+    assert appended == [0, 1, 2, *range(2, numbers[-1])]
+    assert len(runs) == 1 + (2 if keeps_times else numbers[-1])
+
+
 def test_a_replay_reads_its_source_as_often_for_many_deliveries_as_for_one(spark, tmp_path):
     def rows_read(most_rows):
         read, deliveries = spark.sparkContext.accumulator(0), []
