@@ -10,6 +10,7 @@ import pytest
 
 from footfall.operators import graph
 from footfall.plans import clients
+from footfall.session import variant_of
 from tests.awkward import awkward_tables, store
 from tests.building import rows_of, table
 from tests.comparing import query
@@ -52,6 +53,29 @@ def test_pagerank_stops_once_the_residual_is_within_the_tolerance(spark, monkeyp
     assert stretches == [(4, 12), (3, 12)]
 
 
+def test_steps_take_more_tasks_than_there_are_cores_only_for_full_partitions(spark, monkeypatch):
+    context = spark.sparkContext
+    cores, tracker = context.defaultParallelism, context.statusTracker()
+    session = variant_of(spark, {"spark.sql.shuffle.partitions": str(10 * cores)})
+    nodes = session.range(100 * cores)
+    ring = nodes.selectExpr("id AS src", f"(id + 1) % {100 * cores} AS dst")
+
+    def widest_stage(group):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            moved = graph.iterate(ring.toDF("node", "value"), ring, "sum(value)", 2)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_of(moved) == [(node, (node - 1) % (100 * cores)) for node in range(100 * cores)]
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    assert widest_stage("roomy") == cores
+    monkeypatch.setattr(graph, "FULL_PARTITION_EDGES", 40)
+    assert widest_stage("full") == 3 * cores
+
+
 def test_distances_follow_long_chains_and_take_shortcuts(spark):
     links = [*pairwise(range(48)), (3, 7), (30, 0), (90, 91), (91, 5)]
     start = table(spark, "node int", [(0,)])
