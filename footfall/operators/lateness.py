stream_client_sessions: read a large batch twice, not six times

Symptom: Finding the event clock took six passes over each large batch, two shuffles of its events and a stored copy of them.
Evidence: On 2.54 million events the query read 23,105,810 rows, shuffled 273 MB through 24 exchanges and used 27.7 CPU s; the largest task held 76 MB. The batch was ordered as one group, so it was counted, sampled twice, cut, summed up and read again.
Fix: One pass sums up each minute of arrival and tells where the clock stood when it began. Events are then ordered within periods of whole minutes, and only very busy minutes are still cut. The basket and counter-split jobs share this clock.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 604 s, shuffle 2.95 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.73 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2221 -> 1525 s, shuffle 17.92 -> 13.69 GB, spill 0.00 -> 0.00 GB, read 28.70 -> 16.86 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 210 -> 176 MB; with hot keys, at 1 GB of input CPU 1080 -> 589 s, shuffle 2.86 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.67 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import Measure, named
-from footfall.functions.times import millis, utc_date
+from footfall.functions.times import millis, slot_start, utc_date
+from footfall.operators import ordering
 from footfall.operators.events import having
 from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import SlicedOrder
 from footfall.operators.windows import DEFAULT_WINDOWS, SlidingWindows, expand_spans
+from footfall.session import shuffle_partitions
 from footfall.sources.folders import Store, materialize
 from footfall.sources.tables import ARRIVAL_ORDER
 
@@ -33,6 +35,8 @@ CANDIDATE_DELAYS_S = (0, 10, 30, 60, 300, 1800)
 # most this many windows close within one slide of arrival time. Otherwise the events are sorted.
 MAX_SLIDES = 65_536
 MAX_CLOSINGS_AT_ONCE = 128
+# Periods of arrival time go to tasks by their hash, which is even only if a task gets several.
+PERIODS_PER_PARTITION = 8
 
 
 def with_clock(
@@ -41,9 +45,14 @@ def with_clock(
     time: str,
     row_count: int | None = None,
     store: Store = materialize,
+    group: Sequence[str] = (),
+    sizes: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Add ``clock``, the greatest ``time`` among earlier arrivals, and the weight ``copies``."""
-    order = SlicedOrder.of(events, [], arrival, row_count, store)
+    """Add ``clock``, the greatest ``time`` among earlier arrivals, and the weight ``copies``.
+
+    Each ``group`` has a clock of its own. ``sizes`` are as for :meth:`SlicedOrder.of`.
+    """
+    order = SlicedOrder.of(events, group, arrival, row_count, store, sizes)
     return order.preceding(order.fold_copies(events), "max", time, "clock")
 
 
@@ -69,6 +78,59 @@ def with_interleaved_clock(
     ).selectExpr(*events.columns, "1L AS copies", "greatest(_own, _earlier) AS clock")
 
 
+class EventClock:
+    """The clock of :func:`with_clock`, found within short periods of arrival time.
+
+    One pass sums up each minute of arrival, which also gives the ``row_count`` and the ``newest``
+    time. That tells where the clock stood when each minute began, so events need ordering only
+    within periods of whole minutes. Only those of very busy minutes are stored and cut into slices.
+    """
+
+    def __init__(
+        self, events: DataFrame, arrival: Sequence[str], time: str, keep: Store = materialize
+    ) -> None:
+        self._events, self._arrival, self._time = events, arrival, time
+        self._minute = slot_start(arrival[0], timedelta(minutes=1)).alias("_minute")
+        minutes = events.groupBy(self._minute).agg(*named(events="count(*)", newest=f"max({time})"))
+        self._minutes = keep(minutes).coalesce(1)
+        self._minute_count, self._peak, self.row_count, self.newest = self._minutes.selectExpr(
+            "count(*)", "nvl(max(events), 0)", "nvl(sum(events), 0)", "max(newest)"
+        ).first()
+
+    def stamped(self, store: Store = materialize) -> DataFrame:
+        """The events with ``clock`` and ``copies``, as from :func:`with_clock`."""
+        arrival, time, small = self._arrival, self._time, ordering.MAX_SMALL_GROUP
+        share = self.row_count // shuffle_partitions(self._events)
+        # A period may overshoot its size by one calm minute, and is still no large group then.
+        size, most_calm = share // PERIODS_PER_PARTITION + 1, max(share, small) // 4
+        busy_count = self._events_in_minutes_above(most_calm)
+        # Periods save nothing if the events fit one task, the minutes do not, or most are busy.
+        if self.row_count <= small or self._minute_count > small or 2 * busy_count > self.row_count:
+            return with_clock(self._events, arrival, time, self.row_count, store)
+
+        before = "OVER (ORDER BY _minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        starts = self._minutes.selectExpr(
+            "_minute",
+            f"max(newest) {before} AS _earlier",
+            f"nvl(sum(events) {before}, 0) div {size} AS _period",
+            f"events > {most_calm} AS _is_busy",
+        )
+        placed = join_lookup(self._events.select("*", self._minute), store(starts), ["_minute"])
+        calm, sizes = placed.where("NOT _is_busy"), (size + most_calm, most_calm)
+        stamped = with_clock(calm, arrival, time, self.row_count, store, ["_period"], sizes)
+        if busy_count:
+            busy = with_clock(store(placed.where("_is_busy")), arrival, time, busy_count, store)
+            # As the smaller part of a union, these slices would be merged into too few tasks.
+            stamped = stamped.unionByName(store(busy))
+        clock = "greatest(clock, _earlier) AS clock"
+        return stamped.selectExpr(*self._events.columns, "copies", clock)
+
+    def _events_in_minutes_above(self, most: int) -> int:
+        if self._peak <= most:
+            return 0
+        return self._minutes.where(f"events > {most}").selectExpr("sum(events)").first()[0]
+
+
 class WindowClock:
     """An event clock that moves only when it closes a window.
 

@@ -56,11 +56,13 @@ class SlicedOrder:
         order: Sequence[str],
         row_count: int | None = None,
         store: Store = materialize,
+        sizes: tuple[float, float] | None = None,
     ) -> SlicedOrder:
         """Look for large groups in a sample of the rows. Order columns are never null.
 
         The answer also suits any aggregate of these rows that keeps the group and order columns,
         so sample before a shuffle rather than after it. A rough ``row_count`` saves a pass.
+        So do rough ``sizes``: the most rows in one group, and the most at one position.
         """
         if row_count is None:
             row_count = rows.count()
@@ -68,13 +70,18 @@ class SlicedOrder:
             return cls(tuple(group), tuple(order), store)
 
         partitions = shuffle_partitions(rows)
+        most = max(MAX_SMALL_GROUP, row_count / partitions / 2)
+        if sizes is not None:
+            members, copies = sizes
+            return cls(tuple(group), tuple(order), store, members > most, copies > most)
+
         fraction = min(SAMPLES_PER_PARTITION * partitions / row_count, 1.0)
         hashes = named(of_group=_hash_of(group), of_position=_hash_of(order))
         sample = rows.sample(fraction, seed=1).select(*hashes).repartition(1)
         by_group = sample.groupBy("of_group", "of_position").count().groupBy("of_group")
         sizes = by_group.agg(*named(members="sum(count)", copies="max(count)"))
         members, copies = sizes.selectExpr("nvl(max(members), 0)", "nvl(max(copies), 0)").first()
-        large = max(fraction * max(MAX_SMALL_GROUP, row_count / partitions / 2), MIN_SAMPLES)
+        large = max(fraction * most, MIN_SAMPLES)
         return cls(tuple(group), tuple(order), store, members > large, copies > large)
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import millis
-from footfall.operators.lateness import WindowClock, with_clock
+from footfall.operators.lateness import EventClock, WindowClock
 from footfall.operators.windows import SlidingWindows
 from footfall.session import SETTINGS, run_together, shuffle_partitions
 from footfall.sources import folders
@@ -140,7 +140,9 @@ class MicroBatch:
 
     def stamped(self, arrival: Sequence[str]) -> DataFrame:
         """The rows with the ``clock`` that each met in arrival order, and the weight ``copies``."""
-        return self.resumed(with_clock(self.rows, arrival, self._time, self.row_count, self.store))
+        clock = EventClock(self.rows, arrival, self._time, self.cache)
+        self._measured(clock.row_count, clock.newest)
+        return self.resumed(clock.stamped(self.store))
 
     def stamped_for(self, windows: SlidingWindows, arrival: Sequence[str]) -> DataFrame:
         """As :meth:`stamped` without a shuffle, for jobs that ask only which windows are open."""
