@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,34 @@ def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})" if columns else "0L"
 
 
+def measure_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
+) -> tuple[int, Any, tuple[float, float]]:
+    """In one pass, the row count, the greatest ``value`` and ``sizes`` for :meth:`SlicedOrder.of`.
+
+    The sample has a fixed rate that shows any large group, so it need not wait for the count. The
+    rows that are not drawn are counted together.
+    """
+    fraction = min(SAMPLES_PER_PARTITION / MAX_SMALL_GROUP, 1.0)
+    hashed = rows.selectExpr("*", f"rand(1) < {fraction} AS _drawn").selectExpr(
+        "_drawn",
+        f"if(_drawn, {_hash_of(group)}, 0) AS of_group",
+        f"if(_drawn, {_hash_of(order)}, 0) AS of_position",
+        f"{value} AS value",
+    )
+    by_either = hashed.groupingSets(
+        [["_drawn", "of_group"], ["_drawn", "of_position"]], "_drawn", "of_group", "of_position"
+    )
+    counts = by_either.agg(*named(n="count(*)", greatest="max(value)"))
+    row_count, greatest, members, copies = counts.selectExpr(
+        "nvl(sum(n) FILTER (WHERE of_group IS NOT NULL), 0)",
+        "max(greatest)",
+        "nvl(max(n) FILTER (WHERE _drawn AND of_group IS NOT NULL), 0)",
+        "nvl(max(n) FILTER (WHERE _drawn AND of_position IS NOT NULL), 0)",
+    ).first()
+    return row_count, greatest, (members / fraction, copies / fraction)
+
+
 @dataclass(frozen=True)
 class SlicedOrder:
     """An ascending order within groups, and how the work on it must be spread."""

@@ -11,7 +11,6 @@ from footfall.functions.aggregates import named
 from footfall.functions.times import micros
 from footfall.operators.events import having
 from footfall.operators.joins import join_lookup
-from footfall.operators.ordering import SlicedOrder
 from footfall.operators.sequences import count_open_intervals
 from footfall.sources.folders import Store
 from footfall.sources.tables import EVENT_FIELDS
@@ -40,7 +39,7 @@ def start_deduplication(
         fresh = batch.rows.selectExpr("record_id", "arrived_at", *EVENT_FIELDS, "true AS is_new")
         sightings = fresh.unionByName(batch.carried(fresh))
         arrival = ["arrived_at", "is_new", "record_id"]
-        order = SlicedOrder.of(fresh, EVENT_FIELDS, arrival, batch.row_count, batch.store)
+        order = batch.order_of(fresh, EVENT_FIELDS, arrival)
         passing = (
             order.preceding(order.fold_copies(sightings), "max", _ARRIVAL_US, "seen_us")
             .where(f"is_new AND (seen_us IS NULL OR {_ARRIVAL_US} - seen_us > {micros(memory)})")

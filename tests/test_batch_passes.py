@@ -9,8 +9,8 @@ import pytest
 
 from footfall.operators import lateness, ordering
 from footfall.sources import folders
-from footfall.sources.tables import ARRIVAL_ORDER, SCHEMAS
-from footfall.streaming import visits
+from footfall.sources.tables import ARRIVAL_ORDER, EVENT_FIELDS, SCHEMAS
+from footfall.streaming import arrivals, visits
 from tests.building import at, event_rows, rows_of, table
 
 EVENTS = SCHEMAS["access_events"]
@@ -97,3 +97,33 @@ def test_the_clock_is_that_of_a_loop_and_calm_minutes_are_not_stored(spark, kind
     assert {(number, met): copies for number, met, copies in rows_of(found)} == expected
     assert (clock.row_count, clock.newest) == (len(rows), newest)
     assert max((part.count() for part in stored), default=0) == most_stored
+
+
+def test_the_deduplication_reads_a_large_batch_three_times(spark, tmp_path, run_batch):
+    blank = dict.fromkeys(EVENT_FIELDS)
+    various = [{"latency_ms": number} for number in range(700)]
+    rows = event_rows(*various, blank, blank, blank, various[-1], various[0])
+    assert 0 < run_batch(arrivals.start_deduplication, rows[:702] + rows[:3]) <= 3
+    run_batch(arrivals.start_deduplication, [])
+    run_batch(arrivals.start_deduplication, rows[702:])
+    passed = folders.read_folder(spark, f"{tmp_path}/output", EVENTS)
+    assert rows_of(passed) == rows_of(table(spark, EVENTS, [*rows[:701], rows[-1]]))
+
+
+@pytest.mark.parametrize(
+    ("count", "name", "place", "is_large", "is_crowded"),
+    [
+        (0, "id", "id", False, False),
+        (2000, "id % 100", "id", False, False),
+        (2000, "if(id < 400, NULL, id)", "id", True, False),
+        (2000, "greatest(id, 400)", "greatest(id, 400)", True, True),
+    ],
+)
+def test_one_pass_counts_all_rows_and_finds_large_groups(
+    spark, count, name, place, is_large, is_crowded
+):
+    rows = spark.range(count).selectExpr("id", f"{name} AS name", f"{place} AS place")
+    row_count, greatest, sizes = ordering.measure_groups(rows, ["name"], ["place"], "id")
+    assert (row_count, greatest) == (count, max(range(count), default=None))
+    order = ordering.SlicedOrder.of(rows, ["name"], ["place"], row_count, sizes=sizes)
+    assert (order.has_large_group, order.crowded) == (is_large, is_crowded)
