@@ -191,7 +191,9 @@ class WindowClock:
             f"{self._cell(self._position)} = _cell AND {self._position} >= _since"
             f" AND (_until IS NULL OR {self._position} < _until)"
         )
-        joined = self._events.join(reigns, within, "left")
+        # A compact clock has at most two rows of times and positions for each of MAX_SLIDES slides,
+        # whatever the traffic. Without the hint, each output of a job may shuffle all its events.
+        joined = self._events.join(F.broadcast(reigns), within, "left")
         return joined.selectExpr(*self._events.columns, "1L AS copies", "_since.time AS clock")
 
     def _cell(self, position: str) -> str:

@@ -8,10 +8,13 @@ from collections import Counter
 import pytest
 
 from footfall.operators import lateness, ordering
+from footfall.operators.windows import DEFAULT_WINDOWS
+from footfall.plans import trends
+from footfall.session import variant_of
 from footfall.sources import folders
 from footfall.sources.tables import ARRIVAL_ORDER, EVENT_FIELDS, SCHEMAS
 from footfall.streaming import arrivals, visits
-from tests.building import at, event_rows, rows_of, table
+from tests.building import access_json, at, event_rows, iso, records, rows_of, table
 
 EVENTS = SCHEMAS["access_events"]
 TIMED = "record_id bigint, arrived_at timestamp, time bigint"
@@ -127,3 +130,29 @@ def test_one_pass_counts_all_rows_and_finds_large_groups(
     assert (row_count, greatest) == (count, max(range(count), default=None))
     order = ordering.SlicedOrder.of(rows, ["name"], ["place"], row_count, sizes=sizes)
     assert (order.has_large_group, order.crowded) == (is_large, is_crowded)
+
+
+@pytest.fixture
+def strict(spark):
+    """A session that broadcasts next to nothing of its own accord."""
+    return variant_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"})
+
+
+@pytest.mark.parametrize(("most_slides", "is_shuffled"), [(lateness.MAX_SLIDES, False), (3, True)])
+def test_window_closings_are_broadcast_only_while_they_are_few(
+    strict, capsys, monkeypatch, most_slides, is_shuffled
+):
+    monkeypatch.setattr(lateness, "MAX_SLIDES", most_slides)
+    timed = table(strict, TIMED, [(number, at(number), 60_000 * number) for number in range(20)])
+    lateness.WindowClock(timed, ARRIVAL_ORDER, "time", DEFAULT_WINDOWS).stamped().explain()
+    plan = capsys.readouterr().out
+    assert ("Sort" in plan, "BroadcastHashJoin" in plan) == (is_shuffled, not is_shuffled)
+
+
+def test_late_events_keep_their_repeats_and_odd_records_have_no_effect(strict, tmp_path):
+    old, new = (access_json(timestamp=iso(at(minutes)), metodo=None) for minutes in (0, 11))
+    nameless = access_json(timestamp=iso(at(900)), endpoint=None)
+    sent = records(strict, nameless, old, new, old, None, "", old, new)
+    sent.write.parquet(f"{tmp_path}/event_topic.parquet")
+    late = trends.trend_stream_late_events(strict, str(tmp_path))
+    assert rows_of(late, "topic_offset") == [(3,), (6,)]
